@@ -70,37 +70,39 @@ def merge_moments(left: tuple, right: tuple) -> tuple:
 def pair_moments(values: np.ndarray) -> np.ndarray:
     """Counts, means, centred squares and centred products over the rows that each pair of columns has.
 
-    Entry ``[i, j]`` of each of the four matrices describes column ``i`` on the rows where ``j`` is present
-    too. Columns that are missing in the same rows are handled together.
+    Entry ``[i, j]`` of each matrix describes column ``i`` on the rows where ``j`` is present too. A mean is
+    kept as two matrices, an origin that is one of the values and the offset from it, so that it stays
+    accurate far from zero. Columns that are missing in the same rows are handled together.
     """
     present = ~np.isnan(values)
     alike: dict[bytes, list[int]] = {}
     for column, rows in enumerate(present):
         alike.setdefault(rows.tobytes(), []).append(column)
-    result = np.zeros((4, len(values), len(values)))
+    result = np.zeros((5, len(values), len(values)))
     for columns in alike.values():
         shared = present & present[columns[0]]
         counts = shared.sum(axis=1, keepdims=True)
-        first = np.where(counts > 0, np.take_along_axis(values, shared.argmax(axis=1, keepdims=True), axis=1), 0.0)
-        centred = np.where(shared, values - first, 0.0)
+        origins = np.where(counts > 0, np.take_along_axis(values, shared.argmax(axis=1, keepdims=True), axis=1), 0.0)
+        centred = np.where(shared, values - origins, 0.0)
         offsets = centred.sum(axis=1, keepdims=True) / np.maximum(counts, 1)
         np.subtract(centred, offsets, out=centred, where=shared)
         squares = np.einsum("ij,ij->i", centred, centred)[:, None]
-        for matrix, part in zip(result, (counts, first + offsets, squares, centred @ centred[columns].T)):
+        for matrix, part in zip(result, (counts, origins, offsets, squares, centred @ centred[columns].T)):
             matrix[:, columns] = part
     return result
 
 
 def merge_pair_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The :func:`pair_moments` of two sets of rows together."""
-    left_counts, left_means, left_squares, left_products = left
-    right_counts, right_means, right_squares, right_products = right
+    left_counts, left_origins, left_offsets, left_squares, left_products = left
+    right_counts, right_origins, right_offsets, right_squares, right_products = right
+    origins = np.where(left_counts > 0, left_origins, right_origins)
     weights = right_counts / np.maximum(left_counts + right_counts, 1)
-    gaps = right_means - left_means
+    gaps = (right_origins - origins) + (right_offsets - left_offsets)
     between = gaps * left_counts * weights
     squares = left_squares + right_squares + between * gaps
     products = left_products + right_products + between * gaps.T
-    return np.stack([left_counts + right_counts, left_means + gaps * weights, squares, products])
+    return np.stack([left_counts + right_counts, origins, left_offsets + gaps * weights, squares, products])
 
 
 def tree_values(nodes: Mapping[str, np.ndarray], values: np.ndarray, depths: Sequence[int]) -> dict[int, np.ndarray]:

@@ -14,6 +14,8 @@ from scorecast.sources.scratch import checkpoint
 
 # A piece is a word, a number or a single punctuation mark.
 PIECE_PATTERN = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*|\p{P}"
+# Headline style leaves only short words small, so a longer one shows that a title is written as a sentence.
+LONG_SMALL_WORD = r"(\A|\s)\p{Ll}{5}"
 
 # A word that opens this many different titles and is hardly ever written small is taken for a name.
 MIN_OPENINGS = 3
@@ -64,7 +66,8 @@ def _with_shape(rows: DataFrame, text: str) -> DataFrame:
     pieces = rows.withColumn("_pieces", F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0))
     marked = pieces.withColumn("_shape", F.array_join(F.transform("_pieces", _mark), ""))
     with_openings = F.regexp_replace("_shape", r"(\A|\.)(,*+)N", "$1$2O")
-    in_sentence_case = F.regexp_count(with_openings, F.lit("N")) <= F.regexp_count("_shape", F.lit("s"))
+    mostly_small = F.regexp_count(with_openings, F.lit("N")) <= F.regexp_count("_shape", F.lit("s"))
+    in_sentence_case = mostly_small | F.col(text).rlike(LONG_SMALL_WORD)
     shape = F.when(in_sentence_case, with_openings).otherwise(F.translate("_shape", "N", "T"))
     return marked.withColumns({"_shape": shape, "_pieces": F.transform("_pieces", lambda piece: F.lower(piece))})
 

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from scorecast.frames import fits_broadcast, local_frame
 from scorecast.operators.sketches import frequent_values
 
-# A key is split once it would fill more than this share of an average shuffle partition by itself.
-PIECE_SHARE = 0.25
-# Caps the number of pieces, and with it the number of hot keys and of lookup rows that are copied.
-MAX_PIECES = 10_000
+# Sizes in average shuffle partitions: a key is hot from the first, and is cut into pieces of the second.
+# Pieces land on partitions at random, so only many small ones even out.
+HOT_SIZE = 1 / 4
+PIECE_SIZE = 1 / 16
+# Bounds what is collected and broadcast. Keys too small to be among these are left to adaptive execution.
+MAX_HOT_KEYS = 10_000
 
 
 def join_lookup(
@@ -49,9 +51,9 @@ def join_lookup(
 def hot_key_pieces(keys: DataFrame) -> dict[int, int]:
     """Into how many pieces to split each hot key, by the key's hash. It takes one pass and shuffles no keys."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(PIECE_SHARE / partitions, 1 / MAX_PIECES)
+    share = max(HOT_SIZE / partitions, 1 / MAX_HOT_KEYS)
     hot = frequent_values(keys.select(F.xxhash64(*keys.columns).alias("key")), ["key"], share, max_error=share / 2)
-    return {key.value: math.ceil(key.estimate / (share * key.row_count)) for key in hot.collect()}
+    return {key.value: math.ceil(key.estimate / key.row_count * partitions / PIECE_SIZE) for key in hot.collect()}
 
 
 def _salted(

@@ -6,29 +6,22 @@ from pyspark.sql import functions as F
 from scorecast.frames import KEY
 from scorecast.operators.history import TOTALS_SCHEMA, ScoreHistory, add_totals, score_totals
 from scorecast.sources.batched import UpsertTable
-from scorecast.sources.tables import store
+from scorecast.sources.scratch import checkpoint
+from scorecast.sources.tables import read_table, store
 
 
 def store_lookups(posts: DataFrame, path: str) -> DataFrame:
-    """Replace the lookups at ``path``, a folder per kind of key, with those of the posts and their fallbacks.
-
-    The stored table is also what :class:`ScoreHistory` takes to encode later posts.
-    """
+    """Replace the lookups at ``path``, a folder per kind of key, with those of the posts and their fallbacks."""
     return store(ScoreHistory.fit(posts).lookups(), path, ["key_kind"])
 
 
-def running_totals(spark: SparkSession, path: str) -> UpsertTable:
-    """The table that :func:`merge_month` maintains."""
-    return UpsertTable(spark, path, f"{TOTALS_SCHEMA}, action string", KEY)
-
-
 def merge_month(posts: DataFrame, path: str, month: int) -> DataFrame:
     """Add a finished month to the running totals, without reading any earlier post.
 
     ``month`` is a number that rises with time, such as 200604. A month that is already in the table is not
     counted again. The result is the table as of that month, with the ``action`` the month took on each key.
     """
-    table = running_totals(posts.sparkSession, path)
+    table = UpsertTable(posts.sparkSession, path, f"{TOTALS_SCHEMA}, action string", KEY)
     merged = table.batches()
     if month not in merged:
         if merged and month < merged[-1]:
@@ -36,3 +29,11 @@ def merge_month(posts: DataFrame, path: str, month: int) -> DataFrame:
         table.write(add_totals(table.read(), score_totals(posts)), month)
     action = F.when(F.col("batch") == month, F.col("action")).otherwise("kept")
     return table.read(before=month + 1).withColumn("action", action).drop("batch")
+
+
+def read_history(spark: SparkSession, path: str) -> ScoreHistory:
+    """The history in stored lookups, or in running totals kept by monthly merges or by a stream."""
+    running = UpsertTable(spark, path, TOTALS_SCHEMA, KEY)
+    if running.batches():
+        return ScoreHistory(checkpoint(running.read().drop("batch")))
+    return ScoreHistory(read_table(spark, path, columns=TOTALS_SCHEMA))
