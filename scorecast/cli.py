@@ -17,6 +17,7 @@ from scorecast.plans.translations import TranslationStore, read_translations
 from scorecast.queries.catalog import all_queries
 from scorecast.session import build_session
 from scorecast.sources.dumps import read_dump_files
+from scorecast.sources.files import child
 from scorecast.sources.tables import read_table, store, stream_table
 from scorecast.sources.translation_service import HttpTranslator, TranslationService
 from scorecast.streaming import jobs
@@ -163,7 +164,7 @@ def query(spark, name, data, output=None):
     """Run a named query over a data folder, and store or preview its result."""
     result = all_queries()[name](spark, data)
     if output:
-        store(result, output)
+        store(result, child(output, name))
     else:
         _show(result)
 

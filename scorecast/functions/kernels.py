@@ -42,6 +42,14 @@ def character_entropy(texts: pa.Array) -> pa.Array:
     return pa.array(bits, pa.float64(), mask=texts.is_null().to_numpy(zero_copy_only=False))
 
 
+def look_up_words(texts: pa.ListArray, table: pa.Table) -> pa.ListArray:
+    """Replace every word by its value in a table of words and values, or by null."""
+    words, values = (column.combine_chunks() for column in table.columns)
+    found = values.take(pc.index_in(texts.flatten(), value_set=words))
+    offsets = np.concatenate([[0], np.cumsum(texts.value_lengths().fill_null(0))])
+    return pa.ListArray.from_arrays(offsets, found, mask=texts.is_null())
+
+
 def moments(values: np.ndarray, levels: np.ndarray, level_count: int) -> tuple:
     """Count, means and centred cross products of complete rows, extended by a one-hot category.
 

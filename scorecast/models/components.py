@@ -6,6 +6,7 @@ from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorecast.frames import local_frame
 from scorecast.functions.numbers import double_sql, weighted_sum_sql
@@ -22,7 +23,7 @@ class Components:
 
     vocabulary: Vocabulary
     inputs: tuple[str, ...]
-    loadings: np.ndarray
+    loadings: tuple[tuple[float, ...], ...]
     explained_shares: tuple[float | None, ...]
 
     @classmethod
@@ -38,7 +39,7 @@ class Components:
         signs = np.sign(np.take_along_axis(loadings, largest, axis=1))
         total = float(np.trace(covariance))
         shares = tuple(max(float(value), 0.0) / total if total > 0 else None for value in eigenvalues[::-1][:count])
-        return cls(vocabulary, tuple(inputs), loadings * signs, shares)
+        return cls(vocabulary, tuple(inputs), tuple(map(tuple, (loadings * signs).tolist())), shares)
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -48,15 +49,21 @@ class Components:
     def project(self, features: DataFrame) -> DataFrame:
         """Add each component's dot product with the row's inputs, uncentred. Null if an input is.
 
-        At most one indicator of a row is set, so their part of the product is a single array lookup.
+        At most one indicator of a row is set, so their part of the product is a single array lookup. Nulls
+        pass through the sums as NaN: with a null check per term, the generated code outgrows what the JVM
+        is willing to compile.
         """
+        indicators = self.vocabulary.indicators
+        measured = sorted(set(self.inputs) - set(indicators))
+        numbers = [f"coalesce(double({name}), double('NaN')) AS _{name}" for name in measured]
         sums = []
         for name, loadings in zip(self.names, self.loadings, strict=True):
             weights = dict(zip(self.inputs, loadings, strict=True))
-            by_level = [weights.pop(indicator, 0.0) for indicator in self.vocabulary.indicators] + [0.0]
-            level_part = f"array({', '.join(map(double_sql, by_level))})[{self.vocabulary.index_column}]"
-            sums.append(f"{weighted_sum_sql(weights)} + {level_part} AS {name}")
-        return self.vocabulary.with_index(features).selectExpr("*", *sums)
+            measured_part = weighted_sum_sql({f"_{column}": weights[column] for column in measured})
+            by_level = ", ".join(double_sql(weights.get(indicator, 0.0)) for indicator in (*indicators, None))
+            sums.append(f"nanvl({measured_part} + array({by_level})[{self.vocabulary.index_column}], NULL) AS {name}")
+        prepared = self.vocabulary.with_index(features).selectExpr("*", *numbers)
+        return prepared.select(*features.columns, *map(F.expr, sums))
 
     def project_moments(self, moments: Moments) -> Moments:
         """The moments of the components and the label, from those of the inputs and the label."""
@@ -72,24 +79,15 @@ class Components:
             (component + 1, slot, self.inputs[slot], loading, self.explained_shares[component])
             for (component, slot), loading in np.ndenumerate(self.loadings)
         ]
-        return local_frame(spark, rows, "component int, slot int, feature string, loading double, explained_share double")
-
-    def to_document(self) -> dict[str, Any]:
-        """The components as plain JSON values."""
-        return {
-            "category": self.vocabulary.column,
-            "levels": self.vocabulary.levels,
-            "inputs": self.inputs,
-            "loadings": self.loadings.tolist(),
-            "explained_shares": self.explained_shares,
-        }
+        columns = "component int, slot int, feature string, loading double, explained_share double"
+        return local_frame(spark, rows, columns)
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> "Components":
-        """The inverse of :meth:`to_document`."""
+        """Rebuild the components from their fields as JSON holds them."""
         return cls(
-            Vocabulary(document["category"], tuple(document["levels"])),
+            Vocabulary(document["vocabulary"]["column"], tuple(document["vocabulary"]["levels"])),
             tuple(document["inputs"]),
-            np.array(document["loadings"]),
+            tuple(map(tuple, document["loadings"])),
             tuple(document["explained_shares"]),
         )

@@ -92,6 +92,10 @@ class LinearFamily:
         rest, held = map(components.project_moments, (training.folds.without(fold), training.folds[fold]))
         return {point: LinearModel.fit(rest, components.names, *point).accuracy(held) for point in product(*self.grid)}
 
+    def model_bytes(self, row_count: int) -> int:
+        """A handful of weights takes no memory to speak of."""
+        return 0
+
 
 def _descend(correlations: np.ndarray, targets: np.ndarray, l1: float, l2: float) -> np.ndarray:
     """Coordinate descent with soft thresholding (Friedman, Hastie and Tibshirani, 2010)."""

@@ -6,6 +6,7 @@ combination of folds and every penalty, where fitting each from the rows would s
 
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,11 @@ class Moments:
         return matrix
 
     def _places(self, names: Sequence[str]) -> np.ndarray:
-        return np.array([self.names.index(name) for name in names], dtype=int)
+        return np.array([self._place_of[name] for name in names], dtype=int)
+
+    @cached_property
+    def _place_of(self) -> dict[str, int]:
+        return {name: place for place, name in enumerate(self.names)}
 
 
 @dataclass(frozen=True)

@@ -52,7 +52,9 @@ def backtest(posts: DataFrame, periods: Sequence[str], featurizer: Featurizer) -
     return local_frame(posts.sparkSession, rows, columns)
 
 
-def compare_text_features(train: DataFrame, test: DataFrame, featurizer: Featurizer, stop_words: StopWords) -> DataFrame:
+def compare_text_features(
+    train: DataFrame, test: DataFrame, featurizer: Featurizer, stop_words: StopWords
+) -> DataFrame:
     """The linear model's test accuracy as it is, with TF-IDF weights added, and with title embeddings on top."""
     vocabulary = Vocabulary.fit(train)
     features = with_content_words(featurizer.transform(stack_splits(train, test)), stop_words)

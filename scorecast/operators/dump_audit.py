@@ -4,26 +4,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecast.functions.calendar import year_month
-from scorecast.sources.dumps import BAD, BLANK, POST, parse_field_types, parse_posts
+from scorecast.functions.lookups import InlineMap
+from scorecast.sources.dumps import BAD, BLANK, JSON_TYPES, POST, parse_layouts, parse_posts
 from scorecast.sources.scratch import checkpoint
 
 
 def field_census(lines: DataFrame) -> DataFrame:
     """How often each top-level field occurs with each JSON type, per month, and whether every month has it."""
-    # A field named twice counts with its first value. The search runs only on the rare line that has one.
-    fields = F.expr("""
-        IF(size(array_distinct(field_names)) = size(field_names),
-           arrays_zip(field_names, json_types),
-           filter(arrays_zip(field_names, json_types),
-                  (field, place) -> array_position(field_names, field.field_names) = place + 1))""")
-    # One nameless entry per line lets the same pass count the month's lines.
-    entries = F.array_append(fields, F.lit(None).cast("struct<field_names: string, json_types: string>"))
-    counts = (
-        parse_field_types(lines)
-        .select("dump_month", F.inline(entries).alias("field_name", "json_type"))
-        .groupBy("dump_month", "field_name", "json_type")
-        .agg(F.count("*").alias("line_count"))
-        .transform(checkpoint)
+    # Most lines share their layout with many others, so lines are counted before they are taken apart.
+    layouts = parse_layouts(lines).groupBy("dump_month", "field_names", "type_marks").count()
+    # A nameless entry at the end of each layout lets the same pass count the month's lines.
+    names = F.expr("array_distinct(array_append(field_names, NULL))")
+    mark = F.expr("substring(type_marks, int(array_position(field_names, field_name)), 1)")
+    counts = checkpoint(
+        layouts.select("*", F.explode(names).alias("field_name"))
+        .groupBy("dump_month", "field_name", InlineMap(JSON_TYPES, "string").get(mark).alias("json_type"))
+        .agg(F.sum("count").alias("line_count"))
     )
     months = counts.where("field_name IS NULL").select("dump_month", F.col("line_count").alias("month_lines"))
     months_with_field = F.size(F.collect_set("dump_month").over(Window.partitionBy("field_name")))

@@ -1,6 +1,12 @@
-"""Skip-gram word embeddings, and titles as the mean of their words' embeddings."""
+"""Skip-gram word embeddings, and titles as the mean of their words' embeddings.
+
+Rare words keep growing with the data, while every training task holds the vectors of all trained words.
+So only a bounded number of the commonest words is trained. These cover nearly every occurrence and are
+looked up inside the tasks. Any rarer word gets its vector from its trained neighbours and is joined.
+"""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -9,22 +15,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.operators.joins import join_lookup
-from scorecast.operators.words import WordTable
+from scorecast.frames import local_frame
+from scorecast.functions import kernels
+from scorecast.operators.words import WordTable, without_values
 from scorecast.sources.scratch import checkpoint
 
-# Every training task holds the vectors of all trained words, so their number has a bound.
 MAX_TRAINED_WORDS = 500_000
-# The tasks' results are averaged, so each must see enough text to learn something by itself.
+# The training tasks' results are averaged, so each must see enough text to learn something by itself.
 WORDS_PER_TASK = 500_000
+# Long enough that no text is ever split into several sentences.
+WHOLE_TEXT = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class Embeddings:
-    """A table of ``token``, ``occurrences`` and ``vector`` with one row for every word of the training texts."""
+    """A vector for every word of the training texts.
+
+    ``counts`` has each ``token`` with its ``occurrences``. ``trained`` maps an array of words to the vectors
+    of the trained ones. ``rare`` has the ``token`` and ``vector`` of all others, if there are any.
+    """
 
-    words: DataFrame
     size: int
+    counts: DataFrame
+    trained: Callable[[Column | str], Column]
+    rare: DataFrame | None
 
     @classmethod
     def fit(
@@ -38,38 +52,26 @@ class Embeddings:
     ) -> "Embeddings":
         """Train on the array column ``words``, one sentence per row.
 
-        Rare words keep growing with the data. If there are more than ``max_trained_words``, the commonest
-        are trained, and each of the others gets the mean vector of the trained words in its windows, or
-        zeros if it has none.
+        A word beyond the commonest ``max_trained_words`` gets the mean vector of the trained words in its
+        windows, or zeros if it has none.
         """
         sentences = checkpoint(rows.select(F.col(words).alias("sentence"))).where("size(sentence) > 0")
         tokens = sentences.select(F.explode("sentence").alias("token"))
         counts = checkpoint(tokens.groupBy("token").agg(F.count("*").alias("occurrences")))
 
-        # N words in all have fewer than sqrt(2N) different frequencies.
+        # N occurrences in all make fewer than sqrt(2N) different frequencies.
         words_by_frequency = dict(counts.groupBy("occurrences").count().collect())
-        trained_frequencies = _commonest_frequencies(words_by_frequency, max_trained_words)
-        if not trained_frequencies:
-            return cls(counts.withColumn("vector", _zeros(size)), size)
-
-        min_count = min(trained_frequencies)
-        volume = sum(frequency * words_by_frequency[frequency] for frequency in trained_frequencies)
-        tasks = min(math.ceil(volume / WORDS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-        trainer = Word2Vec(
-            inputCol="sentence",
-            vectorSize=size,
-            windowSize=window,
-            minCount=min_count,
-            numPartitions=tasks,
-            maxSentenceLength=2**30,
-            seed=seed,
-        )
-        model = trainer.fit(sentences)
-        vectors = model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
-        if len(trained_frequencies) < len(words_by_frequency):
-            vectors = vectors.unionByName(_from_neighbours(sentences, vectors, size, window))
-        table = counts.join(vectors, "token", "left").withColumn("vector", F.coalesce("vector", _zeros(size)))
-        return cls(checkpoint(table), size)
+        commonest = _commonest(words_by_frequency, max_trained_words)
+        trainer = Word2Vec(inputCol="sentence", vectorSize=size, windowSize=window, maxSentenceLength=WHOLE_TEXT)
+        table = _train(trainer.setSeed(seed), sentences, commonest).toArrow()
+        trained = F.arrow_udf(lambda texts: kernels.look_up_words(texts, table), "array<array<double>>")
+        if commonest == words_by_frequency:
+            return cls(size, counts, trained, None)
+
+        untrained = counts.where(F.col("occurrences") <= max(words_by_frequency.keys() - commonest.keys()))
+        placed = untrained.join(_neighbour_means(sentences, trained, size, window), "token", "left")
+        rare = placed.select("token", F.coalesce("vector", _zeros(size)).alias("vector"))
+        return cls(size, counts, trained, checkpoint(rare))
 
     @property
     def columns(self) -> list[str]:
@@ -77,40 +79,61 @@ class Embeddings:
         return [f"v{place + 1}" for place in range(self.size)]
 
     def as_columns(self) -> DataFrame:
-        """The table with one column per entry of the vector."""
+        """Every ``token`` with its ``occurrences`` and one column per entry of its vector."""
+        rows, vector = self.counts, self.trained(F.array("token"))[0]
+        if self.rare is not None:
+            rows, vector = rows.join(self.rare, "token", "left"), F.coalesce("vector", vector)
         entries = [f"vector[{place}] AS {name}" for place, name in enumerate(self.columns)]
-        return self.words.selectExpr("token", "occurrences", *entries)
+        return rows.withColumn("vector", vector).selectExpr("token", "occurrences", *entries)
 
     def transform(self, rows: DataFrame, words: str) -> DataFrame:
         """Add ``token_count``, ``known_count`` and the mean vector, in which unknown words count as zeros."""
-
-        def totals(vectors: Column) -> Column:
-            known = F.array_compact(vectors)
-            total = F.aggregate(known, _zeros(self.size), lambda so_far, vector: F.zip_with(so_far, vector, F.try_add))
-            return F.struct(F.size(known).alias("known"), total.alias("total"))
-
-        table = WordTable(self.words.select("token", "vector"), max_inline=0)
-        summed = table.with_values(rows, words, "_sum", totals).withColumn("token_count", F.array_size(words))
-        means = [f"_sum.total[{place}] / greatest(token_count, 1) AS {name}" for place, name in enumerate(self.columns)]
-        return summed.selectExpr("*", "_sum.known AS known_count", *means).drop("_sum")
+        looked_up = rows.withColumn("_vectors", self.trained(words))
+        summed = looked_up.withColumns(_totals(F.col("_vectors"), F.lit(0), _zeros(self.size)))
+        if self.rare is not None:
+            others = summed.withColumn("_others", without_values(words, "_vectors")).drop("_vectors")
+            joined = WordTable(self.rare).with_values(others, "_others", "_vectors")
+            summed = joined.withColumns(_totals(F.col("_vectors"), F.col("known_count"), F.col("_total")))
+        token_count = F.array_size(words)
+        divisor = F.greatest(token_count, F.lit(1))
+        means = [(F.col("_total")[place] / divisor).alias(name) for place, name in enumerate(self.columns)]
+        return summed.select(*rows.columns, token_count.alias("token_count"), "known_count", *means)
+
+
+def _commonest(words_by_frequency: dict[int, int], max_words: int) -> dict[int, int]:
+    """The highest frequencies whose words number at most ``max_words`` together."""
+    ranked = sorted(words_by_frequency.items(), reverse=True)
+    so_far = accumulate(words for _, words in ranked)
+    return dict(entry for entry, words in zip(ranked, so_far, strict=True) if words <= max_words)
 
 
-def _commonest_frequencies(words_by_frequency: dict[int, int], max_words: int) -> list[int]:
-    """The highest frequencies whose words number at most ``max_words`` together."""
-    frequencies = sorted(words_by_frequency, reverse=True)
-    running = accumulate(words_by_frequency[frequency] for frequency in frequencies)
-    return [frequency for frequency, words in zip(frequencies, running, strict=True) if words <= max_words]
+def _train(trainer: Word2Vec, sentences: DataFrame, words_by_frequency: dict[int, int]) -> DataFrame:
+    """The word and vector of every word that has one of the given frequencies."""
+    spark = sentences.sparkSession
+    if not words_by_frequency:
+        return local_frame(spark, [], "word string, vector array<double>")
+    volume = sum(frequency * words for frequency, words in words_by_frequency.items())
+    tasks = min(math.ceil(volume / WORDS_PER_TASK), spark.sparkContext.defaultParallelism)
+    model = trainer.setMinCount(min(words_by_frequency)).setNumPartitions(tasks).fit(sentences)
+    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
-def _from_neighbours(sentences: DataFrame, trained: DataFrame, size: int, window: int) -> DataFrame:
-    """Vectors for the untrained words: the mean over the trained words up to ``window`` places away."""
-    placed = WordTable(trained, max_inline=0).with_values(sentences, "sentence", "vectors")
+def _neighbour_means(sentences: DataFrame, trained: Callable[[str], Column], size: int, window: int) -> DataFrame:
+    """For each untrained ``token``, the mean ``vector`` of the trained words up to ``window`` places away."""
     around = f"slice(vectors, greatest(place - {window}, 0) + 1, least(place, {window}) + {window} + 1)"
-    contexts = placed.selectExpr(f"""
+    contexts = sentences.withColumn("vectors", trained("sentence")).selectExpr(f"""
         inline(transform(sentence, (token, place) ->
             struct(token AS token, IF(vectors[place] IS NULL, array_compact({around}), NULL) AS neighbours)))""")
+    neighbours = contexts.select("token", F.explode("neighbours").alias("neighbour"))
     mean = F.array(*[F.avg(F.col("neighbour")[place]) for place in range(size)])
-    return contexts.select("token", F.explode("neighbours").alias("neighbour")).groupBy("token").agg(mean.alias("vector"))
+    return neighbours.groupBy("token").agg(mean.alias("vector"))
+
+
+def _totals(vectors: Column, count: Column, total: Column) -> dict[str, Column]:
+    """The running count and sum once the non-null vectors are added."""
+    known = F.array_compact(vectors)
+    summed = F.aggregate(known, total, lambda so_far, vector: F.zip_with(so_far, vector, lambda a, b: a + b))
+    return {"known_count": count + F.array_size(known), "_total": summed}
 
 
 def _zeros(size: int) -> Column:

@@ -48,10 +48,12 @@ class NameFinder:
 
     def with_entity_count(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         """Add the number of names in the text, adjacent name words counting as one. Null for a null text."""
+
+        def settle(mark: Column, known: Column) -> Column:
+            return F.when(known & mark.isin("O", "T"), "N").otherwise(mark)
+
         looked_up = self.names.with_values(_with_shape(rows, text), "_pieces", "_known")
-        marks = F.zip_with(
-            F.split("_shape", ""), "_known", lambda mark, known: F.when(known & mark.isin("O", "T"), "N").otherwise(mark)
-        )
+        marks = F.zip_with(F.split("_shape", ""), "_known", settle)
         counted = looked_up.withColumn(output, F.regexp_count(F.array_join(marks, ""), F.lit("N+")))
         return counted.drop("_pieces", "_shape", "_known")
 

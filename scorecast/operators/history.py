@@ -127,14 +127,14 @@ class FoldedHistory:
     def fit(cls, posts: DataFrame, folds: int = FOLD_COUNT) -> "FoldedHistory":
         """Total the authors and domains of all folds in one scan of the posts."""
 
-        def outside(amount: str) -> str:
-            return f"array({', '.join(f'sum(IF(fold = {fold}, 0, {amount}))' for fold in range(folds))})"
+        def outside(amount: str) -> Column:
+            return F.expr(f"array({', '.join(f'sum(IF(fold = {fold}, 0, {amount}))' for fold in range(folds))})")
 
         per_fold = score_totals(posts.withColumn("fold", fold_of(F.col("created_utc"), folds)), by=["fold"])
         per_key = per_fold.groupBy(*KEY).agg(
             *[F.sum(amount).alias(amount) for amount in AMOUNTS],
-            F.expr(outside("post_count")).alias("outside_posts"),
-            F.zip_with(F.expr(outside("score_sum")), F.expr(outside("scored_count")), F.try_divide).alias("outside_means"),
+            outside("post_count").alias("outside_posts"),
+            F.zip_with(outside("score_sum"), outside("scored_count"), F.try_divide).alias("outside_means"),
         )
         return cls(checkpoint(per_key), folds)
 
@@ -171,7 +171,8 @@ def key_coverage(train: DataFrame, test: DataFrame, kinds: Sequence[str]) -> Dat
     )
     status = "CASE WHEN key_value IS NULL THEN 'missing' WHEN seen THEN 'seen' ELSE 'unseen' END AS status"
     every_status = [(kind, status, None, 0) for kind in kinds for status in ("seen", "unseen", "missing")]
-    zeros = local_frame(test.sparkSession, every_status, "key_kind string, status string, key_value string, posts bigint")
+    columns = "key_kind string, status string, key_value string, posts bigint"
+    zeros = local_frame(test.sparkSession, every_status, columns)
     counts = (
         zeros.union(keys.selectExpr("key_kind", status, "key_value", "posts"))
         .groupBy("key_kind", "status")

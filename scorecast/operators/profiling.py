@@ -51,9 +51,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     ``distinct_count`` leaves null out; ``top_count``, the rows of the commonest value, takes it as a value.
     ``has_empty`` tells of an empty text or list, and ``has_deleted`` of the marker for removed content.
     """
-    texts = rows.selectExpr(*[f"{_as_text(field)} AS text_{place}" for place, field in enumerate(rows.schema)])
-    shortened = [f"IF(octet_length({text}) < {DIGEST_LENGTH}, {text}, sha2({text}, 256))" for text in texts.columns]
-    counts = texts.selectExpr(f"posexplode(array({', '.join(shortened)})) AS (place, value)").groupBy("place", "value")
+    cells = rows.selectExpr(f"posexplode(array({', '.join(map(_as_text, rows.schema))})) AS (place, text)")
+    counts = cells.groupBy("place", F.expr(f"IF(octet_length(text) < {DIGEST_LENGTH}, text, sha2(text, 256)) AS value"))
     # A count of zero per column keeps the columns of an empty table in the result.
     zeros = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr("int(id)", "string(NULL)", "0L")
     profile = (

@@ -19,7 +19,7 @@ SHARDS = 512
 # A frequent-items sketch that tracks k items miscounts by less than this many k-ths of the rows.
 FREQUENCY_ERROR = 3
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
-DISTINCT_SKETCH = "hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), 14)"
+REGISTER_BITS = 14
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float, max_error: float) -> DataFrame:
@@ -29,7 +29,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float, m
     ``row_count``; an estimate is off by at most ``max_error`` times ``row_count``.
     """
     tracked = math.ceil(FREQUENCY_ERROR / max_error)
-    shards = _sketch_shards(rows, columns, top=f"approx_top_k_accumulate({{column}}, {tracked})")
+    shards = _sketch_shards(rows, columns, "{0}", top=f"approx_top_k_accumulate({{0}}, {tracked})")
     merged = shards.groupBy("column_name").agg(
         F.sum("row_count").alias("row_count"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(top, {tracked}), {tracked}) AS top"),
@@ -44,9 +44,10 @@ def estimate_profile(rows: DataFrame, columns: Sequence[str], max_share_error: f
     shards = _sketch_shards(
         rows,
         columns,
-        filled="count({column})",
-        seen=DISTINCT_SKETCH,
-        top=f"approx_top_k_accumulate(xxhash64({{column}}), {tracked})",
+        "IF({0} IS NULL, NULL, xxhash64({0}))",
+        filled="count({0})",
+        seen=f"hll_sketch_agg({{0}}, {REGISTER_BITS})",
+        top=f"approx_top_k_accumulate({{0}}, {tracked})",
     )
     merged = shards.groupBy("column_name").agg(
         F.expr("sum(row_count) AS row_count"),
@@ -61,12 +62,6 @@ def estimate_profile(rows: DataFrame, columns: Sequence[str], max_share_error: f
     return names.join(profile, "column_name", "left").fillna(0, ["row_count", "null_count", "distinct_estimate"])
 
 
-def estimate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """Each column's distinct non-null values. A handful of values is never overestimated."""
-    shards = _sketch_shards(rows, columns, seen=DISTINCT_SKETCH)
-    return dict(shards.groupBy("column_name").agg(F.hll_sketch_estimate(F.hll_union_agg("seen"))).collect())
-
-
 def estimate_quartiles(rows: DataFrame, keys: Sequence[str], value: str = LABEL, accuracy: int = 1000) -> DataFrame:
     """Per group: exact count and extremes, and quartiles within ``1 / accuracy`` of their true rank."""
     groups = (
@@ -84,15 +79,17 @@ def estimate_quartiles(rows: DataFrame, keys: Sequence[str], value: str = LABEL,
     return groups.select(*keys, "post_count", low, *quartiles, high)
 
 
-def _sketch_shards(rows: DataFrame, columns: Sequence[str], **sketches: str) -> DataFrame:
-    """One row per shard and column, with ``row_count`` and one field per SQL template in ``sketches``."""
+def _sketch_shards(rows: DataFrame, columns: Sequence[str], item: str, **sketches: str) -> DataFrame:
+    """One row per shard and column, with ``row_count`` and one field per sketch.
 
-    def sketches_of(name: str) -> str:
-        return ", ".join(f"{template.format(column=quoted(name))} AS {field}" for field, template in sketches.items())
-
-    per_column = ", ".join(f"struct({sketches_of(name)})" for name in columns)
-    shards = rows.groupBy((F.spark_partition_id() % SHARDS).alias("_shard")).agg(
-        F.count("*").alias("row_count"), F.expr(f"array({per_column}) AS per_column")
+    ``item`` is a SQL template for what to sketch of a column, and ``sketches`` are templates over that item.
+    """
+    items = rows.selectExpr(
+        f"spark_partition_id() % {SHARDS} AS shard",
+        *[f"{item.format(quoted(name))} AS item_{place}" for place, name in enumerate(columns)],
     )
+    all_sketches = f"struct({', '.join(f'{sketch} AS {field}' for field, sketch in sketches.items())})"
+    per_column = F.expr(f"array({', '.join(map(all_sketches.format, items.columns[1:]))}) AS per_column")
+    shards = items.groupBy("shard").agg(F.count("*").alias("row_count"), per_column)
     places = shards.select("row_count", F.posexplode("per_column").alias("place", "sketches"))
     return places.select(name_at(columns, F.col("place")).alias("column_name"), "row_count", "sketches.*")

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from scorecast.frames import local_frame, quoted
 from scorecast.functions.lookups import name_at
 from scorecast.functions.student_t import two_sided_tail, upper_quantile
-from scorecast.operators.sketches import estimate_distinct_counts
 from scorecast.schema import LABEL
 from scorecast.sources.scratch import checkpoint
 
@@ -28,8 +27,7 @@ def screen_binary_columns(posts: DataFrame, columns: Sequence[str], alpha: float
     A first pass without a shuffle rules out the columns with many values. The exact pass then groups only
     the others, all at once, so titles and links are never shuffled.
     """
-    estimates = estimate_distinct_counts(posts, columns)
-    few_valued = [name for name in columns if 0 < estimates.get(name, 0) <= 2]
+    few_valued = _possibly_binary(posts, columns)
     names = local_frame(posts.sparkSession, [(name,) for name in columns], "column_name string")
     tested = _with_t_test(names.join(_binary_groups(posts, few_valued), "column_name", "left"))
     verdict = (
@@ -72,6 +70,17 @@ def compare_levels_with_rest(posts: DataFrame, column: str, alpha: float = ALPHA
     return _with_t_test(groups).select(column, "n1", "n2", "mean1", "mean2", "abs_t", "p_value", significant)
 
 
+def _possibly_binary(posts: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Every value sets one of 64 bits, by its hash. A column that sets three has at least three values."""
+    bits = posts.selectExpr(
+        *[
+            f"bit_count(bit_or(IF({name} IS NULL, 0, shiftleft(1L, hash({name}) & 63)))) AS bits_{place}"
+            for place, name in enumerate(map(quoted, columns))
+        ]
+    ).first()
+    return [name for name, count in zip(columns, bits, strict=True) if count in (1, 2)]
+
+
 def _binary_groups(posts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean and variance of the score in both groups of each two-valued column."""
 

@@ -28,8 +28,6 @@ class WordTable:
     @cached_property
     def inline(self) -> InlineMap | None:
         """The table as an expression, or None if it is too large for that."""
-        if self.max_inline == 0:
-            return None
         head = self.entries.take(self.max_inline + 1)
         value_type = self.entries.schema["value"].dataType.simpleString()
         return InlineMap(dict(head), value_type) if len(head) <= self.max_inline else None
@@ -70,8 +68,13 @@ class StopWords(WordTable):
 
     def remove(self, rows: DataFrame, words: str, output: str) -> DataFrame:
         """Add the words that are no stop words, in order and with their repeats."""
-        kept = F.zip_with(words, "_stopped", lambda word, stopped: F.when(stopped.isNull(), word))
-        return self.with_values(rows, words, "_stopped").withColumn(output, F.array_compact(kept)).drop("_stopped")
+        marked = self.with_values(rows, words, "_stopped")
+        return marked.withColumn(output, without_values(words, "_stopped")).drop("_stopped")
+
+
+def without_values(words: str, values: str) -> Column:
+    """The words whose place in the parallel array ``values`` holds null."""
+    return F.array_compact(F.zip_with(words, values, lambda word, value: F.when(value.isNull(), word)))
 
 
 def word_scores(rows: DataFrame, words: str) -> DataFrame:

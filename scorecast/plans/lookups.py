@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from scorecast.frames import KEY
 from scorecast.operators.history import TOTALS_SCHEMA, ScoreHistory, add_totals, score_totals
 from scorecast.sources.batched import UpsertTable
+from scorecast.sources.files import child
 from scorecast.sources.scratch import checkpoint
 from scorecast.sources.tables import read_table, store
 
 
-def store_lookups(posts: DataFrame, path: str) -> DataFrame:
-    """Replace the lookups at ``path``, a folder per kind of key, with those of the posts and their fallbacks."""
-    return store(ScoreHistory.fit(posts).lookups(), path, ["key_kind"])
+def store_lookups(posts: DataFrame, output: str) -> DataFrame:
+    """Store the posts' author and domain lookups with their fallbacks in ``lookups``, a folder per kind of key."""
+    return store(ScoreHistory.fit(posts).lookups(), child(output, "lookups"), ["key_kind"])
 
 
 def merge_month(posts: DataFrame, path: str, month: int) -> DataFrame:
@@ -36,4 +37,4 @@ def read_history(spark: SparkSession, path: str) -> ScoreHistory:
     running = UpsertTable(spark, path, TOTALS_SCHEMA, KEY)
     if running.batches():
         return ScoreHistory(checkpoint(running.read().drop("batch")))
-    return ScoreHistory(read_table(spark, path, columns=TOTALS_SCHEMA))
+    return ScoreHistory(read_table(spark, child(path, "lookups"), columns=TOTALS_SCHEMA))

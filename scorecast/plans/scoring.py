@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecast.models.metrics import accuracy_columns
-from scorecast.models.score_model import ScoreModel
+from scorecast.models.score_model import ScoreModel, predict_with
 from scorecast.models.training_set import TrainingSet
 from scorecast.models.tuning import FAMILIES, LINEAR, Family, fit_model
 from scorecast.operators.features import Featurizer
@@ -17,6 +17,7 @@ from scorecast.plans.ingest import store_clean_dumps
 from scorecast.schema import LABEL
 from scorecast.sources.dumps import POST, parse_posts
 from scorecast.sources.files import child
+from scorecast.sources.scratch import checkpoint
 from scorecast.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -27,15 +28,15 @@ MODEL_NAMES = tuple(family.name for family in FAMILIES)
 def score_dumps(
     lines: DataFrame, featurizer: Featurizer, models: str, output: str, names: Sequence[str] = MODEL_NAMES
 ) -> DataFrame:
-    """Score every readable line with the saved models ``<models>/<name>``, and store the scores by month.
+    """Score every readable line with the saved models ``<models>/<name>``, into ``predictions`` by month.
 
-    Each model gives a column ``<name>_prediction``. The lines are read once, and no training data at all.
+    Each model gives a column ``<name>_prediction``. No training data is read.
     """
-    rows = featurizer.transform(parse_posts(lines).where(F.col("status") == POST).drop("line"))
-    for name in names:
-        rows = ScoreModel.load(lines.sparkSession, child(models, name)).predict(rows, f"{name}_prediction")
-    predictions = rows.select("line_id", "dump_month", "id", *[f"{name}_prediction" for name in names])
-    return store(predictions, output, ["dump_month"])
+    saved = {f"{name}_prediction": ScoreModel.load(lines.sparkSession, child(models, name)) for name in names}
+    # The titles are read once more to find the hot ones, and parsing is too costly to do twice.
+    posts = checkpoint(parse_posts(lines).where(F.col("status") == POST).drop("line", "author", "domain"))
+    predictions = predict_with(featurizer.transform(posts), saved).select("line_id", "dump_month", "id", *saved)
+    return store(predictions, child(output, "predictions"), ["dump_month"])
 
 
 def predict_latest_month(
@@ -48,7 +49,8 @@ def predict_latest_month(
     dumps = store_clean_dumps(lines, child(output, "lines"))
     posts, latest = dumps.posts, max(dumps.months(), default=None)
     earlier, newest = posts.where(F.col("dump_month") != latest), posts.where(F.col("dump_month") == latest)
-    tables = build_feature_tables(earlier, newest, featurizer, stop_words, child(output, "features"), carried=["line_id"])
+    folder = child(output, "features")
+    tables = build_feature_tables(earlier, newest, featurizer, stop_words, folder, carried=["line_id"])
 
     train, test = map(tables.vocabulary.index_from_indicators, (tables.train, tables.test))
     model = fit_model(family, TrainingSet(train, tables.vocabulary))

@@ -90,7 +90,8 @@ def encode_known_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENCODE_KNOWN_AUTHORS_SQL = """
     SELECT id, author, score, avg_author_score
-    FROM posts_test JOIN (SELECT author, avg(score) AS avg_author_score FROM posts_train GROUP BY author) USING (author)"""
+    FROM posts_test
+    JOIN (SELECT author, avg(score) AS avg_author_score FROM posts_train GROUP BY author) USING (author)"""
 
 
 def out_of_fold_score_means(spark: SparkSession, data_dir: str) -> DataFrame:

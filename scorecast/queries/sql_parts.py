@@ -36,7 +36,8 @@ FEATURED_POSTS = rf"""(
            hour(created_at)::INT AS hour,
            (dayofweek(created_at) + 1)::INT AS week_day,
            regexp_replace(url, '^[\t-\r\x85\p{{Z}}]+|[\t-\r\x85\p{{Z}}]+$', '', 'g') AS bare_url,
-           CASE WHEN url IS NOT NULL THEN coalesce(list_entropy(regexp_extract_all(bare_url, '(?s).')), 0) END AS entropy,
+           CASE WHEN url IS NOT NULL THEN coalesce(list_entropy(regexp_extract_all(bare_url, '(?s).')), 0) END
+               AS entropy,
            len(regexp_extract_all(url, '\p{{Nd}}'))::INT AS no_of_digits,
            length(url)::INT AS url_length,
            (subreddit_type IS NOT DISTINCT FROM 'public')::INT AS subreddit_type_public,

@@ -52,7 +52,8 @@ TITLE_SENTIMENT_SQL = f"SELECT split, id, title_sentiment FROM {FEATURED_POSTS}"
 def score_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median score of negative, neutral and positive titles on each subreddit."""
     tables = Tables(spark, data_dir)
-    posts = Featurizer(tables.translations, tables.lexicon).with_sentiment(tables.train.dropna(subset=["title", "score"]))
+    featurizer = Featurizer(tables.translations, tables.lexicon)
+    posts = featurizer.with_sentiment(tables.train.dropna(subset=["title", "score"]))
     boxes = box_figures(posts.withColumn("mood", mood_of(F.col("title_sentiment"))), ["subreddit", "mood"])
     return boxes.selectExpr("subreddit", "mood", "post_count", "mean_score", "median AS median_score")
 

@@ -46,4 +46,5 @@ MERGE_TRANSLATION_REPLIES_SQL = """
         FROM best LEFT JOIN translations stored ON best.source_text = stored.source_text
         WHERE stored.translated_text IS NULL OR stored.fetched_at IS NULL OR stored.fetched_at < best.fetched_at)
     SELECT * REPLACE (fetched_at AT TIME ZONE 'UTC' AS fetched_at)
-    FROM (FROM changes UNION ALL BY NAME SELECT *, 'kept' AS action FROM translations ANTI JOIN changes USING (source_text))"""
+    FROM (FROM changes
+          UNION ALL BY NAME SELECT *, 'kept' AS action FROM translations ANTI JOIN changes USING (source_text))"""

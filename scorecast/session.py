@@ -9,10 +9,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these; they only save time or disk.
+# No result depends on these. RocksDB keeps a stream's state, one entry per author and domain, off the heap.
 SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -21,6 +25,11 @@ def build_session(name: str = "scorecast", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def application_memory(spark: SparkSession) -> int:
+    """The heap, in bytes, of the JVM that coordinates the application and holds its models."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], parallelism: int = 8) -> list[Result]:
     """Submit independent actions at once, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(parallelism) as pool:

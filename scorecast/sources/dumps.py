@@ -13,6 +13,8 @@ POST, BLANK, BAD = "post", "blank", "bad"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+JSON_TYPES = {"n": "null", "t": "boolean", "0": "number", " ": "string", "[": "array", "{": "object"}
+
 # How a JSON value becomes a column of each type. Anything else becomes null, in that column alone.
 CONVERSIONS = {
     "string": "IF(schema_of_variant({0}) = 'STRING', CAST({0} AS STRING), NULL)",
@@ -42,8 +44,8 @@ def parse_posts(lines: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS)) ->
     return parsed.select(*lines.columns, status.alias("status"), *typed)
 
 
-def parse_field_types(lines: DataFrame) -> DataFrame:
-    """Add ``field_names`` and ``json_types``, two parallel arrays that are null unless the line is a post.
+def parse_layouts(lines: DataFrame) -> DataFrame:
+    """Add ``field_names`` and ``type_marks``, one key of ``JSON_TYPES`` per name. Null unless the line is a post.
 
     A field that a line names twice is listed twice.
     """
@@ -51,20 +53,10 @@ def parse_field_types(lines: DataFrame) -> DataFrame:
     # insignificant outside strings and makes each string, and nothing else, start with a space.
     marked = F.replace(F.col("line"), F.lit('"'), F.lit('" '))
     parsed = _with_object(spread(lines), marked, "map<string, string>")
-    types = F.transform(F.map_values("_object"), _json_type)
+    initials = F.expr("array_join(transform(map_values(_object), value -> left(value, 1)), '', 'n')")
+    marks = F.translate(initials, "-123456789f", "0000000000t")
     names = F.when(F.col("_object").isNotNull(), F.json_object_keys("line"))
-    return parsed.select(*lines.columns, names.alias("field_names"), types.alias("json_types"))
-
-
-def _json_type(marked_value: Column) -> Column:
-    return (
-        F.when(marked_value.isNull(), "null")
-        .when(marked_value.startswith(" "), "string")
-        .when(marked_value.isin("false", "true"), "boolean")
-        .when(marked_value.startswith("{"), "object")
-        .when(marked_value.startswith("["), "array")
-        .otherwise("number")
-    )
+    return parsed.select(*lines.columns, names.alias("field_names"), marks.alias("type_marks"))
 
 
 def _with_object(lines: DataFrame, text: Column, object_type: str) -> DataFrame:

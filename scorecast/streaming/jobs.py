@@ -29,7 +29,8 @@ def encode_posts(posts: DataFrame, history: ScoreHistory, path: str, interval: s
     """Append every arriving post's id with the history of its author and domain."""
     columns = "id string, avg_author_score double, domain_avg_score double, commondomain int"
     table = AppendTable(posts.sparkSession, path, columns)
-    return start_batches(posts.select("id", "author", "domain"), table, interval, lambda batch, _: history.encode(batch))
+    keys = posts.select("id", "author", "domain")
+    return start_batches(keys, table, interval, lambda batch, _: history.encode(batch))
 
 
 def score_posts(

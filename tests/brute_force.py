@@ -80,7 +80,8 @@ def hashed_counts(title: str, tables: dict) -> list[int]:
 
 def tf_idf_of(tables: dict) -> Callable[[dict], list[float]]:
     """The function that gives a post's TF-IDF weights."""
-    counts = np.array([hashed_counts(post["title"], tables) for post in tables["posts_train"] if post["title"] is not None])
+    titles = [post["title"] for post in tables["posts_train"] if post["title"] is not None]
+    counts = np.array([hashed_counts(title, tables) for title in titles])
     weights = np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1))
     return lambda post: (hashed_counts(post["title"], tables) * weights).tolist()
 
@@ -162,7 +163,8 @@ class Model:
         self.weights, self.intercept = elastic_net(self.project(usable(posts)), scores(usable(posts)))
 
     def vectors(self, posts: Sequence[dict]) -> np.ndarray:
-        return np.array([[*vector(post, self.boards, self.tables).values(), *self.extra(post)] for post in posts], float)
+        rows = [[*vector(post, self.boards, self.tables).values(), *self.extra(post)] for post in posts]
+        return np.array(rows, dtype=float)
 
     def project(self, posts: Sequence[dict]) -> np.ndarray:
         return self.vectors(posts) @ self.components.T

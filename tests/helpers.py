@@ -30,7 +30,8 @@ def assert_same_rows(actual: DataFrame | Sequence[tuple], expected: Iterable[Seq
     """Equal as multisets, floats up to the tolerance."""
 
     def order(row: Sequence) -> tuple:
-        return tuple((0,) if value is None else (1, round(value, 5) if isinstance(value, float) else value) for value in row)
+        coarse = (round(value, 5) if isinstance(value, float) else value for value in row)
+        return tuple((0,) if value is None else (1, value) for value in coarse)
 
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=order)
     wanted = sorted(map(tuple, expected), key=order)

@@ -98,7 +98,7 @@ def odd_tables() -> dict[str, list[dict]]:
     lines = [
         (month, line)
         for month, number in (("2006-05", 2), ("2006-06", 3))
-        for line in BROKEN_LINES + [_dump_line(post, place, number) for place, post in enumerate(make_posts(120, number))]
+        for line in BROKEN_LINES + [_dump_line(post, at, number) for at, post in enumerate(make_posts(120, number))]
     ]
     hour = timedelta(hours=1)
     stored = [
@@ -119,12 +119,12 @@ def odd_tables() -> dict[str, list[dict]]:
         (7, "only failed", None, None, NOON),
         (8, "two  spaces", "newer", "en", NOON + hour),
     ]
-    polarities = {"good": 0.7, "bad": -0.7, "dull": -0.1, "news": 0.0, "cat": None, "Great": 1.0, "the": 0.2, "it's": 1.0}
+    moods = {"good": 0.7, "bad": -0.7, "dull": -0.1, "news": 0.0, "cat": None, "Great": 1.0, "the": 0.2, "it's": 1.0}
     columns = {
         "dump_lines": [(2**40 + 3 * place, *line) for place, line in enumerate([*lines, ("2006-07", "timed out")])],
         "translations": stored,
         "translation_replies": replies,
-        "lexicon": polarities.items(),
+        "lexicon": moods.items(),
         "stop_words": [(word,) for word in ("the", "the", "A", "of ", "isn't", "t")],
     }
     tables = {name: [dict(zip(SCHEMAS[name].names, row)) for row in rows] for name, rows in columns.items()}

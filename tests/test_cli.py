@@ -50,9 +50,11 @@ def test_text_dumps_to_a_model_that_scores_a_stream(spark, odd_dir, word_tables,
     for month in months:
         lines = [row["line"] for row in odd_tables()["dump_lines"] if row["dump_month"] == month]
         (tmp_path / month).write_text("\n".join(lines), encoding="utf-8")
-    run("predict-latest", dumps=[f"{month}={tmp_path / month}" for month in months], **word_tables, output=tmp_path / "run")
+    dumps = [f"{month}={tmp_path / month}" for month in months]
+    run("predict-latest", dumps=dumps, **word_tables, output=tmp_path / "run")
     word_tables.pop("stop_words")
-    run("stream-score", posts=f"{odd_dir}/posts_test.parquet", **word_tables, model=tmp_path / "run/model", output=tmp_path / "live")
+    posts = f"{odd_dir}/posts_test.parquet"
+    run("stream-score", posts=posts, **word_tables, model=tmp_path / "run/model", output=tmp_path / "live")
 
     may = [post for post in brute_force.dump_posts(odd_tables()) if post["dump_month"] == months[0]]
     model = brute_force.Model(may, odd_tables())
@@ -62,7 +64,8 @@ def test_text_dumps_to_a_model_that_scores_a_stream(spark, odd_dir, word_tables,
 
 def test_streamed_totals_feed_the_encoding_stream(spark, odd_dir, tmp_path):
     run("stream-totals", posts=f"{odd_dir}/posts_train.parquet", output=tmp_path / "totals")
-    run("stream-encode", posts=f"{odd_dir}/posts_test.parquet", history=tmp_path / "totals", output=tmp_path / "encoded")
+    posts = f"{odd_dir}/posts_test.parquet"
+    run("stream-encode", posts=posts, history=tmp_path / "totals", output=tmp_path / "encoded")
     encoded = spark.read.parquet(str(tmp_path / "encoded")).drop("batch")
     assert_same_rows(encoded, run_sql(STREAM_ENCODE_POSTS_SQL, odd_dir)[1])
 

@@ -11,7 +11,7 @@ from scorecast.schema import DUMP_LINE_SCHEMA
 from scorecast.sources.dumps import parse_posts, read_dump_files
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
-POSTS = ["{}", ' \t{"id": "a"}\r\n', '{"id": "a", "id": "b"}', '{"media": {"x": 1, "x": 2}}', '{"error": 1, "_seal": {}}']
+POSTS = ["{}", ' \t{"id": "a"}\r\n', '{"id": "a", "id": "b"}', '{"m": {"x": 1, "x": 2}}', '{"error": 1, "_seal": {}}']
 BLANKS = ["", " \t\r\n"]
 BAD_LINES = [
     *("null", "5", '"text"', "[]", '[{"id": "a"}]', "\N{NO-BREAK SPACE}"),
@@ -25,7 +25,8 @@ def lines_frame(spark, lines, month="2006-05"):
 
 
 def test_a_post_is_exactly_one_strict_json_object(spark):
-    expected = [(line, status) for status, lines in (("post", POSTS), ("blank", BLANKS), ("bad", BAD_LINES)) for line in lines]
+    by_status = {"post": POSTS, "blank": BLANKS, "bad": BAD_LINES}
+    expected = [(line, status) for status in by_status for line in by_status[status]]
     lines = lines_frame(spark, [line for line, _ in expected])
     assert_same_rows(parse_posts(lines).select("line", "status"), expected)
     assert rows_of(load_audit(lines), "post_lines", "blank_lines", "bad_lines") == [(5, 2, len(BAD_LINES))]
@@ -56,7 +57,8 @@ def test_census_tells_strings_from_what_they_look_like(spark):
     values = {"a": 1.5, "b": "1.5", "c": "true", "d": "{}", "e": {}, "f": [], "g": None, "h": "", 'say "i" ': False}
     types = ["number", "string", "string", "string", "object", "array", "null", "string", "boolean"]
     may = lines_frame(spark, [json.dumps(values, separators=(" ,\t", " :  "))])
-    census = field_census(may.union(lines_frame(spark, ['{"a": null}'], "2006-06")).union(lines_frame(spark, [""], "x")))
+    june, without_posts = lines_frame(spark, ['{"a": null}'], "2006-06"), lines_frame(spark, [""], "2006-07")
+    census = field_census(may.union(june).union(without_posts))
     expected = [("2006-05", name, kind, 1, 1.0, name == "a") for name, kind in zip(values, types)]
     assert_same_rows(census, [*expected, ("2006-06", "a", "null", 1, 1.0, True)])
 

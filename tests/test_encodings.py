@@ -53,8 +53,9 @@ def test_levels_are_numbered_by_frequency_then_code_points(spark):
 def test_unseen_and_null_levels_set_no_indicator(spark, size):
     vocabulary = Vocabulary("subreddit", tuple(map(str, range(size))))
     encoded = vocabulary.one_hot(posts_frame(spark, [{"subreddit": "unseen"}, {}]))
-    assert rows_of(vocabulary.pack_indicators(encoded), "subreddit_index", "subreddit_flags") == [(size, "0" * size)] * 2
-    assert rows_of(vocabulary.index_from_indicators(encoded.drop("subreddit_index")), "subreddit_index") == [(size,)] * 2
+    assert rows_of(vocabulary.pack_indicators(encoded), "subreddit_flags") == [("0" * size,)] * 2
+    for indexed in (encoded, vocabulary.index_from_indicators(encoded.drop("subreddit_index"))):
+        assert rows_of(indexed, "subreddit_index") == [(size,)] * 2
 
 
 def test_too_many_levels_are_refused_and_not_cut(spark):
@@ -65,7 +66,8 @@ def test_too_many_levels_are_refused_and_not_cut(spark):
 def test_a_month_counts_once_however_often_it_is_merged(spark, tmp_path):
     path, april = str(tmp_path), by_authors(spark, ("a", 3), ("new", None), (None, 8))
     merge_month(by_authors(spark, ("a", 1), ("old", 5), (None, 2)), path, 200603)
-    expected = [("a", 2, 4.0, "updated"), ("old", 1, 5.0, "kept"), ("new", 1, 0.0, "inserted"), (None, 2, 10.0, "updated")]
+    expected = [("old", 1, 5.0, "kept"), ("new", 1, 0.0, "inserted")]
+    expected += [("a", 2, 4.0, "updated"), (None, 2, 10.0, "updated")]
 
     def merge_april():
         authors = merge_month(april, path, 200604).where("key_kind = 'author'")

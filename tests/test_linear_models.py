@@ -64,7 +64,10 @@ def test_predictions_equal_those_of_pyspark_ml(spark, odd_dir):
 
 def test_components(spark, odd_dir, model):
     names = list(brute_force.vector(USABLE["train"][0], model.boards, TABLES))
-    expected = [(c + 1, slot, names[slot], loading, model.shares[c]) for (c, slot), loading in np.ndenumerate(model.components)]
+    expected = [
+        (component + 1, slot, names[slot], loading, model.shares[component])
+        for (component, slot), loading in np.ndenumerate(model.components)
+    ]
     assert_same_rows(models.pca_components(spark, odd_dir), expected)
 
 
@@ -96,7 +99,7 @@ def test_tuning(spark, odd_dir, model):
     def r2(fitted: list[dict], judged: list[dict], points) -> list[float]:
         inputs, held = model.project(fitted), model.project(judged)
         fits = (brute_force.elastic_net(inputs, brute_force.scores(fitted), *point) for point in points)
-        return [brute_force.accuracy(brute_force.scores(judged), held @ weights + offset)[1] for weights, offset in fits]
+        return [brute_force.accuracy(brute_force.scores(judged), held @ weights + base)[1] for weights, base in fits]
 
     grid = list(product((0.3, 0.5, 1.0, 2.0, 4.0), (0.1, 0.2, 0.4, 0.8)))
     means = np.mean([r2(*split_by_fold(USABLE["train"], fold), grid) for fold in range(10)], axis=0)
@@ -126,7 +129,8 @@ def test_backtest_covers_parsed_and_raw_months(spark, odd_dir):
     for earlier, later in pairwise(periods):
         fitted, judged = (brute_force.scores(brute_force.usable(periods[name])) for name in (earlier, later))
         accuracy = brute_force.Model(periods[earlier], TABLES).accuracy(periods[later])
-        expected.append((earlier, later, len(fitted), len(judged), *accuracy, brute_force.accuracy(judged, fitted.mean())[0]))
+        baseline, _ = brute_force.accuracy(judged, fitted.mean())
+        expected.append((earlier, later, len(fitted), len(judged), *accuracy, baseline))
     assert_same_rows(models.rolling_month_backtest(spark, odd_dir), expected, CLOSE)
 
 
@@ -156,17 +160,18 @@ def test_history_regression(spark, odd_dir):
     def matrix(posts: list[dict], means: dict, flags: dict) -> np.ndarray:
         return np.array([[*map(means[p["id"]].get, encodings.MEANS), flags[p["id"]]["commondomain"]] for p in posts])
 
-    folded, own, later = map(
-        inputs_by_id, (encodings.OUT_OF_FOLD_SCORE_MEANS_SQL, encodings.ENCODE_TRAIN_POSTS_SQL, encodings.ENCODE_TEST_POSTS_SQL)
-    )
+    folded = inputs_by_id(encodings.OUT_OF_FOLD_SCORE_MEANS_SQL)
+    own, later = inputs_by_id(encodings.ENCODE_TRAIN_POSTS_SQL), inputs_by_id(encodings.ENCODE_TEST_POSTS_SQL)
     scored = [post for post in TRAIN if post["score"] is not None]
     weights, intercept = brute_force.elastic_net(matrix(scored, folded, own), brute_force.scores(scored))
-    expected = [(post["id"], post["score"], value) for post, value in zip(TEST, matrix(TEST, later, later) @ weights + intercept)]
+    predictions = matrix(TEST, later, later) @ weights + intercept
+    expected = [(post["id"], post["score"], prediction) for post, prediction in zip(TEST, predictions)]
     assert_same_rows(models.source_history_regression(spark, odd_dir), expected, CLOSE)
 
 
 def test_latest_dump_is_scored_by_a_model_of_the_earlier_ones(spark, odd_dir):
-    may, june = ([p for p in brute_force.dump_posts(TABLES) if p["dump_month"] == month] for month in ("2006-05", "2006-06"))
+    posts = brute_force.dump_posts(TABLES)
+    may, june = ([post for post in posts if post["dump_month"] == month] for month in ("2006-05", "2006-06"))
     earlier = brute_force.Model(may, TABLES)
     expected = [(post["line_id"], post["id"], post["score"], earlier.predict(post)) for post in june]
     assert_same_rows(models.dumps_to_predictions(spark, odd_dir), expected, CLOSE)

@@ -48,7 +48,8 @@ def test_verdicts_at_their_boundaries(spark):
 
 def test_nothing_is_dropped_from_a_table_without_rows(spark):
     judged = judge_columns(local_frame(spark, [], "title string, permalink string"))
-    assert_same_rows(judged, [("title", 0, None, None, "keep", False), ("permalink", 0, None, None, "redundant", False)])
+    expected = [("title", 0, None, None, "keep", False), ("permalink", 0, None, None, "redundant", False)]
+    assert_same_rows(judged, expected)
 
 
 def test_the_test_month_loses_what_the_training_month_judged_useless(spark, tmp_path):

@@ -21,7 +21,8 @@ def test_json_tables_come_back_exactly_as_written(spark, tmp_path):
         (None, None, None, None, None),
         ('line\r\nbreak "🙂"\N{LINE SEPARATOR}', -1e-300, ["a", ""], datetime(2006, 3, 1, tzinfo=timezone.utc), None),
     ]
-    table, path = local_frame(spark, rows, "text string, x double, words array<string>, at timestamp, unused int"), str(tmp_path)
+    table = local_frame(spark, rows, "text string, x double, words array<string>, at timestamp, unused int")
+    path = str(tmp_path)
     write_json_table(table.union(table), path)
     write_json_table(table, path, single_file=True)
     assert len(list(tmp_path.glob("part-*"))) == 1

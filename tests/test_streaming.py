@@ -99,5 +99,6 @@ def test_clean_dumps_and_their_quarantine(spark, odd_dir, tmp_path):
         for note in (output / "_checkpoint" / "commits").glob(f"*{part}*"):
             note.unlink()
     assert_same_rows(stored, run_sql(streams.STREAM_CLEAN_DUMPS_SQL, odd_dir)[1])
-    unreadable = [row for row in odd_tables()["dump_lines"] if row["line"].strip() and not brute_force.parse_line(row["line"])]
+    written = [row for row in odd_tables()["dump_lines"] if row["line"].strip()]
+    unreadable = [row for row in written if not brute_force.parse_line(row["line"])]
     assert_same_rows(CleanDumps(spark, str(output)).quarantine, [row.values() for row in unreadable])

@@ -30,7 +30,8 @@ def both_months() -> list[tuple[str, dict]]:
 
 @inline_or_joined
 def test_sentiment_and_stop_words(spark, max_inline):
-    polarities = local_frame(spark, [("up", 1.0), ("flat", 0.0), ("odd", None), ("Down", -1.0)], "token string, polarity double")
+    entries = [("up", 1.0), ("flat", 0.0), ("odd", None), ("Down", -1.0)]
+    polarities = local_frame(spark, entries, "token string, polarity double")
     stopped = StopWords(local_frame(spark, [("UP",), ("up",), ("a",), ("odd ",)], "word string"), max_inline)
     sentences = [["up", "odd", "flat", "up", "odd"], ["down"], ["down"], [], None]
     rows = Lexicon(polarities, max_inline).with_sentiment(sentences_frame(spark, sentences), "words", "mood")
@@ -53,7 +54,8 @@ def test_small_word_tables_cost_no_shuffle_and_only_the_needed_columns_are_read(
 def test_sql_functions_equal_the_operators(spark, odd_dir, max_inline):
     tables = Tables(spark, odd_dir)
     register_feature_functions(tables.translations, Lexicon(tables.lexicon, max_inline))
-    statement = "SELECT id, english_title(title), sentiment(english_title(title)), url_entropy(url), digit_count(url) FROM {p}"
+    statement = """
+        SELECT id, english_title(title), sentiment(english_title(title)), url_entropy(url), digit_count(url) FROM {p}"""
     features = Featurizer(tables.translations, tables.lexicon).transform(tables.train)
     expected = rows_of(features, "id", "title_translated", "title_sentiment", "entropy", "no_of_digits")
     assert_same_rows(spark.sql(statement, p=tables.train), expected)
@@ -61,7 +63,8 @@ def test_sql_functions_equal_the_operators(spark, odd_dir, max_inline):
 
 def test_hashed_counts_and_weights_of_odd_rows(spark, odd_dir):
     def expected(values) -> list[tuple]:
-        return [(split, post["id"], *([None] * 15 if post["title"] is None else values(post))) for split, post in both_months()]
+        rows = [(split, post, [None] * 15 if post["title"] is None else values(post)) for split, post in both_months()]
+        return [(split, post["id"], *figures) for split, post, figures in rows]
 
     counts = expected(lambda post: brute_force.hashed_counts(post["title"], odd_tables()))
     assert_same_rows(titles.title_hashed_counts(spark, odd_dir), counts)
@@ -90,13 +93,14 @@ def test_a_title_vector_is_the_mean_of_its_word_vectors(spark, odd_dir):
 def test_words_beyond_the_trained_vocabulary_take_the_mean_of_their_neighbours(spark):
     sentences = [["a", "b"]] * 5 + [["b", "x", "y", "rare", "a", "b"], ["alone"]]
     embeddings = Embeddings.fit(sentences_frame(spark, sentences), "words", window=2, max_trained_words=2)
-    vectors = {token: np.array(vector) for token, _, vector in rows_of(embeddings.words)}
+    vectors = {token: np.array(vector) for token, _, *vector in rows_of(embeddings.as_columns())}
     assert set(vectors) == {"a", "b", "x", "y", "rare", "alone"}
     np.testing.assert_allclose(vectors["rare"], (vectors["a"] + vectors["b"]) / 2)
     np.testing.assert_allclose(vectors["x"], vectors["b"])
     assert not vectors["alone"].any()
-    mixed = embeddings.transform(sentences_frame(spark, [["a", "unknown"]]), "words")
-    assert rows_of(mixed, "token_count", "known_count", "v1") == [(2, 1, pytest.approx(vectors["a"][0] / 2))]
+    mixed = embeddings.transform(sentences_frame(spark, [["a", "unknown", "rare"], ["b"], [], None]), "words")
+    expected = [(3, 2, (vectors["a"][0] + vectors["rare"][0]) / 3), (1, 1, vectors["b"][0]), (0, 0, 0.0), (None,) * 3]
+    assert_same_rows(mixed.select("token_count", "known_count", "v1"), expected)
 
 
 def test_words_that_share_titles_lie_closer_than_others(spark, data_root):
@@ -131,10 +135,12 @@ def test_names_are_found_by_capitals_and_by_what_training_taught(spark):
         None: None,
     }
     finder = NameFinder.fit(local_frame(spark, [(title,) for title in train], "title string"), "title")
-    found = finder.with_entity_count(local_frame(spark, [(title,) for title in counts], "title string"), "title", "names")
+    later = local_frame(spark, [(title,) for title in counts], "title string")
+    found = finder.with_entity_count(later, "title", "names")
     assert dict(rows_of(found)) == counts
 
 
 def test_every_post_with_a_title_gets_a_name_count(spark, odd_dir):
     found = titles.title_entity_counts(spark, odd_dir).selectExpr("split", "id", "title_ner_counts >= 0")
-    assert_same_rows(found, [(split, post["id"], None if post["title"] is None else True) for split, post in both_months()])
+    expected = [(split, post["id"], None if post["title"] is None else True) for split, post in both_months()]
+    assert_same_rows(found, expected)
