@@ -75,7 +75,9 @@ class TrainingSet:
 
     @cached_property
     def _reduced(self) -> DataFrame:
-        rows = self.components.project(self.rows).select("fold", LABEL, *self.components.names)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores, self.row_count // MIN_PARTITION_ROWS)
-        return checkpoint(rows.coalesce(max(1, worthwhile, math.ceil(self.row_count / MAX_PARTITION_ROWS))))
+        gathered = self.rows.coalesce(max(1, worthwhile, math.ceil(self.row_count / MAX_PARTITION_ROWS)))
+        # Bins and bootstrap draws go by a row's position, which must not depend on how a shuffle delivered it.
+        ordered = gathered.sortWithinPartitions(F.xxhash64(*gathered.columns))
+        return checkpoint(self.components.project(ordered).select("fold", LABEL, *self.components.names))

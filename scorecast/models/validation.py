@@ -4,13 +4,14 @@ import math
 from collections.abc import Sequence
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecast.frames import local_frame, stack_splits
 from scorecast.models.components import Components
 from scorecast.models.inputs import MEASURED_INPUTS, input_names, is_usable, usable
-from scorecast.models.linear import LinearModel
+from scorecast.models.linear import LinearFamily, LinearModel
 from scorecast.models.metrics import Accuracy, accuracy_columns
 from scorecast.models.moments import Moments, measure
 from scorecast.models.training_set import TrainingSet
@@ -97,6 +98,21 @@ def input_shifts(train: DataFrame, test: DataFrame, featurizer: Featurizer) -> D
     return local_frame(train.sparkSession, rows, columns)
 
 
+def input_weights(training: TrainingSet) -> DataFrame:
+    """The default linear model in terms of the inputs behind its components.
+
+    ``weight`` is the change in predicted score per unit of the input, and ``effect`` per standard deviation.
+    """
+    components, moments = training.components, training.folds.total()
+    model = LinearFamily().fit(training)
+    weights = np.array([model.weights[name] for name in components.names]) @ components.loadings
+    rows = [
+        (name, weight, weight * math.sqrt(moments.variance(name)))
+        for name, weight in zip(components.inputs, weights, strict=True)
+    ]
+    return local_frame(training.rows.sparkSession, rows, "feature string, weight double, effect double")
+
+
 def baseline_accuracy(history: ScoreHistory, test: DataFrame) -> DataFrame:
     """The accuracy of predicting the overall, the author's or the domain's earlier mean score."""
     overall = history.totals.where("key_kind = 'author'").selectExpr("try_divide(sum(score_sum), sum(scored_count))")

@@ -39,7 +39,7 @@ def field_census(lines: DataFrame) -> DataFrame:
 def load_audit(lines: DataFrame) -> DataFrame:
     """Per month: lines by status, distinct fields and ids, posts without a score and posts from other months."""
     parsed = parse_posts(lines, ["id", "score", "created_utc"])
-    is_post = F.col("status") == POST
+    is_post, created = F.col("status") == POST, F.col("created_utc")
 
     # Each line becomes a list of facts. Counting equal facts first removes repeated ids and field names
     # on the map side, and one parse serves both the plain and the distinct counts.
@@ -51,7 +51,7 @@ def load_audit(lines: DataFrame) -> DataFrame:
             fact("line", F.col("status")),
             fact("id", F.col("id")),
             fact("flaw", F.when(is_post & F.col("score").isNull(), "unlabeled")),
-            fact("flaw", F.when(year_month(F.col("created_utc")) != F.col("dump_month"), "outside")),
+            fact("flaw", F.when(created.isNotNull() & ~year_month(created).eqNullSafe(F.col("dump_month")), "outside")),
         ),
         F.transform(F.when(is_post, F.json_object_keys("line")).otherwise(F.array()), lambda name: fact("field", name)),
     )

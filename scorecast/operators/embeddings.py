@@ -22,7 +22,7 @@ from scorecast.sources.scratch import checkpoint
 
 MAX_TRAINED_WORDS = 500_000
 # The training tasks' results are averaged, so each must see enough text to learn something by itself.
-WORDS_PER_TASK = 500_000
+WORDS_PER_TASK = 50_000
 # Long enough that no text is ever split into several sentences.
 WHOLE_TEXT = 2**31 - 1
 

@@ -1,7 +1,7 @@
-"""Counting the names in a title from its capitalisation and from what the training titles teach about it.
+"""Counting the names in a title from its capitalisation (after Mikheev, 1999).
 
-A capital in mid-sentence marks a name, but at the start of a sentence, or in a title that capitalises every
-word, it says nothing. There a word counts only if the training titles show it to be a name.
+A capital in mid-sentence marks a name. At the start of a sentence, or in a headline that capitalises every
+word, it proves nothing; there a word is a name unless the training titles usually write it small.
 """
 
 from dataclasses import dataclass
@@ -17,68 +17,54 @@ PIECE_PATTERN = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*|\p{P}"
 # Headline style leaves only short words small, so a longer one shows that a title is written as a sentence.
 LONG_SMALL_WORD = r"(\A|\s)\p{Ll}{5}"
 
-# A word that opens this many different titles and is hardly ever written small is taken for a name.
-MIN_OPENINGS = 3
-MAX_SMALL_SHARE = 0.1
+# The marks that describe a piece. Numbers, single letters and words of scripts without case are OTHER.
+SMALL, NAME, DOUBTFUL, STOP, PUNCTUATION, OTHER = "sNDepx"
 
 
 @dataclass(frozen=True)
 class NameFinder:
-    """The lower-cased words that the training titles treat as names."""
+    """Knows the common words: those that are written small at least as often as they are clearly names."""
 
-    names: WordTable
+    common_words: WordTable
 
     @classmethod
     def fit(cls, rows: DataFrame, text: str) -> "NameFinder":
-        """Learn the names. A title counts once however often it was posted."""
-        shaped = _with_shape(rows.select(text).dropna().distinct(), text)
-        uses = shaped.select(F.inline(F.arrays_zip("_pieces", F.split("_shape", ""))).alias("word", "mark"))
-        evidence = (
-            uses.where("mark IN ('s', 'O', 'N')")
-            .groupBy("word")
-            .agg(
-                F.expr("count_if(mark = 's') AS small"),
-                F.expr("count_if(mark = 'O') AS opening"),
-                F.expr("count_if(mark = 'N') AS named"),
-            )
-        )
-        always_capital = (F.col("opening") >= MIN_OPENINGS) & (F.col("small") <= MAX_SMALL_SHARE * F.col("opening"))
-        names = evidence.where((F.col("named") > F.col("small")) | always_capital).select("word", F.lit(True))
-        return cls(WordTable(checkpoint(names)))
+        """Learn the common words from the texts."""
+        uses = _with_marks(rows, text).select(F.inline(F.arrays_zip("_pieces", "_marks")).alias("word", "mark"))
+        telling = uses.where(F.col("mark").isin(SMALL, NAME))
+        small_share = F.avg((F.col("mark") == SMALL).cast("int")).alias("small_share")
+        words = telling.groupBy(F.lower("word").alias("word")).agg(small_share)
+        return cls(WordTable(checkpoint(words.where("small_share >= 0.5").select("word", F.lit(True)))))
 
     def with_entity_count(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         """Add the number of names in the text, adjacent name words counting as one. Null for a null text."""
+        doubtful = F.zip_with("_pieces", "_marks", lambda piece, mark: F.when(mark == DOUBTFUL, F.lower(piece)))
+        marked = _with_marks(rows, text).withColumn("_pieces", doubtful)
 
-        def settle(mark: Column, known: Column) -> Column:
-            return F.when(known & mark.isin("O", "T"), "N").otherwise(mark)
+        def settle(mark: Column, is_common: Column) -> Column:
+            return F.when((mark == DOUBTFUL) & is_common.isNull(), NAME).otherwise(mark)
 
-        looked_up = self.names.with_values(_with_shape(rows, text), "_pieces", "_known")
-        marks = F.zip_with(F.split("_shape", ""), "_known", settle)
-        counted = looked_up.withColumn(output, F.regexp_count(F.array_join(marks, ""), F.lit("N+")))
-        return counted.drop("_pieces", "_shape", "_known")
+        settled = F.array_join(F.zip_with("_marks", "_common", settle), "")
+        count = F.regexp_count(settled, F.lit(f"{NAME}+")).alias(output)
+        return self.common_words.with_values(marked, "_pieces", "_common").select(*rows.columns, count)
 
 
-def _with_shape(rows: DataFrame, text: str) -> DataFrame:
-    """Add the lower-cased ``_pieces`` and their ``_shape``, a text with one mark per piece.
-
-    ``s``: written small. ``N``: capitalised in mid-sentence. ``O``: capitalised and opening a sentence.
-    ``T``: capitalised in a title whose capitals say nothing. ``.``: ends a sentence. ``,``: other
-    punctuation. ``x``: a number, a single letter or a word of a script without case.
-    """
+def _with_marks(rows: DataFrame, text: str) -> DataFrame:
+    """Add the text's ``_pieces`` and their ``_marks``."""
     pieces = rows.withColumn("_pieces", F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0))
-    marked = pieces.withColumn("_shape", F.array_join(F.transform("_pieces", _mark), ""))
-    with_openings = F.regexp_replace("_shape", r"(\A|\.)(,*+)N", "$1$2O")
-    mostly_small = F.regexp_count(with_openings, F.lit("N")) <= F.regexp_count("_shape", F.lit("s"))
-    in_sentence_case = mostly_small | F.col(text).rlike(LONG_SMALL_WORD)
-    shape = F.when(in_sentence_case, with_openings).otherwise(F.translate("_shape", "N", "T"))
-    return marked.withColumns({"_shape": shape, "_pieces": F.transform("_pieces", lambda piece: F.lower(piece))})
+    shaped = pieces.withColumn("_shape", F.array_join(F.transform("_pieces", _mark), ""))
+    as_sentence = F.regexp_replace("_shape", rf"((?:\A|{STOP}){PUNCTUATION}*+){NAME}", f"$1{DOUBTFUL}")
+    as_headline = F.translate("_shape", NAME, DOUBTFUL)
+    mostly_small = F.regexp_count(as_sentence, F.lit(NAME)) <= F.regexp_count("_shape", F.lit(SMALL))
+    shape = F.when(F.col(text).rlike(LONG_SMALL_WORD) | mostly_small, as_sentence).otherwise(as_headline)
+    return shaped.withColumn("_marks", F.split(shape, "")).drop("_shape")
 
 
 def _mark(piece: Column) -> Column:
     return (
-        F.when(piece.rlike(r"\A\p{Ll}."), "s")
-        .when(piece.rlike(r"\A\p{Lu}."), "N")
-        .when(piece.isin(".", "!", "?", ":"), ".")
-        .when(piece.rlike(r"\A\p{P}"), ",")
-        .otherwise("x")
+        F.when(piece.rlike(r"\A\p{Ll}."), SMALL)
+        .when(piece.rlike(r"\A\p{Lu}."), NAME)
+        .when(piece.isin(".", "!", "?", ":"), STOP)
+        .when(piece.rlike(r"\A\p{P}"), PUNCTUATION)
+        .otherwise(OTHER)
     )

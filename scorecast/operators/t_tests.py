@@ -6,7 +6,7 @@ significant beyond the one-sided quantile. A two-sided p-value is given beside i
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,8 @@ from scorecast.sources.scratch import checkpoint
 ALPHA = 0.05
 # Smaller p-values are reported as 0.
 MIN_P_VALUE = 1e-9
+# A difference this small beside the sums it came from is floating-point noise.
+NOISE = 1e-13
 
 
 def screen_binary_columns(posts: DataFrame, columns: Sequence[str], alpha: float = ALPHA) -> DataFrame:
@@ -43,29 +45,23 @@ def screen_binary_columns(posts: DataFrame, columns: Sequence[str], alpha: float
 def compare_levels_with_rest(posts: DataFrame, column: str, alpha: float = ALPHA) -> DataFrame:
     """Test each non-null level of a category against all other posts.
 
-    The rest is the total less the level. Sums of whole scores are kept as decimals, so that subtraction is
-    exact and a rest without variation has a variance of exactly zero.
+    The rest is the total less the level, so one aggregation serves all the tests.
     """
-    levels = (
-        posts.groupBy(column, F.col(LABEL).cast("decimal(19, 0)").alias("value"))
-        .agg(F.count(LABEL).alias("n"))
-        .groupBy(column)
-        .agg(*map(F.expr, ("sum(n) AS n1", "sum(n * value) AS sum1", "sum(n * value * value) AS squares1")))
-        .transform(checkpoint)
-    )
-    overall = levels.selectExpr("struct(sum(n1) AS n, sum(sum1) AS sum, sum(squares1) AS squares)").scalar()
-    both = (
-        levels.where(F.col(column).isNotNull())
-        .withColumn("overall", overall)
-        .selectExpr("*", *[f"overall.{name} - coalesce({name}1, 0) AS {name}2" for name in ("n", "sum", "squares")])
-    )
-    groups = both.selectExpr(
-        column,
-        "n1",
-        "n2",
-        *[f"try_divide(double(sum{g}), n{g}) AS mean{g}" for g in (1, 2)],
-        *[f"try_divide(double(n{g} * squares{g} - sum{g} * sum{g}), n{g} * (n{g} - 1D)) AS var{g}" for g in (1, 2)],
-    )
+    # `squares` is the sum of squared deviations from a group's own mean.
+    aggregates = (f"count({LABEL}) AS n1", f"sum(double({LABEL})) AS sum1", f"regr_sxx({LABEL}, {LABEL}) AS squares1")
+    levels = checkpoint(posts.groupBy(column).agg(*map(F.expr, aggregates))).fillna(0, ["sum1", "squares1"])
+    count, total = levels.selectExpr("coalesce(sum(n1), 0)", "coalesce(sum(sum1), 0)").first()
+    mean1, mean2 = F.try_divide("sum1", "n1"), F.try_divide(total - F.col("sum1"), count - F.col("n1"))
+    means = levels.withColumns({"n2": count - F.col("n1"), "mean1": mean1, "mean2": mean2})
+
+    def between(size: str, mean: str) -> Column:
+        return F.coalesce(F.col(size) * (F.col(mean) - total / max(count, 1)) ** 2, F.lit(0))
+
+    all_squares = means.agg(F.sum(F.col("squares1") + between("n1", "mean1"))).first()[0] or 0.0
+    remainder = all_squares - F.col("squares1") - between("n1", "mean1") - between("n2", "mean2")
+    squares2 = F.when(remainder > NOISE * all_squares, remainder).otherwise(0)
+    variances = {"var1": F.try_divide("squares1", F.col("n1") - 1), "var2": F.try_divide(squares2, F.col("n2") - 1)}
+    groups = means.where(F.col(column).isNotNull()).withColumns(variances)
     significant = (F.col("p_value") < 2 * alpha).alias("significant")
     return _with_t_test(groups).select(column, "n1", "n2", "mean1", "mean2", "abs_t", "p_value", significant)
 

@@ -68,6 +68,15 @@ PRUNE_VERDICT_CHANGES_SQL = f"""
     FROM {_verdicts("posts_train")} train JOIN {_verdicts("posts_test")} test USING (column_name)"""
 
 
+def cleaned_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw months without the columns on the fixed drop list, and with the missing ad status filled."""
+    tables = Tables(spark, data_dir)
+    return stack_splits(clean_posts(tables.read("posts_train")), clean_posts(tables.read("posts_test")))
+
+
+CLEANED_POSTS_SQL = f"SELECT * REPLACE (coalesce(whitelist_status, 'no_status') AS whitelist_status) FROM {BOTH_MONTHS}"
+
+
 def cleaned_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls and distinct values left in every cleaned column of both months."""
     tables = Tables(spark, data_dir)

@@ -23,8 +23,7 @@ from scorecast.sources.tables import Tables
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loadings and explained variance of the six principal components of the training vectors."""
-    tables, featurizer = _open(spark, data_dir)
-    return TrainingSet.from_posts(tables.train, featurizer).components.describe(spark)
+    return _training_set(spark, data_dir).components.describe(spark)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +46,11 @@ def linear_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_jobs.summarise_linear_model(*_prepare(spark, data_dir))
 
 
+def linear_input_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the elastic net has learned: its weights traced back through the components to the single inputs."""
+    return validation.input_weights(_training_set(spark, data_dir))
+
+
 def linear_errors_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the elastic net fails: its test errors per subreddit, including those it never saw."""
     training, test = _prepare(spark, data_dir)
@@ -101,8 +105,7 @@ def score_dumps_with_saved_model(spark: SparkSession, data_dir: str) -> DataFram
 
 def cross_validate_whole_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's accuracy on each of ten folds, with everything relearned from the other nine."""
-    tables, featurizer = _open(spark, data_dir)
-    return validation.cross_validate_whole_model(TrainingSet.from_posts(tables.train, featurizer))
+    return validation.cross_validate_whole_model(_training_set(spark, data_dir))
 
 
 def rolling_month_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +155,11 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Tables, Featurizer]:
     return tables, Featurizer(tables.translations, tables.lexicon)
 
 
+def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    tables, featurizer = _open(spark, data_dir)
+    return TrainingSet.from_posts(tables.train, featurizer)
+
+
 def _prepare(spark: SparkSession, data_dir: str, reread: bool = False) -> tuple[TrainingSet, DataFrame]:
     """The training set, and the features of the next month's usable posts."""
     tables, featurizer = _open(spark, data_dir)

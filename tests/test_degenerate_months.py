@@ -19,6 +19,7 @@ FIXED_ROWS = {
     "exploration_report": 49 + 64 + 24,
     "feature_correlation_report": 23 * 23,
     "feature_shift_tests": 19,
+    "linear_input_weights": 19,
     "linear_summary": 11,
     "lookup_baseline_metrics": 3,
     "pairwise_correlations": 64,
@@ -52,3 +53,9 @@ def test_a_single_training_post_predicts_its_own_score(spark, tmp_path, name):
     post = brute_force.usable(odd_tables()["posts_train"])[0]
     folder = write_folder(tmp_path, {**odd_tables(), "posts_train": [post]})
     assert set(rows_of(QUERIES[name](spark, folder), "prediction")) == {(post["score"],)}
+
+
+def test_a_single_dump_is_scored_with_nulls_because_nothing_precedes_it(spark, tmp_path):
+    may = {**odd_tables(), "dump_lines": [row for row in odd_tables()["dump_lines"] if row["dump_month"] == "2006-05"]}
+    predictions = QUERIES["dumps_to_predictions"](spark, write_folder(tmp_path, may))
+    assert rows_of(predictions, "prediction") == [(None,)] * len(brute_force.dump_posts(may))

@@ -86,6 +86,12 @@ def test_summary(spark, odd_dir, model):
     assert_same_rows(models.linear_summary(spark, odd_dir), zip(terms, amounts), CLOSE)
 
 
+def test_input_weights(spark, odd_dir, model):
+    names, weights = brute_force.vector(USABLE["train"][0], model.boards, TABLES), model.weights @ model.components
+    expected = zip(names, weights, weights * model.vectors(USABLE["train"]).std(axis=0))
+    assert_same_rows(models.linear_input_weights(spark, odd_dir), expected, CLOSE)
+
+
 def test_errors_by_subreddit(spark, odd_dir, model):
     expected = []
     for board in {post["subreddit"] for post in USABLE["test"]}:

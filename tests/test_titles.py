@@ -121,7 +121,8 @@ def test_words_that_share_titles_lie_closer_than_others(spark, data_root):
 
 def test_names_are_found_by_capitals_and_by_what_training_taught(spark):
     train = ["Storm reaches Lisbon tonight", "A walk through New York", "The storm has passed", "What a storm"]
-    train += [f"Okonkwo {verb} again" for verb in ("wins", "loses", "resigns")] + ["Repeated spam"] * 5
+    train += ["Prices fall as a minister quits", "Warnings repeated, but nobody listens", "Okonkwo wins again"]
+    train += ["Why the flights never made it"]
     counts = {
         "Okonkwo visits New York": 2,
         "Storm reaches the coast": 0,
@@ -131,6 +132,8 @@ def test_names_are_found_by_capitals_and_by_what_training_taught(spark):
         "The Fall of Lisbon": 1,
         "OKONKWO QUITS": 1,
         'It ended. "Nobody knows why," I said': 0,
+        # An opening word that training never saw written small cannot be told from a name.
+        "Hailstones reach the coast": 1,
         "": 0,
         None: None,
     }
