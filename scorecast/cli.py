@@ -89,7 +89,7 @@ def correlate_features(
 
 
 def train_models(spark, feature_tables, output):
-    """Fit, tune, judge and save a linear model, a tree and a forest."""
+    """Fit, tune, evaluate and save a linear model, a tree and a forest."""
     _show(training.train_models(features.FeatureTables.load(spark, feature_tables), output))
 
 

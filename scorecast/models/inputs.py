@@ -40,12 +40,12 @@ def input_names(indicators: Sequence[str]) -> tuple[str, ...]:
 
 
 def is_usable() -> Column:
-    """Whether a post has a label and every input, so that a model can be trained or judged on it."""
+    """Whether a post has a label and every input, so that a model can be trained or tested on it."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (LABEL, *REQUIRED_FIELDS)))
 
 
 def usable(posts: DataFrame) -> DataFrame:
-    """The posts that a model can be trained or judged on."""
+    """The posts that a model can be trained or tested on."""
     return posts.where(is_usable())
 
 

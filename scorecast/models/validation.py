@@ -30,13 +30,13 @@ def cross_validate_whole_model(training: TrainingSet) -> DataFrame:
     rows = []
     for fold, held in training.folds.groups.items():
         rest = training.folds.without(fold)
-        rows.append((fold, rest.count, held.count, *_relearn_and_judge(rest, held, training.vocabulary)))
+        rows.append((fold, rest.count, held.count, *_relearn_and_test(rest, held, training.vocabulary)))
     columns = "fold int, fit_rows bigint, held_rows bigint, rmse double, r2 double"
     return local_frame(training.rows.sparkSession, rows, columns)
 
 
 def backtest(posts: DataFrame, periods: Sequence[str], featurizer: Featurizer) -> DataFrame:
-    """Train on each period and judge on the next. ``posts`` name their ``period``; all are scanned together.
+    """Train on each period and test on the next. ``posts`` name their ``period``; all are scanned together.
 
     ``baseline_rmse`` is the error of always predicting the earlier period's mean score.
     """
@@ -44,10 +44,10 @@ def backtest(posts: DataFrame, periods: Sequence[str], featurizer: Featurizer) -
     moments = measure(featurizer.transform(usable(posts)), (*MEASURED_INPUTS, LABEL), F.col("period"), vocabulary)
     rows = []
     for earlier, later in pairwise(periods):
-        fitted, judged = moments[earlier], moments[later]
+        fitted, tested = moments[earlier], moments[later]
         constant = LinearModel({}, float(fitted.mean([LABEL])[0]) if fitted.count else None)
-        accuracy = _relearn_and_judge(fitted, judged, vocabulary)
-        rows.append((earlier, later, fitted.count, judged.count, *accuracy, constant.accuracy(judged).rmse))
+        accuracy = _relearn_and_test(fitted, tested, vocabulary)
+        rows.append((earlier, later, fitted.count, tested.count, *accuracy, constant.accuracy(tested).rmse))
     columns = """fit_period string, score_period string, fit_rows bigint, scored_rows bigint,
                  rmse double, r2 double, baseline_rmse double"""
     return local_frame(posts.sparkSession, rows, columns)
@@ -70,10 +70,10 @@ def compare_text_features(
     extended = weights.transform(with_hashed_counts(embedded, CONTENT_WORDS))
     variants = {"base": [], "tf_idf": weights.columns, "tf_idf_vectors": weights.columns + embeddings.columns}
     moments = measure(extended, (*MEASURED_INPUTS, *variants["tf_idf_vectors"], LABEL), F.col("split"), vocabulary)
-    fitted, judged = moments["train"], moments["test"]
+    fitted, tested = moments["train"], moments["test"]
     width = len(input_names(vocabulary.indicators))
     results = [
-        (name, width + len(extra), fitted.count, judged.count, *_relearn_and_judge(fitted, judged, vocabulary, extra))
+        (name, width + len(extra), fitted.count, tested.count, *_relearn_and_test(fitted, tested, vocabulary, extra))
         for name, extra in variants.items()
     ]
     columns = "variant string, input_count int, train_rows bigint, test_rows bigint, rmse double, r2 double"
@@ -136,8 +136,8 @@ def errors_by_level(predicted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return vocabulary.with_index(groups).select(vocabulary.column, seen, *groups.columns[1:])
 
 
-def _relearn_and_judge(fitted: Moments, judged: Moments, vocabulary: Vocabulary, extra: Sequence[str] = ()) -> Accuracy:
-    """Learn indicators, components and weights from one set of rows alone, and judge them on another.
+def _relearn_and_test(fitted: Moments, tested: Moments, vocabulary: Vocabulary, extra: Sequence[str] = ()) -> Accuracy:
+    """Learn indicators, components and weights from one set of rows alone, and test them on another.
 
     ``vocabulary`` only names the levels in the moments. Those that the fitted rows lack get no indicator.
     """
@@ -145,7 +145,7 @@ def _relearn_and_judge(fitted: Moments, judged: Moments, vocabulary: Vocabulary,
     seen = [name for name, share in zip(vocabulary.indicators, shares, strict=True) if share > 0]
     components = Components.fit(fitted, (*input_names(seen), *extra), vocabulary)
     model = LinearModel.fit(components.project_moments(fitted), components.names)
-    return model.accuracy(components.project_moments(judged))
+    return model.accuracy(components.project_moments(tested))
 
 
 def _sample_deviation(moments: Moments, name: str) -> float | None:

@@ -71,7 +71,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return profile.select(name_at(rows.columns, F.col("place")).alias("column_name"), "*").drop("place")
 
 
-def judge_columns(rows: DataFrame, rules: PruneRules = PruneRules()) -> DataFrame:
+def column_verdicts(rows: DataFrame, rules: PruneRules = PruneRules()) -> DataFrame:
     """Per column: its number of values, null and top-value shares, a ``verdict`` and whether it is ``dropped``.
 
     A table without rows gives no evidence, so nothing is dropped from it.
@@ -93,7 +93,7 @@ def compare_verdicts(train: DataFrame, test: DataFrame, rules: PruneRules = Prun
     """Each column's shares and verdict in two months side by side, and whether the verdict ``changed``."""
     measures = ("null_share", "top_share", "verdict")
     earlier, later = (
-        judge_columns(month, rules).select("column_name", *[F.col(name).alias(f"{split}_{name}") for name in measures])
+        column_verdicts(month, rules).selectExpr("column_name", *[f"{name} AS {split}_{name}" for name in measures])
         for split, month in (("train", train), ("test", test))
     )
     return earlier.join(later, "column_name", "full").select(

@@ -68,6 +68,8 @@ class StopWords(WordTable):
 
     def remove(self, rows: DataFrame, words: str, output: str) -> DataFrame:
         """Add the words that are no stop words, in order and with their repeats."""
+        if self.inline is not None:
+            return rows.withColumn(output, F.filter(words, lambda word: self.inline.get(word).isNull()))
         marked = self.with_values(rows, words, "_stopped")
         return marked.withColumn(output, without_values(words, "_stopped")).drop("_stopped")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorecast.frames import local_frame
 from scorecast.operators.cleaning import clean_posts, fill_missing
-from scorecast.operators.profiling import PruneRules, count_nulls, judge_columns
+from scorecast.operators.profiling import PruneRules, count_nulls, column_verdicts
 from scorecast.schema import DUMP_LINE_SCHEMA, POST_FIELDS, POST_SCHEMA
 from scorecast.session import run_together
 from scorecast.sources.dumps import BAD, BLANK, POST, parse_posts
@@ -77,8 +77,8 @@ def prune_months(train: DataFrame, test: DataFrame, output: str, rules: PruneRul
     column's profile and verdict and, unless it was dropped, the nulls left in either month.
     """
     spark = train.sparkSession
-    judged = judge_columns(train, rules)
-    verdicts = judged.collect()
+    profiled = column_verdicts(train, rules)
+    verdicts = profiled.collect()
     dropped = [column.column_name for column in verdicts if column.dropped]
 
     def prune(split: str, posts: DataFrame) -> dict[str, int]:
@@ -88,5 +88,5 @@ def prune_months(train: DataFrame, test: DataFrame, output: str, rules: PruneRul
 
     nulls_left = run_together(spark, [partial(prune, "train", train), partial(prune, "test", test)])
     rows = [(*column, *(nulls.get(column.column_name) for nulls in nulls_left)) for column in verdicts]
-    columns = f"{judged.schema.toNullable().toDDL()}, train_nulls_left bigint, test_nulls_left bigint"
+    columns = f"{profiled.schema.toNullable().toDDL()}, train_nulls_left bigint, test_nulls_left bigint"
     return store(local_frame(spark, rows, columns), child(output, "report"))

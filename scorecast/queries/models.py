@@ -1,4 +1,4 @@
-"""Queries that fit, tune, judge and apply the models."""
+"""Queries that fit, tune, evaluate and apply the models."""
 
 from pyspark.sql import DataFrame, SparkSession
 

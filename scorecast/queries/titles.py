@@ -110,7 +110,7 @@ def title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of names in each English title, judged by capitalisation across the training month."""
+    """The number of names in each English title, going by capitalisation across the training month."""
     tables = Tables(spark, data_dir)
     english = translate(spread(tables.both_months), tables.translations)
     finder = NameFinder.fit(english.where("split = 'train'"), "title_translated")

@@ -39,7 +39,8 @@ def score_posts(
     """Append every arriving post's id with the score that a saved model predicts for it."""
     model = ScoreModel.load(posts.sparkSession, model_path)
     table = AppendTable(posts.sparkSession, path, "id string, prediction double")
-    return start_batches(posts, table, interval, lambda batch, _: model.predict(featurizer.transform(batch)))
+    needed = posts.drop("author", "domain", LABEL)
+    return start_batches(needed, table, interval, lambda batch, _: model.predict(featurizer.transform(batch)))
 
 
 def total_scores(posts: DataFrame, path: str, interval: str | None = None) -> RunningStream:
@@ -62,7 +63,7 @@ def queue_untranslated(
     posts: DataFrame, translations: DataFrame, path: str, interval: str | None = None
 ) -> RunningStream:
     """Append each title that lacks a translation to a queue, once. The queue is its own memory."""
-    queue = AppendTable(posts.sparkSession, path, "title string, failed_before boolean")
+    queue = UpsertTable(posts.sparkSession, path, "title string, failed_before boolean", ["title"])
 
     def not_yet_queued(batch: DataFrame, number: int) -> DataFrame:
         return backlog(batch, translations).join(queue.read(before=number), "title", "left_anti")

@@ -102,10 +102,10 @@ def test_errors_by_subreddit(spark, odd_dir, model):
 
 
 def test_tuning(spark, odd_dir, model):
-    def r2(fitted: list[dict], judged: list[dict], points) -> list[float]:
-        inputs, held = model.project(fitted), model.project(judged)
+    def r2(fitted: list[dict], tested: list[dict], points) -> list[float]:
+        inputs, held = model.project(fitted), model.project(tested)
         fits = (brute_force.elastic_net(inputs, brute_force.scores(fitted), *point) for point in points)
-        return [brute_force.accuracy(brute_force.scores(judged), held @ weights + base)[1] for weights, base in fits]
+        return [brute_force.accuracy(brute_force.scores(tested), held @ weights + base)[1] for weights, base in fits]
 
     grid = list(product((0.3, 0.5, 1.0, 2.0, 4.0), (0.1, 0.2, 0.4, 0.8)))
     means = np.mean([r2(*split_by_fold(USABLE["train"], fold), grid) for fold in range(10)], axis=0)
@@ -133,10 +133,10 @@ def test_backtest_covers_parsed_and_raw_months(spark, odd_dir):
         periods.setdefault(post["dump_month"], []).append(post)
     expected = []
     for earlier, later in pairwise(periods):
-        fitted, judged = (brute_force.scores(brute_force.usable(periods[name])) for name in (earlier, later))
+        fitted, tested = (brute_force.scores(brute_force.usable(periods[name])) for name in (earlier, later))
         accuracy = brute_force.Model(periods[earlier], TABLES).accuracy(periods[later])
-        baseline, _ = brute_force.accuracy(judged, fitted.mean())
-        expected.append((earlier, later, len(fitted), len(judged), *accuracy, baseline))
+        baseline, _ = brute_force.accuracy(tested, fitted.mean())
+        expected.append((earlier, later, len(fitted), len(tested), *accuracy, baseline))
     assert_same_rows(models.rolling_month_backtest(spark, odd_dir), expected, CLOSE)
 
 

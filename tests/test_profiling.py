@@ -6,7 +6,7 @@ import pytest
 
 from scorecast.frames import local_frame
 from scorecast.operators.cleaning import clean_posts
-from scorecast.operators.profiling import judge_columns
+from scorecast.operators.profiling import column_verdicts
 from scorecast.operators.sketches import estimate_profile, frequent_values
 from scorecast.plans.ingest import prune_months
 from scorecast.queries.columns import approx_column_profile
@@ -43,16 +43,16 @@ def test_verdicts_at_their_boundaries(spark):
     rows = local_frame(spark, zip(*COLUMNS.values()), ", ".join(definition for definition, _ in COLUMNS))
     verdicts = zip(rows.columns, (verdict for _, verdict in COLUMNS))
     expected = [(name, verdict, verdict != "keep" and name not in ("id", "score")) for name, verdict in verdicts]
-    assert_same_rows(judge_columns(rows).select("column_name", "verdict", "dropped"), expected)
+    assert_same_rows(column_verdicts(rows).select("column_name", "verdict", "dropped"), expected)
 
 
 def test_nothing_is_dropped_from_a_table_without_rows(spark):
-    judged = judge_columns(local_frame(spark, [], "title string, permalink string"))
+    profiled = column_verdicts(local_frame(spark, [], "title string, permalink string"))
     expected = [("title", 0, None, None, "keep", False), ("permalink", 0, None, None, "redundant", False)]
-    assert_same_rows(judged, expected)
+    assert_same_rows(profiled, expected)
 
 
-def test_the_test_month_loses_what_the_training_month_judged_useless(spark, tmp_path):
+def test_the_test_month_loses_what_the_training_month_found_useless(spark, tmp_path):
     columns = "id string, whitelist_status string, title string"
     train = local_frame(spark, [("a", None, "x"), ("b", None, "y")], columns)
     test = local_frame(spark, [("c", "all_ads", None), ("d", None, None)], columns)

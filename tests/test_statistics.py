@@ -50,7 +50,7 @@ def test_exploration_stores_every_figure_and_the_outliers(spark, odd_dir, tmp_pa
     assert_same_rows(stored.outliers.select(*columns), outliers)
 
 
-def test_significance_is_judged_by_the_one_sided_quantile(spark):
+def test_significance_goes_by_the_one_sided_quantile(spark):
     rows = [(score, level, "same", score) for level, start in ((9, 1), (10, 3)) for score in range(start, start + 5)]
     posts = local_frame(spark, [*rows, (99, None, "same", 0)], "score bigint, level int, flat string, many int")
     expected = [
