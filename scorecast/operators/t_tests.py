@@ -92,9 +92,10 @@ def _binary_groups(posts: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.count(LABEL).alias("n"), F.avg(LABEL).alias("mean"), F.var_samp(LABEL).alias("var"))
         .dropna(subset=["number", "text"])
     )
-    in_order = F.sort_array(F.collect_list(F.struct("number", "text", "n", "mean", "var")))
-    pairs = levels.groupBy("place").agg(in_order.alias("groups")).where("size(groups) = 2")
-    figures = [F.expr(f"groups[{g - 1}].{name} AS {name}{g}") for g in (1, 2) for name in ("n", "mean", "var")]
+    group = F.struct("number", "text", "n", "mean", "var")
+    extremes = F.min(group).alias("group1"), F.max(group).alias("group2")
+    pairs = levels.groupBy("place").agg(F.count("*").alias("groups"), *extremes).where("groups = 2")
+    figures = [F.expr(f"group{side}.{name} AS {name}{side}") for side in (1, 2) for name in ("n", "mean", "var")]
     return pairs.select(name_at(columns, F.col("place")).alias("column_name"), *figures)
 
 

@@ -12,11 +12,14 @@ from scorecast.sources.scratch import scratch_folder
 from scorecast.sources.tables import Tables
 
 
-def _cells(table: str, fill: bool = False, keep: str = "") -> str:
-    filled = "REPLACE (coalesce(whitelist_status, 'no_status') AS whitelist_status)" if fill else ""
+def _filled(table: str) -> str:
+    return f"(SELECT * REPLACE (coalesce(whitelist_status, 'no_status') AS whitelist_status) FROM {table})"
+
+
+def _cells(table: str, columns: str = "*") -> str:
     return f"""(
-        FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * {filled} FROM {table}))
-        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* {keep and f"EXCLUDE ({keep})"}))))"""
+        FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
+        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS({columns}))))"""
 
 
 def _verdicts(table: str) -> str:
@@ -37,7 +40,7 @@ def _verdicts(table: str) -> str:
 
 
 def _nulls_left(table: str) -> str:
-    return f"(SELECT column_name, count(*) - count(value) AS nulls FROM {_cells(table, fill=True)} GROUP BY ALL)"
+    return f"(SELECT column_name, count(*) - count(value) AS nulls FROM {_cells(_filled(table))} GROUP BY ALL)"
 
 
 def prune_columns_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +77,7 @@ def cleaned_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_splits(clean_posts(tables.read("posts_train")), clean_posts(tables.read("posts_test")))
 
 
-CLEANED_POSTS_SQL = f"SELECT * REPLACE (coalesce(whitelist_status, 'no_status') AS whitelist_status) FROM {BOTH_MONTHS}"
+CLEANED_POSTS_SQL = f"SELECT * FROM {_filled(BOTH_MONTHS)}"
 
 
 def cleaned_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def cleaned_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEANED_COLUMN_AUDIT_SQL = f"""
     SELECT split, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
            count(DISTINCT value) AS distinct_count
-    FROM {_cells(BOTH_MONTHS, fill=True, keep="split, id")} GROUP BY split, column_name"""
+    FROM {_cells(_filled(BOTH_MONTHS), "* EXCLUDE (split, id)")} GROUP BY split, column_name"""
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these. RocksDB keeps a stream's state, one entry per author and domain, off the heap.
+# No result depends on these.
 SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The steps of a job share most of their generated code, but more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # A stream's state has an entry per author and domain, which is too much for the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
