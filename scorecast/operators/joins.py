@@ -31,14 +31,20 @@ def join_lookup(
 ) -> DataFrame:
     """Add the other columns of ``lookup``, which holds each key once, to the rows that have its key.
 
-    If either side is within the session's broadcast limit, Spark is left to choose the join. Otherwise the
-    rows of each hot key are split over several tasks, each of which gets a copy of that key's lookup row.
+    A lookup within the session's broadcast limit is broadcast. A larger one is cut down to the keys in use
+    if the rows are few. If both sides are large, the rows of each hot key are split over several tasks, each
+    of which gets a copy of that key's lookup row.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``match_nulls`` treats null as a key.
     ``keys_from`` is a frame with the same keys as ``rows`` that is cheaper to scan for hot ones.
     """
     probe_keys = (rows if keys_from is None else keys_from).select(*keys)
-    pieces = {} if fits_broadcast(lookup) or fits_broadcast(probe_keys) else hot_key_pieces(probe_keys)
+    if fits_broadcast(lookup):
+        pieces = {}
+    elif fits_broadcast(probe_keys):
+        pieces, lookup = {}, narrow_to(lookup, probe_keys)
+    else:
+        pieces = hot_key_pieces(probe_keys)
     if pieces:
         rows, lookup = _salted(rows, lookup, keys, pieces)
         keys = [*keys, "_salt"]
@@ -48,6 +54,18 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(partners), condition, how).drop(*partners.values(), "_salt")
 
 
+def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those rows of a table that match ``keys``, a frame of some of its columns.
+
+    An outer join of a few rows, such as a micro-batch, to a large table would shuffle the whole table. When
+    the keys fit a broadcast and the table does not, the table is filtered where it lies.
+    """
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    wanted = keys.toDF(*[f"_wanted_{name}" for name in keys.columns])
+    return table.join(wanted, [F.equal_null(*pair) for pair in zip(keys.columns, wanted.columns)], "left_semi")
+
+
 def hot_key_pieces(keys: DataFrame) -> dict[int, int]:
     """Into how many pieces to split each hot key, by the key's hash. It takes one pass and shuffles no keys."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))

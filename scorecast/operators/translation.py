@@ -6,7 +6,7 @@ Translating is a join. The outside service is asked only for the distinct titles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.operators.joins import join_lookup
+from scorecast.operators.joins import join_lookup, narrow_to
 
 ANSWER = ("translated_text", "source_lang", "fetched_at")
 
@@ -21,7 +21,8 @@ def translate(posts: DataFrame, translations: DataFrame, keys_from: DataFrame |
 def backlog(posts: DataFrame, translations: DataFrame) -> DataFrame:
     """Each title that lacks a translation, with the posts waiting for it and whether it ``failed_before``."""
     titles = posts.where("title IS NOT NULL").groupBy("title").agg(F.count("*").alias("post_count"))
-    attempts = translations.selectExpr("source_text AS title", "translated_text IS NULL AS failed_before")
+    known = translations.selectExpr("source_text AS title", "translated_text IS NULL AS failed_before")
+    attempts = narrow_to(known, posts.select("title"))
     return titles.join(attempts, "title", "left").where("failed_before IS NOT FALSE").fillna({"failed_before": False})
 
 
@@ -36,7 +37,7 @@ def winning_replies(translations: DataFrame, replies: DataFrame) -> DataFrame:
         .groupBy("source_text")
         .agg(F.max(F.struct("fetched_at", "request_id", "translated_text", "source_lang")).alias("reply"))
     )
-    stored = translations.selectExpr(
+    stored = narrow_to(translations, replies.select("source_text")).selectExpr(
         "source_text", "'updated' AS action", "IF(translated_text IS NULL, NULL, fetched_at) AS answered_at"
     )
     return (

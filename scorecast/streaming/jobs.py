@@ -11,6 +11,7 @@ from scorecast.functions.calendar import hour_start
 from scorecast.models.score_model import ScoreModel
 from scorecast.operators.features import Featurizer
 from scorecast.operators.history import TOTALS_SCHEMA, ScoreHistory, score_totals
+from scorecast.operators.joins import narrow_to
 from scorecast.operators.translation import backlog
 from scorecast.plans.ingest import CleanDumps
 from scorecast.schema import LABEL
@@ -66,6 +67,6 @@ def queue_untranslated(
     queue = UpsertTable(posts.sparkSession, path, "title string, failed_before boolean", ["title"])
 
     def not_yet_queued(batch: DataFrame, number: int) -> DataFrame:
-        return backlog(batch, translations).join(queue.read(before=number), "title", "left_anti")
+        return backlog(batch, translations).join(narrow_to(queue.keys(before=number), batch), "title", "left_anti")
 
     return start_batches(posts.select("title"), queue, interval, not_yet_queued)
