@@ -18,7 +18,7 @@ from scorecast.sources.scratch import checkpoint
 
 # Every partition shuffles a histogram for every open tree node, however few rows it holds. Partitions are
 # therefore as large as keeping all cores busy allows.
-MIN_PARTITION_ROWS = 100_000
+MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 5_000_000
 
 
@@ -66,18 +66,23 @@ class TrainingSet:
         inputs = input_names(self.vocabulary.indicators)
         return Components.fit(self.folds.total(), inputs, self.vocabulary, self.component_count)
 
+    @property
+    def reduced_partitions(self) -> int:
+        """How many partitions suit growing trees on these rows."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, self.row_count // MIN_PARTITION_ROWS)
+        return max(1, worthwhile, math.ceil(self.row_count / MAX_PARTITION_ROWS))
+
     @property
     def reduced(self) -> DataFrame:
-        """Fold, label and components of every row, in as many partitions as suit growing trees."""
+        """Fold, label and components of every row."""
         # Folds are fitted side by side, and all of them are to share one copy.
         with self._reducing:
             return self._reduced
 
     @cached_property
     def _reduced(self) -> DataFrame:
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, self.row_count // MIN_PARTITION_ROWS)
-        gathered = self.rows.coalesce(max(1, worthwhile, math.ceil(self.row_count / MAX_PARTITION_ROWS)))
+        gathered = self.rows.coalesce(self.reduced_partitions)
         # Bins and bootstrap draws go by a row's position, which must not depend on how a shuffle delivered it.
         ordered = gathered.sortWithinPartitions(F.xxhash64(*gathered.columns))
         return checkpoint(self.components.project(ordered).select("fold", LABEL, *self.components.names))

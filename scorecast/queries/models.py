@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorecast.frames import stack, stack_splits
+from scorecast.frames import spread, stack_splits
 from scorecast.models import validation
 from scorecast.models.history_model import HistoryModel
 from scorecast.models.inputs import usable
@@ -113,7 +113,7 @@ def rolling_month_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, featurizer = _open(spark, data_dir)
     dumps = store_clean_dumps(tables.dump_lines, scratch_folder(spark, "dumps"))
     later = dumps.posts.drop("line_id").withColumnRenamed("dump_month", "period")
-    posts = stack("period", {"train": tables.train, "test": tables.test}).unionByName(later)
+    posts = spread(tables.both_months).withColumnRenamed("split", "period").unionByName(later)
     return validation.backtest(posts, ["train", "test", *dumps.months()], featurizer)
 
 

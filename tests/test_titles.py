@@ -119,7 +119,8 @@ def test_words_that_share_titles_lie_closer_than_others(spark, data_root):
     assert cosines[related & distinct].mean() > cosines[~related & distinct].mean() + 0.05
 
 
-def test_names_are_found_by_capitals_and_by_what_training_taught(spark):
+@inline_or_joined
+def test_names_are_found_by_capitals_and_by_what_training_taught(spark, max_inline):
     train = ["Storm reaches Lisbon tonight", "A walk through New York", "The storm has passed", "What a storm"]
     train += ["Prices fall as a minister quits", "Warnings repeated, but nobody listens", "Okonkwo wins again"]
     train += ["Why the flights never made it"]
@@ -138,6 +139,7 @@ def test_names_are_found_by_capitals_and_by_what_training_taught(spark):
         None: None,
     }
     finder = NameFinder.fit(local_frame(spark, [(title,) for title in train], "title string"), "title")
+    finder.common_words.max_inline = max_inline
     later = local_frame(spark, [(title,) for title in counts], "title string")
     found = finder.with_entity_count(later, "title", "names")
     assert dict(rows_of(found)) == counts
