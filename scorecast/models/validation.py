@@ -58,15 +58,17 @@ def compare_text_features(
 ) -> DataFrame:
     """The linear model's test accuracy as it is, with TF-IDF weights added, and with title embeddings on top."""
     vocabulary = Vocabulary.fit(train)
-    features = with_content_words(featurizer.transform(stack_splits(train, test)), stop_words)
-    rows = checkpoint(
-        features.select("split", is_usable().alias("usable"), "subreddit", CONTENT_WORDS, LABEL, *MEASURED_INPUTS)
-    )
-    titles = rows.where("split = 'train'")
+
+    def prepared(posts: DataFrame) -> DataFrame:
+        features = with_content_words(featurizer.transform(posts), stop_words)
+        return features.select(is_usable().alias("usable"), "subreddit", CONTENT_WORDS, LABEL, *MEASURED_INPUTS)
+
+    # Embeddings depend on the order of their rows, so the months stay apart until those are learned.
+    titles = checkpoint(prepared(train))
     weights = InverseFrequencies.fit(with_hashed_counts(titles, CONTENT_WORDS))
     embeddings = Embeddings.fit(titles, CONTENT_WORDS)
 
-    embedded = embeddings.transform(rows.where("usable"), CONTENT_WORDS)
+    embedded = embeddings.transform(stack_splits(titles.where("usable"), prepared(usable(test))), CONTENT_WORDS)
     extended = weights.transform(with_hashed_counts(embedded, CONTENT_WORDS))
     variants = {"base": [], "tf_idf": weights.columns, "tf_idf_vectors": weights.columns + embeddings.columns}
     moments = measure(extended, (*MEASURED_INPUTS, *variants["tf_idf_vectors"], LABEL), F.col("split"), vocabulary)

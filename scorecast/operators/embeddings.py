@@ -50,12 +50,12 @@ class Embeddings:
         seed: int = 42,
         max_trained_words: int = MAX_TRAINED_WORDS,
     ) -> "Embeddings":
-        """Train on the array column ``words``, one sentence per row.
+        """Train on the array column ``words``, one sentence per row. Checkpoint the rows: they are read often.
 
         A word beyond the commonest ``max_trained_words`` gets the mean vector of the trained words in its
         windows, or zeros if it has none.
         """
-        sentences = checkpoint(rows.select(F.col(words).alias("sentence"))).where("size(sentence) > 0")
+        sentences = rows.select(F.col(words).alias("sentence")).where("size(sentence) > 0")
         tokens = sentences.select(F.explode("sentence").alias("token"))
         counts = checkpoint(tokens.groupBy("token").agg(F.count("*").alias("occurrences")))
 

@@ -96,15 +96,13 @@ def title_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A five-number embedding of every word in the training titles."""
-    tables = Tables(spark, data_dir)
-    return Embeddings.fit(_with_words(tables.train, tables), CONTENT_WORDS).as_columns()
+    return Embeddings.fit(_training_titles(Tables(spark, data_dir)), CONTENT_WORDS).as_columns()
 
 
 def title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title of both months as the mean of the word embeddings learned on the training month."""
     tables = Tables(spark, data_dir)
-    train, test = (_with_words(posts, tables).select("id", CONTENT_WORDS) for posts in (tables.train, tables.test))
-    train = checkpoint(train)
+    train, test = _training_titles(tables), _with_words(tables.test, tables).select("id", CONTENT_WORDS)
     embeddings = Embeddings.fit(train, CONTENT_WORDS)
     return embeddings.transform(stack_splits(train, test), CONTENT_WORDS).drop(CONTENT_WORDS)
 
@@ -118,5 +116,9 @@ def title_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return finder.with_entity_count(titles, "title_translated", "title_ner_counts").drop("title_translated")
 
 
+def _training_titles(tables: Tables) -> DataFrame:
+    return checkpoint(_with_words(tables.train, tables).select("id", CONTENT_WORDS))
+
+
 def _with_words(posts: DataFrame, tables: Tables) -> DataFrame:
     return with_content_words(with_tokens(posts, tables.translations), StopWords(tables.stop_words))

@@ -13,6 +13,7 @@ POST, BLANK, BAD = "post", "blank", "bad"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# One character for each JSON type, so that the types of a whole line make a short text.
 JSON_TYPES = {"n": "null", "t": "boolean", "0": "number", " ": "string", "[": "array", "{": "object"}
 
 # How a JSON value becomes a column of each type. Anything else becomes null, in that column alone.

@@ -35,6 +35,12 @@ def odd_dir(tmp_path_factory) -> str:
     return sample_data.write_folder(tmp_path_factory.mktemp("odd"), sample_data.odd_tables())
 
 
+@pytest.fixture
+def spread_small_inputs(monkeypatch):
+    """Deals even the small test tables out to several tasks."""
+    monkeypatch.setattr("scorecast.frames.MIN_TASK_BYTES", 10_000)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Makes every table count as too large to broadcast, as the growing ones are on a cluster."""

@@ -18,7 +18,7 @@ from scorecast.queries import encodings, models, streams
 from scorecast.sources.tables import Tables
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, run_sql
-from tests.sample_data import odd_tables
+from tests.sample_data import make_posts, odd_tables, write_folder
 
 TABLES = odd_tables()
 TRAIN, TEST = TABLES["posts_train"], TABLES["posts_test"]
@@ -149,6 +149,13 @@ def test_text_features(spark, odd_dir, model):
     assert found["tf_idf_vectors"][:3] == [width + 20, *sizes] and np.isfinite(found["tf_idf_vectors"]).all()
 
 
+def test_unscored_test_posts_change_no_text_model(spark, odd_dir, tmp_path, spread_small_inputs):
+    unscored = [{**post, "score": None} for post in make_posts(1000, month=5)]
+    longer = write_folder(tmp_path, {**TABLES, "posts_test": TEST + unscored})
+    before, after = (models.text_feature_regression(spark, folder) for folder in (odd_dir, longer))
+    assert_same_rows(after, rows_of(before), 1e-11)
+
+
 def test_input_shifts(spark, odd_dir, model):
     names = brute_force.vector(USABLE["train"][0], model.boards, TABLES)
     expected = []

@@ -71,7 +71,7 @@ def test_hashed_counts_and_weights_of_odd_rows(spark, odd_dir):
     assert_same_rows(titles.title_tf_idf(spark, odd_dir), expected(brute_force.tf_idf_of(odd_tables())))
 
 
-def test_a_title_vector_is_the_mean_of_its_word_vectors(spark, odd_dir):
+def test_a_title_vector_is_the_mean_of_its_word_vectors(spark, odd_dir, spread_small_inputs):
     def words_of(post: dict) -> list[str]:
         return brute_force.content_words(post["title"], odd_tables())
 
