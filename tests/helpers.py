@@ -1,6 +1,7 @@
 """Building small frames and comparing results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 
 import duckdb
@@ -55,3 +56,13 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def run_cases_together(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call ``run`` with the ``name`` of every selected test that uses the fixture, several at a time.
+
+    A query on tiny tables leaves most cores idle. Each outcome, an error too, waits in its future for its test.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}

@@ -4,7 +4,7 @@ import pytest
 
 from scorecast.queries.catalog import all_queries
 from tests import brute_force
-from tests.helpers import rows_of
+from tests.helpers import rows_of, run_cases_together
 from tests.sample_data import RAW_POST_TYPES, odd_tables, write_folder
 
 QUERIES = all_queries()
@@ -37,13 +37,14 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_folder(tmp_path_factory.mktemp("empty"), {})
+def empty_results(request, spark, tmp_path_factory):
+    folder = write_folder(tmp_path_factory.mktemp("empty"), {})
+    return run_cases_together(request, lambda name: rows_of(QUERIES[name](spark, folder)))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    rows = rows_of(QUERIES[name](spark, empty_dir))
+def test_empty_tables(empty_results, name):
+    rows = empty_results[name].result()
     assert len(rows) == FIXED_ROWS.get(name, 0)
     assert all(value == value for row in rows for value in row), "NaN where null is meant"
 

@@ -1,9 +1,10 @@
 """Every query that has a SQL statement returns exactly what that statement does."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from scorecast.queries.catalog import all_queries, sql_of
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import assert_same_rows, plan_of, rows_of, run_cases_together, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
@@ -16,25 +17,39 @@ JOINING = (
 )
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def run(spark, name: str, data_dir: str) -> tuple[DataFrame, list[tuple]]:
     result = QUERIES[name](spark, data_dir)
+    return result, rows_of(result)
+
+
+def check(name: str, data_dir: str, result: DataFrame, found: list[tuple]) -> None:
     columns, rows = run_sql(sql_of(QUERIES[name]), data_dir)
     assert rows
     assert result.columns == columns
-    assert_same_rows(result, rows)
+    assert_same_rows(found, rows)
     assert not any(node in plan_of(result) for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_root):
+    return run_cases_together(request, lambda name: run(spark, name, str(data_root / "sf0.001")))
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    return run_cases_together(request, lambda name: run(spark, name, odd_dir))
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.001"))
+def test_on_the_sample_tables(data_root, sample_results, name):
+    check(name, str(data_root / "sf0.001"), *sample_results[name].result())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_on_odd_rows(odd_dir, odd_results, name):
+    check(name, odd_dir, *odd_results[name].result())
 
 
 @pytest.mark.parametrize("name", JOINING)
 def test_when_no_lookup_fits_a_broadcast(spark, odd_dir, no_broadcast, name):
-    check(spark, name, odd_dir)
+    check(name, odd_dir, *run(spark, name, odd_dir))
