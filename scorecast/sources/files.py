@@ -39,16 +39,21 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON document."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one file."""
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(document).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON document."""
+    write_bytes(spark, path, json.dumps(document).encode())
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     """Read a document written by :func:`write_document`."""
     system, location = _resolve(spark, path)
