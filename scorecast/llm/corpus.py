@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,31 +27,54 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Spark would compute it anew in each call of a lambda."""
+    return F.transform(F.array(value), lambda computed: body(computed))[0]
+
+
 def text_version() -> Column:
-    """Tells apart different texts under one ``doc_id``, so that an edit reaches only the text it was found in."""
-    return F.hash(F.coalesce("text", F.lit("")))
+    """Tells apart different texts under one ``doc_id``, so that a cut reaches only the text it was found in."""
+    return F.hash("text")
+
+
+def with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents named in ``wanted``, with its other columns as an array ``wanted``.
+
+    The texts are partitioned exactly as in :func:`apply_cuts`, so within one query they are shuffled only once.
+    """
+    fields = F.struct(*[name for name in wanted.columns if name != "doc_id"])
+    lists = wanted.groupBy("doc_id").agg(F.collect_list(fields).alias("wanted"))
+    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").join(lists, "doc_id")
 
 
-def apply_edits(docs: DataFrame, edits: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+def apply_cuts(docs: DataFrame, cuts: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """Set the ``results`` columns of every document that has an id, and keep its other columns.
 
-    ``edits`` has ``doc_id``, ``version`` (see :func:`text_version`) and the fields of one edit. ``results`` may
-    use ``text`` and ``edits``, the sorted and possibly empty array of that text's edits.
+    ``cuts`` has ``doc_id``, ``version`` (see :func:`text_version`) and disjoint ranges from ``start`` to before
+    ``stop``. ``results`` may use ``text`` and ``cuts``, the sorted and possibly empty array of its ranges.
     """
-    fields = [name for name in edits.columns if name not in ("doc_id", "version")]
-    lists = edits.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*fields, "version"))).alias("edits"))
+    lists = cuts.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "version"))).alias("cuts"))
     docs = docs.where(F.col("doc_id").isNotNull())
-    row = F.struct(*[F.col(f"docs.{quoted(name)}") for name in docs.columns])
     joined = docs.alias("docs").join(lists.alias("lists"), F.col("docs.doc_id") == F.col("lists.doc_id"), "left")
-    own = F.filter(F.coalesce("edits", F.array()), lambda edit: edit["version"] == F.col("version"))
+    row = F.struct(*[F.col(f"docs.{quoted(name)}") for name in docs.columns])
+    own = let(text_version(), lambda version: F.filter("cuts", lambda cut: cut["version"] == version))
+    ranges = F.transform(own, lambda cut: cut.dropFields("version"))
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
+    columns |= {name: result.alias(name) for name, result in results.items()}
     return (
-        joined.select(row.alias("row"), "docs.text", "lists.edits")
-        .withColumn("version", F.explode(F.array(text_version())))
-        .withColumn("edits", F.transform(own, lambda edit: edit.dropFields("version")))
-        .select(*_overlaid(docs.columns, results))
+        joined.select(row.alias("row"), "docs.text", "lists.cuts")
+        .withColumn("cuts", F.when(F.col("cuts").isNotNull(), ranges).otherwise(F.array()))
+        .select(*columns.values())
     )
 
 
-def _overlaid(names: Sequence[str], results: Mapping[str, Column]) -> list[Column]:
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    return list((columns | {name: result.alias(name) for name, result in results.items()}).values())
+def between_cuts(size: Column, piece: Callable[[Column, Column], Column]) -> Column:
+    """``piece(position from 1, length)`` for each stretch that ``cuts`` leaves of something of that size."""
+    starts = F.concat(F.array(F.lit(0)), F.col("cuts")["stop"])
+    stops = F.concat(F.col("cuts")["start"], F.array(size))
+    return F.zip_with(starts, stops, lambda start, stop: piece(start + 1, stop - start))
+
+
+def cut_size() -> Column:
+    """The total length of the ranges in ``cuts``."""
+    return F.aggregate("cuts", F.lit(0).cast("long"), lambda total, cut: total + cut["stop"] - cut["start"])
