@@ -1,18 +1,25 @@
 """Each corpus operator applied, with its production settings, to a whole table of a data folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecast.llm import bpe
 from scorecast.llm.exact_dedup import find_exact_copies
 from scorecast.llm.language_id import fit_languages
+from scorecast.llm.license_scan import find_licenses
+from scorecast.llm.line_dedup import remove_repeated_chunks
+from scorecast.llm.neighbours import nearest_neighbours
 from scorecast.llm.packing import cut_pieces, pack_pieces
+from scorecast.llm.simhash import find_near_copies
+from scorecast.llm.substring_dedup import remove_repeated_passages
 from scorecast.llm.tokenizing import tokenizer_path
 from scorecast.llm.url_filter import ALLOW, BLOCK, UrlRule, build_rule_index, judge_urls
 from scorecast.sources.tables import Tables
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+# The vectors whose id is a multiple of this are the queries of the neighbour search.
+QUERY_STEP = 50
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -23,6 +30,34 @@ URL_RULES = (
 )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hex, and the smallest id that it reaches in steps of three bits."""
+    groups = find_near_copies(Tables(spark, data_dir).read("documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has, and what was cut."""
+    return remove_repeated_passages(Tables(spark, data_dir).read("documents").select("doc_id", "text"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that occurred before, and the number of lines removed."""
+    return remove_repeated_chunks(Tables(spark, data_dir).read("documents").select("doc_id", "text"))
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each license that a document states, and one with a null ``license`` if it states none."""
+    docs = Tables(spark, data_dir).read("documents")
+    return docs.select("doc_id").dropna().distinct().join(find_licenses(docs), "doc_id", "left")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, for every fiftieth."""
+    vectors = Tables(spark, data_dir).read("embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them. The others are ``held_out``."""
     docs = Tables(spark, data_dir).read("documents")
