@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 An empty input gives an empty output. The operators' docstrings say what becomes of odd rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,9 +65,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
-def _trimmed(docs: DataFrame, remove, removed: str) -> DataFrame:
-    """The documents with the text that ``remove`` leaves. They travel as one struct, so no column is overwritten."""
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    trimmed = remove(docs.select("doc_id", "text", others))
-    kept = trimmed.where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
-    return kept.select(F.inline(F.array(F.col("row").withField("text", F.col("text")))))
+def _trimmed(docs: DataFrame, remove: Callable[[DataFrame], DataFrame], removed: str) -> DataFrame:
+    """The documents with the text that ``remove`` leaves, and with its length if they have ``n_chars``.
+
+    The other columns travel as one struct, so that none is overwritten by a column that ``remove`` adds.
+    """
+    trimmed = remove(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    untouched, row = F.col(removed) == 0, F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(length))
+    return trimmed.where(untouched | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
