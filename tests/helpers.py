@@ -36,12 +36,12 @@ def assert_same_rows(actual: DataFrame | Sequence[tuple], expected: Iterable[Seq
 
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=order)
     wanted = sorted(map(tuple, expected), key=order)
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for found_row, wanted_row in zip(found, wanted):
         assert found_row == tuple(
             pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(value, float) else value
             for value in wanted_row
-        )
+        ), f"{found_row!r:.500} instead of {wanted_row!r:.500}"
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
