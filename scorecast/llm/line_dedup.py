@@ -72,7 +72,7 @@ def _recurring_lines(docs: DataFrame, hash_bits: int) -> DataFrame:
 
     filled = F.filter(F.transform(_lines(), hashed), lambda entry: entry["hash"].isNotNull())
     lines = identified_texts(docs).select("doc_id", text_version().alias("version"), filled.alias("filled"))
-    lines = materialize(lines, "line-hashes").select("doc_id", "version", F.posexplode("filled").alias("rank", "entry"))
+    lines = materialize(lines.distinct(), "line-hashes").select("*", F.posexplode("filled").alias("rank", "entry"))
     lines = lines.select("doc_id", "version", "rank", "entry.*")
     counts = lines.groupBy("hash").count()
     recurring = materialize(counts.where(F.col("count") > 1).select("hash"), "recurring-lines")
@@ -93,9 +93,7 @@ def _chunks(lines: DataFrame) -> DataFrame:
     rolling = F.col("rolling")
     lowest = (rolling < F.lag(rolling).over(in_order)) & (rolling < F.lead(rolling).over(in_order))
     stretches = (
-        lines.repartition("doc_id")
-        .distinct()
-        .withColumn("rolling", F.when(adjacent, rotated.bitwiseXOR(F.col("hash"))))
+        lines.withColumn("rolling", F.when(adjacent, rotated.bitwiseXOR(F.col("hash"))))
         .withColumn("opens", rolling.isNull() | lowest)
         .withColumn("stretch", F.count_if("opens").over(in_order))
         .groupBy("doc_id", "version", "stretch")
