@@ -2,21 +2,24 @@
 
 import heapq
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from scorecast.llm.arrays import binary_array, bytes_of, join_runs, offsets_of, text_portions
 from scorecast.llm.tokenizing import ID_TYPE, PORTION_BYTES, WordMemo, read_tokenizer
 
 # The byte-level pre-tokenizer's pattern: contractions, then letters, digits, other signs and white space.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+CHARACTER_CLASSES = {"L": r"\p{L}+", "N": r"\p{N}+", "S": r"\s+"}
 # Scanning for the lowest rank is quadratic in a word's length, so longer words keep their ranks in a heap.
 SHORT_WORD_BYTES = 64
 NO_MERGE = np.iinfo(np.int32).max
@@ -216,18 +219,31 @@ class BytePairCodec:
 
     def _split(self, texts: list[str]) -> list[list[str]]:
         """The words of each text. A special token is a word, and no other word looks across it."""
-        words_of = regex.compile(WORD_PATTERN).findall
         everything = "".join(texts)
+        words_of = _word_pattern(everything).findall
         present = sorted((token for token in self.special_ids if token in everything), key=len, reverse=True)
         if not present:
             return list(map(words_of, texts))
-        sections_of = regex.compile(f"({'|'.join(map(regex.escape, present))})").split
+        sections_of = re.compile(f"({'|'.join(map(re.escape, present))})").split
         return [
             [word for part in sections_of(text) for word in ([part] if part in present else words_of(part))]
             for text in texts
         ]
 
 
+def _word_pattern(text: str) -> re.Pattern:
+    """The pattern for the characters of this text, classed by the ``tokenizers`` library.
+
+    Pattern engines know different versions of Unicode, and so disagree on whether a recent character is a letter.
+    """
+    alphabet = "".join(sorted({*text, "a", "0", " "}))
+    members = {
+        name: "".join(run for run, _ in Split(Regex(runs), "removed", invert=True).pre_tokenize_str(alphabet))
+        for name, runs in CHARACTER_CLASSES.items()
+    }
+    return re.compile(WORD_PATTERN.format_map({name: re.escape(own) for name, own in members.items()}))
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if printable, else one from U+0100 on."""
     substitutes = map(chr, range(0x100, 0x200))
