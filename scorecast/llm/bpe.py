@@ -5,24 +5,35 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex
+from tokenizers import Regex, normalizers
 from tokenizers.pre_tokenizers import Split
 
 from scorecast.llm.arrays import binary_array, bytes_of, join_runs, offsets_of, text_portions
-from scorecast.llm.tokenizing import ID_TYPE, PORTION_BYTES, WordMemo, read_tokenizer
+from scorecast.llm.tokenizing import ID_TYPE, PORTION_BYTES, WordMemo
+
+# The word patterns of the two supported families: contractions, then letters, digits and other signs.
+# The first keeps all white space. The second drops it, and goes with lower-casing and marked word ends.
+SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+BARE_SPLIT = {"type": "Split", "pattern": {"Regex": BARE_WORDS}, "behavior": "Removed", "invert": True}
+BARE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
-# The byte-level pre-tokenizer's pattern: contractions, then letters, digits, other signs and white space.
-WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-CHARACTER_CLASSES = {"L": r"\p{L}+", "N": r"\p{N}+", "S": r"\s+"}
 # Scanning for the lowest rank is quadratic in a word's length, so longer words keep their ranks in a heap.
 SHORT_WORD_BYTES = 64
-NO_MERGE = np.iinfo(np.int32).max
+NO_MERGE = np.iinfo(np.uint32).max
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -83,23 +94,19 @@ def _with_token_count(rows: DataFrame) -> DataFrame:
 class MergeTable:
     """The rank of every pair of ids that merges, and the id that each rank produces."""
 
-    pairs: np.ndarray
-    pair_ranks: np.ndarray
+    pairs: pd.Index
     products: np.ndarray
 
     @classmethod
     def of(cls, merges: list[tuple[int, int, int]]) -> "MergeTable":
         """From (left, right, product) ids in the order of their ranks."""
         left, right, products = np.array(merges, np.int64).reshape(-1, 3).T
-        pairs = np.append(left << 32 | right, np.iinfo(np.int64).max)
-        order = np.argsort(pairs, kind="stable")
-        return cls(pairs[order], np.append(order[:-1], NO_MERGE).astype(np.int32), products.astype(np.int32))
+        return cls(pd.Index(left << 32 | right), products.astype(np.int32))
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or ``NO_MERGE``."""
         wanted = left.astype(np.int64) << 32 | right
-        places = np.searchsorted(self.pairs, wanted)
-        return np.where(self.pairs[places] == wanted, self.pair_ranks[places], NO_MERGE)
+        return self.pairs.get_indexer(wanted.ravel()).astype(np.uint32).reshape(wanted.shape)
 
     def merge(self, parts: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Merge the single-byte ids of many words, which lie between the offsets, into each word's final ids."""
@@ -147,61 +154,78 @@ class MergeTable:
                 at = neighbour[rows]
                 ranks[rows, at] = self.ranks(parts[rows, at], parts[rows, at + 1])
 
-    def _merge_long(self, byte_ids: np.ndarray) -> np.ndarray:
+    def _merge_long(self, byte_ids: np.ndarray) -> list[int]:
         """The same merges for one long word. Parts that were merged into their left neighbour become -1."""
-        end = len(byte_ids)
-        parts = np.append(byte_ids, -1)
+        end, parts = len(byte_ids), [*byte_ids.tolist(), -1]
         following, preceding = list(range(1, end + 2)), list(range(-1, end))
-        ranks = self.ranks(parts[:-1], parts[1:]).tolist()
+        ranks = [*self.ranks(byte_ids[:-1], byte_ids[1:]).tolist(), NO_MERGE]
         queue = sorted(zip(ranks, range(end)))
         while queue and queue[0][0] != NO_MERGE:
             rank, at = heapq.heappop(queue)
             if rank != ranks[at]:
                 continue
             gone = following[at]
-            parts[at], parts[gone], ranks[gone] = self.products[rank], -1, NO_MERGE
+            parts[at], parts[gone], ranks[gone] = int(self.products[rank]), -1, NO_MERGE
             following[at] = following[gone]
             preceding[following[at]] = at
             for left in (preceding[at], at) if at else (at,):
-                ranks[left] = int(self.ranks(parts[left], parts[following[left]]))
+                ranks[left] = self._rank_of.get(parts[left] << 32 | parts[following[left]], NO_MERGE)
                 heapq.heappush(queue, (ranks[left], left))
         return parts[:-1]
 
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
+
 
 @dataclass(frozen=True)
 class BytePairCodec:
     """The vocabulary of a byte-level BPE tokenizer, applied to many texts at a time."""
 
     byte_ids: np.ndarray
+    final_byte_ids: np.ndarray
     merges: MergeTable
     spellings: pa.Array
     special_ids: dict[str, int]
+    pattern: str
 
     @classmethod
     def from_file(cls, path: str) -> "BytePairCodec":
-        """Load a JSON file of the ``tokenizers`` library. Settings that would change the ids are refused."""
-        definition = json.loads(read_tokenizer(path))
-        _require_plain_byte_level(definition)
-        vocabulary, alphabet = definition["model"]["vocab"], _byte_alphabet()
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
+        """Load a JSON file of the ``tokenizers`` library, where the application starts. It travels with the tasks.
+
+        The ids are those of that library. A tokenizer with settings that are not implemented here is refused.
+        """
+        definition = json.loads(Path(path).read_text(encoding="utf-8"))
+        pattern, model = _pattern_of(definition), definition["model"]
+        vocabulary, alphabet, word_end = model["vocab"], _byte_alphabet(), model["end_of_word_suffix"] or ""
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
-        spellings = {number: token.translate(to_bytes).encode("latin-1", "ignore") for token, number in vocabulary.items()}
+
+        def spelling(token: str) -> bytes:
+            stem = token.removesuffix(word_end)
+            return stem.translate(to_bytes).encode("latin-1", "ignore") + b" " * (stem != token)
+
+        spellings = {number: spelling(token) for token, number in vocabulary.items()}
         spellings |= {number: token.encode() for token, number in special_ids.items()}
         return cls(
             np.array([vocabulary[letter] for letter in alphabet], np.int32),
+            np.array([vocabulary[letter + word_end] for letter in alphabet], np.int32),
             MergeTable.of([(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]),
             # One more, empty spelling stands for all ids beyond the vocabulary.
             pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)], pa.large_binary()),
             special_ids,
+            pattern,
         )
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The ids of each text."""
         split = self._split(texts)
-        words = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
+        words = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
         data, offsets = bytes_of(words.dictionary)
-        ids = self.merges.merge(self.byte_ids[data], offsets)
+        parts, finals = self.byte_ids[data], offsets[1:] - 1
+        parts[finals] = self.final_byte_ids[data[finals]]
+        ids = self.merges.merge(parts, offsets)
         for token, number in self.special_ids.items():
             if (at := words.dictionary.index(token).as_py()) >= 0:
                 own = pa.array([np.array(number, ID_TYPE).tobytes()], ids.type)
@@ -220,28 +244,35 @@ class BytePairCodec:
     def _split(self, texts: list[str]) -> list[list[str]]:
         """The words of each text. A special token is a word, and no other word looks across it."""
         everything = "".join(texts)
-        words_of = _word_pattern(everything).findall
         present = sorted((token for token in self.special_ids if token in everything), key=len, reverse=True)
         if not present:
-            return list(map(words_of, texts))
-        sections_of = re.compile(f"({'|'.join(map(re.escape, present))})").split
+            return self._split_ordinary(texts)
+        sections = list(map(re.compile(f"({'|'.join(map(re.escape, present))})").split, texts))
+        ordinary = iter(self._split_ordinary([part for parts in sections for part in parts[::2]]))
         return [
-            [word for part in sections_of(text) for word in ([part] if part in present else words_of(part))]
-            for text in texts
+            [word for at, part in enumerate(parts) for word in ([part] if at % 2 else next(ordinary))]
+            for parts in sections
         ]
 
+    def _split_ordinary(self, texts: list[str]) -> list[list[str]]:
+        if self.pattern == BARE_WORDS:
+            fold = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
+            texts = [text.lower() if text.isascii() else fold(text) for text in texts]
+        return list(map(_compiled_for(self.pattern, "".join(texts)).findall, texts))
+
 
-def _word_pattern(text: str) -> re.Pattern:
-    """The pattern for the characters of this text, classed by the ``tokenizers`` library.
+def _compiled_for(pattern: str, text: str) -> re.Pattern:
+    """The pattern with its classes spelled out for the characters of this text, as ``tokenizers`` classes them.
 
     Pattern engines know different versions of Unicode, and so disagree on whether a recent character is a letter.
     """
     alphabet = "".join(sorted({*text, "a", "0", " "}))
-    members = {
-        name: "".join(run for run, _ in Split(Regex(runs), "removed", invert=True).pre_tokenize_str(alphabet))
-        for name, runs in CHARACTER_CLASSES.items()
-    }
-    return re.compile(WORD_PATTERN.format_map({name: re.escape(own) for name, own in members.items()}))
+
+    def members(name: re.Match) -> str:
+        runs = Split(Regex(name[0] + "+"), "removed", invert=True).pre_tokenize_str(alphabet)
+        return re.escape("".join(run for run, _ in runs))
+
+    return re.compile(re.sub(r"\\p\{[LN]\}|\\s", members, pattern))
 
 
 def _byte_alphabet() -> list[str]:
@@ -250,14 +281,20 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte) if chr(byte).isprintable() and byte != 0x20 else next(substitutes) for byte in range(256)]
 
 
-def _require_plain_byte_level(definition: dict) -> None:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+def _pattern_of(definition: dict) -> str:
+    """The word pattern of a supported tokenizer."""
+    model, normalizer, splitter = definition["model"], definition["normalizer"], definition["pre_tokenizer"] or {}
+    *splits, byte_level = splitter.get("pretokenizers", [splitter])
     options = [
-        definition["normalizer"],
-        splitter.get("add_prefix_space"),
-        not splitter.get("use_regex", True),
-        *map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]),
+        byte_level.get("add_prefix_space"),
+        *map(model.get, ["dropout", "continuing_subword_prefix", "ignore_merges"]),
         *[token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")],
+        *[normalizer and (token["normalized"] or token["content"].isalnum()) for token in definition["added_tokens"]],
     ]
-    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
-        raise ValueError("Only byte-level BPE without a normalizer, prefixes, suffixes or dropout is supported.")
+    if model["type"] == "BPE" and byte_level.get("type") == "ByteLevel" and not any(options):
+        steps = (normalizer, splits, byte_level.get("use_regex", True))
+        if steps == (None, [], True):
+            return SPACED_WORDS
+        if steps == ({"type": "Sequence", "normalizers": BARE_NORMALIZERS}, [BARE_SPLIT], False):
+            return BARE_WORDS
+    raise ValueError("Only byte-level BPE with one of the two usual word patterns is supported.")

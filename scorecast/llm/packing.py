@@ -2,25 +2,22 @@
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from scorecast.llm.arrays import binary_array, bytes_of, expand_ranges, offsets_of, text_portions
 from scorecast.llm.bin_search import best_fit, improve
+from scorecast.llm.bpe import BytePairCodec
 from scorecast.llm.corpus import materialize
-from scorecast.llm.tokenizing import ID_TYPE, PORTION_BYTES, WordMemo, read_tokenizer
+from scorecast.llm.tokenizing import ID_TYPE, PORTION_BYTES, WordMemo
 
 CAPACITY = 2048
 # Pieces are packed in random shards of about this many. A shard leaves about one sequence partly filled.
 SHARD_PIECES = 50_000
-# The tokenizer's result objects are large, so only this many exist at a time.
-WORDS_PER_CALL = 2048
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -31,13 +28,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
     (see ``tokenizing.ID_TYPE``). A null or empty text is one piece that holds only the end id. Every row is
     cut alone, also a repeated one or one without an id.
     """
-    definition = read_tokenizer(tokenizer_file)
+    codec = BytePairCodec.from_file(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        memo = WordMemo(partial(_encode_words, tokenizer))
+        memo = WordMemo(codec.encode)
         for batch in batches:
             for portion in text_portions(batch["text"], PORTION_BYTES):
                 yield _pieces(batch["doc_id"][portion], memo.encode(batch["text"][portion]), capacity, end_id)
@@ -77,15 +71,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    ids, lengths = [], []
-    for some in batched(words, WORDS_PER_CALL):
-        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ids += chain.from_iterable(encoding.ids for encoding in encodings)
-        lengths += map(len, encodings)
-    return binary_array(np.array(ids, ID_TYPE), offsets_of(np.array(lengths, np.int64)) * ID_TYPE.itemsize)
-
-
 def _pieces(doc_ids: pa.Array, ids: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
     data, byte_offsets = bytes_of(ids)
     ends = byte_offsets[1:] // ID_TYPE.itemsize
