@@ -10,6 +10,7 @@ from scorecast.functions.calendar import calendar_columns
 from scorecast.functions.text import length_columns, tokenize
 from scorecast.functions.urls import url_columns
 from scorecast.operators.categories import level_columns
+from scorecast.operators.joins import HotKeys
 from scorecast.operators.translation import translate
 from scorecast.operators.words import Lexicon, StopWords
 
@@ -17,9 +18,9 @@ TOKENS = "title_tokenized"
 CONTENT_WORDS = "title_stopwords_removed"
 
 
-def with_tokens(posts: DataFrame, translations: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def with_tokens(posts: DataFrame, translations: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the English title and its tokens."""
-    english = translate(spread(posts), translations, posts if keys_from is None else keys_from)
+    english = translate(spread(posts), translations, hot or posts)
     return english.withColumn(TOKENS, tokenize(F.col("title_translated")))
 
 
@@ -35,16 +36,16 @@ class Featurizer:
         self.translations = translations
         self.lexicon = Lexicon(lexicon)
 
-    def with_sentiment(self, posts: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    def with_sentiment(self, posts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Add the English title, its tokens and ``title_sentiment``."""
-        return self.lexicon.with_sentiment(with_tokens(posts, self.translations, keys_from), TOKENS, "title_sentiment")
+        return self.lexicon.with_sentiment(with_tokens(posts, self.translations, hot), TOKENS, "title_sentiment")
 
-    def transform(self, posts: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    def transform(self, posts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Add the title, calendar, link and level features.
 
-        ``keys_from`` holds the same posts before any costly step, and is where hot titles are looked for.
+        ``hot`` knows the hot titles of the same posts, from before any costly step.
         """
-        return self.with_sentiment(posts, keys_from).withColumns(self._row_columns)
+        return self.with_sentiment(posts, hot).withColumns(self._row_columns)
 
     @cached_property
     def _row_columns(self) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorecast.frames import KEY, by_key_kind, local_frame, stack_splits
 from scorecast.functions.numbers import FOLD_COUNT, fold_of
-from scorecast.operators.joins import join_lookup
+from scorecast.operators.joins import HotKeys, join_lookup
 from scorecast.schema import LABEL
 from scorecast.sources.scratch import checkpoint
 
@@ -83,26 +83,27 @@ class ScoreHistory:
         fallback = F.coalesce(*[F.when(F.col("key_kind") == kind, self._fallback(kind)) for kind in MEAN_COLUMNS])
         return self.totals.withColumns({"mean_score": _mean(), "fallback_score": fallback})
 
-    def encode_own(self, posts: DataFrame) -> DataFrame:
+    def encode_own(self, posts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Encode the posts that the history was fitted on. Each mean includes the post's own score.
 
         Posts without a key form one group. To train on these means, use :class:`FoldedHistory` instead.
         """
-        return self._attach(posts, match_nulls=True)
+        return self._attach(posts, hot, match_nulls=True)
 
-    def encode(self, posts: DataFrame) -> DataFrame:
+    def encode(self, posts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Encode later posts. A null, unseen or scoreless key gets the fallback."""
         filled = {column: F.coalesce(column, self._fallback(kind)) for kind, column in MEAN_COLUMNS.items()}
-        return self._attach(posts, match_nulls=False).withColumns(filled)
+        return self._attach(posts, hot, match_nulls=False).withColumns(filled)
 
     def keep_known(self, posts: DataFrame, kind: str) -> DataFrame:
         """Only the posts whose author or domain has a history, with its mean score."""
         return join_lookup(posts, self._lookup(kind), [kind], "inner")
 
-    def _attach(self, posts: DataFrame, match_nulls: bool) -> DataFrame:
+    def _attach(self, posts: DataFrame, hot: HotKeys | None, match_nulls: bool) -> DataFrame:
+        hot = hot or HotKeys(posts, list(MEAN_COLUMNS))
         domains = self._lookup("domain", _named_count().alias("domaincount"))
-        rows = join_lookup(posts, self._lookup("author"), ["author"], match_nulls=match_nulls)
-        rows = join_lookup(rows, domains, ["domain"], match_nulls=match_nulls, keys_from=posts)
+        rows = join_lookup(posts, self._lookup("author"), ["author"], match_nulls=match_nulls, keys_from=hot)
+        rows = join_lookup(rows, domains, ["domain"], match_nulls=match_nulls, keys_from=hot)
         count = F.coalesce("domaincount", F.lit(0))
         return rows.withColumns({"domaincount": count, "commondomain": _is_common(count, self.common_domain_posts)})
 
@@ -152,11 +153,12 @@ class FoldedHistory:
         ]
         fallbacks = dict(self.per_key.groupBy("key_kind").agg(F.array(*per_fold)).collect())
         rows = posts.withColumn("fold", fold_of(F.col("created_utc"), self.folds))
+        hot = HotKeys(posts, list(MEAN_COLUMNS))
         for kind, column in MEAN_COLUMNS.items():
             lookup = _keyed_by(self.per_key, kind, "outside_means", _named_count().alias(f"_{kind}_posts"))
             fallback = F.lit(fallbacks.get(kind)).cast("array<double>")
             mean = F.coalesce(F.get("outside_means", F.col("fold")), F.get(fallback, F.col("fold")))
-            rows = join_lookup(rows, lookup, [kind], keys_from=posts).withColumn(column, mean).drop("outside_means")
+            rows = join_lookup(rows, lookup, [kind], keys_from=hot).withColumn(column, mean).drop("outside_means")
         common = _is_common(F.coalesce("_domain_posts", F.lit(0)))
         return rows.withColumn("commondomain", common).drop("_author_posts", "_domain_posts")
 

@@ -6,6 +6,7 @@ in a plain shuffle join a key such as ``[deleted]`` would send all its posts to
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,35 @@ PIECE_SIZE = 1 / 16
 MAX_HOT_KEYS = 10_000
 
 
+class HotKeys:
+    """The hot values of some key columns, sketched together in one pass when a join first needs any of them."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str | tuple[str, ...]]):
+        self.rows = rows
+        self._names = {(key,) if isinstance(key, str) else key: f"key_{place}" for place, key in enumerate(keys)}
+
+    def pieces(self, *key: str) -> dict[int, int]:
+        """Into how many pieces to split each hot value of a key, by the value's hash. No keys are shuffled."""
+        return {value: pieces for name, value, pieces in self._sketch if name == self._names[key]}
+
+    @cached_property
+    def _sketch(self) -> list[tuple[str, int, int]]:
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = max(HOT_SIZE / partitions, 1 / MAX_HOT_KEYS)
+        hashes = self.rows.select(*[F.xxhash64(*key).alias(name) for key, name in self._names.items()])
+        return [
+            (hot.column_name, hot.value, math.ceil(hot.estimate / hot.row_count * partitions / PIECE_SIZE))
+            for hot in frequent_values(hashes, hashes.columns, share, max_error=share / 2).collect()
+        ]
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Add the other columns of ``lookup``, which holds each key once, to the rows that have its key.
 
@@ -36,15 +59,18 @@ def join_lookup(
     of which gets a copy of that key's lookup row.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``match_nulls`` treats null as a key.
-    ``keys_from`` is a frame with the same keys as ``rows`` that is cheaper to scan for hot ones.
+    ``keys_from`` is a frame with the same keys as ``rows`` that is cheaper to scan for hot ones, or the
+    :class:`HotKeys` of such a frame, which several joins can share.
     """
-    probe_keys = (rows if keys_from is None else keys_from).select(*keys)
+    source = rows if keys_from is None else keys_from
+    hot = source if isinstance(source, HotKeys) else HotKeys(source, [tuple(keys)])
+    probe_keys = hot.rows.select(*keys)
     if fits_broadcast(lookup):
         pieces = {}
     elif fits_broadcast(probe_keys):
         pieces, lookup = {}, narrow_to(lookup, probe_keys)
     else:
-        pieces = hot_key_pieces(probe_keys)
+        pieces = hot.pieces(*keys)
     if pieces:
         rows, lookup = _salted(rows, lookup, keys, pieces)
         keys = [*keys, "_salt"]
@@ -66,14 +92,6 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(wanted, [F.equal_null(*pair) for pair in zip(keys.columns, wanted.columns)], "left_semi")
 
 
-def hot_key_pieces(keys: DataFrame) -> dict[int, int]:
-    """Into how many pieces to split each hot key, by the key's hash. It takes one pass and shuffles no keys."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(HOT_SIZE / partitions, 1 / MAX_HOT_KEYS)
-    hot = frequent_values(keys.select(F.xxhash64(*keys.columns).alias("key")), ["key"], share, max_error=share / 2)
-    return {key.value: math.ceil(key.estimate / key.row_count * partitions / PIECE_SIZE) for key in hot.collect()}
-
-
 def _salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pieces: dict[int, int]
 ) -> tuple[DataFrame, DataFrame]:

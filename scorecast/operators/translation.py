@@ -6,12 +6,12 @@ Translating is a join. The outside service is asked only for the distinct titles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.operators.joins import join_lookup, narrow_to
+from scorecast.operators.joins import HotKeys, join_lookup, narrow_to
 
 ANSWER = ("translated_text", "source_lang", "fetched_at")
 
 
-def translate(posts: DataFrame, translations: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def translate(posts: DataFrame, translations: DataFrame, keys_from: DataFrame | HotKeys | None = None) -> DataFrame:
     """Add ``title_translated`` and ``translated``. A title without a successful translation stays as it is."""
     english = translations.where("translated_text IS NOT NULL").selectExpr("source_text AS title", "translated_text")
     columns = {"title_translated": F.coalesce("translated_text", "title"), "translated": F.isnotnull("translated_text")}

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorecast.sources.files import make_temporary_folder
+from scorecast.sources.files import child, make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,3 +34,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a frame once, for results that several later steps read. Partitions keep their rows and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute a frame once into a table in the shared folder.
+
+    Unlike a checkpoint, the table is read by column and has a true size, on which later joins are planned.
+    """
+    path = child(scratch_folder(rows.sparkSession, purpose), "rows")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
