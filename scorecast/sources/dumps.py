@@ -1,11 +1,13 @@
 """Raw monthly dumps: JSON lines that may be blank, cut off, mistyped or no JSON at all."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecast.frames import spread, stack
+from scorecast.frames import local_frame, spread, stack
 from scorecast.schema import POST_FIELDS
 
 # What a line turned out to be.
@@ -16,33 +18,61 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 # One character for each JSON type, so that the types of a whole line make a short text.
 JSON_TYPES = {"n": "null", "t": "boolean", "0": "number", " ": "string", "[": "array", "{": "object"}
 
-# How a JSON value becomes a column of each type. Anything else becomes null, in that column alone.
-CONVERSIONS = {
-    "string": "IF(schema_of_variant({0}) = 'STRING', CAST({0} AS STRING), NULL)",
-    "boolean": "IF(schema_of_variant({0}) = 'BOOLEAN', CAST({0} AS BOOLEAN), NULL)",
-    "bigint": r"""
-        CASE schema_of_variant({0})
-            WHEN 'BIGINT' THEN CAST({0} AS BIGINT)
-            WHEN 'STRING' THEN try_cast(regexp_extract(CAST({0} AS STRING), r'\A-?[0-9]+\z', 0) AS BIGINT)
-        END""",
-}
+# Every field is parsed as text, which any JSON value can be. What a line is thus never depends on a field's type.
+MEMBERS = f"struct<{', '.join(f'{name}: string' for name in POST_FIELDS)}, _seal: string>"
+
+# The text of any value but a string. A number beyond the range of a double comes out in quotation marks.
+NOT_A_STRING = r'\A(?:[\[{]|(?:true|false|"-?Infinity"|-?[0-9][0-9.E-]*+)\z)'
+# What a line must hold to have the string "true" or "false": that string, or an escaped small letter.
+QUOTED_BOOLEAN_SIGNS = ('"true"', '"false"', r"\u006", r"\u007")
 
 
 def read_dump_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read text dumps, given as ``{month: path}``, into ``line_id``, ``dump_month`` and ``line``."""
-    lines = stack("dump_month", {month: spark.read.text(path, lineSep="\n") for month, path in paths.items()})
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "dump_month", F.col("value").alias("line"))
+    """Read text dumps, given as ``{month: path}``, into ``line_id``, ``dump_month`` and ``line``.
+
+    Lines are numbered from 0 by month, file and position, however the files are split among tasks. That takes
+    a first pass, which counts the lines of each split.
+    """
+    origin = ("_metadata.file_path AS file", "_metadata.file_block_start AS begin")
+    files = {month: spark.read.text(path, lineSep="\n").selectExpr("value", *origin) for month, path in paths.items()}
+    split = ("dump_month", "file", "begin")
+    places = {"serial": F.monotonically_increasing_id(), "key": F.xxhash64(*split)}
+    lines = stack("dump_month", files).withColumns(places).withColumnRenamed("value", "line")
+    splits, lines_before = [], 0
+    for *_, key, first, size in sorted(lines.groupBy(*split, "key").agg(F.min("serial"), F.count("*")).collect()):
+        splits.append((key, first, size, lines_before))
+        lines_before += size
+    counted = F.broadcast(local_frame(spark, splits, "key bigint, first bigint, size bigint, before bigint"))
+    line_id = F.expr("""IF(serial - first BETWEEN 0 AND size - 1, before + serial - first,
+                           raise_error('The dumps or their splits have changed since their lines were counted.'))""")
+    return lines.join(counted, "key", "left").select(line_id.alias("line_id"), "dump_month", "line")
 
 
 def parse_posts(lines: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS)) -> DataFrame:
-    """Add ``status`` and the typed post ``fields`` to every line. The fields are null unless it is a post."""
-    members = ", ".join(f"{name}: variant" for name in fields)
-    parsed = _with_object(spread(lines), F.col("line"), f"struct<{members}, _seal: string>")
+    """Add ``status`` and the typed post ``fields`` to every line. The fields are null unless it is a post.
+
+    A value of another type than its column's becomes null, in that column alone; an integer may be quoted.
+    Types are plain from the values' texts on most lines. Only the others are parsed a second time.
+    """
+    texts = {name: F.col("_object")[name] for name in fields}
+    doubts = [texts[name].rlike(NOT_A_STRING) for name in fields if POST_FIELDS[name] == "string"]
+    doubts += [F.col("line").contains(sign) for sign in QUOTED_BOOLEAN_SIGNS]
+    marked = F.from_json(_with_marked_strings(), ", ".join(f"` {name}` string" for name in fields))
+    second_parse = F.when(F.col("_object").isNotNull() & reduce(or_, doubts), marked)
+    parsed = _with_object(spread(lines)).withColumn("_marked", F.explode_outer(F.array(second_parse)))
+
+    def typed(name: str) -> Column:
+        text, is_string = texts[name], F.col("_marked")[f" {name}"].startswith(" ")
+        if POST_FIELDS[name] == "string":
+            return F.when(~is_string.eqNullSafe(False), text)
+        if POST_FIELDS[name] == "boolean":
+            return F.when(~is_string.eqNullSafe(True) & text.isin("true", "false"), text == "true")
+        return F.when(text.rlike(r"\A-?[0-9]++\z"), text.try_cast("bigint"))
+
     status = (
         F.when(F.col("_object").isNotNull(), POST).when(F.col("line").rlike(r"\A[ \t\r\n]*+\z"), BLANK).otherwise(BAD)
     )
-    typed = [F.expr(f"{CONVERSIONS[POST_FIELDS[name]].format(f'_object.{name}')} AS {name}") for name in fields]
-    return parsed.select(*lines.columns, status.alias("status"), *typed)
+    return parsed.select(*lines.columns, status.alias("status"), *[typed(name).alias(name) for name in fields])
 
 
 def parse_layouts(lines: DataFrame) -> DataFrame:
@@ -50,27 +80,30 @@ def parse_layouts(lines: DataFrame) -> DataFrame:
 
     A field that a line names twice is listed twice.
     """
-    # Parsed as text, the string "12" and the number 12 look alike. A space after every quotation mark is
-    # insignificant outside strings and makes each string, and nothing else, start with a space.
-    marked = F.replace(F.col("line"), F.lit('"'), F.lit('" '))
-    parsed = _with_object(spread(lines), marked, "map<string, string>")
-    initials = F.expr("array_join(transform(map_values(_object), value -> left(value, 1)), '', 'n')")
-    marks = F.translate(initials, "-123456789f", "0000000000t")
-    names = F.when(F.col("_object").isNotNull(), F.json_object_keys("line"))
-    return parsed.select(*lines.columns, names.alias("field_names"), marks.alias("type_marks"))
+    is_post = F.col("_object").isNotNull()
+    values = F.map_values(F.from_json(_with_marked_strings(), "map<string, string>"))
+    initials = F.array_join(F.transform(values, lambda value: F.substring(value, 1, 1)), "", "n")
+    marks = F.when(is_post, F.translate(initials, '"-123456789f', "00000000000t"))
+    names = F.when(is_post, F.json_object_keys("line"))
+    return _with_object(spread(lines)).select(*lines.columns, names.alias("field_names"), marks.alias("type_marks"))
+
+
+def _with_marked_strings() -> Column:
+    """The line with a space after every quotation mark, so that each string, and no other value, starts with one."""
+    return F.replace(F.col("line"), F.lit('"'), F.lit('" '))
 
 
-def _with_object(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
-    """Add ``_object``: the parsed text if it is exactly one valid JSON object, else null.
+def _with_object(lines: DataFrame) -> DataFrame:
+    """Add ``_object``: the post's fields as text if the line is exactly one valid JSON object, else null.
 
-    Spark's parser stops after the first value and ignores whatever follows. The text is therefore parsed
+    Spark's parser stops after the first value and ignores whatever follows. The line is therefore parsed
     as the middle of three array items, which it is only if it is one whole value. Its neighbours carry the
     line's hash, which the line itself cannot imitate.
     """
     seal = F.xxhash64("line").cast("string")
     neighbour = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
-    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", neighbour, text, neighbour), F.lit("]}"))
-    envelope = F.from_json(wrapped, f"items array<{object_type}>, error string", STRICT_JSON)
+    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", neighbour, "line", neighbour), F.lit("]}"))
+    envelope = F.from_json(wrapped, f"items array<{MEMBERS}>, error string", STRICT_JSON)
     # Filters cannot move below a generator. Without it, each would be given its own copy of the parse.
     parsed = lines.select("*", F.explode_outer(F.array(envelope)).alias("_envelope"))
     before, middle, after = (F.get("_envelope.items", place) for place in range(3))

@@ -12,6 +12,7 @@ from scorecast.sources.dumps import parse_posts, read_dump_files
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
 POSTS = ["{}", ' \t{"id": "a"}\r\n', '{"id": "a", "id": "b"}', '{"m": {"x": 1, "x": 2}}', '{"error": 1, "_seal": {}}']
+POSTS += ['{"id":"a","score":3,"title":{"x":1,"x":2}}', '{"score":1E400}']
 BLANKS = ["", " \t\r\n"]
 BAD_LINES = [
     *("null", "5", '"text"', "[]", '[{"id": "a"}]', "\N{NO-BREAK SPACE}"),
@@ -29,8 +30,9 @@ def test_a_post_is_exactly_one_strict_json_object(spark):
     expected = [(line, status) for status in by_status for line in by_status[status]]
     lines = lines_frame(spark, [line for line, _ in expected])
     assert_same_rows(parse_posts(lines).select("line", "status"), expected)
-    assert rows_of(load_audit(lines), "post_lines", "blank_lines", "bad_lines") == [(5, 2, len(BAD_LINES))]
-    assert rows_of(field_census(lines).where("field_name = 'id'"), "line_count", "line_share") == [(2, 2 / 5)]
+    assert rows_of(load_audit(lines), "post_lines", "blank_lines", "bad_lines") == [(len(POSTS), 2, len(BAD_LINES))]
+    census = field_census(lines).where("field_name IN ('id', 'score')").drop("dump_month", "in_all_months")
+    assert_same_rows(census, [("id", "string", 3, 3 / 7), ("score", "number", 2, 2 / 7)])
 
 
 @pytest.mark.parametrize(
@@ -39,7 +41,9 @@ def test_a_post_is_exactly_one_strict_json_object(spark):
         ("score", {"-7": -7, '"-7"': -7, '"n/a"': None, '""': None, "7.0": None, '"7.5"': None, "true": None}),
         ("score", {str(2**63 - 1): 2**63 - 1, str(2**63): None, f'"{2**63}"': None, "1e2": None, "[1]": None}),
         ("title", {json.dumps('é "🙂"\n'): 'é "🙂"\n', '""': "", "12": None, "false": None, "{}": None, "null": None}),
-        ("over_18", {"true": True, "false": False, '"true"': None, "1": None}),
+        ("title", {'{"x":1,"x":2}': None, "1E400": None, "-1.5e-9": None, "[]": None, "-0": None, "1e21": None}),
+        ("title", {json.dumps(text): text for text in ("12", "true", "{}", '[1] "a" b', '"Infinity"', " ")}),
+        ("over_18", {"true": True, "false": False, '"true"': None, r'"\u0074rue"': None, "1": None}),
     ],
 )
 def test_a_mistyped_value_empties_only_its_own_column(spark, field, cases):
@@ -65,7 +69,20 @@ def test_census_tells_strings_from_what_they_look_like(spark):
 
 def test_filters_do_not_multiply_the_parse(spark, odd_dir):
     posts = parse_posts(spark.read.parquet(f"{odd_dir}/dump_lines.parquet")).where("status = 'post' AND score > 0")
-    assert plan_of(posts).count("from_json(") == 1
+    # One parse for every line, and one for the lines that leave a type in doubt.
+    assert plan_of(posts).count("from_json(") == 2
+
+
+def test_line_ids_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    files = {"may/a": range(300), "may/b": range(300, 340), "june/a": range(340, 900)}
+    for name, numbers in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("".join(f"line {number}\n" for number in numbers))
+    session = spark.newSession()
+    for split_bytes in (700, 10_000_000):
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        lines = read_dump_files(session, {"2006-06": str(tmp_path / "june"), "2006-05": str(tmp_path / "may")})
+        assert sorted(rows_of(lines, "line_id", "line")) == [(number, f"line {number}") for number in range(900)]
 
 
 def test_text_dumps_are_stored_by_month_with_quarantine_and_report(spark, tmp_path):
