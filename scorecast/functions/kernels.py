@@ -5,7 +5,7 @@ travel with the task, so executors need NumPy and PyArrow but not this package.
 """
 
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +42,20 @@ def character_entropy(texts: pa.Array) -> pa.Array:
     return pa.array(bits, pa.float64(), mask=texts.is_null().to_numpy(zero_copy_only=False))
 
 
-def look_up_words(texts: pa.ListArray, table: pa.Table) -> pa.ListArray:
-    """Replace every word by its value in a table of words and values, or by null."""
-    words, values = (column.combine_chunks() for column in table.columns)
-    found = values.take(pc.index_in(texts.flatten(), value_set=words))
-    offsets = np.concatenate([[0], np.cumsum(texts.value_lengths().fill_null(0))])
-    return pa.ListArray.from_arrays(offsets, found, mask=texts.is_null())
+def skip_gram_step(
+    own: pa.ListArray, pull: pa.ListArray, pair_counts: pa.Array, noise: np.ndarray, shares: np.ndarray, ridge: float
+) -> pa.ListArray:
+    """Move each word's vector by a Newton step: towards its true contexts and away from as many noise contexts.
+
+    All words share the curvature that the objective has at zero, each in proportion to its number of pairs.
+    """
+    size, counts = noise.shape[1], pair_counts.to_numpy()[:, None]
+    vectors, pulls = (lists.flatten().to_numpy().reshape(-1, size) for lists in (own, pull))
+    weighted = noise * shares[:, None]
+    push = (np.tanh(vectors @ noise.T / 2) @ weighted + weighted.sum(axis=0)) / 2
+    curvatures, axes = np.linalg.eigh(noise.T @ weighted / 2)
+    moved = vectors + (pulls - counts * push - ridge * vectors) @ axes / (counts * curvatures + ridge) @ axes.T
+    return pa.ListArray.from_arrays(np.arange(0, moved.size + 1, size), moved.ravel())
 
 
 def moments(values: np.ndarray, levels: np.ndarray, level_count: int) -> tuple:
@@ -111,19 +119,3 @@ def merge_pair_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     squares = left_squares + right_squares + between * gaps
     products = left_products + right_products + between * gaps.T
     return np.stack([left_counts + right_counts, origins, left_offsets + gaps * weights, squares, products])
-
-
-def tree_values(nodes: Mapping[str, np.ndarray], values: np.ndarray, depths: Sequence[int]) -> dict[int, np.ndarray]:
-    """What each tree predicts for each row when it is cut off at each of the ``depths``.
-
-    ``nodes`` holds one array per node property and the ``roots`` of the trees. A leaf is its own child.
-    """
-    rows = np.arange(values.shape[1])
-    at = np.repeat(nodes["roots"][:, None], len(rows), axis=1)
-    reached = {}
-    for depth in range(max(depths) + 1):
-        if depth in depths:
-            reached[depth] = nodes["prediction"][at]
-        goes_left = values[nodes["feature"][at], rows] <= nodes["threshold"][at]
-        at = np.where(goes_left, nodes["left"][at], nodes["right"][at])
-    return reached

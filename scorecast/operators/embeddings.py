@@ -1,77 +1,56 @@
-"""Skip-gram word embeddings, and titles as the mean of their words' embeddings.
+"""Skip-gram word embeddings with negative sampling, and titles as the mean of their words' embeddings.
 
-Rare words keep growing with the data, while every training task holds the vectors of all trained words.
-So only a bounded number of the commonest words is trained. These cover nearly every occurrence and are
-looked up inside the tasks. Any rarer word gets its vector from its trained neighbours and is joined.
+The vocabulary keeps growing with the data, so the vectors are a table from first to last. The objective
+depends on the texts only through the counts of (word, context) pairs, which are taken once. Each step joins
+the vectors to those pairs, sums every word's gradient, and moves the word by one Newton step.
 """
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
+from operator import add
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.frames import local_frame
 from scorecast.functions import kernels
-from scorecast.operators.words import WordTable, without_values
-from scorecast.sources.scratch import checkpoint
+from scorecast.operators.joins import HotKeys, join_lookup
+from scorecast.operators.words import WordTable
+from scorecast.sources.scratch import materialize
 
-MAX_TRAINED_WORDS = 500_000
-# The training tasks' results are averaged, so each must see enough text to learn something by itself.
-WORDS_PER_TASK = 50_000
-# Long enough that no text is ever split into several sentences.
-WHOLE_TEXT = 2**31 - 1
+# Each step contrasts the true contexts with a new sample of about this many words, drawn by their frequency.
+NOISE_WORDS = 1024
+# Draws a vector towards zero with the weight of so many pairs, which steadies the words that have few.
+RIDGE = 5.0
 
 
 @dataclass(frozen=True)
 class Embeddings:
-    """A vector for every word of the training texts.
-
-    ``counts`` has each ``token`` with its ``occurrences``. ``trained`` maps an array of words to the vectors
-    of the trained ones. ``rare`` has the ``token`` and ``vector`` of all others, if there are any.
-    """
+    """``vectors`` has every ``token`` of the training texts with its ``occurrences`` and its ``vector``."""
 
     size: int
-    counts: DataFrame
-    trained: Callable[[Column | str], Column]
-    rare: DataFrame | None
+    vectors: DataFrame
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        words: str,
-        size: int = 5,
-        window: int = 5,
-        seed: int = 42,
-        max_trained_words: int = MAX_TRAINED_WORDS,
+        cls, rows: DataFrame, words: str, size: int = 5, window: int = 5, steps: int = 6, seed: int = 42
     ) -> "Embeddings":
-        """Train on the array column ``words``, one sentence per row. Checkpoint the rows: they are read often.
+        """Train on the array column ``words``, one sentence per row. A word that never has a neighbour gets zeros.
 
-        A word beyond the commonest ``max_trained_words`` gets the mean vector of the trained words in its
-        windows, or zeros if it has none.
+        Windows are symmetric, so word and context vectors obey the same equations and swap roles at each step.
         """
-        sentences = rows.select(F.col(words).alias("sentence")).where("size(sentence) > 0")
-        tokens = sentences.select(F.explode("sentence").alias("token"))
-        counts = checkpoint(tokens.groupBy("token").agg(F.count("*").alias("occurrences")))
-
-        # N occurrences in all make fewer than sqrt(2N) different frequencies.
-        words_by_frequency = dict(counts.groupBy("occurrences").count().collect())
-        commonest = _commonest(words_by_frequency, max_trained_words)
-        trainer = Word2Vec(inputCol="sentence", vectorSize=size, windowSize=window, maxSentenceLength=WHOLE_TEXT)
-        table = _train(trainer.setSeed(seed), sentences, commonest).toArrow()
-        trained = F.arrow_udf(lambda texts: kernels.look_up_words(texts, table), "array<array<double>>")
-        if commonest == words_by_frequency:
-            return cls(size, counts, trained, None)
-
-        untrained = counts.where(F.col("occurrences") <= max(words_by_frequency.keys() - commonest.keys()))
-        placed = untrained.join(_neighbour_means(sentences, trained, size, window), "token", "left")
-        rare = placed.select("token", F.coalesce("vector", _zeros(size)).alias("vector"))
-        return cls(size, counts, trained, checkpoint(rare))
+        pairs = materialize(_count_pairs(rows, words, window), "word-pairs")
+        hot = HotKeys(pairs, ["token", "neighbour"])
+        first_contexts = F.array(*[2 * _uniform(seed, "start", place) - 1 for place in range(size)])
+        table = _count_words(rows, words, window).withColumns({"own": _zeros(size), "context": first_contexts})
+        table = materialize(table, "word-vectors")
+        pair_total = table.agg(F.sum("pair_count")).first()[0]
+        for step in range(steps if pair_total else 0):
+            noise = _draw_noise(table, pair_total, _uniform(seed, "noise", step))
+            table = materialize(_stepped(table, _attraction(pairs, hot, table, size), *noise), "word-vectors")
+        vector = F.when(F.col("pair_count") > 0, F.col("context")).otherwise(_zeros(size))
+        return cls(size, table.select("token", "occurrences", vector.alias("vector")))
 
     @property
     def columns(self) -> list[str]:
@@ -80,60 +59,78 @@ class Embeddings:
 
     def as_columns(self) -> DataFrame:
         """Every ``token`` with its ``occurrences`` and one column per entry of its vector."""
-        rows, vector = self.counts, self.trained(F.array("token"))[0]
-        if self.rare is not None:
-            rows, vector = rows.join(self.rare, "token", "left"), F.coalesce("vector", vector)
         entries = [f"vector[{place}] AS {name}" for place, name in enumerate(self.columns)]
-        return rows.withColumn("vector", vector).selectExpr("token", "occurrences", *entries)
+        return self.vectors.selectExpr("token", "occurrences", *entries)
 
     def transform(self, rows: DataFrame, words: str) -> DataFrame:
         """Add ``token_count``, ``known_count`` and the mean vector, in which unknown words count as zeros."""
-        looked_up = rows.withColumn("_vectors", self.trained(words))
-        summed = looked_up.withColumns(_totals(F.col("_vectors"), F.lit(0), _zeros(self.size)))
-        if self.rare is not None:
-            others = summed.withColumn("_others", without_values(words, "_vectors")).drop("_vectors")
-            joined = WordTable(self.rare).with_values(others, "_others", "_vectors")
-            summed = joined.withColumns(_totals(F.col("_vectors"), F.col("known_count"), F.col("_total")))
-        token_count = F.array_size(words)
-        divisor = F.greatest(token_count, F.lit(1))
-        means = [(F.col("_total")[place] / divisor).alias(name) for place, name in enumerate(self.columns)]
-        return summed.select(*rows.columns, token_count.alias("token_count"), "known_count", *means)
-
-
-def _commonest(words_by_frequency: dict[int, int], max_words: int) -> dict[int, int]:
-    """The highest frequencies whose words number at most ``max_words`` together."""
-    ranked = sorted(words_by_frequency.items(), reverse=True)
-    so_far = accumulate(words for _, words in ranked)
-    return dict(entry for entry, words in zip(ranked, so_far, strict=True) if words <= max_words)
-
-
-def _train(trainer: Word2Vec, sentences: DataFrame, words_by_frequency: dict[int, int]) -> DataFrame:
-    """The word and vector of every word that has one of the given frequencies."""
-    spark = sentences.sparkSession
-    if not words_by_frequency:
-        return local_frame(spark, [], "word string, vector array<double>")
-    volume = sum(frequency * words for frequency, words in words_by_frequency.items())
-    tasks = min(math.ceil(volume / WORDS_PER_TASK), spark.sparkContext.defaultParallelism)
-    model = trainer.setMinCount(min(words_by_frequency)).setNumPartitions(tasks).fit(sentences)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-
-
-def _neighbour_means(sentences: DataFrame, trained: Callable[[str], Column], size: int, window: int) -> DataFrame:
-    """For each untrained ``token``, the mean ``vector`` of the trained words up to ``window`` places away."""
-    around = f"slice(vectors, greatest(place - {window}, 0) + 1, least(place, {window}) + {window} + 1)"
-    contexts = sentences.withColumn("vectors", trained("sentence")).selectExpr(f"""
-        inline(transform(sentence, (token, place) ->
-            struct(token AS token, IF(vectors[place] IS NULL, array_compact({around}), NULL) AS neighbours)))""")
-    neighbours = contexts.select("token", F.explode("neighbours").alias("neighbour"))
-    mean = F.array(*[F.avg(F.col("neighbour")[place]) for place in range(size)])
-    return neighbours.groupBy("token").agg(mean.alias("vector"))
-
-
-def _totals(vectors: Column, count: Column, total: Column) -> dict[str, Column]:
-    """The running count and sum once the non-null vectors are added."""
-    known = F.array_compact(vectors)
-    summed = F.aggregate(known, total, lambda so_far, vector: F.zip_with(so_far, vector, lambda a, b: a + b))
-    return {"known_count": count + F.array_size(known), "_total": summed}
+
+        def totals(vectors: Column) -> Column:
+            known = F.array_compact(vectors)
+            total = F.aggregate(known, _zeros(self.size), _vector_sum)
+            return F.when(vectors.isNotNull(), F.struct(F.array_size(known).alias("known"), total.alias("sum")))
+
+        table = WordTable(self.vectors.select("token", "vector"), max_inline=0)
+        token_count = F.array_size(words).alias("token_count")
+        divisor = F.greatest(F.array_size(words), F.lit(1))
+        means = [(F.col("_totals.sum")[place] / divisor).alias(name) for place, name in enumerate(self.columns)]
+        summed = table.with_values(rows, words, "_totals", totals)
+        return summed.select(*rows.columns, token_count, F.col("_totals.known").alias("known_count"), *means)
+
+
+def _count_words(rows: DataFrame, words: str, window: int) -> DataFrame:
+    uses = rows.select(F.array_size(words).alias("length"), F.posexplode(words).alias("place", "token"))
+    neighbours = F.expr(f"least(place, {window}) + least(length - 1 - place, {window})")
+    return uses.groupBy("token").agg(F.count("*").alias("occurrences"), F.sum(neighbours).alias("pair_count"))
+
+
+def _count_pairs(rows: DataFrame, words: str, window: int) -> DataFrame:
+    """How often each ``token`` has each ``neighbour``. A pair is counted in one order and then mirrored."""
+    ahead = F.transform(words, lambda word, place: F.struct(word, F.slice(words, place + 2, window)))
+    uses = rows.select(F.inline(ahead).alias("one", "ahead")).select("one", F.explode("ahead").alias("other"))
+    counts = uses.groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")).count()
+    return counts.selectExpr("stack(2, low, high, high, low) AS (token, neighbour)", "count")
+
+
+def _attraction(pairs: DataFrame, hot: HotKeys, table: DataFrame, size: int) -> DataFrame:
+    """Per ``token``, the ``pull`` of its true contexts: each weighs as much as the word fails to predict it."""
+    contexts = table.selectExpr("token AS neighbour", "context")
+    joined = join_lookup(pairs, contexts, ["neighbour"], "inner", keys_from=hot)
+    joined = join_lookup(joined, table.select("token", "own"), ["token"], "inner", keys_from=hot)
+    affinity = reduce(add, [F.col("own")[place] * F.col("context")[place] for place in range(size)])
+    weighted = joined.withColumn("weight", F.col("count") / (1 + F.exp(affinity)))
+    pull = F.array(*[F.sum(F.col("weight") * F.col("context")[place]) for place in range(size)])
+    return weighted.groupBy("token").agg(pull.alias("pull"))
+
+
+def _draw_noise(table: DataFrame, pair_total: int, chance: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The context vectors of a sample of words, and the share of all contexts that each stands for."""
+    expected_draws = F.col("pair_count") / pair_total * NOISE_WORDS
+    drawn = table.where(chance < expected_draws).select("token", "context", F.greatest(expected_draws, F.lit(1.0)))
+    _, vectors, weights = zip(*sorted(drawn.collect()), strict=True)
+    return np.array(vectors), np.array(weights) / sum(weights)
+
+
+def _stepped(table: DataFrame, attraction: DataFrame, noise: np.ndarray, shares: np.ndarray) -> DataFrame:
+    """The table with the improved vectors as its contexts, and its former contexts as the next to improve."""
+
+    @F.arrow_udf("array<double>")
+    def improved(own: pa.Array, pull: pa.Array, pair_counts: pa.Array) -> pa.Array:
+        return kernels.skip_gram_step(own, pull, pair_counts, noise, shares, RIDGE)
+
+    moved = improved("own", F.coalesce("pull", _zeros(noise.shape[1])), "pair_count")
+    return table.join(attraction, "token", "left").select(
+        "token", "occurrences", "pair_count", F.col("context").alias("own"), moved.alias("context")
+    )
+
+
+def _uniform(*salts: int | str) -> Column:
+    """A number from 0 to 1 that depends only on the ``token`` and the salts."""
+    return F.shiftrightunsigned(F.xxhash64("token", *map(F.lit, salts)), 11) / 2**53
+
+
+def _vector_sum(one: Column, other: Column) -> Column:
+    return F.zip_with(one, other, lambda a, b: a + b)
 
 
 def _zeros(size: int) -> Column:

@@ -1,7 +1,8 @@
-"""Counting the names in a title from its capitalisation (after Mikheev, 1999).
+"""Counting the names in a title, from a list of known names and from capitalisation (after Mikheev, 1999).
 
-A capital in mid-sentence marks a name. At the start of a sentence, or in a headline that capitalises every
-word, it proves nothing; there a word is a name unless the training titles usually write it small.
+A listed name counts in any case. A capital in mid-sentence marks a name too. At the start of a sentence, or in
+a headline that capitalises every word, it proves nothing; there a word is a name only if the training titles
+capitalise it in mid-sentence more often than they write it small.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecast.operators.words import WordTable
-from scorecast.sources.scratch import checkpoint
+from scorecast.sources.scratch import materialize
+
+NAME_COUNT = "title_ner_counts"
 
 # A piece is a word, a number or a single punctuation mark.
 PIECE_PATTERN = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*|\p{P}"
@@ -23,35 +26,85 @@ SMALL, NAME, DOUBTFUL, STOP, PUNCTUATION, OTHER = "sNDepx"
 
 @dataclass(frozen=True)
 class NameFinder:
-    """Knows the common words: those that are written small at least as often as they are clearly names."""
+    """Knows the words that training showed to be names, the listed names, and their lengths by first piece."""
 
-    common_words: WordTable
+    name_words: WordTable
+    listed_names: WordTable
+    listed_lengths: WordTable
 
     @classmethod
-    def fit(cls, rows: DataFrame, text: str) -> "NameFinder":
-        """Learn the common words from the texts."""
+    def fit(cls, rows: DataFrame, text: str, known: DataFrame) -> "NameFinder":
+        """Learn the name words from the texts. ``known`` lists a ``name`` per row, of any length and spacing."""
         uses = _with_marks(rows, text).select(F.inline(F.arrays_zip("_pieces", "_marks")).alias("word", "mark"))
         telling = uses.where(F.col("mark").isin(SMALL, NAME))
-        small_share = F.avg((F.col("mark") == SMALL).cast("int")).alias("small_share")
-        words = telling.groupBy(F.lower("word").alias("word")).agg(small_share)
-        return cls(WordTable(checkpoint(words.where("small_share >= 0.5").select("word", F.lit(True)))))
+        name_share = F.avg((F.col("mark") == NAME).cast("int")).alias("name_share")
+        words = telling.groupBy(F.lower("word").alias("word")).agg(name_share).where("name_share > 0.5")
+        worded = known.where(F.col("name").rlike(r"[\p{L}\p{N}]"))
+        listed = worded.select(_lower_case(_pieces_of("name")).alias("pieces"))
+        lengths = listed.groupBy(F.col("pieces")[0].alias("word")).agg(F.collect_set(F.size("pieces")).alias("lengths"))
+        names = listed.select(F.array_join("pieces", " ").alias("word"), F.size("pieces").alias("length")).distinct()
+        return cls(*[WordTable(materialize(table, "names")) for table in (words, names, lengths)])
+
+    def with_entity_count(self, rows: DataFrame, text: str, output: str = NAME_COUNT) -> DataFrame:
+        """Add the number of names in the text; null for a null text.
+
+        Adjacent name words are one name. Of names that overlap, the first counts, at its greatest length.
+        """
+
+        def settle(mark: Column, name_share: Column) -> Column:
+            return F.when((mark == DOUBTFUL) & name_share.isNotNull(), NAME).otherwise(mark)
+
+        marked = _with_marks(rows, text).withColumn("_pieces", _lower_case(F.col("_pieces")))
+        marked = self.name_words.with_values(marked, "_pieces", "_shares")
+        marked = marked.withColumn("_marks", F.zip_with("_marks", "_shares", settle)).drop("_shares")
+        spans = F.sort_array(F.concat(F.col("_listed"), _capitalised_spans()))
+        return self._with_listed_spans(marked).select(*rows.columns, _count_disjoint(spans).alias(output))
+
+    def _with_listed_spans(self, marked: DataFrame) -> DataFrame:
+        """Add ``_listed``. Only those lengths are tried at a piece that some name with that first piece has."""
+        tried = F.transform("_lengths", lambda lengths, at: F.transform(lengths, lambda length: _span(at, length)))
+        phrases = F.transform("_tried", lambda one: F.array_join(F.slice("_pieces", one.start + 1, -one.brevity), " "))
+        rows = self.listed_lengths.with_values(marked, "_pieces", "_lengths")
+        rows = rows.withColumn("_tried", F.flatten(F.array_compact(tried))).withColumn("_phrases", phrases)
+        rows = self.listed_names.with_values(rows.drop("_pieces", "_lengths"), "_phrases", "_found")
+        listed = F.zip_with("_tried", "_found", lambda span, found: F.when(found.isNotNull(), span))
+        return rows.withColumn("_listed", F.array_compact(listed))
+
+
+def _span(start: Column, length: Column) -> Column:
+    """Sorts by its start, and the longest first."""
+    return F.struct(start.alias("start"), (-length).alias("brevity"))
+
+
+def _capitalised_spans() -> Column:
+    def edges(side: int) -> Column:
+        def edge(mark: Column, place: Column) -> Column:
+            return F.when((mark == NAME) & ~F.get("_marks", place + side).eqNullSafe(NAME), place)
+
+        return F.array_compact(F.transform("_marks", edge))
+
+    return F.zip_with(edges(-1), edges(1), lambda first, last: _span(first, last - first + 1))
+
+
+def _count_disjoint(spans: Column) -> Column:
+    def take(so_far: Column, span: Column) -> Column:
+        taken = F.struct((span.start - span.brevity).alias("free"), (so_far.names + 1).alias("names"))
+        return F.when(span.start >= so_far.free, taken).otherwise(so_far)
+
+    return F.aggregate(spans, F.expr("struct(0 AS free, 0 AS names)"), take, lambda final: final.names)
+
 
-    def with_entity_count(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        """Add the number of names in the text, adjacent name words counting as one. Null for a null text."""
-        doubtful = F.zip_with("_pieces", "_marks", lambda piece, mark: F.when(mark == DOUBTFUL, F.lower(piece)))
-        marked = _with_marks(rows, text).withColumn("_pieces", doubtful)
+def _pieces_of(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0)
 
-        def settle(mark: Column, is_common: Column) -> Column:
-            return F.when((mark == DOUBTFUL) & is_common.isNull(), NAME).otherwise(mark)
 
-        settled = F.array_join(F.zip_with("_marks", "_common", settle), "")
-        count = F.regexp_count(settled, F.lit(f"{NAME}+")).alias(output)
-        return self.common_words.with_values(marked, "_pieces", "_common").select(*rows.columns, count)
+def _lower_case(pieces: Column) -> Column:
+    return F.transform(pieces, lambda piece: F.lower(piece))
 
 
 def _with_marks(rows: DataFrame, text: str) -> DataFrame:
     """Add the text's ``_pieces`` and their ``_marks``."""
-    pieces = rows.withColumn("_pieces", F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0))
+    pieces = rows.withColumn("_pieces", _pieces_of(text))
     shaped = pieces.withColumn("_shape", F.array_join(F.transform("_pieces", _mark), ""))
     as_sentence = F.regexp_replace("_shape", rf"((?:\A|{STOP}){PUNCTUATION}*+){NAME}", f"$1{DOUBTFUL}")
     as_headline = F.translate("_shape", NAME, DOUBTFUL)

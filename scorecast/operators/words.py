@@ -1,11 +1,13 @@
 """Looking up the words of a text in a table: sentiment, stop words and what else is known per word."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecast.frames import local_frame, stack
 from scorecast.functions.lookups import InlineMap
 from scorecast.operators.joins import join_lookup
 from scorecast.schema import LABEL
@@ -66,6 +68,11 @@ class StopWords(WordTable):
     def __init__(self, stop_words: DataFrame, max_inline: int = MAX_INLINE_WORDS):
         super().__init__(stop_words.select(F.lower("word"), F.lit(True)).distinct(), max_inline)
 
+    @classmethod
+    def english(cls, spark: SparkSession) -> "StopWords":
+        """Spark's standard English list, for jobs that are given none."""
+        return cls(local_frame(spark, zip(StopWordsRemover.loadDefaultStopWords("english")), "word string"))
+
     def remove(self, rows: DataFrame, words: str, output: str) -> DataFrame:
         """Add the words that are no stop words, in order and with their repeats."""
         if self.inline is not None:
@@ -96,6 +103,16 @@ def word_scores(rows: DataFrame, words: str) -> DataFrame:
     )
 
 
+def compare_stop_lists(rows: DataFrame, words: str, lists: Mapping[str, StopWords]) -> DataFrame:
+    """Each ``token`` that any of the lists removes, with a flag per list, all its uses and the posts that use it."""
+    entries = stack("list", {name: stop_words.entries for name, stop_words in lists.items()})
+    flags = [F.bool_or(F.col("list") == name).alias(name) for name in lists]
+    listed = entries.groupBy(F.col("word").alias("token")).agg(*flags)
+    # Only the listed words of a title are counted, so the rest of the vocabulary is never shuffled.
+    stopped = WordTable(listed.select("token", "token")).with_values(rows, words, "_stopped", F.array_compact)
+    return word_scores(stopped, "_stopped").join(listed, "token").select("token", *lists, "occurrences", "post_count")
+
+
 def _mean_or_zero(values: Column) -> Column:
     return F.aggregate(
         F.array_compact(values),

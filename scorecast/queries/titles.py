@@ -11,7 +11,7 @@ from scorecast.operators.entities import NameFinder
 from scorecast.operators.features import CONTENT_WORDS, TOKENS, Featurizer, with_content_words, with_tokens
 from scorecast.operators.term_weights import InverseFrequencies, count_columns, with_hashed_counts
 from scorecast.operators.translation import translate
-from scorecast.operators.words import StopWords, word_scores
+from scorecast.operators.words import StopWords, compare_stop_lists, word_scores
 from scorecast.queries.sql_parts import FEATURED_POSTS
 from scorecast.sources.scratch import checkpoint
 from scorecast.sources.tables import Tables
@@ -30,6 +30,13 @@ TITLE_TOKENS_SQL = f"""
     FROM {FEATURED_POSTS}"""
 
 
+def default_stop_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title words that the default English stop list removes, beside those that the supplied list does."""
+    tables = Tables(spark, data_dir)
+    lists = {"by_default": StopWords.english(spark), "by_supplied": StopWords(tables.stop_words)}
+    return compare_stop_lists(with_tokens(tables.both_months, tables.translations), TOKENS, lists)
+
+
 def title_length_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English title's word count, length and mean word length."""
     tables, lengths = Tables(spark, data_dir), length_columns(F.col("title_translated"))
@@ -108,12 +115,16 @@ def title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of names in each English title, going by capitalisation across the training month."""
+    """The number of names in each English title: listed ones, and those that capitalisation gives away."""
     tables = Tables(spark, data_dir)
-    english = translate(spread(tables.both_months), tables.translations)
-    finder = NameFinder.fit(english.where("split = 'train'"), "title_translated")
-    titles = english.select("split", "id", "title_translated")
-    return finder.with_entity_count(titles, "title_translated", "title_ner_counts").drop("title_translated")
+    titles = translate(spread(tables.both_months), tables.translations).select("split", "id", "title_translated")
+    return learn_names(tables).with_entity_count(titles, "title_translated").drop("title_translated")
+
+
+def learn_names(tables: Tables) -> NameFinder:
+    """The name finder for a data folder's list of names and its English training titles."""
+    english = translate(spread(tables.train), tables.translations)
+    return NameFinder.fit(english, "title_translated", tables.entity_names)
 
 
 def _training_titles(tables: Tables) -> DataFrame:

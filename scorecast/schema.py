@@ -25,3 +25,4 @@ TRANSLATION_SCHEMA = "source_text string, translated_text string, source_lang st
 REPLY_SCHEMA = f"request_id bigint, {TRANSLATION_SCHEMA}"
 LEXICON_SCHEMA = "token string, polarity double"
 STOP_WORD_SCHEMA = "word string"
+ENTITY_NAME_SCHEMA = "name_id bigint, name string, kind string"

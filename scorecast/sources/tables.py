@@ -91,3 +91,8 @@ class Tables:
     def stop_words(self) -> DataFrame:
         """Function words to leave out of text features."""
         return self.read("stop_words", schema.STOP_WORD_SCHEMA)
+
+    @property
+    def entity_names(self) -> DataFrame:
+        """Known names of people, organisations, places and products."""
+        return self.read("entity_names", schema.ENTITY_NAME_SCHEMA)

@@ -50,6 +50,11 @@ def content_words(title: str, tables: dict) -> list[str]:
     return [word for word in tokens(title, tables) if word not in stopped]
 
 
+def name_count(title: str, tables: dict) -> int:
+    """The names in a title of the odd tables: moon and moon code are listed, and Great is only ever capitalised."""
+    return len(re.findall(r"moon(?: code)?|(?:Great |OPEN )*(?:Great|OPEN)", english(title, tables)))
+
+
 def entropy(text: str) -> float:
     return sum(-count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
 
@@ -154,8 +159,15 @@ def accuracy(labels: np.ndarray, predictions: np.ndarray) -> tuple[float, float
 class Model:
     """Vocabulary, six components and elastic net, learned from a list of posts."""
 
-    def __init__(self, posts: Sequence[dict], tables: dict, extra: Callable[[dict], list[float]] = lambda post: []):
-        self.boards, self.tables, self.extra = subreddits(posts), tables, extra
+    def __init__(
+        self,
+        posts: Sequence[dict],
+        tables: dict,
+        extra: Callable[[dict], list[float]] = lambda post: [],
+        without: str | None = None,
+    ):
+        self.boards = [] if without == "subreddit" else subreddits(posts)
+        self.tables, self.extra, self.without = tables, extra, without
         vectors = self.vectors(usable(posts))
         _, singular, axes = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
         self.components = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:6]])
@@ -163,7 +175,11 @@ class Model:
         self.weights, self.intercept = elastic_net(self.project(usable(posts)), scores(usable(posts)))
 
     def vectors(self, posts: Sequence[dict]) -> np.ndarray:
-        rows = [[*vector(post, self.boards, self.tables).values(), *self.extra(post)] for post in posts]
+        rows = []
+        for post in posts:
+            inputs = vector(post, self.boards, self.tables)
+            inputs.pop(self.without, None)
+            rows.append([*inputs.values(), *self.extra(post)])
         return np.array(rows, dtype=float)
 
     def project(self, posts: Sequence[dict]) -> np.ndarray:

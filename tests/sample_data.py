@@ -37,6 +37,7 @@ SCHEMAS = {
     "translation_replies": pa.schema({"request_id": pa.int64(), **ANSWER_TYPES}),
     "lexicon": pa.schema({"token": pa.string(), "polarity": pa.float64()}),
     "stop_words": pa.schema({"word": pa.string()}),
+    "entity_names": pa.schema({"name_id": pa.int64(), "name": pa.string(), "kind": pa.string()}),
 }
 
 MARCH = 1141171200
@@ -126,6 +127,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "translation_replies": replies,
         "lexicon": moods.items(),
         "stop_words": [(word,) for word in ("the", "the", "A", "of ", "isn't", "t")],
+        "entity_names": [(at, name, None) for at, name in enumerate([None, "", "?!", " Moon  CODE", "moon", "moon"])],
     }
     tables = {name: [dict(zip(SCHEMAS[name].names, row)) for row in rows] for name, rows in columns.items()}
     return {"posts_train": make_posts(300, 0), "posts_test": make_posts(200, 1), **tables}

@@ -90,16 +90,18 @@ def test_a_title_vector_is_the_mean_of_its_word_vectors(spark, odd_dir, spread_s
     assert_same_rows(titles.title_vectors(spark, odd_dir), expected)
 
 
-def test_words_beyond_the_trained_vocabulary_take_the_mean_of_their_neighbours(spark):
-    sentences = [["a", "b"]] * 5 + [["b", "x", "y", "rare", "a", "b"], ["alone"]]
-    embeddings = Embeddings.fit(sentences_frame(spark, sentences), "words", window=2, max_trained_words=2)
+def test_a_word_used_once_is_learned_from_its_neighbours(spark):
+    pets, money = ["cat", "dog", "bird"], ["tax", "loan", "bank"]
+    sentences = [pets, money] * 30 + [["cat", "axolotl", "dog"], ["tax", "tontine", "loan"], ["alone"], [], None]
+    embeddings = Embeddings.fit(sentences_frame(spark, sentences), "words")
     vectors = {token: np.array(vector) for token, _, *vector in rows_of(embeddings.as_columns())}
-    assert set(vectors) == {"a", "b", "x", "y", "rare", "alone"}
-    np.testing.assert_allclose(vectors["rare"], (vectors["a"] + vectors["b"]) / 2)
-    np.testing.assert_allclose(vectors["x"], vectors["b"])
-    assert not vectors["alone"].any()
-    mixed = embeddings.transform(sentences_frame(spark, [["a", "unknown", "rare"], ["b"], [], None]), "words")
-    expected = [(3, 2, (vectors["a"][0] + vectors["rare"][0]) / 3), (1, 1, vectors["b"][0]), (0, 0, 0.0), (None,) * 3]
+    assert set(vectors) == {*pets, *money, "axolotl", "tontine", "alone"} and not vectors.pop("alone").any()
+    units = {token: vector / np.linalg.norm(vector) for token, vector in vectors.items()}
+    assert units["axolotl"] @ units["bird"] > 0.5 > 0 > units["axolotl"] @ units["bank"]
+    assert units["tontine"] @ units["bank"] > 0.5 > 0 > units["tontine"] @ units["bird"]
+    mixed = embeddings.transform(sentences_frame(spark, [["cat", "unknown", "tontine"], ["tax"], [], None]), "words")
+    first = {token: vector[0] for token, vector in vectors.items()}
+    expected = [(3, 2, (first["cat"] + first["tontine"]) / 3), (1, 1, first["tax"]), (0, 0, 0.0), (None,) * 3]
     assert_same_rows(mixed.select("token_count", "known_count", "v1"), expected)
 
 
@@ -122,7 +124,7 @@ def test_words_that_share_titles_lie_closer_than_others(spark, data_root):
 @inline_or_joined
 def test_names_are_found_by_capitals_and_by_what_training_taught(spark, max_inline):
     train = ["Storm reaches Lisbon tonight", "A walk through New York", "The storm has passed", "What a storm"]
-    train += ["Prices fall as a minister quits", "Warnings repeated, but nobody listens", "Okonkwo wins again"]
+    train += ["Prices fall as a minister quits", "Warnings repeated, but nobody listens", "Another win for Okonkwo"]
     train += ["Why the flights never made it"]
     counts = {
         "Okonkwo visits New York": 2,
@@ -133,19 +135,38 @@ def test_names_are_found_by_capitals_and_by_what_training_taught(spark, max_inli
         "The Fall of Lisbon": 1,
         "OKONKWO QUITS": 1,
         'It ended. "Nobody knows why," I said': 0,
-        # An opening word that training never saw written small cannot be told from a name.
-        "Hailstones reach the coast": 1,
+        "Hailstones reach the coast": 0,
+        "Lisbon wakes early": 1,
+        "Prices rise": 0,
+        "the red river bank holiday": 1,
+        "red river, red sea and RED RIVER": 2,
+        "Bank holiday in Oslo": 2,
+        "sailing down the Red River Valley": 1,
         "": 0,
         None: None,
     }
-    finder = NameFinder.fit(local_frame(spark, [(title,) for title in train], "title string"), "title")
-    finder.common_words.max_inline = max_inline
+    listed = local_frame(spark, zip(["Red  River", "red river bank", "bank holiday", ",", "", None]), "name string")
+    finder = NameFinder.fit(local_frame(spark, [(title,) for title in train], "title string"), "title", listed)
+    for table in (finder.name_words, finder.listed_names, finder.listed_lengths):
+        table.max_inline = max_inline
     later = local_frame(spark, [(title,) for title in counts], "title string")
     found = finder.with_entity_count(later, "title", "names")
     assert dict(rows_of(found)) == counts
 
 
-def test_every_post_with_a_title_gets_a_name_count(spark, odd_dir):
-    found = titles.title_entity_counts(spark, odd_dir).selectExpr("split", "id", "title_ner_counts >= 0")
-    expected = [(split, post["id"], None if post["title"] is None else True) for split, post in both_months()]
-    assert_same_rows(found, expected)
+def test_every_post_with_a_title_gets_its_name_count(spark, odd_dir):
+    expected = [
+        (split, post["id"], None if post["title"] is None else brute_force.name_count(post["title"], odd_tables()))
+        for split, post in both_months()
+    ]
+    assert_same_rows(titles.title_entity_counts(spark, odd_dir), expected)
+
+
+def test_the_default_stop_list_is_compared_with_the_supplied_one(spark, odd_dir):
+    posts = [brute_force.tokens(post["title"], odd_tables()) for _, post in both_months() if post["title"] is not None]
+    flags = {"the": (True, True), "a": (True, True), "t": (True, True), "of": (True, False), "and": (True, False)}
+    expected = [
+        (word, *own, sum(words.count(word) for words in posts), sum(word in words for words in posts))
+        for word, own in flags.items()
+    ]
+    assert_same_rows(titles.default_stop_list_audit(spark, odd_dir), expected)
