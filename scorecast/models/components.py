@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecast.frames import local_frame
-from scorecast.functions.numbers import double_sql, weighted_sum_sql
+from scorecast.functions.numbers import weighted_sum_sql
 from scorecast.models.moments import Moments
 from scorecast.operators.categories import Vocabulary
 from scorecast.schema import LABEL
 
 COMPONENT_COUNT = 6
 
+# The search for eigenvectors starts in the span of the inputs that vary most.
+FIRST_DIRECTIONS = 96
+TOLERANCE = 1e-13
+
 
 @dataclass(frozen=True)
 class Components:
@@ -30,15 +34,13 @@ class Components:
     def fit(
         cls, moments: Moments, inputs: Sequence[str], vocabulary: Vocabulary, count: int = COMPONENT_COUNT
     ) -> "Components":
-        """Decompose the covariance. Each component is signed so that its largest entry is positive."""
-        covariance = moments.covariance(inputs)
-        eigenvalues, eigenvectors = np.linalg.eigh(covariance)
-        loadings = eigenvectors[:, ::-1][:, :count].T
+        """Find the components. Each is signed so that its largest entry is positive."""
+        eigenvalues, loadings = _leading_eigenvectors(moments, inputs, count)
         # Magnitudes that differ only by floating-point noise are ties, and the first of them decides.
         largest = np.abs(loadings).round(12).argmax(axis=1, keepdims=True)
         signs = np.sign(np.take_along_axis(loadings, largest, axis=1))
-        total = float(np.trace(covariance))
-        shares = tuple(max(float(value), 0.0) / total if total > 0 else None for value in eigenvalues[::-1][:count])
+        total = float(moments.variances(inputs).sum())
+        shares = tuple(max(float(value), 0.0) / total if total > 0 else None for value in eigenvalues)
         return cls(vocabulary, tuple(inputs), tuple(map(tuple, (loadings * signs).tolist())), shares)
 
     @property
@@ -49,20 +51,21 @@ class Components:
     def project(self, features: DataFrame) -> DataFrame:
         """Add each component's dot product with the row's inputs, uncentred. Null if an input is.
 
-        At most one indicator of a row is set, so their part of the product is a single array lookup. Nulls
+        At most one indicator of a row is set, so their part of the product is a lookup by its level. Nulls
         pass through the sums as NaN: with a null check per term, the generated code outgrows what the JVM
         is willing to compile.
         """
         indicators = self.vocabulary.indicators
         measured = sorted(set(self.inputs) - set(indicators))
         numbers = [f"coalesce(double({name}), double('NaN')) AS _{name}" for name in measured]
+        weights, none = dict(zip(self.inputs, map(list, zip(*self.loadings)), strict=True)), [0.0] * len(self.names)
         sums = []
-        for name, loadings in zip(self.names, self.loadings, strict=True):
-            weights = dict(zip(self.inputs, loadings, strict=True))
-            measured_part = weighted_sum_sql({f"_{column}": weights[column] for column in measured})
-            by_level = ", ".join(double_sql(weights.get(indicator, 0.0)) for indicator in (*indicators, None))
-            sums.append(f"nanvl({measured_part} + array({by_level})[{self.vocabulary.index_column}], NULL) AS {name}")
-        prepared = self.vocabulary.with_index(features).selectExpr("*", *numbers)
+        for place, name in enumerate(self.names):
+            measured_part = weighted_sum_sql({f"_{column}": weights[column][place] for column in measured})
+            sums.append(f"nanvl({measured_part} + _level_part[{place}], NULL) AS {name}")
+        by_level = [weights.get(indicator, none) for indicator in (*indicators, None)]
+        leveled = self.vocabulary.with_values(features, "_level_part", by_level, "array<double>")
+        prepared = leveled.selectExpr("*", *numbers)
         return prepared.select(*features.columns, *map(F.expr, sums))
 
     def project_moments(self, moments: Moments) -> Moments:
@@ -70,7 +73,7 @@ class Components:
         columns = (*self.inputs, LABEL)
         change = np.zeros((len(self.names) + 1, len(columns)))
         change[:-1, :-1], change[-1, -1] = self.loadings, 1.0
-        products = change @ moments.covariance(columns) @ change.T * moments.count
+        products = change @ moments.covariance_times(columns, change.T) * moments.count
         return Moments((*self.names, LABEL), moments.count, change @ moments.mean(columns), products)
 
     def describe(self, spark: SparkSession) -> DataFrame:
@@ -91,3 +94,28 @@ class Components:
             tuple(map(tuple, document["loadings"])),
             tuple(document["explained_shares"]),
         )
+
+
+def _leading_eigenvectors(moments: Moments, inputs: Sequence[str], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest eigenvalues of the inputs' covariance and their eigenvectors, as rows, by block Lanczos.
+
+    The problem is solved within a small subspace, which grows by the residuals until none is left. Memory and
+    time per step are linear in the number of inputs, of which there is one for every subreddit.
+    """
+    first = np.argsort(-moments.variances(inputs), kind="stable")[: max(FIRST_DIRECTIONS, count)]
+    basis = np.zeros((len(inputs), len(first)))
+    basis[first, np.arange(len(first))] = 1.0
+    image = moments.covariance_times(inputs, basis)
+    while True:
+        values, vectors = np.linalg.eigh(basis.T @ image)
+        values, vectors = values[::-1][:count], vectors[:, ::-1][:, :count]
+        directions, sizes, _ = np.linalg.svd(_outside(basis, image @ vectors), full_matrices=False)
+        fresh = directions[:, sizes > TOLERANCE * np.sqrt(max(values[0], 1.0))][:, : len(inputs) - basis.shape[1]]
+        if not fresh.size:
+            return values, (basis @ vectors).T
+        fresh = np.linalg.qr(_outside(basis, fresh)).Q
+        basis, image = np.hstack([basis, fresh]), np.hstack([image, moments.covariance_times(inputs, fresh)])
+
+
+def _outside(basis: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return vectors - basis @ (basis.T @ vectors)

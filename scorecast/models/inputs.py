@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +50,15 @@ def usable(posts: DataFrame) -> DataFrame:
 
 
 def assemble(features: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the unscaled vector ``features`` and the ``label`` to usable rows, as ``pyspark.ml`` expects them."""
-    assembler = VectorAssembler(inputCols=list(input_names(vocabulary.indicators)), outputCol="features")
-    return assembler.transform(vocabulary.one_hot(features)).withColumn("label", F.col(LABEL).cast("double"))
+    """Add the unscaled vector ``features`` and the ``label`` to usable rows, as ``pyspark.ml`` expects them.
+
+    The indicators are a sparse vector made from the index, so a row costs the same however many there are.
+    """
+    rows, indicators = vocabulary.with_index(features), ["_indicators"] if vocabulary.levels else []
+    if indicators:
+        # Told the number of values, the encoder scans nothing. It drops the last, which stands for "unseen".
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(vocabulary.levels) + 1}}
+        rows = rows.withMetadata(vocabulary.index_column, nominal)
+        rows = OneHotEncoder(inputCols=[vocabulary.index_column], outputCols=indicators).fit(rows).transform(rows)
+    vectors = VectorAssembler(inputCols=list(input_names(indicators)), outputCol="features").transform(rows)
+    return vectors.drop("_indicators").withColumn("label", F.col(LABEL).cast("double"))

@@ -7,7 +7,6 @@ only through their moments, so a fit or an evaluation costs no further Spark job
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 from typing import ClassVar
 
 import numpy as np
@@ -76,21 +75,19 @@ class LinearFamily:
 
     name: ClassVar[str] = "linear"
     parameters: ClassVar[str] = "penalty double, l1_share double"
+    reads_rows: ClassVar[bool] = False
 
     default: tuple[float, float] = (PENALTY, L1_SHARE)
     grid: tuple[Sequence[float], Sequence[float]] = ((0.3, 0.5, 1.0, 2.0, 4.0), (0.1, 0.2, 0.4, 0.8))
 
     def fit(self, training: TrainingSet, point: tuple[float, float] | None = None) -> LinearModel:
         """Fit on all the training rows."""
-        components = training.components
-        reduced = components.project_moments(training.folds.total())
-        return LinearModel.fit(reduced, components.names, *(point or self.default))
-
-    def held_out(self, training: TrainingSet, fold: int) -> dict[tuple, Accuracy]:
-        """Every grid point's accuracy on one fold when it is fitted on the others."""
-        components = training.components
-        rest, held = map(components.project_moments, (training.folds.without(fold), training.folds[fold]))
-        return {point: LinearModel.fit(rest, components.names, *point).accuracy(held) for point in product(*self.grid)}
+        return LinearModel.fit(training.reduced_folds.total(), training.components.names, *(point or self.default))
+
+    def held_out(self, training: TrainingSet, fold: int, point: tuple[float, float]) -> Accuracy:
+        """One grid point's accuracy on one fold when it is fitted on the others."""
+        folds = training.reduced_folds
+        return LinearModel.fit(folds.without(fold), training.components.names, *point).accuracy(folds[fold])
 
     def model_bytes(self, row_count: int) -> int:
         """A handful of weights takes no memory to speak of."""

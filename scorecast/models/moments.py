@@ -41,10 +41,27 @@ class Moments:
 
     def variance(self, name: str) -> float:
         """The population variance of one column; exactly 0 if it is constant."""
-        return float(self.covariance([name])[0, 0])
+        return float(self.variances([name])[0])
+
+    def variances(self, names: Sequence[str]) -> np.ndarray:
+        """The population variances of the named columns."""
+        shares = self.means[self.products.shape[1] :]
+        every = np.concatenate([self.products.diagonal() / max(self.count, 1), shares - shares * shares])
+        return every[self._places(names)]
+
+    def covariance_times(self, names: Sequence[str], vectors: np.ndarray) -> np.ndarray:
+        """The covariance matrix of the named columns times column vectors, without building that matrix."""
+        places, width = self._places(names), self.products.shape[1]
+        padded = np.zeros((len(self.names), vectors.shape[1]))
+        padded[places] = vectors
+        known, shares = self.products / max(self.count, 1), self.means[width:, None]
+        result = known @ padded[:width]
+        result[:width] += known[width:].T @ padded[width:]
+        result[width:] += shares * (padded[width:] - shares.T @ padded[width:])
+        return result[places]
 
     def covariance(self, names: Sequence[str]) -> np.ndarray:
-        """The population covariance matrix of the named columns; zeros without rows."""
+        """The population covariance matrix of a few named columns; zeros without rows."""
         places = self._places(names)
         measured = places < self.products.shape[1]
         shares = self.means[places]

@@ -2,8 +2,11 @@
 
 import math
 import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +19,11 @@ from scorecast.operators.features import Featurizer
 from scorecast.schema import LABEL
 from scorecast.sources.scratch import checkpoint
 
-# Every partition shuffles a histogram for every open tree node, however few rows it holds. Partitions are
-# therefore as large as keeping all cores busy allows.
-MIN_PARTITION_ROWS = 25_000
+VECTOR = "_components"
+
+# Every partition shuffles a histogram for every open tree node, however few rows it holds. The partitions'
+# number and size therefore both grow as the root of the rows, from the first size up to the second.
+PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 5_000_000
 
 
@@ -36,6 +41,7 @@ class TrainingSet:
         reread: bool = False,
         fold_count: int = FOLD_COUNT,
         component_count: int = COMPONENT_COUNT,
+        partition_rows: int = PARTITION_ROWS,
     ):
         fold = fold_of(F.col("created_utc"), fold_count).alias("fold")
         rows = vocabulary.with_index(usable(features))
@@ -43,6 +49,7 @@ class TrainingSet:
         self.rows = checkpoint(rows) if reread else rows
         self.vocabulary = vocabulary
         self.component_count = component_count
+        self.partition_rows = partition_rows
         self._reducing = threading.Lock()
 
     @classmethod
@@ -66,23 +73,43 @@ class TrainingSet:
         inputs = input_names(self.vocabulary.indicators)
         return Components.fit(self.folds.total(), inputs, self.vocabulary, self.component_count)
 
+    @cached_property
+    def reduced_folds(self) -> GroupedMoments:
+        """The moments of the components and the label in each fold."""
+        project = self.components.project_moments
+        groups = {fold: project(moments) for fold, moments in self.folds.groups.items()}
+        return GroupedMoments(groups, project(self.folds.empty))
+
     @property
     def reduced_partitions(self) -> int:
-        """How many partitions suit growing trees on these rows."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, self.row_count // MIN_PARTITION_ROWS)
-        return max(1, worthwhile, math.ceil(self.row_count / MAX_PARTITION_ROWS))
+        """How many partitions trees are grown on. It depends on the number of rows and on nothing else."""
+        return math.ceil(max(1, math.sqrt(self.row_count / self.partition_rows), self.row_count / MAX_PARTITION_ROWS))
 
     @property
     def reduced(self) -> DataFrame:
-        """Fold, label and components of every row."""
-        # Folds are fitted side by side, and all of them are to share one copy.
+        """Fold, label and vector of components of every row."""
+        # Models are fitted side by side, and all of them are to share one copy.
         with self._reducing:
             return self._reduced
 
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the reduced rows in the executors' memory while many models are fitted on them."""
+        self.reduced.persist()
+        try:
+            yield
+        finally:
+            self.reduced.unpersist()
+
     @cached_property
     def _reduced(self) -> DataFrame:
-        gathered = self.rows.coalesce(self.reduced_partitions)
-        # Bins and bootstrap draws go by a row's position, which must not depend on how a shuffle delivered it.
-        ordered = gathered.sortWithinPartitions(F.xxhash64(*gathered.columns))
-        return checkpoint(self.components.project(ordered).select("fold", LABEL, *self.components.names))
+        # Bins and bootstrap draws go by a row's partition and position, so its content alone decides both.
+        projected = self.components.project(self.rows.withColumn("_place", F.xxhash64(*self.rows.columns)))
+        dealt = projected.repartition(self.reduced_partitions, "_place").sortWithinPartitions("_place")
+        return checkpoint(with_vector(dealt, self.components.names).select("fold", LABEL, VECTOR))
+
+
+def with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add the inputs as the vector that trees read. A null input counts as 0."""
+    entries = ", ".join(f"coalesce({name}, 0D)" for name in inputs)
+    return rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({entries})")))

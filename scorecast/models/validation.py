@@ -1,7 +1,7 @@
 """Checks on how far the linear model can be trusted: across folds, across months and against baselines."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +17,7 @@ from scorecast.models.moments import Moments, measure
 from scorecast.models.training_set import TrainingSet
 from scorecast.operators.categories import Vocabulary
 from scorecast.operators.embeddings import Embeddings
+from scorecast.operators.entities import NAME_COUNT, NameFinder
 from scorecast.operators.features import CONTENT_WORDS, Featurizer, with_content_words
 from scorecast.operators.history import ScoreHistory
 from scorecast.operators.term_weights import InverseFrequencies, with_hashed_counts
@@ -63,7 +64,6 @@ def compare_text_features(
         features = with_content_words(featurizer.transform(posts), stop_words)
         return features.select(is_usable().alias("usable"), "subreddit", CONTENT_WORDS, LABEL, *MEASURED_INPUTS)
 
-    # Embeddings depend on the order of their rows, so the months stay apart until those are learned.
     titles = checkpoint(prepared(train))
     weights = InverseFrequencies.fit(with_hashed_counts(titles, CONTENT_WORDS))
     embeddings = Embeddings.fit(titles, CONTENT_WORDS)
@@ -82,6 +82,29 @@ def compare_text_features(
     return local_frame(train.sparkSession, results, columns)
 
 
+def leave_out_inputs(train: DataFrame, test: DataFrame, featurizer: Featurizer, finder: NameFinder) -> DataFrame:
+    """The linear model's test accuracy on all inputs and the name count, and with each of them ``left_out``.
+
+    Every variant gets its own components and weights, all from one scan. The indicators go together, as ``subreddit``.
+    """
+    vocabulary, measured = Vocabulary.fit(train), (*MEASURED_INPUTS, NAME_COUNT)
+    features = featurizer.transform(usable(stack_splits(train, test)))
+    narrow = features.select("split", "subreddit", "title_translated", LABEL, *MEASURED_INPUTS)
+    counted = finder.with_entity_count(narrow, "title_translated")
+    moments = measure(counted, (*measured, LABEL), F.col("split"), vocabulary)
+    fitted, tested = moments["train"], moments["test"]
+    variants = {"none": set(), "subreddit": set(vocabulary.indicators), **{name: {name} for name in measured}}
+    found = {name: _relearn_and_test(fitted, tested, vocabulary, [NAME_COUNT], gone) for name, gone in variants.items()}
+    rows = []
+    for name, (rmse, r2) in found.items():
+        input_count = len(measured) + len(vocabulary.levels) - len(variants[name])
+        increase = None if rmse is None else rmse - found["none"].rmse
+        rows.append((name, input_count, fitted.count, tested.count, rmse, r2, increase))
+    columns = """left_out string, input_count int, train_rows bigint, test_rows bigint,
+                 rmse double, r2 double, rmse_increase double"""
+    return local_frame(train.sparkSession, rows, columns)
+
+
 def input_shifts(train: DataFrame, test: DataFrame, featurizer: Featurizer) -> DataFrame:
     """Every model input's mean and sample deviation in both months, and the t statistic of its shift."""
     vocabulary = Vocabulary.fit(train)
@@ -89,10 +112,10 @@ def input_shifts(train: DataFrame, test: DataFrame, featurizer: Featurizer) -> D
     moments = measure(features, MEASURED_INPUTS, F.col("split"), vocabulary)
     months = (moments["train"], moments["test"])
     rows = []
-    for name in input_names(vocabulary.indicators):
-        counts = [month.count for month in months]
+    names, counts = input_names(vocabulary.indicators), [month.count for month in months]
+    for name, *variances in zip(names, *[month.variances(names) for month in months], strict=True):
         means = [month.mean([name])[0] if month.count else None for month in months]
-        deviations = [_sample_deviation(month, name) for month in months]
+        deviations = [math.sqrt(variance * n / (n - 1)) if n > 1 else None for variance, n in zip(variances, counts)]
         error = 0.0 if None in deviations else math.hypot(*(s / math.sqrt(n) for s, n in zip(deviations, counts)))
         rows.append((name, *counts, *means, *deviations, abs(means[0] - means[1]) / error if error else None))
     columns = """feature string, train_rows bigint, test_rows bigint, train_mean double, test_mean double,
@@ -108,10 +131,7 @@ def input_weights(training: TrainingSet) -> DataFrame:
     components, moments = training.components, training.folds.total()
     model = LinearFamily().fit(training)
     weights = np.array([model.weights[name] for name in components.names]) @ components.loadings
-    rows = [
-        (name, weight, weight * math.sqrt(moments.variance(name)))
-        for name, weight in zip(components.inputs, weights, strict=True)
-    ]
+    rows = zip(components.inputs, weights, weights * np.sqrt(moments.variances(components.inputs)), strict=True)
     return local_frame(training.rows.sparkSession, rows, "feature string, weight double, effect double")
 
 
@@ -138,17 +158,16 @@ def errors_by_level(predicted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return vocabulary.with_index(groups).select(vocabulary.column, seen, *groups.columns[1:])
 
 
-def _relearn_and_test(fitted: Moments, tested: Moments, vocabulary: Vocabulary, extra: Sequence[str] = ()) -> Accuracy:
+def _relearn_and_test(
+    fitted: Moments, tested: Moments, vocabulary: Vocabulary, extra: Sequence[str] = (), without: Container[str] = ()
+) -> Accuracy:
     """Learn indicators, components and weights from one set of rows alone, and test them on another.
 
     ``vocabulary`` only names the levels in the moments. Those that the fitted rows lack get no indicator.
     """
     shares = fitted.mean(vocabulary.indicators)
     seen = [name for name, share in zip(vocabulary.indicators, shares, strict=True) if share > 0]
-    components = Components.fit(fitted, (*input_names(seen), *extra), vocabulary)
+    inputs = [name for name in (*input_names(seen), *extra) if name not in without]
+    components = Components.fit(fitted, inputs, vocabulary)
     model = LinearModel.fit(components.project_moments(fitted), components.names)
     return model.accuracy(components.project_moments(tested))
-
-
-def _sample_deviation(moments: Moments, name: str) -> float | None:
-    return math.sqrt(moments.variance(name) * moments.count / (moments.count - 1)) if moments.count > 1 else None

@@ -6,15 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.functions.lookups import InlineMap
+from scorecast.frames import local_frame
+from scorecast.operators.joins import join_lookup
 from scorecast.operators.ranking import rank_rows
+from scorecast.sources.scratch import materialize
 
 # The board types and ad statuses that the models tell apart.
 MODEL_LEVELS = {"subreddit_type": ("public", "archived"), "whitelist_status": ("all_ads", "promo_adult_nsfw")}
 
-# Every level becomes a column, and a row and column of the covariance matrix.
-MAX_LEVELS = 10_000
-
 
 def level_columns(levels: Mapping[str, Sequence[str]] = MODEL_LEVELS) -> dict[str, Column]:
     """A 0/1 column ``<column>_<level>`` for each named level. Other levels and null give 0."""
@@ -36,9 +35,23 @@ def count_levels(rows: DataFrame, column: str = "subreddit") -> DataFrame:
     return ranked.select(index.alias(f"{column}_index"), column, "post_count", indicator.alias("indicator_column"))
 
 
+def with_level_code(rows: DataFrame, levels: DataFrame, column: str = "subreddit") -> DataFrame:
+    """Add ``<column>_index`` and ``<column>_flags`` by a table of :func:`count_levels`, which is never collected."""
+    index = f"{column}_index"
+    numbers = materialize(levels.where(F.col(column).isNotNull()).select(column, index), "levels")
+    count = numbers.count()
+    indexed = join_lookup(rows, numbers, [column]).fillna({index: count})
+    return indexed.withColumn(f"{column}_flags", flags_of(F.col(index), count))
+
+
+def flags_of(index: Column, count: int) -> Column:
+    """The indicators of ``count`` levels as one text of zeros and ones, from a single expression."""
+    return F.substring(F.overlay(F.repeat(F.lit("0"), count), F.lit("1"), index + 1), 1, count)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The levels of a category, commonest first.
+    """The levels of a category, commonest first. A model or a stored schema has an entry for each of them.
 
     Applying one vocabulary to every month gives each indicator the same meaning in all of them. Unseen
     levels and null share the index after the last level, which has no indicator.
@@ -48,13 +61,11 @@ class Vocabulary:
     levels: tuple[str, ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str = "subreddit", max_levels: int = MAX_LEVELS) -> "Vocabulary":
+    def fit(cls, rows: DataFrame, column: str = "subreddit") -> "Vocabulary":
         """Number the non-null levels by falling row count, ties by code points."""
         counts = _level_counts(rows.where(F.col(column).isNotNull()), column)
-        levels = tuple(row[column] for row in counts.orderBy(*_level_order(column)).take(max_levels + 1))
-        if len(levels) > max_levels:
-            raise ValueError(f"{column} has over {max_levels} levels, too many for one column each.")
-        return cls(column, levels)
+        ranked = counts.toArrow().sort_by([("post_count", "descending"), (column, "ascending")])
+        return cls(column, tuple(ranked[column].to_pylist()))
 
     @property
     def index_column(self) -> str:
@@ -70,23 +81,17 @@ class Vocabulary:
         """Add the level's number. Rows that no longer have the category must already carry it."""
         if self.column not in rows.columns:
             return rows
-        numbers = InlineMap({level: index for index, level in enumerate(self.levels)}, "int")
-        return rows.withColumn(self.index_column, F.coalesce(numbers.get(F.col(self.column)), F.lit(len(self.levels))))
-
-    def one_hot(self, rows: DataFrame) -> DataFrame:
-        """Add the level's number and one 0/1 column per level, none omitted."""
-        indicators = [f"int({self.index_column} = {index}) AS {name}" for index, name in enumerate(self.indicators)]
-        return self.with_index(rows).selectExpr("*", *indicators)
-
-    def index_from_indicators(self, rows: DataFrame) -> DataFrame:
-        """Replace the indicators by the level's number."""
-        index = f"int(array_position(array({', '.join([*self.indicators, '1'])}), 1)) - 1"
-        return rows.withColumn(self.index_column, F.expr(index)).drop(*self.indicators)
-
-    def pack_indicators(self, rows: DataFrame) -> DataFrame:
-        """Replace the indicators by one text of zeros and ones, ``<column>_flags``, for a fixed schema."""
-        digits = ", ".join(["''", *[f"string(int({name}))" for name in self.indicators]])
-        return rows.selectExpr("*", f"concat({digits}) AS {self.column}_flags").drop(*self.indicators)
+        return self.with_values(rows.drop(self.index_column), self.index_column, range(len(self.levels) + 1), "int")
+
+    def with_values(self, rows: DataFrame, output: str, values: Sequence, value_type: str) -> DataFrame:
+        """Add the value at each row's index, by a join that is broadcast only if the levels are few enough."""
+        *known, unseen = values
+        if self.column in rows.columns:
+            key, entries, key_type = self.column, zip(self.levels, known, strict=True), "string"
+        else:
+            key, entries, key_type = self.index_column, enumerate(known), "int"
+        table = local_frame(rows.sparkSession, entries, f"{key} {key_type}, {output} {value_type}")
+        return join_lookup(rows, table, [key]).withColumn(output, F.coalesce(output, F.lit(unseen).cast(value_type)))
 
 
 def _level_counts(rows: DataFrame, column: str) -> DataFrame:

@@ -52,11 +52,11 @@ def predict_latest_month(
     folder = child(output, "features")
     tables = build_feature_tables(earlier, newest, featurizer, stop_words, folder, carried=["line_id"])
 
-    train, test = map(tables.vocabulary.index_from_indicators, (tables.train, tables.test))
-    model = fit_model(family, TrainingSet(train, tables.vocabulary))
+    model = fit_model(family, TrainingSet(tables.train, tables.vocabulary))
     model.save(lines.sparkSession, child(output, "model"))
 
-    predictions = store(model.predict(test).select("line_id", "id", LABEL, "prediction"), child(output, "predictions"))
+    predicted = model.predict(tables.test).select("line_id", "id", LABEL, "prediction")
+    predictions = store(predicted, child(output, "predictions"))
     accuracy = store(predictions.agg(*accuracy_columns()), child(output, "accuracy")).first()
     log.info("On %s: RMSE %s, R2 %s", latest, accuracy.rmse, accuracy.r2)
     return predictions

@@ -1,11 +1,15 @@
 """Queries that learn author, domain and subreddit encodings on the training month and apply them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from scorecast.operators.categories import Vocabulary, count_levels
+from scorecast.operators.categories import count_levels, with_level_code
 from scorecast.operators.history import FoldedHistory, ScoreHistory, describe_totals, key_coverage, score_totals
 from scorecast.plans.lookups import merge_month, store_lookups
 from scorecast.queries.sql_parts import BOTH_MONTHS, SUBREDDIT_NUMBERS, by_key_kind, one_hot, source_totals
+from scorecast.session import run_together
 from scorecast.sources.scratch import scratch_folder
 from scorecast.sources.tables import Tables
 
@@ -39,7 +43,7 @@ SCORE_LOOKUP_TABLES_SQL = f"""
 def encode_train_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training posts with their author's and domain's mean score, common-domain flag and subreddit code."""
     train = Tables(spark, data_dir).train
-    encoded = _with_subreddit_code(ScoreHistory.fit(train).encode_own(train), train)
+    encoded = _encoded(train, train, ScoreHistory.encode_own)
     return encoded.select("id", *MEANS, "domaincount", "commondomain", "subreddit_index", "subreddit_flags")
 
 
@@ -60,7 +64,7 @@ ENCODE_TRAIN_POSTS_SQL = f"""
 def encode_test_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next month's posts with the history and subreddit code learned on the training month."""
     tables = Tables(spark, data_dir)
-    encoded = _with_subreddit_code(ScoreHistory.fit(tables.train).encode(tables.test), tables.train)
+    encoded = _encoded(tables.test, tables.train, ScoreHistory.encode)
     return encoded.select("id", *MEANS, "commondomain", "subreddit_index", "subreddit_flags")
 
 
@@ -148,6 +152,6 @@ ENCODING_COVERAGE_SQL = f"""
     LEFT JOIN posts USING (key_kind, status) GROUP BY key_kind, status"""
 
 
-def _with_subreddit_code(posts: DataFrame, train: DataFrame) -> DataFrame:
-    vocabulary = Vocabulary.fit(train)
-    return vocabulary.pack_indicators(vocabulary.one_hot(posts))
+def _encoded(posts: DataFrame, train: DataFrame, encode: Callable[[ScoreHistory, DataFrame], DataFrame]) -> DataFrame:
+    learning = [partial(ScoreHistory.fit, train), lambda: with_level_code(posts, count_levels(train))]
+    return encode(*run_together(train.sparkSession, learning))

@@ -14,8 +14,10 @@ from scorecast.operators.words import StopWords
 from scorecast.plans import scoring
 from scorecast.plans import training as training_jobs
 from scorecast.plans.ingest import store_clean_dumps
+from scorecast.plans.promotion import ModelRegistry
 from scorecast.queries.encodings import earlier_history_sql
 from scorecast.queries.features import store_feature_tables
+from scorecast.queries.titles import learn_names
 from scorecast.schema import LABEL
 from scorecast.sources.scratch import scratch_folder
 from scorecast.sources.tables import Tables
@@ -111,10 +113,26 @@ def cross_validate_whole_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_month_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's accuracy when each month, parsed or raw, trains the model for the next."""
     tables, featurizer = _open(spark, data_dir)
-    dumps = store_clean_dumps(tables.dump_lines, scratch_folder(spark, "dumps"))
-    later = dumps.posts.drop("line_id").withColumnRenamed("dump_month", "period")
-    posts = spread(tables.both_months).withColumnRenamed("split", "period").unionByName(later)
-    return validation.backtest(posts, ["train", "test", *dumps.months()], featurizer)
+    return validation.backtest(*_all_periods(tables), featurizer)
+
+
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, whether a linear model of all earlier posts predicts it better than the serving one."""
+    tables, featurizer = _open(spark, data_dir)
+    registry = ModelRegistry(spark, scratch_folder(spark, "registry"))
+    registry.update(*_all_periods(tables), featurizer)
+    return registry.decisions().drop("version")
+
+
+def chained_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual scores in bands of 25, from each model saved and reloaded as a pipeline stage."""
+    return training_jobs.calibrate_chains(*_prepare(spark, data_dir, reread=True), scratch_folder(spark, "chains"))
+
+
+def input_ablation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much test accuracy the linear model loses without each of its inputs, the name count among them."""
+    tables, featurizer = _open(spark, data_dir)
+    return validation.leave_out_inputs(tables.train, tables.test, featurizer, learn_names(tables))
 
 
 def text_feature_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +173,14 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Tables, Featurizer]:
     return tables, Featurizer(tables.translations, tables.lexicon)
 
 
+def _all_periods(tables: Tables) -> tuple[DataFrame, list[str]]:
+    """The posts of the parsed months and the raw dumps under their ``period``, and the periods in order."""
+    dumps = store_clean_dumps(tables.dump_lines, scratch_folder(tables.spark, "dumps"))
+    later = dumps.posts.drop("line_id").withColumnRenamed("dump_month", "period")
+    posts = spread(tables.both_months).withColumnRenamed("split", "period").unionByName(later)
+    return posts, ["train", "test", *dumps.months()]
+
+
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     tables, featurizer = _open(spark, data_dir)
     return TrainingSet.from_posts(tables.train, featurizer)

@@ -19,6 +19,7 @@ FIXED_ROWS = {
     "exploration_report": 49 + 64 + 24,
     "feature_correlation_report": 23 * 23,
     "feature_shift_tests": 19,
+    "input_ablation_report": 22,
     "linear_input_weights": 19,
     "linear_summary": 11,
     "lookup_baseline_metrics": 3,
@@ -26,6 +27,7 @@ FIXED_ROWS = {
     "pca_components": 6 * 19,
     "prune_columns_by_profile": len(RAW_POST_TYPES),
     "prune_verdict_changes": len(RAW_POST_TYPES),
+    "retrain_and_promote_model": 1,
     "rolling_month_backtest": 1,
     "score_histogram": 24,
     "text_feature_regression": 3,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from scorecast.operators.categories import Vocabulary
+from scorecast.operators.categories import Vocabulary, count_levels, with_level_code
 from scorecast.operators.history import FoldedHistory, ScoreHistory
 from scorecast.plans.lookups import merge_month, read_history, store_lookups
 from tests.helpers import assert_same_rows, posts_frame, rows_of
@@ -51,16 +51,11 @@ def test_levels_are_numbered_by_frequency_then_code_points(spark):
 
 @pytest.mark.parametrize("size", [0, 60])
 def test_unseen_and_null_levels_set_no_indicator(spark, size):
-    vocabulary = Vocabulary("subreddit", tuple(map(str, range(size))))
-    encoded = vocabulary.one_hot(posts_frame(spark, [{"subreddit": "unseen"}, {}]))
-    assert rows_of(vocabulary.pack_indicators(encoded), "subreddit_flags") == [("0" * size,)] * 2
-    for indexed in (encoded, vocabulary.index_from_indicators(encoded.drop("subreddit_index"))):
-        assert rows_of(indexed, "subreddit_index") == [(size,)] * 2
-
-
-def test_too_many_levels_are_refused_and_not_cut(spark):
-    with pytest.raises(ValueError, match="over 3 levels"):
-        Vocabulary.fit(posts_frame(spark, [{"subreddit": board} for board in "abcd"]), max_levels=3)
+    train = posts_frame(spark, [{"subreddit": str(number)} for number in range(size)])
+    later = posts_frame(spark, [{"subreddit": "unseen"}, {}])
+    coded = with_level_code(later, count_levels(train))
+    assert rows_of(coded, "subreddit_index", "subreddit_flags") == [(size, "0" * size)] * 2
+    assert rows_of(Vocabulary.fit(train).with_index(later), "subreddit_index") == [(size,)] * 2
 
 
 def test_a_month_counts_once_however_often_it_is_merged(spark, tmp_path):
