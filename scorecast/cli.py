@@ -13,6 +13,7 @@ from scorecast import schema
 from scorecast.operators.features import Featurizer
 from scorecast.operators.words import StopWords
 from scorecast.plans import exploration, features, ingest, lookups, scoring, training
+from scorecast.plans.promotion import ModelRegistry
 from scorecast.plans.translations import TranslationStore, read_translations
 from scorecast.queries.catalog import all_queries
 from scorecast.session import build_session
@@ -23,6 +24,8 @@ from scorecast.sources.translation_service import HttpTranslator, TranslationSer
 from scorecast.streaming import jobs
 
 API_KEY_VARIABLE = "SCORECAST_TRANSLATION_KEY"
+# Keeps a stream that starts far behind from taking its whole backlog as one micro-batch.
+FILES_PER_BATCH = 1000
 
 # A command's options are the parameters of its function. Those without a default are required.
 OPTIONS = {
@@ -38,7 +41,7 @@ OPTIONS = {
     "replies": {"help": "Parquet table of the translation service's replies"},
     "service_url": {"help": f"the service's /translate address; its key is read from ${API_KEY_VARIABLE}"},
     "lexicon": {"help": "Parquet table of word polarities"},
-    "stop_words": {"help": "Parquet table of stop words"},
+    "stop_words": {"help": "Parquet table of stop words (default: Spark's English list)"},
     "history": {"help": "folder written by store-lookups, merge-month or stream-totals"},
     "feature_tables": {"help": "folder written by build-features"},
     "models": {"help": "folder that holds the saved models linear, tree and forest"},
@@ -47,6 +50,7 @@ OPTIONS = {
     "single_file": {"action": "store_true", "help": "write each feature table as one file; for small exports"},
     "rebuild": {"action": "store_true", "help": "build the feature tables even if complete ones exist"},
     "interval": {"help": 'keep running with this trigger, such as "1 minute" (default: stop when caught up)'},
+    "files_per_batch": {"type": int, "help": "the most files that one micro-batch takes (default: %(default)s)"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder that holds the tables as <table>.parquet"},
     "output": {"help": "folder for the job's results"},
@@ -69,7 +73,7 @@ def explore(spark, posts, output, post_format="parquet"):
 
 
 def build_features(
-    spark, train, test, translations, lexicon, stop_words, output, post_format="parquet", single_file=False
+    spark, train, test, translations, lexicon, output, stop_words=None, post_format="parquet", single_file=False
 ):
     """Store the feature tables of a training and a test month."""
     months = [read_table(spark, path, post_format, schema.POST_SCHEMA) for path in (train, test)]
@@ -78,16 +82,22 @@ def build_features(
 
 
 def correlate_features(
-    spark, train, test, translations, lexicon, stop_words, output, post_format="parquet", rebuild=False
+    spark, train, test, translations, lexicon, output, stop_words=None, post_format="parquet", rebuild=False
 ):
     """Correlate all numeric features, building the feature tables only if asked to or if they are missing."""
 
     def build(folder: str) -> features.FeatureTables:
-        return build_features(spark, train, test, translations, lexicon, stop_words, folder, post_format)
+        return build_features(spark, train, test, translations, lexicon, folder, stop_words, post_format)
 
     features.correlate_features(spark, output, build, rebuild)
 
 
+def refresh_features(spark, feature_tables, translations, lexicon, stop_words=None):
+    """Apply new translations to stored feature tables. Give the lexicon and stop words that built them."""
+    featurizer = _featurizer(spark, translations, lexicon)
+    features.refresh_titles(spark, feature_tables, featurizer, _stop_words(spark, stop_words))
+
+
 def train_models(spark, feature_tables, output):
     """Fit, tune, evaluate and save a linear model, a tree and a forest."""
     _show(training.train_models(features.FeatureTables.load(spark, feature_tables), output))
@@ -98,12 +108,20 @@ def score_dumps(spark, dumps, translations, lexicon, models, output):
     scoring.score_dumps(_dump_lines(spark, dumps), _featurizer(spark, translations, lexicon), models, output)
 
 
-def predict_latest(spark, dumps, translations, lexicon, stop_words, output):
+def predict_latest(spark, dumps, translations, lexicon, output, stop_words=None):
     """Run everything: train on the earlier raw dumps and score the latest."""
     featurizer = _featurizer(spark, translations, lexicon)
     scoring.predict_latest_month(_dump_lines(spark, dumps), featurizer, _stop_words(spark, stop_words), output)
 
 
+def promote_model(spark, dumps, translations, lexicon, output):
+    """For each undecided month, train on the earlier dumps and let that model serve if it predicts better."""
+    cleaned = ingest.store_clean_dumps(_dump_lines(spark, dumps), child(output, "lines"))
+    posts, registry = cleaned.posts.withColumnRenamed("dump_month", "period"), ModelRegistry(spark, output)
+    registry.update(posts, cleaned.months(), _featurizer(spark, translations, lexicon))
+    _show(registry.decisions().orderBy("version"))
+
+
 def store_lookups(spark, posts, output, post_format="parquet"):
     """Store a month's author and domain lookups."""
     lookups.store_lookups(read_table(spark, posts, post_format, schema.POST_SCHEMA), output)
@@ -127,36 +145,51 @@ def translate_backlog(spark, translation_store, posts, service_url, start_from=N
     stored.translate_backlog(read_table(spark, posts, post_format, schema.POST_SCHEMA), service)
 
 
-def stream_clean(spark, lines, output, interval=None):
+def stream_clean(spark, lines, output, interval=None, files_per_batch=FILES_PER_BATCH):
     """Clean dump lines as they arrive."""
-    jobs.clean_dumps(stream_table(spark, lines, schema.DUMP_LINE_SCHEMA), output, interval).finish()
+    arriving = stream_table(spark, lines, schema.DUMP_LINE_SCHEMA, files_per_batch=files_per_batch)
+    jobs.clean_dumps(arriving, output, interval).finish()
 
 
-def stream_encode(spark, posts, history, output, interval=None, post_format="parquet"):
+def stream_encode(spark, posts, history, output, interval=None, post_format="parquet", files_per_batch=FILES_PER_BATCH):
     """Enrich arriving posts with stored author and domain history."""
-    arriving = stream_table(spark, posts, schema.POST_SCHEMA, post_format)
+    arriving = stream_table(spark, posts, schema.POST_SCHEMA, post_format, files_per_batch)
     jobs.encode_posts(arriving, lookups.read_history(spark, history), output, interval).finish()
 
 
-def stream_score(spark, posts, translations, lexicon, model, output, interval=None, post_format="parquet"):
+def stream_score(
+    spark,
+    posts,
+    translations,
+    lexicon,
+    model,
+    output,
+    interval=None,
+    post_format="parquet",
+    files_per_batch=FILES_PER_BATCH,
+):
     """Score arriving posts with a saved model."""
-    arriving = stream_table(spark, posts, schema.POST_SCHEMA, post_format)
+    arriving = stream_table(spark, posts, schema.POST_SCHEMA, post_format, files_per_batch)
     jobs.score_posts(arriving, _featurizer(spark, translations, lexicon), model, output, interval).finish()
 
 
-def stream_totals(spark, posts, output, interval=None, post_format="parquet"):
+def stream_totals(spark, posts, output, interval=None, post_format="parquet", files_per_batch=FILES_PER_BATCH):
     """Keep the author and domain totals current as posts arrive."""
-    jobs.total_scores(stream_table(spark, posts, schema.POST_SCHEMA, post_format), output, interval).finish()
+    arriving = stream_table(spark, posts, schema.POST_SCHEMA, post_format, files_per_batch)
+    jobs.total_scores(arriving, output, interval).finish()
 
 
-def stream_hourly(spark, posts, output, interval=None, post_format="parquet"):
+def stream_hourly(spark, posts, output, interval=None, post_format="parquet", files_per_batch=FILES_PER_BATCH):
     """Keep the posts and mean score per subreddit and hour current as posts arrive."""
-    jobs.hourly_scores(stream_table(spark, posts, schema.POST_SCHEMA, post_format), output, interval).finish()
+    arriving = stream_table(spark, posts, schema.POST_SCHEMA, post_format, files_per_batch)
+    jobs.hourly_scores(arriving, output, interval).finish()
 
 
-def stream_backlog(spark, posts, translations, output, interval=None, post_format="parquet"):
+def stream_backlog(
+    spark, posts, translations, output, interval=None, post_format="parquet", files_per_batch=FILES_PER_BATCH
+):
     """Queue each untranslated title once as posts arrive."""
-    arriving = stream_table(spark, posts, schema.POST_SCHEMA, post_format)
+    arriving = stream_table(spark, posts, schema.POST_SCHEMA, post_format, files_per_batch)
     jobs.queue_untranslated(arriving, read_translations(spark, translations), output, interval).finish()
 
 
@@ -170,7 +203,8 @@ def query(spark, name, data, output=None):
 
 
 COMMANDS = (
-    *(clean_dumps, prune, explore, build_features, correlate_features, train_models, score_dumps, predict_latest),
+    *(clean_dumps, prune, explore, build_features, correlate_features, refresh_features),
+    *(train_models, score_dumps, predict_latest, promote_model),
     *(store_lookups, merge_month, merge_replies, translate_backlog),
     *(stream_clean, stream_encode, stream_score, stream_totals, stream_hourly, stream_backlog),
     query,
@@ -212,7 +246,9 @@ def _featurizer(spark: SparkSession, translations: str, lexicon: str) -> Featuri
     return Featurizer(read_translations(spark, translations), read_table(spark, lexicon, columns=schema.LEXICON_SCHEMA))
 
 
-def _stop_words(spark: SparkSession, path: str) -> StopWords:
+def _stop_words(spark: SparkSession, path: str | None) -> StopWords:
+    if path is None:
+        return StopWords.english(spark)
     return StopWords(read_table(spark, path, columns=schema.STOP_WORD_SCHEMA))
 
 

@@ -7,6 +7,7 @@ from scorecast.plans.translations import TranslationStore
 from scorecast.queries.sql_parts import BOTH_MONTHS, ENGLISH_POSTS
 from scorecast.sources.scratch import scratch_folder
 from scorecast.sources.tables import Tables
+from scorecast.sources.translation_service import LoggedReplies
 
 
 def translate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,26 @@ TRANSLATION_BACKLOG_SQL = f"""
     WHERE title IS NOT NULL AND translated_text IS NULL GROUP BY title, source_text"""
 
 
+def translate_backlog_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored translations after the backlog of both months was worked off with the service's logged replies.
+
+    A data folder names no live service; the ``translate-backlog`` command runs the same job against one.
+    """
+    tables, stored = Tables(spark, data_dir), TranslationStore(spark, scratch_folder(spark, "translations"))
+    stored.start_from(tables.translations)
+    stored.translate_backlog(tables.both_months, LoggedReplies(tables.translation_replies))
+    return stored.read()
+
+
+TRANSLATE_BACKLOG_BY_SERVICE_SQL = f"""
+    WITH answers AS (
+        SELECT DISTINCT ON (source_text) * EXCLUDE (request_id) FROM translation_replies
+        WHERE translated_text IS NOT NULL AND source_text IN (SELECT title FROM ({TRANSLATION_BACKLOG_SQL}))
+        ORDER BY fetched_at DESC, request_id DESC)
+    SELECT * REPLACE (fetched_at AT TIME ZONE 'UTC' AS fetched_at)
+    FROM (FROM answers UNION ALL BY NAME FROM translations ANTI JOIN answers USING (source_text))"""
+
+
 def merge_translation_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored translations after the service's logged replies were upserted into them."""
     tables, stored = Tables(spark, data_dir), TranslationStore(spark, scratch_folder(spark, "translations"))

@@ -51,8 +51,11 @@ def test_text_dumps_to_a_model_that_scores_a_stream(spark, odd_dir, word_tables,
         lines = [row["line"] for row in odd_tables()["dump_lines"] if row["dump_month"] == month]
         (tmp_path / month).write_text("\n".join(lines), encoding="utf-8")
     dumps = [f"{month}={tmp_path / month}" for month in months]
-    run("predict-latest", dumps=dumps, **word_tables, output=tmp_path / "run")
     word_tables.pop("stop_words")
+    run("predict-latest", dumps=dumps, **word_tables, output=tmp_path / "run")
+    stored = FeatureTables.load(spark, str(tmp_path / "run/features")).train.dropna(subset="title")
+    removed = {word for row in stored.collect() for word in set(row.title_tokenized) - set(row.title_stopwords_removed)}
+    assert {"the", "of"} <= removed <= {"the", "of", "a", "t", "and"}
     posts = f"{odd_dir}/posts_test.parquet"
     run("stream-score", posts=posts, **word_tables, model=tmp_path / "run/model", output=tmp_path / "live")
 
@@ -70,6 +73,12 @@ def test_streamed_totals_feed_the_encoding_stream(spark, odd_dir, tmp_path):
     assert_same_rows(encoded, run_sql(STREAM_ENCODE_POSTS_SQL, odd_dir)[1])
 
 
+def test_a_stream_takes_its_backlog_in_bounded_batches(spark, odd_dir, tmp_path):
+    spark.read.parquet(f"{odd_dir}/dump_lines.parquet").repartition(3).write.parquet(str(tmp_path / "lines"))
+    run("stream-clean", lines=tmp_path / "lines", files_per_batch=2, output=tmp_path / "clean")
+    assert len(list(tmp_path.glob("clean/_checkpoint/commits/[0-9]*"))) == 2
+
+
 def test_a_named_query_is_previewed(spark, odd_dir, capsys):
     run("query", name="score_histogram", data=odd_dir)
     assert "score_from" in capsys.readouterr().out

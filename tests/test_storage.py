@@ -9,7 +9,7 @@ from scorecast.frames import local_frame
 from scorecast.plans.features import FeatureTables, correlate_features
 from scorecast.queries.features import store_feature_tables
 from scorecast.sources.batched import UpsertTable
-from scorecast.sources.json_tables import read_json_table, write_json_table
+from scorecast.sources.json_tables import OneHot, read_json_table, write_json_table
 from scorecast.sources.scratch import scratch_folder, shared_folder
 from scorecast.sources.tables import Tables
 from tests.helpers import assert_same_rows, rows_of
@@ -67,6 +67,28 @@ def test_later_batches_override_earlier_ones_also_across_snapshots(spark, tmp_pa
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"through-3", "batch=4"}
 
 
+def test_old_batches_are_listed_only_when_the_journal_is_lost(spark, tmp_path, monkeypatch):
+    columns = "key int, value int"
+    table = UpsertTable(spark, str(tmp_path), columns, ["key"], snapshot_every=2)
+    table.write(local_frame(spark, [(0, 0)], columns), 0)
+    with monkeypatch.context() as patched:
+        patched.delattr("scorecast.sources.files.matching")
+        for batch in (1, 2):
+            table.write(local_frame(spark, [(batch % 2, batch)], columns), table.next_batch())
+        assert_same_rows(table.read(), [(0, 2, 2), (1, 1, 1)])
+    # As if a stop had cut the journal off.
+    (tmp_path / table.JOURNAL).write_text("[1, [")
+    assert_same_rows(table.read(), [(0, 2, 2), (1, 1, 1)])
+
+
+def test_one_hot_columns_are_stored_in_full_and_read_either_way(spark, tmp_path):
+    rows = [(None, 0), ('é ,"level_1":1}', 2), ("x", 1)]
+    table = local_frame(spark, rows, "text string, index int")
+    write_json_table(table, str(tmp_path), one_hot=OneHot("index", "level_", 2))
+    assert_same_rows(read_json_table(spark, str(tmp_path)), [(text, at == 0, at == 1) for text, at in rows])
+    assert_same_rows(read_json_table(spark, str(tmp_path), indexed=True), rows)
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second and first.startswith(shared_folder(spark))
