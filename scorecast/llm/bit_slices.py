@@ -64,7 +64,8 @@ def _within_radius(
         alive = alive & ~carry
         if (bit + 2) % PLANES_PER_TEST == 0:
             live = np.flatnonzero(alive)
-            kept, queries, blocks, alive, counters = kept[live], queries[live], blocks[live], alive[live], counters[:, live]
+            kept, queries, blocks, alive = kept[live], queries[live], blocks[live], alive[live]
+            counters = counters[:, live]
     return kept, alive
 
 

@@ -62,7 +62,8 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-_TAGGED = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "Unlicense", "CC0-1.0", *_GNU_LICENSES)
+_PERMISSIVE = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense", "CC0-1.0")
+_TAGGED = (*_PERMISSIVE, "MPL-2.0", *_GNU_LICENSES)
 
 PUBLIC_LICENSES = (
     *[Template(name, text) for name, text in _STANDARD_TEXTS.items()],

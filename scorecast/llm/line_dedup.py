@@ -42,7 +42,8 @@ def find_repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
 
     def with_content(lines: Column) -> Column:
         def content(chunk: Column) -> Column:
-            return F.array_join(F.filter(F.slice(lines, chunk["start"] + 1, chunk["stop"] - chunk["start"]), _filled), "\n")
+            spanned = F.slice(lines, chunk["start"] + 1, chunk["stop"] - chunk["start"])
+            return F.array_join(F.filter(spanned, _filled), "\n")
 
         return F.transform(own, lambda chunk: chunk.withField("content", content(chunk)))
 

@@ -72,7 +72,8 @@ def build_index(
     length, count = commonest
     usable = usable.where(F.size("vector") == length)
     drawn = usable.withColumn("draw", F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(count)))
-    sample = drawn.where(F.col("draw") < sample_rows).toArrow().sort_by([("draw", "ascending"), ("vec_id", "ascending")])
+    sample = drawn.where(F.col("draw") < sample_rows).toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("vec_id", "ascending")])
     quantizer = Quantizer.fit(_matrix(sample), min(MAX_CENTROIDS, math.ceil(math.sqrt(count / CELL_ROWS))), seed)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +83,7 @@ def build_index(
     entries = materialize(usable.mapInArrow(assign, "vec_id long, vector array<double>, cell int"), "index")
     filled, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(quantizer.cell_count, np.int64)
     sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-    depths = _depths_of_true_neighbours(entries, quantizer, sizes, sample.take(np.arange(len(sample))[:probe_rows]), neighbours)
+    depths = _depths_of_true_neighbours(entries, quantizer, sizes, sample[:probe_rows], neighbours)
     candidates = max(min_candidates, neighbours + 1, int(np.quantile(depths, recall, method="higher")))
     return VectorIndex(entries, quantizer, sizes, neighbours, candidates, float(np.mean(depths <= candidates)))
 
@@ -94,7 +95,9 @@ def search(
     length = index.quantizer.first.shape[1] + index.quantizer.second.shape[1]
     visits = materialize(_visits(_usable(queries).where(F.size("vector") == length), index, shard_rows), "visits")
     loads = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks")), "loads")
-    asking = join_lookup(visits, loads, ["shard"], "inner").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
+    asking = join_lookup(visits, loads, ["shard"], "inner").withColumn(
+        "block", F.pmod(F.xxhash64("query_id"), "blocks")
+    )
     serving = join_lookup(_sharded(index, shard_rows), loads, ["shard"], "inner").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )

@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     "12 345 !?",
-    "ÉCOLE école école İstanbul ΟΔΟΣ straße",
-    "no break em line\u0085next   x　 y\x1c z",
+    "ÉCOLE école e\u0301cole İstanbul ΟΔΟΣ straße",
+    "no\u00a0break\u2003em\u2028line\u0085next \u00a0 x\u3000 y\x1c z",
     "日本語のテキスト 🙂🙂 русский текст",
     "nul\x00byte it's they'RE  double  spaces \n\n trailing  ",
 ]

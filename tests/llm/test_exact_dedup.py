@@ -11,7 +11,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 LONG = prose(200_000, "long")
-TEXTS = [*ODD_TEXTS, "a b", "ab", "a  b", " a\tb", "A b", "a b", "é é", "éé\n", LONG, LONG + "\n", LONG + "."]
+TEXTS = [*ODD_TEXTS, "a b", "ab", "a  b", " a\tb", "A b", "a\u00a0b", "é é", "éé\n", LONG, LONG + "\n", LONG + "."]
 ROWS = [
     *enumerate(TEXTS),
     *[(100 + number, "hot" + " " * (number % 3)) for number in range(60)],

@@ -32,7 +32,9 @@ def phrases_by_search(text: bytes, reference: bytes) -> int:
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.text("ab é", max_size=40), st.lists(st.text("abAc É.1", max_size=60), min_size=1, max_size=4), st.integers(1, 12))
+@given(
+    st.text("ab é", max_size=40), st.lists(st.text("abAc É.1", max_size=60), min_size=1, max_size=4), st.integers(1, 12)
+)
 def test_code_lengths_equal_a_parse_by_substring_search(reference, texts, repeats):
     texts, reference = [text * repeats for text in texts], reference.encode()
     expected = []
@@ -56,7 +58,7 @@ def test_held_out_documents_are_identified_and_their_labels_are_never_read(spark
 
 
 def test_odd_rows_and_whole_texts(spark):
-    rows = [(1, ENGLISH, "en"), (1, ENGLISH, "en"), (None, GERMAN, "de"), (2, None, "fr"), (3, "42", "es"), (4, "a", None)]
+    rows = [*[(1, ENGLISH, "en")] * 2, (None, GERMAN, "de"), (2, None, "fr"), (3, "42", "es"), (4, "a", None)]
     model = fit_languages(with_clashing_columns(local_frame(spark, rows, LABELLED)))
     assert list(model.automata) == ["en", "de"]
     late_german = ENGLISH * 20_000 + GERMAN * 40_000

@@ -6,7 +6,7 @@ import regex
 from scorecast.llm import queries
 from scorecast.llm.license_scan import BAND_ROWS, WORD, Wording, find_licenses, plan_windows
 from scorecast.llm.license_templates import PUBLIC_LICENSES, Template
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, fresh_words, prose, sample_texts, with_clashing_columns
 
 
@@ -61,7 +61,8 @@ def test_the_bands_keep_the_promised_probability(size):
 
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), *[(20, "All rights reserved")] * 2, (None, "All rights reserved")]
-    rows += [(21, prose(200_000, "long") + " all RIGHTS\nreserved. All rights reserved."), (22, "all rights were reserved")]
+    rows += [(21, prose(200_000, "long") + " all RIGHTS\nreserved. All rights reserved.")]
+    rows += [(22, "all rights were reserved")]
     found = find_licenses(with_clashing_columns(documents(spark, rows), "license"))
     assert_same_rows(found, [(20, "All-Rights-Reserved", 1.0, 0), (21, "All-Rights-Reserved", 1.0, 200_000)])
     assert find_licenses(documents(spark, [])).collect() == []

@@ -15,7 +15,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = clean | {2: f"{prose(30, 2)}\n{footer}", 4: article + " more", 6: f"{passage} {prose(20, 6)}", 7: passage}
     texts |= {9: footer, 10: None, 11: "", 12: "12 34 !!", None: prose(9, "no id")}
     rows = [(doc_id, text, None if doc_id == 5 else "xx", None, len(text or "")) for doc_id, text in texts.items()]
-    docs = with_clashing_columns(local_frame(spark, [*rows, rows[3]], COLUMNS), "score", "removed_lines", "removed_bytes")
+    docs = local_frame(spark, [*rows, rows[3]], COLUMNS)
+    docs = with_clashing_columns(docs, "score", "removed_lines", "removed_bytes")
     columns, kept = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs, str(tmp_path)), str(tmp_path / name))

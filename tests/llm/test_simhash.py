@@ -61,7 +61,8 @@ def drifting_copies(count: int) -> list[str]:
 def test_bit_sliced_distances_equal_counted_bits(radius):
     draw = random.Random(radius)
     centres = [0, 2**64 - 1, draw.getrandbits(64)]
-    prints = [draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 5))) for _ in range(300)]
+    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 5))) for _ in range(300)]
+    prints = [draw.choice(centres) ^ flipped for flipped in flips]
     ends = np.repeat([1, 64, 65, 270, 300], [1, 63, 1, 205, 30])
     found = [pair for rows in close_pairs(np.array(prints, np.uint64), ends, radius) for pair in zip(*rows)]
     pairs = [(i, j) for i in range(300) for j in range(i + 1, ends[i])]

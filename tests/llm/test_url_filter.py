@@ -33,7 +33,8 @@ WINNERS = {
 
 def test_the_query_picks_the_longest_rule_and_equals_its_sql(spark, tmp_path, data_root):
     connection = duckdb.connect()
-    urls = [*WINNERS, *[url for (url,) in connection.sql(f"SELECT url FROM '{data_root}/sf0.01/pages.parquet'").fetchall()]]
+    sample = connection.sql(f"SELECT url FROM '{data_root}/sf0.01/pages.parquet'").fetchall()
+    urls = [*WINNERS, *[url for (url,) in sample]]
     found = rows_of(queries.url_verdicts(spark, write_table(tmp_path, "pages", page_id=range(len(urls)), url=urls)))
     connection.read_parquet(f"{tmp_path}/pages.parquet").create_view("pages")
     assert_same_rows(found, connection.sql(queries.URL_VERDICTS_SQL).fetchall())
