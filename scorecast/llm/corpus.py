@@ -40,11 +40,13 @@ def text_version() -> Column:
 def with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents named in ``wanted``, with its other columns as an array ``wanted``.
 
-    The texts are partitioned exactly as in :func:`apply_cuts`, so within one query they are shuffled only once.
+    The documents are shuffled exactly as in :func:`apply_cuts`, so that within one query Spark does it only once.
     """
     fields = F.struct(*[name for name in wanted.columns if name != "doc_id"])
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(fields).alias("wanted"))
-    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").join(lists, "doc_id")
+    joined = _joined(docs, wanted.groupBy("doc_id").agg(F.collect_list(fields).alias("items")), "inner")
+    # No list is empty. Naming the whole row keeps its other columns from being pruned out of this use of the shuffle.
+    text = F.when(F.size("items") > 0, F.col("text")).otherwise(F.col("row").cast("string"))
+    return joined.select("doc_id", text.alias("text"), F.col("items").alias("wanted"))
 
 
 def apply_cuts(docs: DataFrame, cuts: DataFrame, results: Mapping[str, Column]) -> DataFrame:
@@ -53,19 +55,13 @@ def apply_cuts(docs: DataFrame, cuts: DataFrame, results: Mapping[str, Column])
     ``cuts`` has ``doc_id``, ``version`` (see :func:`text_version`) and disjoint ranges from ``start`` to before
     ``stop``. ``results`` may use ``text`` and ``cuts``, the sorted and possibly empty array of its ranges.
     """
-    lists = cuts.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "version"))).alias("cuts"))
-    docs = docs.where(F.col("doc_id").isNotNull())
-    joined = docs.alias("docs").join(lists.alias("lists"), F.col("docs.doc_id") == F.col("lists.doc_id"), "left")
-    row = F.struct(*[F.col(f"docs.{quoted(name)}") for name in docs.columns])
-    own = let(text_version(), lambda version: F.filter("cuts", lambda cut: cut["version"] == version))
-    ranges = F.transform(own, lambda cut: cut.dropFields("version"))
+    lists = cuts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "version")).alias("items"))
+    own = let(text_version(), lambda version: F.filter("items", lambda cut: cut["version"] == version))
+    ranges = F.sort_array(F.transform(own, lambda cut: cut.dropFields("version")))
     columns = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
     columns |= {name: result.alias(name) for name, result in results.items()}
-    return (
-        joined.select(row.alias("row"), "docs.text", "lists.cuts")
-        .withColumn("cuts", F.when(F.col("cuts").isNotNull(), ranges).otherwise(F.array()))
-        .select(*columns.values())
-    )
+    own_cuts = F.when(F.col("items").isNotNull(), ranges).otherwise(F.array())
+    return _joined(docs, lists, "left").withColumn("cuts", own_cuts).select(*columns.values())
 
 
 def between_cuts(size: Column, piece: Callable[[Column, Column], Column]) -> Column:
@@ -78,3 +74,11 @@ def between_cuts(size: Column, piece: Callable[[Column, Column], Column]) -> Col
 def cut_size() -> Column:
     """The total length of the ranges in ``cuts``."""
     return F.aggregate("cuts", F.lit(0).cast("long"), lambda total, cut: total + cut["stop"] - cut["start"])
+
+
+def _joined(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """``doc_id``, ``text`` and the whole ``row`` of the documents with an id, and the ``items`` of their list."""
+    identified = docs.where(F.col("doc_id").isNotNull()).alias("docs")
+    row = F.struct(*[F.col(f"docs.{quoted(name)}") for name in docs.columns])
+    joined = identified.join(lists.alias("lists"), F.col("docs.doc_id") == F.col("lists.doc_id"), how)
+    return joined.select("docs.doc_id", "docs.text", row.alias("row"), "lists.items")

@@ -27,7 +27,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own intermediate columns, and some that are awkward in SQL.
 CLASHING_NAMES = (
     "row cuts version wanted hash key start stop first last content digest length place leads rows number shard node "
-    "fingerprint component_id keep_id docs lists words span vector cell task"
+    "fingerprint component_id keep_id docs lists words span vector cell task items"
 ).split() + ["a.b", "with `tick`"]
 
 

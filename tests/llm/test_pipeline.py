@@ -1,9 +1,11 @@
+import re
+
 import pytest
 
 import corpus_pipeline
 from scorecast.frames import local_frame
 from scorecast.sources.tables import store
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import extras_survive, prose, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -35,6 +37,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(doc_id for doc_id, piece in pieces if piece == 0) == sorted(expected)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_passages])
+def test_a_trimming_stage_shuffles_the_documents_once(spark, data_root, stage):
+    folder = data_root / "sf0.001"
+    kept = stage(spark, spark.read.parquet(str(folder / "documents.parquet")), str(folder))
+    assert 0 < len(kept.collect()) < 200
+    final_plan = plan_of(kept).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text#", final_plan)) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a few words", "xx", "web", 11), (2, "A few  words", "xx", "web", 12)]])
 def test_the_whole_run(spark, tmp_path, rows):
     local_frame(spark, rows, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
