@@ -4,17 +4,19 @@ Each stage takes the documents that the one before it kept. All but the last ret
 An empty input gives an empty output. The operators' docstrings say what becomes of odd rows.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecast.llm.corpus import materialize
 from scorecast.llm.language_id import fit_languages
 from scorecast.llm.line_dedup import remove_repeated_chunks
 from scorecast.llm.queries import packing_plan
 from scorecast.llm.simhash import drop_near_copies
 from scorecast.llm.substring_dedup import remove_repeated_passages
+from scorecast.session import build_session
+from scorecast.sources.scratch import materialize
 from scorecast.sources.tables import Tables
 
 
@@ -68,11 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _trimmed(docs: DataFrame, remove: Callable[[DataFrame], DataFrame], removed: str) -> DataFrame:
     """The documents with the text that ``remove`` leaves, and with its length if they have ``n_chars``.
 
-    The other columns travel as one struct, so that none is overwritten by a column that ``remove`` adds.
+    Other columns go by their positions meanwhile, so that none is overwritten by a column that ``remove`` adds.
     """
-    trimmed = remove(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
-    untouched, row = F.col(removed) == 0, F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
+    names = [name if name in ("doc_id", "text", "n_chars") else f"other_{at}" for at, name in enumerate(docs.columns)]
+    untouched = F.col(removed) == 0
+    trimmed = remove(docs.toDF(*names)).where(untouched | F.col("text").rlike(r"\S"))
+    if "n_chars" in names:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(length))
-    return trimmed.where(untouched | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+        trimmed = trimmed.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(length))
+    return trimmed.select(*names).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packing plan")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
