@@ -1,8 +1,6 @@
 """Raw monthly dumps: JSON lines that may be blank, cut off, mistyped or no JSON at all."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +16,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 # One character for each JSON type, so that the types of a whole line make a short text.
 JSON_TYPES = {"n": "null", "t": "boolean", "0": "number", " ": "string", "[": "array", "{": "object"}
 
-# Every field is parsed as text, which any JSON value can be. What a line is thus never depends on a field's type.
-MEMBERS = f"struct<{', '.join(f'{name}: string' for name in POST_FIELDS)}, _seal: string>"
-
-# The text of any value but a string. A number beyond the range of a double comes out in quotation marks.
-NOT_A_STRING = r'\A(?:[\[{]|(?:true|false|"-?Infinity"|-?[0-9][0-9.E-]*+)\z)'
-# What a line must hold to have the string "true" or "false": that string, or an escaped small letter.
-QUOTED_BOOLEAN_SIGNS = ('"true"', '"false"', r"\u006", r"\u007")
+# Every field is parsed as text, which any JSON value can be, so what a line is never depends on a field's type.
+# The names start with a space, as all strings of a marked line do.
+MEMBERS = f"struct<{', '.join(f'` {name}`: string' for name in POST_FIELDS)}, _seal: string>"
 
 
 def read_dump_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -52,23 +46,19 @@ def parse_posts(lines: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS)) ->
     """Add ``status`` and the typed post ``fields`` to every line. The fields are null unless it is a post.
 
     A value of another type than its column's becomes null, in that column alone; an integer may be quoted.
-    Types are plain from the values' texts on most lines. Only the others are parsed a second time.
     """
-    texts = {name: F.col("_object")[name] for name in fields}
-    doubts = [texts[name].rlike(NOT_A_STRING) for name in fields if POST_FIELDS[name] == "string"]
-    doubts += [F.col("line").contains(sign) for sign in QUOTED_BOOLEAN_SIGNS]
-    marked = F.from_json(_with_marked_strings(), ", ".join(f"` {name}` string" for name in fields))
-    second_parse = F.when(F.col("_object").isNotNull() & reduce(or_, doubts), marked)
-    parsed = _with_object(spread(lines)).withColumn("_marked", F.explode_outer(F.array(second_parse)))
 
     def typed(name: str) -> Column:
-        text, is_string = texts[name], F.col("_marked")[f" {name}"].startswith(" ")
-        if POST_FIELDS[name] == "string":
-            return F.when(~is_string.eqNullSafe(False), text)
+        value = F.col("_object")[f" {name}"]
         if POST_FIELDS[name] == "boolean":
-            return F.when(~is_string.eqNullSafe(True) & text.isin("true", "false"), text == "true")
-        return F.when(text.rlike(r"\A-?[0-9]++\z"), text.try_cast("bigint"))
-
+            return F.when(value.isin("true", "false"), value == "true")
+        if POST_FIELDS[name] == "bigint":
+            return F.when(value.rlike(r"\A ?-?[0-9]++\z"), value.try_cast("bigint"))
+        # Marking alters a string that holds a quotation mark. Those few are read again from the line itself.
+        unmarked = F.when(value.contains('"'), F.from_json("line", f"{name} string")[name])
+        return F.when(value.startswith(" "), F.coalesce(unmarked, F.substr(value, F.lit(2))))
+
+    parsed = _with_object(spread(lines))
     status = (
         F.when(F.col("_object").isNotNull(), POST).when(F.col("line").rlike(r"\A[ \t\r\n]*+\z"), BLANK).otherwise(BAD)
     )
@@ -94,7 +84,7 @@ def _with_marked_strings() -> Column:
 
 
 def _with_object(lines: DataFrame) -> DataFrame:
-    """Add ``_object``: the post's fields as text if the line is exactly one valid JSON object, else null.
+    """Add ``_object``: the marked text of the post's fields if the line is exactly one valid JSON object, else null.
 
     Spark's parser stops after the first value and ignores whatever follows. The line is therefore parsed
     as the middle of three array items, which it is only if it is one whole value. Its neighbours carry the
@@ -102,7 +92,7 @@ def _with_object(lines: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("line").cast("string")
     neighbour = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
-    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", neighbour, "line", neighbour), F.lit("]}"))
+    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", neighbour, _with_marked_strings(), neighbour), F.lit("]}"))
     envelope = F.from_json(wrapped, f"items array<{MEMBERS}>, error string", STRICT_JSON)
     # Filters cannot move below a generator. Without it, each would be given its own copy of the parse.
     parsed = lines.select("*", F.explode_outer(F.array(envelope)).alias("_envelope"))

@@ -43,6 +43,7 @@ def test_a_post_is_exactly_one_strict_json_object(spark):
         ("title", {json.dumps('é "🙂"\n'): 'é "🙂"\n', '""': "", "12": None, "false": None, "{}": None, "null": None}),
         ("title", {'{"x":1,"x":2}': None, "1E400": None, "-1.5e-9": None, "[]": None, "-0": None, "1e21": None}),
         ("title", {json.dumps(text): text for text in ("12", "true", "{}", '[1] "a" b', '"Infinity"', " ")}),
+        ("title", {r'"a\u0022 b \\u0022 \" c"': 'a" b \\u0022 " c'}),
         ("over_18", {"true": True, "false": False, '"true"': None, r'"\u0074rue"': None, "1": None}),
     ],
 )
@@ -69,8 +70,7 @@ def test_census_tells_strings_from_what_they_look_like(spark):
 
 def test_filters_do_not_multiply_the_parse(spark, odd_dir):
     posts = parse_posts(spark.read.parquet(f"{odd_dir}/dump_lines.parquet")).where("status = 'post' AND score > 0")
-    # One parse for every line, and one for the lines that leave a type in doubt.
-    assert plan_of(posts).count("from_json(") == 2
+    assert plan_of(posts).count("from_json(StructField(items") == 1
 
 
 def test_line_ids_do_not_depend_on_how_files_are_split(spark, tmp_path):
