@@ -1,5 +1,6 @@
 """Verifying on the words themselves which passages of one excerpt are near copies of passages of another."""
 
+import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -35,11 +36,26 @@ class PassageRule:
         return self.min_words - self.shingle_words + 1
 
     def passages(self, words: Sequence[bytes], source_words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-        """The ranges of ``words`` that repeat a passage of ``source_words``."""
+        """The ranges of ``words`` that repeat a passage of ``source_words``. They cover every exact copy."""
         if words == source_words:
             yield from [(0, len(words))] * (len(words) >= self.min_words)
             return
         shingles, source = (list(shingles_of(own, self.shingle_words)) for own in (words, source_words))
+        unexplained = bytearray(map(set(source).__contains__, shingles))
+        shared = bytes(unexplained)
+        for start, stop in self._aligned(shingles, source):
+            unexplained[start:stop] = bytes(stop - start)
+            yield start, stop + self.shingle_words - 1
+        # Shingles that recur within the source can lead the alignment astray, but not a plain comparison.
+        stretches = [found.span() for found in re.finditer(b"\1{%d,}" % self.min_shingles, shared)]
+        if stretches := [(start, stop) for start, stop in stretches if any(unexplained[start:stop])]:
+            known = set(shingles_of(source_words, self.min_words))
+            for start, stop in stretches:
+                sequences = enumerate(shingles_of(words[start : stop + self.shingle_words - 1], self.min_words), start)
+                yield from ((at, at + self.min_words) for at, sequence in sequences if sequence in known)
+
+    def _aligned(self, shingles: list[bytes], source: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The longest ranges of shingles that are similar enough to the source's range that they line up with."""
         for chain in self._chains(_shared_runs(shingles, source)):
             covered = 0
             for run, reach in zip(chain, self._reaches(chain)):
@@ -49,7 +65,7 @@ class PassageRule:
                     own, other = set(shingles[run.start : last.stop]), set(source[run.source_start : last.source_stop])
                     if len(own & other) >= self.similarity * len(own | other):
                         covered = last.stop
-                        yield run.start, last.stop + self.shingle_words - 1
+                        yield run.start, last.stop
 
     def _chains(self, runs: Iterator[Run]) -> Iterator[list[Run]]:
         """Group the runs that follow one another in both excerpts, with less than a passage between them."""

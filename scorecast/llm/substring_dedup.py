@@ -5,17 +5,19 @@
 3. An interval join keeps the stretches where enough hash functions point to the same place of one source.
 4. These candidates are verified on their words.
 
-Step 2 can point to a document that shares the min-hash but not the passage. So that it hides no copy, the
-subsequences of shared windows that step 4 has left standing are also compared with one another by digest.
+Step 2 can point to a document that shares the min-hash but not the passage. So that it hides no exact copy,
+the subsequences still in doubt after step 4 are compared with one another by digest. A subsequence is in doubt
+if all its windows are shared, unless all are the earliest: then every copy of it has been led here by step 2.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecast.llm.arrays import offsets_of, run_bounds, text_portions
@@ -42,6 +44,8 @@ PORTION_BYTES = 2 << 20
 # A window's first start and its number of further starts travel as one number.
 EXTENT_BITS = 16
 WORD = r"[^\x20\x09-\x0D]+"
+WINDOW_SCHEMA = "doc_id long, extent long, followed boolean, follower long, key long"
+SPAN_SCHEMA = "doc_id long, version int, start int, stop int, key long, rest long, follower long"
 SOURCE = ["source_id", "source_start", "source_stop"]
 
 
@@ -71,56 +75,56 @@ def find_repeated_passages(
     sequence of ``rule.min_words`` words is left standing in two documents. Near copies are found with the
     probability of the min-hashes, provided that their source is the first document with those min-hashes.
     """
-    windows = materialize(_shared_windows(docs, rule, hashes), "shared-windows")
-    candidates = materialize(_interval_join(_linked_to_earliest(windows), rule, agreeing), "candidates")
+    windows = _linked_windows(docs, rule, hashes)
+    links = windows.where(F.col("doc_id") != F.col("source_id"))
+    candidates = materialize(_interval_join(links, rule, agreeing), "candidates")
     to_verify = join_lookup(candidates, _excerpts(docs, candidates), SOURCE, "inner").drop(*SOURCE)
-    # The windows of any one hash function cover every subsequence, so the first function's are enough.
-    to_digest = windows.where(F.col("key") % 2 != 0).select(
-        "doc_id", F.col("first").alias("start"), (F.col("last") + rule.min_words).alias("stop")
-    )
-    work = with_texts(docs, to_verify.unionByName(to_digest, allowMissingColumns=True))
-    spans = work.select(F.col("doc_id").cast("long"), text_version().alias("version"), "text", "wanted").mapInArrow(
-        partial(_examine, rule), "doc_id long, version int, start int, stop int, key long, rest int, follower long"
-    )
+    later = (F.col("doc_id") != F.col("source_id")) | (F.col("first") != F.col("source_first"))
+    shared = windows.select("doc_id", "first", F.col("last") + 1, later).toDF("doc_id", "start", "stop", "later")
+    work = with_texts(docs, to_verify.unionByName(shared, allowMissingColumns=True))
+    work = work.where(F.size("wanted") >= agreeing).withColumn("doc_id", F.col("doc_id").cast("long"))
+    spans = work.withColumn("version", text_version()).mapInArrow(partial(_examine, rule, hashes), SPAN_SCHEMA)
     earliest = F.min("doc_id").over(Window.partitionBy("key", "rest", "follower"))
     repeated = spans.withColumn("repeated", F.col("follower").isNotNull() | (earliest < F.col("doc_id")))
     return _merged(repeated.where("repeated"))
 
 
-def _shared_windows(docs: DataFrame, rule: PassageRule, hashes: int) -> DataFrame:
-    """The windows whose min-hash ``key`` occurs in several documents. Keys of the first hash function are odd."""
-    windows = identified_texts(docs).mapInArrow(
-        partial(_windows, rule, hashes), "doc_id long, extent long, followed boolean, follower long, key long"
-    )
-    alike = Window.partitionBy("key", "follower")
-    shared = F.col("followed") | (F.min("doc_id").over(alike) != F.max("doc_id").over(alike))
-    first = F.shiftright("extent", EXTENT_BITS).cast("int")
-    last = first + (F.col("extent") % (1 << EXTENT_BITS)).cast("int")
-    kept = windows.withColumn("shared", shared).where("shared")
-    return kept.select("key", "doc_id", first.alias("first"), last.alias("last"))
-
-
-def _linked_to_earliest(windows: DataFrame) -> DataFrame:
-    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "first", "last")).alias("source"))
-    links = join_lookup(windows, earliest, ["key"], "inner").where(F.col("doc_id") != F.col("source.doc_id"))
-    return links.select("doc_id", "first", "last", "source.*").toDF(
-        "doc_id", "first", "last", "source_id", "source_first", "source_last"
-    )
+def _linked_windows(docs: DataFrame, rule: PassageRule, hashes: int) -> DataFrame:
+    """The windows whose min-hash occurs in several documents, each with the earliest window that has it.
+
+    Most learn it in the one shuffle of all windows. Followers (see :func:`_repeats_within`) look it up afterwards.
+    """
+    windows = identified_texts(docs).mapInArrow(partial(_windows, rule, hashes), WINDOW_SCHEMA)
+    alike = Window.partitionBy("key", "follower").orderBy("doc_id", "extent")
+    alike = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    source = {"source_id": F.first("doc_id").over(alike), "source_extent": F.first("extent").over(alike)}
+    met = windows.withColumns({**source, "latest": F.last("doc_id").over(alike)})
+    met = materialize(met.where("followed OR source_id != latest").drop("latest"), "shared-windows")
+    direct, followers = met.where("follower IS NULL"), met.where("follower IS NOT NULL").drop(*source)
+    sources = direct.where("followed").select("key", *source).distinct()
+    linked = direct.unionByName(materialize(join_lookup(followers, sources, ["key"], "inner"), "following-windows"))
+
+    def unpacked(side: str) -> list[Column]:
+        first, further = F.shiftright(f"{side}extent", EXTENT_BITS), F.col(f"{side}extent") % (1 << EXTENT_BITS)
+        return [first.cast("int").alias(f"{side}first"), (first + further).cast("int").alias(f"{side}last")]
+
+    return linked.select("doc_id", *unpacked(""), "source_id", *unpacked("source_"))
 
 
 def _interval_join(links: DataFrame, rule: PassageRule, agreeing: int) -> DataFrame:
     """Word ranges of a document and of its source, around subsequences on which enough hash functions agree.
 
-    Links that lie close together in both documents form a stretch. One function's windows never overlap,
-    so the number of windows over a start is the number of functions that agree on it.
+    Links form a stretch if they shift the text by a similar distance and lie close together. One function's
+    windows never overlap, so the number of windows over a start is the number of functions that agree on it.
     """
-    in_order = Window.partitionBy("doc_id", "source_id").orderBy("first", "last", "source_first")
-    first, shift, margin = F.col("first"), F.col("first") - F.col("source_first"), rule.min_words
-    leap = F.greatest(first - F.lag(first).over(in_order), F.abs(shift - F.lag(shift).over(in_order)))
+    margin, groups = rule.min_words, ["doc_id", "source_id"]
+    for group, value in {"diagonal": F.col("first") - F.col("source_first"), "stretch": F.col("first")}.items():
+        in_order = Window.partitionBy(*groups).orderBy("value")
+        opens = F.col("value") - F.lag("value").over(in_order) > 2 * margin
+        links = links.withColumn("value", value).withColumn("opens", opens)
+        links, groups = links.withColumn(group, F.count_if("opens").over(in_order)), [*groups, group]
     stretches = (
-        links.withColumn("opens", leap > 2 * margin)
-        .withColumn("stretch", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "source_id", "stretch")
+        links.groupBy(*groups)
         .agg(
             F.greatest(F.min("first") - margin, F.lit(0)).alias("start"),
             (F.max("last") + 2 * margin).alias("stop"),
@@ -167,47 +171,64 @@ def _windows(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch])
         offsets, tokens = offsets_of(np.array([len(own) for own in tokens])), np.concatenate(tokens)
         found = [compact_windows(permuted(tokens, number), offsets, rule.min_shingles) for number in range(hashes)]
         texts, minima, first, last = map(np.concatenate, zip(*found))
-        keys = minima.view(np.int64) & ~1 | (np.arange(len(minima)) < len(found[0][0]))
-        ids = docs["doc_id"].to_numpy()[texts]
+        keys, ids = minima.view(np.int64), docs["doc_id"].to_numpy()[texts]
         followed, follower = _repeats_within(keys, ids)
         columns = [ids, first << EXTENT_BITS | last - first, followed, pa.array(ids, mask=~follower), keys]
         yield pa.record_batch(columns, ["doc_id", "extent", "followed", "follower", "key"])
 
 
-def _examine(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examine(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans that are known to repeat, which have a ``follower``, and digests of the subsequences still in doubt."""
     for docs in _portions(batches):
-        texts = docs["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
-        found = [_examine_text(rule, text, wanted.as_py()) for text, wanted in zip(texts, docs["wanted"])]
-        rows = np.repeat(np.arange(len(docs)), [len(spans) for spans, _ in found])
-        spans, digests = map(np.concatenate, zip(*found))
-        ids, keys, rest = docs["doc_id"].to_numpy()[rows], digests[:, 0], digests[:, 1].astype(np.int32)
-        follower = ~digests.any(axis=1) | _repeats_within(keys, ids)[1]
-        columns = [ids, docs["version"].take(rows), *spans.T.astype(np.int32), keys, rest, pa.array(ids, mask=~follower)]
-        yield pa.record_batch(columns, ["doc_id", "version", "start", "stop", "key", "rest", "follower"])
-
-
-def _examine_text(rule: PassageRule, text: bytes, wanted: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        texts, wanted = docs["text"].cast(pa.large_binary()).fill_null(b""), docs["wanted"].flatten()
+        ranges = np.stack([wanted.field("start").to_numpy(), wanted.field("stop").to_numpy()], axis=1)
+        excerpts, later = wanted.field("excerpt"), wanted.field("later").fill_null(False).to_numpy(zero_copy_only=False)
+        is_window, found = excerpts.is_null().to_numpy(zero_copy_only=False), []
+        for row, (low, high) in enumerate(pairwise(offsets_of(docs["wanted"].value_lengths().to_numpy()))):
+            own = ranges[low:high]
+            in_doubt = _starts_in_doubt(own[is_window[low:high]], own[later[low:high]], hashes)
+            candidates = {(*ranges[at], excerpts[at].as_py()) for at in low + np.flatnonzero(~is_window[low:high])}
+            if candidates or len(in_doubt):
+                spans, digests = _examine_text(rule, texts[row].as_py(), candidates, in_doubt)
+                found.append((np.full(len(spans), row), spans, digests))
+        if found:
+            rows, spans, digests = map(np.concatenate, zip(*found))
+            ids = docs["doc_id"].to_numpy()[rows]
+            follower = pa.array(ids, mask=digests.any(axis=1) & ~_repeats_within(digests[:, 0], ids)[1])
+            columns = [ids, docs["version"].take(rows), *spans.T.astype(np.int32), *digests.T, follower]
+            yield pa.record_batch(columns, ["doc_id", "version", "start", "stop", "key", "rest", "follower"])
+
+
+def _starts_in_doubt(shared: np.ndarray, later: np.ndarray, hashes: int) -> np.ndarray:
+    """The starts that lie in a shared window of every hash function, and in one that is not the earliest."""
+    size = shared.max(initial=0) + 1
+
+    def depth(ranges: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.bincount(ranges[:, 0], minlength=size) - np.bincount(ranges[:, 1], minlength=size))
+
+    return np.flatnonzero((depth(shared) >= hashes) & (depth(later) > 0))
+
+
+def _examine_text(
+    rule: PassageRule, text: bytes, candidates: set[tuple[int, int, bytes]], in_doubt: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Byte spans with a 128-bit digest each: verified passages, whose digest is zero, then doubtful subsequences."""
-    bounds = word_starts(text)
+    bounds, length = word_starts(text), rule.min_words
     count = len(bounds) - 1
 
     def words(start: int, stop: int) -> list[bytes]:
         return words_of(text[bounds[min(start, count)] : bounds[min(stop, count)]])
 
-    doubtful, passages = np.zeros(max(0, count - rule.min_words + 1), bool), []
-    for start, stop, excerpt in {(item["start"], item["stop"], item["excerpt"]) for item in wanted}:
-        if excerpt is None:
-            doubtful[start : stop - rule.min_words + 1] = True
-        else:
-            passages += [(start + low, start + high) for low, high in rule.passages(words(start, stop), words_of(excerpt))]
-    for start, stop in passages:
-        doubtful[start : stop - rule.min_words + 1] = False
+    doubtful, passages = np.zeros(max(0, count - length + 1), bool), []
+    doubtful[in_doubt[in_doubt < len(doubtful)]] = True
+    for start, stop, excerpt in sorted(candidates):
+        for low, high in rule.passages(words(start, stop), words_of(excerpt)):
+            passages.append((start + low, start + high))
+            doubtful[start + low : start + high - length + 1] = False
     digests = bytearray(16 * len(passages))
     for first, beyond in np.flatnonzero(np.diff(doubtful, prepend=False, append=False)).reshape(-1, 2):
-        sequences = shingles_of(words(first, beyond + rule.min_words - 1), rule.min_words)
-        digests += b"".join(map(xxhash.xxh3_128_digest, sequences))
-    ranges = [np.array(passages, np.int64).reshape(-1, 2), np.flatnonzero(doubtful)[:, None] + [0, rule.min_words]]
+        digests += b"".join(map(xxhash.xxh3_128_digest, shingles_of(words(first, beyond + length - 1), length)))
+    ranges = [np.array(passages, np.int64).reshape(-1, 2), np.flatnonzero(doubtful)[:, None] + [0, length]]
     return bounds[np.concatenate(ranges)], np.frombuffer(digests, np.int64).reshape(-1, 2)
 
 

@@ -58,6 +58,14 @@ def test_a_passage_must_be_long_and_similar_enough(length, edits, expected):
     assert list(PassageRule().passages(words, source)) == expected
 
 
+@settings(max_examples=300, deadline=None)
+@given(*[st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=40)] * 2)
+def test_no_exact_copy_escapes_in_repetitive_text(words, source):
+    passages = list(PassageRule(min_words=5, shingle_words=2).passages(words, source))
+    copied = [at for at in range(len(words) - 4) if b"".join(words[at : at + 5]) in b"".join(source)]
+    assert {at + step for at in copied for step in range(5)} <= {at for span in passages for at in range(*span)}
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_the_query_leaves_no_passage_twice_and_cuts_only_what_was_there_before(spark, data_root):
     texts = sample_texts(data_root, "sf0.01")
@@ -79,7 +87,7 @@ def test_the_query_leaves_no_passage_twice_and_cuts_only_what_was_there_before(s
 def test_planted_passages_go_and_everything_else_stays(spark):
     common, short, long = prose(51, "common"), prose(49, "short"), prose(150_000, "long")
     around = {doc_id: (prose(doc_id, f"a{doc_id}"), prose(30, f"b{doc_id}") + " " + short) for doc_id in range(1, 80)}
-    rows = [(doc_id, f"{before} {common.replace('e', 'E', doc_id)}\n{after}") for doc_id, (before, after) in around.items()]
+    rows = [(at, f"{before} {common.replace('e', 'E', at)}\n{after}") for at, (before, after) in around.items()]
     expected = [rows[0], *[(doc_id, " ".join(rest)) for doc_id, rest in around.items() if doc_id > 1]]
     untouched = [*enumerate(ODD_TEXTS, 100), *[(200, prose(80, "twice"))] * 2, (201, prose(90, "same id")), (300, long)]
     untouched += [(400, "la " * 5000)]
@@ -105,5 +113,17 @@ def test_near_copies_are_found_and_fragments_in_earlier_documents_hide_no_exact_
     assert sum(found[doc_id + 100] == f"{prose(20, f't{doc_id}')} end{doc_id}" for doc_id in range(100, 200)) >= 95
 
 
+def test_no_sequence_survives_twice_among_shuffled_phrases(spark):
+    draw, phrases = random.Random(9), [prose(6 + number % 17, number) for number in range(12)]
+    texts = {doc_id: " ".join(draw.choices(phrases, k=15)) for doc_id in range(300)}
+    earlier = set()
+    for doc_id, spans in sorted(rows_of(remove_repeated_passages(documents(spark, texts)), "doc_id", "removed_spans")):
+        data = texts[doc_id].encode()
+        edges = [0, *[edge for span in spans for edge in span.values()], len(data)]
+        standing = {run for low, high in zip(edges[::2], edges[1::2]) for run in sequences(data[low:high].decode(), 50)}
+        assert not standing & earlier
+        earlier |= standing
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
