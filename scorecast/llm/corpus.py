@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecast.frames import quoted
-from scorecast.sources.files import child
-from scorecast.sources.scratch import scratch_folder
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -17,16 +15,6 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute a frame once into a table in the shared folder, where it outlives any executor.
-
-    Unlike a checkpoint, the table is read by column and has a true size, on which later joins are planned.
-    """
-    path = child(scratch_folder(rows.sparkSession, purpose), "rows")
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would compute it anew in each call of a lambda."""
     return F.transform(F.array(value), lambda computed: body(computed))[0]

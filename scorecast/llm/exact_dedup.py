@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorecast.llm.corpus import identified_texts, materialize
+from scorecast.llm.corpus import identified_texts
 from scorecast.operators.joins import join_lookup
+from scorecast.sources.scratch import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
 # A group of copies is compared in slices of about this many rows, so no task receives a large group whole.

@@ -3,17 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorecast.llm.corpus import (
-    apply_cuts,
-    between_cuts,
-    cut_size,
-    identified_texts,
-    let,
-    materialize,
-    text_version,
-    with_texts,
-)
+from scorecast.llm.corpus import apply_cuts, between_cuts, cut_size, identified_texts, let, text_version, with_texts
 from scorecast.operators.joins import join_lookup
+from scorecast.sources.scratch import materialize
 
 # Where the rolling hash finds no boundary, as in one line said over and over, a chunk ends after this many lines.
 MAX_CHUNK_LINES = 8

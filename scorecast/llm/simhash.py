@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from scorecast.llm.arrays import run_bounds, whole_groups
 from scorecast.llm.bit_slices import BITS, bits_of, close_pairs, from_bits
 from scorecast.llm.components import LINK_SCHEMA, connected_components, stars, unite
-from scorecast.llm.corpus import identified_texts, materialize
+from scorecast.llm.corpus import identified_texts
 from scorecast.llm.shingles import shingle_hashes
 from scorecast.operators.joins import join_lookup
+from scorecast.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 RADIUS = 3

@@ -22,19 +22,11 @@ from pyspark.sql import functions as F
 
 from scorecast.llm.arrays import offsets_of, run_bounds, text_portions
 from scorecast.llm.compact_windows import compact_windows, permuted
-from scorecast.llm.corpus import (
-    apply_cuts,
-    between_cuts,
-    cut_size,
-    identified_texts,
-    let,
-    materialize,
-    text_version,
-    with_texts,
-)
+from scorecast.llm.corpus import apply_cuts, between_cuts, cut_size, identified_texts, let, text_version, with_texts
 from scorecast.llm.passage_match import PassageRule
 from scorecast.llm.shingles import shingle_hashes, shingles_of, word_starts, words_of
 from scorecast.operators.joins import join_lookup
+from scorecast.sources.scratch import materialize
 
 # Two of four min-hashes agree with a probability of 0.973 at similarity 0.8, and of 0.996 at 0.9. That is for
 # a passage of the least length; a longer one has such a chance in each of its parts.
