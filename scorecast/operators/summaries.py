@@ -21,7 +21,7 @@ def summarise_batches(
     """Reduce a frame to a few summaries of fixed size, such as one covariance matrix per fold.
 
     Every task merges its own batches, a second stage merges the tasks into at most ``SHARDS`` results, and
-    only those are collected. Each step holds two summaries per group at a time, whatever the input's size.
+    those are fetched one by one. Each step holds a few summaries per group at a time, whatever the input's size.
     """
 
     def merged(parts: Iterable[dict]) -> dict:
@@ -42,4 +42,5 @@ def summarise_batches(
 
     per_task = rows.mapInArrow(summarise_task, "summaries binary").withColumn("task", F.spark_partition_id())
     shards = per_task.repartition(F.col("task") % SHARDS).sortWithinPartitions("task")
-    return merged(pickle.loads(row.summaries) for row in shards.mapInArrow(merge_tasks, "summaries binary").collect())
+    results = shards.mapInArrow(merge_tasks, "summaries binary").toLocalIterator(prefetchPartitions=True)
+    return merged(pickle.loads(row.summaries) for row in results)

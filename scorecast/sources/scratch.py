@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="scorecast-")
+        folder = make_temporary_folder(spark, tempfile.gettempdir(), "scorecast")
     # Spark applies the setting only when the application starts, and a session may name it later.
     if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
