@@ -33,6 +33,8 @@ from scorecast.sources.scratch import materialize
 HASHES = 4
 AGREEING_HASHES = 2
 PORTION_BYTES = 2 << 20
+# A longer stretch is verified in overlapping parts, so that no text is too long for a task's memory.
+CANDIDATE_WORDS = 100_000
 # A window's first start and its number of further starts travel as one number.
 EXTENT_BITS = 16
 WORD = r"[^\x20\x09-\x0D]+"
@@ -67,15 +69,19 @@ def find_repeated_passages(
     sequence of ``rule.min_words`` words is left standing in two documents. Near copies are found with the
     probability of the min-hashes, provided that their source is the first document with those min-hashes.
     """
+    if not 0 < 2 * agreeing <= hashes + 1:
+        raise ValueError("Between one and half of the hash functions may be required to agree.")
     windows = _linked_windows(docs, rule, hashes)
     links = windows.where(F.col("doc_id") != F.col("source_id"))
     candidates = materialize(_interval_join(links, rule, agreeing), "candidates")
+
     to_verify = join_lookup(candidates, _excerpts(docs, candidates), SOURCE, "inner").drop(*SOURCE)
     later = (F.col("doc_id") != F.col("source_id")) | (F.col("first") != F.col("source_first"))
     shared = windows.select("doc_id", "first", F.col("last") + 1, later).toDF("doc_id", "start", "stop", "later")
     work = with_texts(docs, to_verify.unionByName(shared, allowMissingColumns=True))
     work = work.where(F.size("wanted") >= agreeing).withColumn("doc_id", F.col("doc_id").cast("long"))
     spans = work.withColumn("version", text_version()).mapInArrow(partial(_examine, rule, hashes), SPAN_SCHEMA)
+
     earliest = F.min("doc_id").over(Window.partitionBy("key", "rest", "follower"))
     repeated = spans.withColumn("repeated", F.col("follower").isNotNull() | (earliest < F.col("doc_id")))
     return _merged(repeated.where("repeated"))
@@ -116,7 +122,7 @@ def _interval_join(links: DataFrame, rule: PassageRule, agreeing: int) -> DataFr
         links = links.withColumn("value", value).withColumn("opens", opens)
         links, groups = links.withColumn(group, F.count_if("opens").over(in_order)), [*groups, group]
     stretches = (
-        links.groupBy(*groups)
+        links.groupBy(*groups, F.floor(F.col("first") / CANDIDATE_WORDS))
         .agg(
             F.greatest(F.min("first") - margin, F.lit(0)).alias("start"),
             (F.max("last") + 2 * margin).alias("stop"),
@@ -127,7 +133,18 @@ def _interval_join(links: DataFrame, rule: PassageRule, agreeing: int) -> DataFr
         )
     )
     overlaps = F.transform("lasts", lambda last, closed: F.get("firsts", closed + agreeing - 1) <= last)
-    return stretches.where(F.array_contains(overlaps, True)).select("doc_id", "start", "stop", *SOURCE)
+    agreed = stretches.where(F.array_contains(overlaps, True))
+    return agreed.select("doc_id", "start", "stop", "source_id", *_on_grid("source_start", "source_stop"))
+
+
+def _on_grid(start: str, stop: str) -> list[Column]:
+    """A range widened to multiples of a power of two that is between a quarter and half of its length.
+
+    A source then has few distinct ranges, however many documents quote different parts of it.
+    """
+    step = F.pow(2, F.floor(F.log2(F.col(stop) - F.col(start))) - 1)
+    edges = {start: F.floor(F.col(start) / step), stop: F.ceil(F.col(stop) / step)}
+    return [(steps * step).cast("int").alias(name) for name, steps in edges.items()]
 
 
 def _excerpts(docs: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -113,6 +113,14 @@ def test_near_copies_are_found_and_fragments_in_earlier_documents_hide_no_exact_
     assert sum(found[doc_id + 100] == f"{prose(20, f't{doc_id}')} end{doc_id}" for doc_id in range(100, 200)) >= 95
 
 
+def test_every_quotation_of_one_long_source_goes(spark):
+    draw, book = random.Random(10), fresh_words(4000, "book")
+    quoted = {at: book[draw.randrange(3000) :][: draw.randint(50, 1000)] for at in range(1, 300)}
+    texts = {0: " ".join(book)} | {at: f"before{at} {' '.join(words)} after{at}" for at, words in quoted.items()}
+    found = dict(rows_of(remove_repeated_passages(documents(spark, texts)), "doc_id", "text"))
+    assert found == {0: texts[0]} | {at: f"before{at} after{at}" for at in quoted}
+
+
 def test_no_sequence_survives_twice_among_shuffled_phrases(spark):
     draw, phrases = random.Random(9), [prose(6 + number % 17, number) for number in range(12)]
     texts = {doc_id: " ".join(draw.choices(phrases, k=15)) for doc_id in range(300)}
