@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine, from an inverted multi-index that is spread over the cluster."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ NEIGHBOURS = 5
 MAX_CENTROIDS = 1024
 CELL_ROWS = 8
 # One task reranks a block of queries against a shard of consecutive cells. A crowded cell spans several shards.
-SHARD_ROWS = 8192
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1024, 8192
 BLOCK_QUERIES = 512
 SCORED_SCHEMA = "query_id long, vec_id long, cell int, score double"
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
@@ -89,11 +89,17 @@ def build_index(
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, shard_rows: int = SHARD_ROWS, block_queries: int = BLOCK_QUERIES
+    index: VectorIndex, queries: DataFrame, shard_rows: int | None = None, block_queries: int = BLOCK_QUERIES
 ) -> DataFrame:
-    """Send each query to the shards that hold its nearest cells, and rerank those cells' entries exactly."""
+    """Send each query to the shards that hold its nearest cells, and rerank those cells' entries exactly.
+
+    Unless ``shard_rows`` is given, a small index is cut finer, to occupy more tasks. No result depends on that.
+    """
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_rows = shard_rows or int(np.clip(index.cell_sizes.sum() // tasks, MIN_SHARD_ROWS, MAX_SHARD_ROWS))
     length = index.quantizer.first.shape[1] + index.quantizer.second.shape[1]
-    visits = materialize(_visits(_usable(queries).where(F.size("vector") == length), index, shard_rows), "visits")
+    dealt = _usable(queries).where(F.size("vector") == length)
+    visits = materialize(_visits(dealt, index, shard_rows), "visits")
     loads = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks")), "loads")
     asking = join_lookup(visits, loads, ["shard"], "inner").withColumn(
         "block", F.pmod(F.xxhash64("query_id"), "blocks")
@@ -183,7 +189,9 @@ def _rerank(block: pa.Table, shard: pa.Table, neighbours: int) -> pa.Table:
     return _nearest(ids, _matrix(block), shard, map(entries_of, block["cells"]), neighbours)
 
 
-def _nearest(query_ids: list[int], queries: np.ndarray, entries: pa.Table, selections, neighbours: int) -> pa.Table:
+def _nearest(
+    query_ids: list[int], queries: np.ndarray, entries: pa.Table, selections: Iterable, neighbours: int
+) -> pa.Table:
     """For each query, the best of its selection of entries. Equal vectors get equal scores, bit for bit."""
     ids, vectors, everything = entries["vec_id"].to_numpy(), _matrix(entries), np.arange(len(entries))
     lengths = lengths_of(vectors)
