@@ -46,10 +46,10 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = WordMemo(codec.encode)
-        for texts in batches:
-            for portion in text_portions(texts, PORTION_BYTES):
-                yield memo.encode(texts[portion]).cast(pa.binary())
+        with WordMemo(codec.encode) as memo:
+            for texts in batches:
+                for portion in text_portions(texts, PORTION_BYTES):
+                    yield memo.encode(texts[portion]).cast(pa.binary())
 
     return _with_token_count(docs.withColumn("ids", ids_of("text")))
 
@@ -76,11 +76,11 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.arrow_udf("ids binary, decoded string")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = WordMemo(codec.encode)
-        for texts in batches:
-            for portion in text_portions(texts, PORTION_BYTES):
-                ids = memo.encode(texts[portion])
-                yield pa.StructArray.from_arrays([ids.cast(pa.binary()), codec.decode(ids)], ["ids", "decoded"])
+        with WordMemo(codec.encode) as memo:
+            for texts in batches:
+                for portion in text_portions(texts, PORTION_BYTES):
+                    ids = memo.encode(texts[portion])
+                    yield pa.StructArray.from_arrays([ids.cast(pa.binary()), codec.decode(ids)], ["ids", "decoded"])
 
     both = there_and_back("text")
     return _with_token_count(docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]}))

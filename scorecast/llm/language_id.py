@@ -22,7 +22,7 @@ from scorecast.sources.scratch import materialize
 UNDETERMINED = "und"
 # A text is parsed in consecutive lanes of this many bytes, so that short and long texts advance side by side.
 LANE_BYTES = 256
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1 << 20
 SPACE = 0x20
 # ASCII digits, signs and white space say little about the language and all count as a space.
 FOLDED_BYTES = np.array([byte if byte > 0x7F or chr(byte).isalpha() else SPACE for byte in range(256)], np.uint8)

@@ -31,10 +31,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
     codec = BytePairCodec.from_file(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(codec.encode)
-        for batch in batches:
-            for portion in text_portions(batch["text"], PORTION_BYTES):
-                yield _pieces(batch["doc_id"][portion], memo.encode(batch["text"][portion]), capacity, end_id)
+        with WordMemo(codec.encode) as memo:
+            for batch in batches:
+                for portion in text_portions(batch["text"], PORTION_BYTES):
+                    yield _pieces(batch["doc_id"][portion], memo.encode(batch["text"][portion]), capacity, end_id)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECE_SCHEMA)
 

@@ -31,6 +31,14 @@ class WordMemo:
         self._encode_words = encode_words
         self._words = self._ids = pa.array([], pa.large_binary())
 
+    def __enter__(self) -> "WordMemo":
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Hand the memory back. The Python worker lives on, and its next task may need memory of another kind."""
+        self._words = self._ids = pa.array([], pa.large_binary())
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A null text has none."""
         data, offsets = bytes_of(texts)
