@@ -1,3 +1,3 @@
 """Predict the score of forum posts on Spark, from raw monthly dumps to tuned and saved models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
