@@ -98,7 +98,8 @@ def search(
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard_rows = shard_rows or int(np.clip(index.cell_sizes.sum() // tasks, MIN_SHARD_ROWS, MAX_SHARD_ROWS))
     length = index.quantizer.first.shape[1] + index.quantizer.second.shape[1]
-    dealt = _usable(queries).where(F.size("vector") == length)
+    # A query is few bytes but a long walk, so its partitions must not be merged by their size.
+    dealt = _usable(queries).where(F.size("vector") == length).repartition(tasks, F.xxhash64("vec_id"))
     visits = materialize(_visits(dealt, index, shard_rows), "visits")
     loads = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks")), "loads")
     asking = join_lookup(visits, loads, ["shard"], "inner").withColumn(
