@@ -60,16 +60,21 @@ def without_white_space(text: Column) -> Column:
 
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
-    """Group by the content itself: within each slice first, so that a group's last step sees a row per slice."""
+    """Group by the content itself, within each slice first.
+
+    Only a summary of each slice goes on to meet the others. The verdict returns to where its members lie.
+    """
     preference = F.struct((-F.col("length")).alias("brevity"), "doc_id")
     slices = suspects.groupBy("content", "slice").agg(
-        F.min(preference).alias("best"), F.collect_list("doc_id").alias("members")
+        F.min(preference).alias("best"), F.count("*").alias("size"), F.collect_list("doc_id").alias("members")
     )
-    same_bytes = Window.partitionBy("content")
-    groups = slices.select(
-        "members",
-        F.min("best").over(same_bytes)["doc_id"].alias("keep_id"),
-        F.sum(F.size("members")).over(same_bytes).alias("group_size"),
+    slices = materialize(slices.withColumn("slice", F.monotonically_increasing_id()), "slices")
+    groups = slices.groupBy("content").agg(
+        F.min("best")["doc_id"].alias("keep_id"),
+        F.sum("size").alias("group_size"),
         F.sha2("content", 256).alias("text_sha256"),
+        F.collect_list("slice").alias("slices"),
     )
-    return groups.select(F.explode("members").alias("doc_id"), "keep_id", "group_size", "text_sha256")
+    verdicts = groups.select(F.explode("slices").alias("slice"), "keep_id", "group_size", "text_sha256")
+    judged = slices.select("slice", "members").join(verdicts, "slice")
+    return judged.select(F.explode("members").alias("doc_id"), "keep_id", "group_size", "text_sha256")

@@ -1,5 +1,8 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.helpers import plan_of
 
@@ -15,3 +18,17 @@ def uses_python(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return lambda rows: any(node in plan for plan in [*plans, plan_of(rows)] for node in ("Python", "Arrow", "Pandas"))
+
+
+@pytest.fixture
+def largest_task_share(spark, no_broadcast):
+    """Tells which share of a result its busiest task makes. Small partitions are not merged meanwhile."""
+
+    def share(rows) -> float:
+        # All columns are fetched, or Spark would skip the steps that compute them.
+        sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+        return max(sizes.values()) / sizes.total()
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield share
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

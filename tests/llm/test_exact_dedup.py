@@ -52,3 +52,9 @@ def test_the_query_equals_its_sql(spark, data_root):
     expected, found = connection.sql(queries.EXACT_COPIES_SQL), queries.exact_copies(spark, f"{data_root}/sf0.01")
     assert found.columns == list(expected.columns)
     assert_same_rows(found, expected.fetchall())
+
+
+def test_no_task_receives_all_members_of_a_large_group(spark, largest_task_share):
+    found = find_exact_copies(documents(spark, dict.fromkeys(range(3000), "the same text")), slice_rows=50)
+    assert {(row.keep_id, row.group_size) for row in found.collect()} == {(0, 3000)}
+    assert largest_task_share(found) < 0.4
