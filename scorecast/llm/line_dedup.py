@@ -1,5 +1,7 @@
 """Removing blocks of lines that recur in the corpus, by content-defined chunking in DataFrame operations alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,12 +42,25 @@ def find_repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
         return F.transform(own, lambda chunk: chunk.withField("content", content(chunk)))
 
     contents = with_texts(docs, chunks).select("doc_id", F.inline(let(_lines(), with_content)))
-    # Equal bytes are grouped within each task first, so a very common chunk travels once per task.
-    places = F.collect_set(F.struct("doc_id", "version", "start", "stop")).alias("places")
-    by_task = contents.withColumn("task", F.spark_partition_id()).groupBy("content", "task").agg(places)
-    first = F.min(F.array_min("places")).over(Window.partitionBy("content"))
-    occurrences = by_task.select(first.alias("first"), "places").withColumn("place", F.explode("places"))
-    return occurrences.where(F.col("place") != F.col("first")).select("place.*").distinct()
+    return later_occurrences(contents, ["doc_id", "version", "start", "stop"]).distinct()
+
+
+def later_occurrences(rows: DataFrame, place_columns: Sequence[str]) -> DataFrame:
+    """The places whose ``content`` also occurs, byte for byte, at a smaller place.
+
+    Equal contents are grouped within each task first, which settles all places but the task's smallest. Only
+    that one goes on to meet the other tasks', so even the commonest content brings one row per task together.
+    """
+    place = F.struct(*place_columns)
+    by_task = rows.withColumn("task", F.spark_partition_id()).groupBy("content", "task")
+    by_task = by_task.agg(F.min(place).alias("smallest"), F.collect_set(place).alias("places"))
+    settled = F.col("place") != F.col("smallest")
+    places = by_task.withColumn("place", F.explode("places")).select(
+        "place", F.when(~settled, F.col("content")).alias("content"), F.when(settled, F.col("task")).alias("settled_in")
+    )
+    smallest = F.min("place").over(Window.partitionBy("content", "settled_in"))
+    later = places.withColumn("later", F.col("settled_in").isNotNull() | (F.col("place") != smallest))
+    return later.where("later").select("place.*")
 
 
 def _lines() -> Column:
