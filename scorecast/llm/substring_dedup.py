@@ -2,11 +2,13 @@
 
 1. Under each of several hash functions, a text's subsequences are grouped into compact windows by min-hash.
 2. Every window is joined to the earliest document's window with its min-hash, never to all of them.
-3. An interval join keeps the stretches where enough hash functions point to the same place of one source.
-4. These candidates are verified on their words.
+3. That document may share one common phrase and nothing else. So wherever two overlapping windows lead to
+   different places, their overlap is joined to the earliest subsequences that have both min-hashes.
+4. An interval join keeps the stretches where enough hash functions point to the same place of one source.
+5. These candidates are verified on their words.
 
-Step 2 can point to a document that shares the min-hash but not the passage. So that it hides no exact copy,
-the subsequences still in doubt after step 4 are compared with one another by digest. A subsequence is in doubt
+Even a document that shares two min-hashes need not share the passage. So that it hides no exact copy, the
+subsequences still in doubt after step 5 are compared with one another by digest. A subsequence is in doubt
 if all its windows are shared, unless all are the earliest: then every copy of it has been led here by step 2.
 """
 
@@ -37,6 +39,8 @@ PORTION_BYTES = 2 << 20
 CANDIDATE_WORDS = 100_000
 # A window's first start and its number of further starts travel as one number.
 EXTENT_BITS = 16
+# The lowest bits of a window's key tell its hash function, and the others its min-hash.
+FUNCTION_MASK = 0xFF
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_SCHEMA = "doc_id long, extent long, followed boolean, follower long, key long"
 SPAN_SCHEMA = "doc_id long, version int, start int, stop int, key long, rest long, follower long"
@@ -67,12 +71,13 @@ def find_repeated_passages(
     Returns ``doc_id``, ``version`` and disjoint ranges of UTF-8 bytes from ``start`` to before ``stop``, each
     with the white space after it. Words are compared without regard to white space and the case of A-Z. No
     sequence of ``rule.min_words`` words is left standing in two documents. Near copies are found with the
-    probability of the min-hashes, provided that their source is the first document with those min-hashes.
+    probability of the min-hashes, provided that their source is the first to have two of those together.
     """
-    if not 0 < 2 * agreeing <= hashes + 1:
-        raise ValueError("Between one and half of the hash functions may be required to agree.")
+    if not 0 < 2 * agreeing <= hashes + 1 <= FUNCTION_MASK + 1:
+        raise ValueError(f"Between one and half of at most {FUNCTION_MASK} hash functions may be required to agree.")
     windows = _linked_windows(docs, rule, hashes)
-    links = windows.where(F.col("doc_id") != F.col("source_id"))
+    links = windows.drop("key").unionByName(_linked_overlaps(windows, hashes), allowMissingColumns=True)
+    links = links.where(F.col("doc_id") != F.col("source_id"))
     candidates = materialize(_interval_join(links, rule, agreeing), "candidates")
 
     to_verify = join_lookup(candidates, _excerpts(docs, candidates), SOURCE, "inner").drop(*SOURCE)
@@ -106,7 +111,31 @@ def _linked_windows(docs: DataFrame, rule: PassageRule, hashes: int) -> DataFram
         first, further = F.shiftright(f"{side}extent", EXTENT_BITS), F.col(f"{side}extent") % (1 << EXTENT_BITS)
         return [first.cast("int").alias(f"{side}first"), (first + further).cast("int").alias(f"{side}last")]
 
-    return linked.select("doc_id", *unpacked(""), "source_id", *unpacked("source_"))
+    return linked.select("key", "doc_id", *unpacked(""), "source_id", *unpacked("source_"))
+
+
+def _linked_overlaps(windows: DataFrame, hashes: int) -> DataFrame:
+    """The overlaps of two windows whose sources lie apart, each with the earliest overlap of the same min-hashes.
+
+    A source depends on the min-hash alone, so either all overlaps with a ``signature`` take part or none does.
+    """
+    before = Window.partitionBy("doc_id").orderBy("first", "key").rowsBetween(Window.unboundedPreceding, -1)
+    function = F.col("key").bitwiseAND(FUNCTION_MASK)
+    window = F.struct("key", "last", "source_id", "source_first", "source_last")
+    latest = [F.last(F.when(function == number, window), ignorenulls=True).over(before) for number in range(hashes)]
+    pairs = windows.withColumn("latest", F.array(*latest)).withColumn("other", F.explode("latest"))
+    apart = (F.col("source_id") != F.col("other.source_id")) | (
+        F.greatest("source_first", "other.source_first") > F.least("source_last", "other.source_last")
+    )
+    place = F.struct("doc_id", "first", F.least("last", "other.last").alias("last"))
+    overlaps = pairs.where((F.col("other.last") >= F.col("first")) & apart).select(
+        F.col("key").bitwiseXOR(F.col("other.key")).alias("signature"), place.alias("place")
+    )
+    overlaps = materialize(overlaps, "overlaps")
+    earliest = overlaps.groupBy("signature").agg(F.min("place").alias("source"), F.max("place.doc_id").alias("latest"))
+    sources = materialize(earliest.where("source.doc_id != latest").drop("latest"), "shared-overlaps")
+    linked = join_lookup(overlaps, sources, ["signature"], "inner").select("place.*", "source.*", F.lit(True))
+    return linked.toDF("doc_id", "first", "last", "source_id", "source_first", "source_last", "paired")
 
 
 def _interval_join(links: DataFrame, rule: PassageRule, agreeing: int) -> DataFrame:
@@ -114,6 +143,7 @@ def _interval_join(links: DataFrame, rule: PassageRule, agreeing: int) -> DataFr
 
     Links form a stretch if they shift the text by a similar distance and lie close together. One function's
     windows never overlap, so the number of windows over a start is the number of functions that agree on it.
+    A ``paired`` link has two functions behind it, and makes its stretch a candidate by itself.
     """
     margin, groups = rule.min_words, ["doc_id", "source_id"]
     for group, value in {"diagonal": F.col("first") - F.col("source_first"), "stretch": F.col("first")}.items():
@@ -130,10 +160,11 @@ def _interval_join(links: DataFrame, rule: PassageRule, agreeing: int) -> DataFr
             (F.max("source_last") + 2 * margin).alias("source_stop"),
             F.sort_array(F.collect_list("first")).alias("firsts"),
             F.sort_array(F.collect_list("last")).alias("lasts"),
+            F.bool_or("paired").alias("paired"),
         )
     )
     overlaps = F.transform("lasts", lambda last, closed: F.get("firsts", closed + agreeing - 1) <= last)
-    agreed = stretches.where(F.array_contains(overlaps, True))
+    agreed = stretches.where(F.col("paired") | F.array_contains(overlaps, True))
     return agreed.select("doc_id", "start", "stop", "source_id", *_on_grid("source_start", "source_stop"))
 
 
@@ -180,7 +211,8 @@ def _windows(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch])
         offsets, tokens = offsets_of(np.array([len(own) for own in tokens])), np.concatenate(tokens)
         found = [compact_windows(permuted(tokens, number), offsets, rule.min_shingles) for number in range(hashes)]
         texts, minima, first, last = map(np.concatenate, zip(*found))
-        keys, ids = minima.view(np.int64), docs["doc_id"].to_numpy()[texts]
+        functions = np.repeat(np.arange(hashes), [len(own[0]) for own in found])
+        keys, ids = minima.view(np.int64) & ~FUNCTION_MASK | functions, docs["doc_id"].to_numpy()[texts]
         followed, follower = _repeats_within(keys, ids)
         columns = [ids, first << EXTENT_BITS | last - first, followed, pa.array(ids, mask=~follower), keys]
         yield pa.record_batch(columns, ["doc_id", "extent", "followed", "follower", "key"])

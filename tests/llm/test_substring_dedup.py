@@ -113,6 +113,21 @@ def test_near_copies_are_found_and_fragments_in_earlier_documents_hide_no_exact_
     assert sum(found[doc_id + 100] == f"{prose(20, f't{doc_id}')} end{doc_id}" for doc_id in range(100, 200)) >= 95
 
 
+def test_near_copies_are_found_although_every_shingle_occurred_in_an_unrelated_document(spark):
+    fragments, sources, copies = [], [], []
+    for case in range(40):
+        words = fresh_words(70, case)
+        for at in range(66):
+            fragments.append(f"{prose(45, f'x{case} {at}')} {' '.join(words[at : at + 5])} {prose(45, f'y{case} {at}')}")
+        sources.append(" ".join(words))
+        copies.append(" ".join([f"own{case}", *words[:35], "other", *words[36:]]))
+    earlier = [*fragments, *sources]
+    found = remove_repeated_passages(documents(spark, enumerate([*earlier, *copies])))
+    texts = [text for _, text in sorted(rows_of(found, "doc_id", "text"))]
+    assert texts[: len(earlier)] == earlier
+    assert sum(text == f"own{case} " for case, text in enumerate(texts[len(earlier) :])) >= 38
+
+
 def test_every_quotation_of_one_long_source_goes(spark):
     draw, book = random.Random(10), fresh_words(4000, "book")
     quoted = {at: book[draw.randrange(3000) :][: draw.randint(50, 1000)] for at in range(1, 300)}
