@@ -118,7 +118,7 @@ def test_near_copies_are_found_although_every_shingle_occurred_in_an_unrelated_d
     for case in range(40):
         words = fresh_words(70, case)
         for at in range(66):
-            fragments.append(f"{prose(45, f'x{case} {at}')} {' '.join(words[at : at + 5])} {prose(45, f'y{case} {at}')}")
+            fragments.append(" ".join([prose(45, f"x{case} {at}"), *words[at : at + 5], prose(45, f"y{case} {at}")]))
         sources.append(" ".join(words))
         copies.append(" ".join([f"own{case}", *words[:35], "other", *words[36:]]))
     earlier = [*fragments, *sources]
