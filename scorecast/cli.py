@@ -51,6 +51,7 @@ OPTIONS = {
     "rebuild": {"action": "store_true", "help": "build the feature tables even if complete ones exist"},
     "interval": {"help": 'keep running with this trigger, such as "1 minute" (default: stop when caught up)'},
     "files_per_batch": {"type": int, "help": "the most files that one micro-batch takes (default: %(default)s)"},
+    "close_after": {"help": 'stop correcting hours of this age, such as "60 days", to bound state (default: never)'},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder that holds the tables as <table>.parquet"},
     "output": {"help": "folder for the job's results"},
@@ -179,10 +180,12 @@ def stream_totals(spark, posts, output, interval=None, post_format="parquet", fi
     jobs.total_scores(arriving, output, interval).finish()
 
 
-def stream_hourly(spark, posts, output, interval=None, post_format="parquet", files_per_batch=FILES_PER_BATCH):
+def stream_hourly(
+    spark, posts, output, interval=None, post_format="parquet", files_per_batch=FILES_PER_BATCH, close_after=None
+):
     """Keep the posts and mean score per subreddit and hour current as posts arrive."""
     arriving = stream_table(spark, posts, schema.POST_SCHEMA, post_format, files_per_batch)
-    jobs.hourly_scores(arriving, output, interval).finish()
+    jobs.hourly_scores(arriving, output, interval, close_after).finish()
 
 
 def stream_backlog(

@@ -1,6 +1,6 @@
 """The streaming jobs. Each reuses the operator of its batch counterpart, so both give the same result.
 
-None sets a watermark: posts arrive days late and must still count.
+None sets a watermark unless it is asked to: posts arrive days late and must still count.
 """
 
 from pyspark.sql import DataFrame
@@ -49,12 +49,20 @@ def total_scores(posts: DataFrame, path: str, interval: str | None = None) -> Ru
     return start_batches(score_totals(posts), UpsertTable(posts.sparkSession, path, TOTALS_SCHEMA, KEY), interval)
 
 
-def hourly_scores(posts: DataFrame, path: str, interval: str | None = None) -> RunningStream:
-    """Keep the posts and mean score of every subreddit and hour current. A late post corrects its own hour."""
-    hours = (
-        posts.where("created_utc IS NOT NULL")
-        .groupBy(hour_start(F.col("created_utc")).alias("hour_start"), "subreddit")
-        .agg(F.count("*").alias("post_count"), F.avg(LABEL).alias("mean_score"))
+def hourly_scores(
+    posts: DataFrame, path: str, interval: str | None = None, close_after: str | None = None
+) -> RunningStream:
+    """Keep the posts and mean score of every subreddit and hour current. A late post corrects its own hour.
+
+    For that, every hour stays in the stream's state. ``close_after``, such as "60 days", bounds the state: an
+    hour that began so long before the latest one seen keeps its stored figures and takes no more posts. Set it
+    only if creation times can be trusted, since one post from the far future would close all hours.
+    """
+    timed = posts.where("created_utc IS NOT NULL").withColumn("hour_start", hour_start(F.col("created_utc")))
+    if close_after:
+        timed = timed.withWatermark("hour_start", close_after)
+    hours = timed.groupBy("hour_start", "subreddit").agg(
+        F.count("*").alias("post_count"), F.avg(LABEL).alias("mean_score")
     )
     columns = "hour_start timestamp, subreddit string, post_count bigint, mean_score double"
     return start_batches(hours, UpsertTable(posts.sparkSession, path, columns, ["hour_start", "subreddit"]), interval)

@@ -84,6 +84,18 @@ def test_hourly_scores(odd_dir, run_with_crash):
     assert_same_rows(stored, run_sql(streams.STREAM_HOURLY_SCORES_SQL, odd_dir)[1])
 
 
+def test_closed_hours_leave_the_state_but_stay_stored(spark, tmp_path):
+    inbox, output = Inbox(spark, tmp_path / "inbox", "posts_test"), str(tmp_path / "output")
+    for part, hours in enumerate([[1, 2, 99], [100], [1, 99]]):
+        posts = [{"id": "a", "created_utc": 3600 * hour, "subreddit": "news", "score": part} for hour in hours]
+        pq.write_table(pa.Table.from_pylist(posts, SCHEMAS["posts_test"]), inbox.folder / f"{part}.parquet")
+        running = jobs.hourly_scores(inbox.stream(), output, close_after="2 days")
+        stored = running.finish()
+    by_hour = stored.selectExpr("unix_seconds(hour_start) DIV 3600 AS hour", "post_count", "mean_score")
+    assert_same_rows(by_hour, [(1, 1, 0.0), (2, 1, 0.0), (99, 2, 1.0), (100, 1, 1.0)])
+    assert running.query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_translation_queue(spark, odd_dir, run_with_crash):
     translations = Tables(spark, odd_dir).translations
     stored = run_with_crash("posts_test", lambda posts, path: jobs.queue_untranslated(posts, translations, path))
