@@ -17,6 +17,12 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def coverage(ranges: np.ndarray, size: int) -> np.ndarray:
+    """For each position below ``size``, how many of the ranges ``[start, stop)`` hold it."""
+    starts, stops = (np.bincount(edges, minlength=size)[:size] for edges in ranges.T)
+    return np.cumsum(starts - stops)
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by the number of values."""
     opens = np.ones(len(values) + 1, bool)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
+
 from scorecast.llm.shingles import shingles_of
 
 
@@ -54,6 +56,14 @@ class PassageRule:
                 sequences = enumerate(shingles_of(words[start : stop + self.shingle_words - 1], self.min_words), start)
                 yield from ((at, at + self.min_words) for at, sequence in sequences if sequence in known)
 
+    def possible_ranges(self, seen: np.ndarray) -> np.ndarray:
+        """The longest range from each shingle that could be a passage, if only the ``seen`` ones have a source."""
+        places = np.flatnonzero(seen)
+        openings = np.arange(len(places)) - self.similarity * places
+        ceilings = -np.maximum.accumulate(openings[::-1] + 1 - self.similarity)[::-1]
+        stops = places[np.searchsorted(ceilings, 1e-6 - openings, "right") - 1] + 1
+        return np.stack([places, stops], axis=1)[stops - places >= self.min_shingles]
+
     def _aligned(self, shingles: list[bytes], source: list[bytes]) -> Iterator[tuple[int, int]]:
         """The longest ranges of shingles that are similar enough to the source's range that they line up with."""
         for chain in self._chains(_shared_runs(shingles, source)):

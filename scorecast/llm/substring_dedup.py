@@ -6,6 +6,7 @@
    different places, their overlap is joined to the earliest subsequences that have both min-hashes.
 4. An interval join keeps the stretches where enough hash functions point to the same place of one source.
 5. These candidates are verified on their words.
+6. What still stands goes on to the other earlier holders of its pairs of min-hashes, until it is cut or none is left.
 
 Even a document that shares two min-hashes need not share the passage. So that it hides no exact copy, the
 subsequences still in doubt after step 5 are compared with one another by digest. A subsequence is in doubt
@@ -22,9 +23,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorecast.llm.arrays import offsets_of, run_bounds, text_portions
+from scorecast.llm.arrays import coverage, offsets_of, run_bounds, text_portions
 from scorecast.llm.compact_windows import compact_windows, permuted
 from scorecast.llm.corpus import apply_cuts, between_cuts, cut_size, identified_texts, let, text_version, with_texts
+from scorecast.llm.other_sources import links_to_tiles, seekers_in, still_open, surroundings_of, tiled_sources
 from scorecast.llm.passage_match import PassageRule
 from scorecast.llm.shingles import shingle_hashes, shingles_of, word_starts, words_of
 from scorecast.operators.joins import join_lookup
@@ -41,9 +43,15 @@ CANDIDATE_WORDS = 100_000
 EXTENT_BITS = 16
 # The lowest bits of a window's key tell its hash function, and the others its min-hash.
 FUNCTION_MASK = 0xFF
+# Each pass over further sources reaches this many times as far as the one before.
+TILE_GROWTH = 16
+# A text meets the excerpts of at most this many tiles a signature at once. The others wait for the next pass.
+PASS_TILES = 256
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_SCHEMA = "doc_id long, extent long, followed boolean, follower long, key long"
-SPAN_SCHEMA = "doc_id long, version int, start int, stop int, key long, rest long, follower long"
+SPAN_SCHEMA = "doc_id long, version int, start int, stop int, low int, high int, key long, rest long, follower long"
+# A span has the bytes from ``start`` to before ``stop``, which are the words from ``low`` to before ``high``.
+SPAN = ["doc_id", "version", "start", "stop", "low", "high"]
 SOURCE = ["source_id", "source_start", "source_stop"]
 
 
@@ -71,25 +79,78 @@ def find_repeated_passages(
     Returns ``doc_id``, ``version`` and disjoint ranges of UTF-8 bytes from ``start`` to before ``stop``, each
     with the white space after it. Words are compared without regard to white space and the case of A-Z. No
     sequence of ``rule.min_words`` words is left standing in two documents. Near copies are found with the
-    probability of the min-hashes, provided that their source is the first to have two of those together.
+    probability of the min-hashes, however many documents before their source have the same ones.
     """
     if not 0 < 2 * agreeing <= hashes + 1 <= FUNCTION_MASK + 1:
         raise ValueError(f"Between one and half of at most {FUNCTION_MASK} hash functions may be required to agree.")
     windows = _linked_windows(docs, rule, hashes)
-    links = windows.drop("key").unionByName(_linked_overlaps(windows, hashes), allowMissingColumns=True)
+    overlaps = _overlaps(windows, hashes)
+    signatures = _shared_signatures(overlaps)
+    links = windows.drop("key").unionByName(_linked_overlaps(overlaps, signatures), allowMissingColumns=True)
     links = links.where(F.col("doc_id") != F.col("source_id"))
     candidates = materialize(_interval_join(links, rule, agreeing), "candidates")
 
-    to_verify = join_lookup(candidates, _excerpts(docs, candidates), SOURCE, "inner").drop(*SOURCE)
+    # Only a signature with three holders or more offers a second source. Its documents are examined ahead.
+    holders = join_lookup(overlaps.drop("apart"), signatures.where("holders > 2"), ["signature"], "inner")
+    holders = materialize(holders.select("signature", "place.*", F.col("source.doc_id").alias("source_id")), "holders")
+    contested = materialize(holders.select("doc_id").distinct(), "contested")
+    ahead, rest = ([rows.join(contested, "doc_id", how) for rows in (candidates, windows)] for how in ("semi", "anti"))
+    spans = _repeated_spans(docs, *rest, rule, hashes, agreeing)
+    if not contested.isEmpty():
+        needed = contested.union(ahead[0].select("source_id")).distinct()
+        texts = materialize(identified_texts(docs).join(needed, "doc_id", "semi"), "contested-texts")
+        found = materialize(_merged(_repeated_spans(texts, *ahead, rule, hashes, agreeing)), "first-spans")
+        spans = spans.union(_with_other_sources(texts, holders, found, rule, hashes, agreeing))
+    return _merged(spans).drop("low", "high")
+
+
+def _with_other_sources(
+    texts: DataFrame, holders: DataFrame, spans: DataFrame, rule: PassageRule, hashes: int, agreeing: int
+) -> DataFrame:
+    """The spans, and those that holders other than the earliest add. The passes go on while any is left to try."""
+    cuts = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("low", "high")).alias("cuts"))
+    cuts = texts.select("doc_id", text_version().alias("version")).distinct().join(cuts, ["doc_id", "version"], "left")
+    gone = F.exists("cuts", lambda cut: (cut.low <= F.col("first")) & (F.col("last") + rule.min_words <= cut.high))
+    standing = holders.where("source_id < doc_id").join(cuts, "doc_id").where(~gone.eqNullSafe(True))
+    unsettled = materialize(standing.select("signature").distinct(), "unsettled")
+    surroundings = surroundings_of(texts, join_lookup(holders, unsettled, ["signature"], "left_semi"), rule)
+    seekers = still_open(seekers_in(surroundings), spans, rule)
+    if seekers.isEmpty():
+        return spans
+    sizes, tiles = tiled_sources(surroundings, seekers)
+    low, high, most = 0, 1, sizes.agg(F.max("tiles")).first()[0]
+    while not seekers.isEmpty():
+        links = links_to_tiles(seekers, sizes, tiles, low, high)
+        candidates = materialize(_interval_join(links, rule, agreeing), "further-candidates")
+        work = with_texts(texts, _with_excerpts(texts, candidates).withColumn("later", F.lit(False)))
+        spans = spans.union(materialize(_merged(_examined(work, rule, hashes)), "further-spans"))
+        if high >= most:
+            break
+        seekers, low, high = still_open(seekers, spans, rule), high, min(high * TILE_GROWTH, high + PASS_TILES)
+    return spans
+
+
+def _repeated_spans(
+    docs: DataFrame, candidates: DataFrame, windows: DataFrame, rule: PassageRule, hashes: int, agreeing: int
+) -> DataFrame:
+    """The passages verified in the candidates, and the doubtful subsequences whose digest an earlier document has."""
     later = (F.col("doc_id") != F.col("source_id")) | (F.col("first") != F.col("source_first"))
     shared = windows.select("doc_id", "first", F.col("last") + 1, later).toDF("doc_id", "start", "stop", "later")
-    work = with_texts(docs, to_verify.unionByName(shared, allowMissingColumns=True))
-    work = work.where(F.size("wanted") >= agreeing).withColumn("doc_id", F.col("doc_id").cast("long"))
-    spans = work.withColumn("version", text_version()).mapInArrow(partial(_examine, rule, hashes), SPAN_SCHEMA)
+    work = with_texts(docs, _with_excerpts(docs, candidates).unionByName(shared, allowMissingColumns=True))
+    spans = _examined(work.where(F.size("wanted") >= agreeing), rule, hashes)
 
     earliest = F.min("doc_id").over(Window.partitionBy("key", "rest", "follower"))
     repeated = spans.withColumn("repeated", F.col("follower").isNotNull() | (earliest < F.col("doc_id")))
-    return _merged(repeated.where("repeated"))
+    return repeated.where("repeated").select(*SPAN)
+
+
+def _with_excerpts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    return join_lookup(candidates, _excerpts(docs, candidates), SOURCE, "inner").drop(*SOURCE)
+
+
+def _examined(work: DataFrame, rule: PassageRule, hashes: int) -> DataFrame:
+    work = work.withColumns({"doc_id": F.col("doc_id").cast("long"), "version": text_version()})
+    return work.mapInArrow(partial(_examine, rule, hashes), SPAN_SCHEMA)
 
 
 def _linked_windows(docs: DataFrame, rule: PassageRule, hashes: int) -> DataFrame:
@@ -114,10 +175,10 @@ def _linked_windows(docs: DataFrame, rule: PassageRule, hashes: int) -> DataFram
     return linked.select("key", "doc_id", *unpacked(""), "source_id", *unpacked("source_"))
 
 
-def _linked_overlaps(windows: DataFrame, hashes: int) -> DataFrame:
-    """The overlaps of two windows whose sources lie apart, each with the earliest overlap of the same min-hashes.
+def _overlaps(windows: DataFrame, hashes: int) -> DataFrame:
+    """Each overlap of two windows: its ``place``, their ``signature``, and whether their sources lie ``apart``.
 
-    A source depends on the min-hash alone, so either all overlaps with a ``signature`` take part or none does.
+    A source depends on the min-hash alone, so either all overlaps with a signature lie apart or none does.
     """
     before = Window.partitionBy("doc_id").orderBy("first", "key").rowsBetween(Window.unboundedPreceding, -1)
     function = F.col("key").bitwiseAND(FUNCTION_MASK)
@@ -128,13 +189,25 @@ def _linked_overlaps(windows: DataFrame, hashes: int) -> DataFrame:
         F.greatest("source_first", "other.source_first") > F.least("source_last", "other.source_last")
     )
     place = F.struct("doc_id", "first", F.least("last", "other.last").alias("last"))
-    overlaps = pairs.where((F.col("other.last") >= F.col("first")) & apart).select(
-        F.col("key").bitwiseXOR(F.col("other.key")).alias("signature"), place.alias("place")
+    overlaps = pairs.where("other.last >= first AND other.key != key").select(
+        F.col("key").bitwiseXOR(F.col("other.key")).alias("signature"), place.alias("place"), apart.alias("apart")
     )
-    overlaps = materialize(overlaps, "overlaps")
-    earliest = overlaps.groupBy("signature").agg(F.min("place").alias("source"), F.max("place.doc_id").alias("latest"))
-    sources = materialize(earliest.where("source.doc_id != latest").drop("latest"), "shared-overlaps")
-    linked = join_lookup(overlaps, sources, ["signature"], "inner").select("place.*", "source.*", F.lit(True))
+    return materialize(overlaps, "overlaps")
+
+
+def _shared_signatures(overlaps: DataFrame) -> DataFrame:
+    """The signatures that several documents have, with their number of ``holders`` and the earliest as ``source``."""
+    signatures = overlaps.groupBy("signature", "apart").agg(
+        F.min("place").alias("source"), F.max("place.doc_id").alias("latest"), F.count("*").alias("holders")
+    )
+    return materialize(signatures.where("source.doc_id != latest").drop("latest"), "shared-overlaps")
+
+
+def _linked_overlaps(overlaps: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The overlaps of two windows whose sources lie apart, each with the earliest overlap of the same min-hashes."""
+    sources = signatures.where("apart").select("signature", "source")
+    linked = join_lookup(overlaps.where("apart"), sources, ["signature"], "inner")
+    linked = linked.select("place.*", "source.*", F.lit(True))
     return linked.toDF("doc_id", "first", "last", "source_id", "source_first", "source_last", "paired")
 
 
@@ -196,12 +269,13 @@ def _merged(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "version").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.select("doc_id", "version", "start", "stop")
+        spans.select(*SPAN)
         .withColumn("opens", F.col("start") > reached)
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy("doc_id", "version", "span")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .agg(F.min("start"), F.max("stop"), F.min("low"), F.max("high"))
         .drop("span")
+        .toDF(*SPAN)
     )
 
 
@@ -237,23 +311,19 @@ def _examine(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch])
             ids = docs["doc_id"].to_numpy()[rows]
             follower = pa.array(ids, mask=digests.any(axis=1) & ~_repeats_within(digests[:, 0], ids)[1])
             columns = [ids, docs["version"].take(rows), *spans.T.astype(np.int32), *digests.T, follower]
-            yield pa.record_batch(columns, ["doc_id", "version", "start", "stop", "key", "rest", "follower"])
+            yield pa.record_batch(columns, [*SPAN, "key", "rest", "follower"])
 
 
 def _starts_in_doubt(shared: np.ndarray, later: np.ndarray, hashes: int) -> np.ndarray:
     """The starts that lie in a shared window of every hash function, and in one that is not the earliest."""
     size = shared.max(initial=0) + 1
-
-    def depth(ranges: np.ndarray) -> np.ndarray:
-        return np.cumsum(np.bincount(ranges[:, 0], minlength=size) - np.bincount(ranges[:, 1], minlength=size))
-
-    return np.flatnonzero((depth(shared) >= hashes) & (depth(later) > 0))
+    return np.flatnonzero((coverage(shared, size) >= hashes) & (coverage(later, size) > 0))
 
 
 def _examine_text(
     rule: PassageRule, text: bytes, candidates: set[tuple[int, int, bytes]], in_doubt: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Byte spans with a 128-bit digest each: verified passages, whose digest is zero, then doubtful subsequences."""
+    """Spans with a 128-bit digest each: verified passages, whose digest is zero, then doubtful subsequences."""
     bounds, length = word_starts(text), rule.min_words
     count = len(bounds) - 1
 
@@ -270,7 +340,8 @@ def _examine_text(
     for first, beyond in np.flatnonzero(np.diff(doubtful, prepend=False, append=False)).reshape(-1, 2):
         digests += b"".join(map(xxhash.xxh3_128_digest, shingles_of(words(first, beyond + length - 1), length)))
     ranges = [np.array(passages, np.int64).reshape(-1, 2), np.flatnonzero(doubtful)[:, None] + [0, length]]
-    return bounds[np.concatenate(ranges)], np.frombuffer(digests, np.int64).reshape(-1, 2)
+    ranges = np.concatenate(ranges)
+    return np.hstack([bounds[ranges], ranges]), np.frombuffer(digests, np.int64).reshape(-1, 2)
 
 
 def _repeats_within(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

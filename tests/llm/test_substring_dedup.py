@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,9 +9,10 @@ from hypothesis import strategies as st
 
 from scorecast.llm import queries
 from scorecast.llm.arrays import offsets_of
-from scorecast.llm.compact_windows import compact_windows
+from scorecast.llm.compact_windows import compact_windows, permuted
 from scorecast.llm.passage_match import PassageRule
-from scorecast.llm.substring_dedup import remove_repeated_passages
+from scorecast.llm.shingles import shingle_hashes
+from scorecast.llm.substring_dedup import HASHES, remove_repeated_passages
 from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -28,6 +30,12 @@ def sequences(text: str, length: int) -> list[int]:
     return [hash(tuple(words[start : start + length])) for start in range(len(words) - length + 1)]
 
 
+def min_hash_pairs(text: str) -> set[tuple]:
+    hashes = [permuted(shingle_hashes(text.encode(), 5), number) for number in range(HASHES)]
+    minima = [[own[start : start + 46].min() for own in hashes] for start in range(len(hashes[0]) - 45)]
+    return {pair for own in minima for pair in combinations(own, 2)}
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=30), min_size=1, max_size=4), st.integers(1, 8))
 def test_every_subsequence_is_in_one_window_with_its_minimum(texts, length):
@@ -128,6 +136,22 @@ def test_near_copies_are_found_although_every_shingle_occurred_in_an_unrelated_d
     assert sum(text == f"own{case} " for case, text in enumerate(texts[len(earlier) :])) >= 38
 
 
+def test_earlier_partial_quotations_hide_no_near_copy(spark):
+    quotations, sources, copies = [], [], []
+    for case in range(40):
+        words = fresh_words(55, case)
+        for at in range(100 if case % 4 == 0 else 1):
+            quotations.append(" ".join([prose(30, f"x{case} {at}"), *words[:49], prose(30, f"y{case} {at}")]))
+        sources.append(" ".join(words))
+        copies.append(" ".join([*words[:27], "other", *words[28:]]))
+    earlier = [*quotations, *sources]
+    found = remove_repeated_passages(documents(spark, enumerate([*earlier, *copies])))
+    texts = [text for _, text in sorted(rows_of(found, "doc_id", "text"))]
+    expected = ["" if min_hash_pairs(source) & min_hash_pairs(copy) else copy for source, copy in zip(sources, copies)]
+    assert texts.count("") == expected.count("") >= 38
+    assert texts == [*earlier, *expected]
+
+
 def test_every_quotation_of_one_long_source_goes(spark):
     draw, book = random.Random(10), fresh_words(4000, "book")
     quoted = {at: book[draw.randrange(3000) :][: draw.randint(50, 1000)] for at in range(1, 300)}
