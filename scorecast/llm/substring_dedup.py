@@ -1,4 +1,4 @@
-"""Removing long passages that repeat, exactly or nearly, a passage of an earlier document.
+"""Removing long passages that repeat, exactly or nearly, a passage of an earlier document or of their own.
 
 1. Under each of several hash functions, a text's subsequences are grouped into compact windows by min-hash.
 2. Every window is joined to the earliest document's window with its min-hash, never to all of them.
@@ -11,6 +11,8 @@
 Even a document that shares two min-hashes need not share the passage. So that it hides no exact copy, the
 subsequences still in doubt after step 5 are compared with one another by digest. A subsequence is in doubt
 if all its windows are shared, unless all are the earliest: then every copy of it has been led here by step 2.
+
+Repeats within one text need no shuffle, and are found where the text lies.
 """
 
 from collections.abc import Iterator
@@ -27,6 +29,7 @@ from scorecast.llm.arrays import coverage, offsets_of, run_bounds, text_portions
 from scorecast.llm.compact_windows import compact_windows, permuted
 from scorecast.llm.corpus import apply_cuts, between_cuts, cut_size, identified_texts, let, text_version, with_texts
 from scorecast.llm.other_sources import links_to_tiles, seekers_in, still_open, surroundings_of, tiled_sources
+from scorecast.llm.own_repeats import own_repeats
 from scorecast.llm.passage_match import PassageRule
 from scorecast.llm.shingles import shingle_hashes, shingles_of, word_starts, words_of
 from scorecast.operators.joins import join_lookup
@@ -49,7 +52,8 @@ TILE_GROWTH = 16
 PASS_TILES = 256
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_SCHEMA = "doc_id long, extent long, followed boolean, follower long, key long"
-SPAN_SCHEMA = "doc_id long, version int, start int, stop int, low int, high int, key long, rest long, follower long"
+CUT_SCHEMA = "doc_id long, version int, start int, stop int, low int, high int"
+SPAN_SCHEMA = f"{CUT_SCHEMA}, key long, rest long, follower long"
 # A span has the bytes from ``start`` to before ``stop``, which are the words from ``low`` to before ``high``.
 SPAN = ["doc_id", "version", "start", "stop", "low", "high"]
 SOURCE = ["source_id", "source_start", "source_stop"]
@@ -74,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 def find_repeated_passages(
     docs: DataFrame, rule: PassageRule = PassageRule(), hashes: int = HASHES, agreeing: int = AGREEING_HASHES
 ) -> DataFrame:
-    """The stretches of text that repeat a passage of a document with a smaller id, which keeps its own.
+    """The stretches of text that repeat an earlier passage: under a smaller id, or wholly before them in their text.
 
     Returns ``doc_id``, ``version`` and disjoint ranges of UTF-8 bytes from ``start`` to before ``stop``, each
     with the white space after it. Words are compared without regard to white space and the case of A-Z. No
@@ -101,7 +105,12 @@ def find_repeated_passages(
         texts = materialize(identified_texts(docs).join(needed, "doc_id", "semi"), "contested-texts")
         found = materialize(_merged(_repeated_spans(texts, *ahead, rule, hashes, agreeing)), "first-spans")
         spans = spans.union(_with_other_sources(texts, holders, found, rule, hashes, agreeing))
-    return _merged(spans).drop("low", "high")
+    return _merged(spans.union(_spans_within_texts(docs, rule))).drop("low", "high")
+
+
+def _spans_within_texts(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    texts = identified_texts(docs).withColumn("version", text_version())
+    return materialize(texts.mapInArrow(partial(_own_spans, rule), CUT_SCHEMA), "own-repeats")
 
 
 def _with_other_sources(
@@ -292,6 +301,18 @@ def _windows(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch])
         yield pa.record_batch(columns, ["doc_id", "extent", "followed", "follower", "key"])
 
 
+def _own_spans(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in _portions(batches):
+        found = []
+        for row, text in enumerate(docs["text"].cast(pa.large_binary()).to_pylist()):
+            if len(ranges := own_repeats(rule, text)):
+                found.append((np.full(len(ranges), row), np.hstack([word_starts(text)[ranges], ranges])))
+        if found:
+            rows, spans = map(np.concatenate, zip(*found))
+            columns = [docs["doc_id"].take(rows), docs["version"].take(rows), *spans.T.astype(np.int32)]
+            yield pa.record_batch(columns, SPAN)
+
+
 def _examine(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans that are known to repeat, which have a ``follower``, and digests of the subsequences still in doubt."""
     for docs in _portions(batches):

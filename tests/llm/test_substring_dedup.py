@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from scorecast.llm import queries
 from scorecast.llm.arrays import offsets_of
 from scorecast.llm.compact_windows import compact_windows, permuted
+from scorecast.llm.own_repeats import own_repeats
 from scorecast.llm.passage_match import PassageRule
 from scorecast.llm.shingles import shingle_hashes
 from scorecast.llm.substring_dedup import HASHES, remove_repeated_passages
@@ -86,10 +87,13 @@ def test_the_query_leaves_no_passage_twice_and_cuts_only_what_was_there_before(s
         rest = data = text.encode()
         for start, stop in reversed(results[doc_id].removed_spans):
             shingles = sequences(data[start:stop].decode(), 5)
+            earlier.update(sequences(data[:start].decode(), 5))
             assert len(shingles) >= 46 and np.mean([shingle in earlier for shingle in shingles]) >= 0.8
             rest = rest[:start] + rest[stop:]
         assert results[doc_id][1:3] == (rest.decode(), len(data) - len(rest))
         earlier.update(sequences(text, 5))
+        firsts = {}
+        assert all(at - firsts.setdefault(run, at) < 50 for at, run in enumerate(sequences(rest.decode(), 50)))
 
 
 def test_planted_passages_go_and_everything_else_stays(spark):
@@ -98,7 +102,7 @@ def test_planted_passages_go_and_everything_else_stays(spark):
     rows = [(at, f"{before} {common.replace('e', 'E', at)}\n{after}") for at, (before, after) in around.items()]
     expected = [rows[0], *[(doc_id, " ".join(rest)) for doc_id, rest in around.items() if doc_id > 1]]
     untouched = [*enumerate(ODD_TEXTS, 100), *[(200, prose(80, "twice"))] * 2, (201, prose(90, "same id")), (300, long)]
-    untouched += [(400, "la " * 5000)]
+    rows, expected = [*rows, (400, "la " * 5000)], [*expected, (400, "la " * 50)]
     rows += [*untouched, *[(201, f"é {common}")] * 2, (301, f"{long} end"), (401, "la " * 70), (None, common)]
     expected += [*untouched, *[(201, "é ")] * 2, (301, "end"), (401, "")]
     found = remove_repeated_passages(with_clashing_columns(documents(spark, rows), "removed_bytes"))
@@ -152,6 +156,23 @@ def test_earlier_partial_quotations_hide_no_near_copy(spark):
     assert texts == [*earlier, *expected]
 
 
+def test_a_passage_goes_where_its_own_text_repeats_it(spark):
+    exact, short, words = prose(50, "exact"), prose(49, "short"), fresh_words(55, "near")
+    source, copy = " ".join(words), " ".join([*words[:27], "other", *words[28:]])
+    rows = [*[(1, f"é {exact} b {exact} c {exact}")] * 2, (2, f"{source} {copy} end"), (3, f"{short} x {short} y")]
+    expected = [*[(1, f"é {exact} b c ")] * 2, (2, f"{source} end"), rows[-1]]
+    assert_same_rows(rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "text"), expected)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("abc", max_size=60))
+def test_every_exact_repeat_within_a_text_is_cut_and_its_opening_stays(letters):
+    ranges = own_repeats(PassageRule(min_words=5, shingle_words=2), " ".join(letters).encode())
+    cut = {at for span in ranges for at in range(*span)}
+    copied = [at for at in range(len(letters) - 4) if letters[at : at + 5] in letters[:at]]
+    assert {at + step for at in copied for step in range(5)} <= cut and not cut & set(range(5))
+
+
 def test_every_quotation_of_one_long_source_goes(spark):
     draw, book = random.Random(10), fresh_words(4000, "book")
     quoted = {at: book[draw.randrange(3000) :][: draw.randint(50, 1000)] for at in range(1, 300)}
