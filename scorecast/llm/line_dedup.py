@@ -1,6 +1,7 @@
 """Removing blocks of lines that recur in the corpus, by content-defined chunking in DataFrame operations alone."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from scorecast.sources.scratch import materialize
 
 # Where the rolling hash finds no boundary, as in one line said over and over, a chunk ends after this many lines.
 MAX_CHUNK_LINES = 8
+PLACE = ["doc_id", "version", "lines"]
+
+Follows = Callable[[Column, Column], Column]
 
 
 def remove_repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
@@ -26,27 +30,36 @@ def remove_repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
 
 
 def find_repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
-    """Every chunk of two or more lines whose bytes occurred before: under a smaller id, or earlier in its text.
+    """Every block of two or more lines whose bytes occurred before: under a smaller id, or wholly above it.
 
     Returns ``doc_id``, ``version`` and the lines from ``start`` (counted from 0) to before ``stop``. Blank
     lines are neither hashed nor compared. Hashes, cut to ``hash_bits``, only choose the boundaries.
+
+    A repeated chunk is settled whole. A block need not begin or end with a chunk, so the other chunks and the
+    seams between chunks are then compared two lines at a time. No result thus depends on the boundaries.
     """
     chunks = materialize(_chunks(_recurring_lines(docs, hash_bits)), "chunks")
     own = let(text_version(), lambda version: F.filter("wanted", lambda chunk: chunk["version"] == version))
 
     def with_content(lines: Column) -> Column:
         def content(chunk: Column) -> Column:
-            spanned = F.slice(lines, chunk["start"] + 1, chunk["stop"] - chunk["start"])
-            return F.array_join(F.filter(spanned, _filled), "\n")
+            return F.array_join(F.transform(chunk["lines"], lambda number: F.get(lines, number)), "\n")
 
         return F.transform(own, lambda chunk: chunk.withField("content", content(chunk)))
 
     contents = with_texts(docs, chunks).select("doc_id", F.inline(let(_lines(), with_content)))
-    return later_occurrences(contents, ["doc_id", "version", "start", "stop"]).distinct()
+    compared = _compared(contents, PLACE, _follows)
+    pairs = later_occurrences(_line_pairs(compared.where("NOT later").select("place.*", "content")), PLACE, _follows)
+    return _merged(compared.where("later").select("place.*").union(pairs))
+
+
+def later_occurrences(rows: DataFrame, place_columns: Sequence[str], follows: Follows = operator.gt) -> DataFrame:
+    """The places whose ``content`` also occurs, byte for byte, at a smallest place that each of them ``follows``."""
+    return _compared(rows, place_columns, follows).where("later").select("place.*")
 
 
-def later_occurrences(rows: DataFrame, place_columns: Sequence[str]) -> DataFrame:
-    """The places whose ``content`` also occurs, byte for byte, at a smaller place.
+def _compared(rows: DataFrame, place_columns: Sequence[str], follows: Follows) -> DataFrame:
+    """Each ``place``, whether it is a ``later`` occurrence, and its ``content`` if it is not.
 
     Equal contents are grouped within each task first, which settles all places but the task's smallest. Only
     that one goes on to meet the other tasks', so even the commonest content brings one row per task together.
@@ -54,13 +67,42 @@ def later_occurrences(rows: DataFrame, place_columns: Sequence[str]) -> DataFram
     place = F.struct(*place_columns)
     by_task = rows.withColumn("task", F.spark_partition_id()).groupBy("content", "task")
     by_task = by_task.agg(F.min(place).alias("smallest"), F.collect_set(place).alias("places"))
-    settled = F.col("place") != F.col("smallest")
+    settled = follows(F.col("place"), F.col("smallest"))
     places = by_task.withColumn("place", F.explode("places")).select(
         "place", F.when(~settled, F.col("content")).alias("content"), F.when(settled, F.col("task")).alias("settled_in")
     )
     smallest = F.min("place").over(Window.partitionBy("content", "settled_in"))
-    later = places.withColumn("later", F.col("settled_in").isNotNull() | (F.col("place") != smallest))
-    return later.where("later").select("place.*")
+    return places.withColumn("later", F.col("settled_in").isNotNull() | follows(F.col("place"), smallest))
+
+
+def _follows(place: Column, smallest: Column) -> Column:
+    """Whether a place shares no line with the smallest, which has to stay whole."""
+    elsewhere = (place["doc_id"] != smallest["doc_id"]) | (place["version"] != smallest["version"])
+    return elsewhere | (F.array_min(place["lines"]) > F.array_max(smallest["lines"]))
+
+
+def _line_pairs(chunks: DataFrame) -> DataFrame:
+    def pairs(texts: Column) -> Column:
+        def pair(at: Column) -> Column:
+            content = F.array_join(F.slice(texts, at, 2), "\n")
+            return F.struct(F.slice("lines", at, 2).alias("lines"), content.alias("content"))
+
+        return F.transform(F.sequence(F.lit(1), F.size("lines") - 1), pair)
+
+    return chunks.select("doc_id", "version", F.inline(let(F.split("content", "\n"), pairs)))
+
+
+def _merged(places: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("doc_id", "version").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        places.withColumns({"start": F.array_min("lines"), "stop": F.array_max("lines") + 1})
+        .withColumn("opens", F.col("start") > reached)
+        .withColumn("block", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "version", "block")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .drop("block")
+    )
 
 
 def _lines() -> Column:
@@ -88,7 +130,7 @@ def _recurring_lines(docs: DataFrame, hash_bits: int) -> DataFrame:
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
-    """Cut each run of recurring lines into chunks, and keep those of two lines or more.
+    """Cut each run of recurring lines into chunks of two ``lines`` or more, and add the two lines at each seam.
 
     A line that occurs once can be in no repeated chunk, so it always ends a run. Within a run, a boundary
     lies between two lines if their rolling hash is lower than that of the pairs before and after. It thus
@@ -102,15 +144,17 @@ def _chunks(lines: DataFrame) -> DataFrame:
     lowest = (rolling < F.lag(rolling).over(in_order)) & (rolling < F.lead(rolling).over(in_order))
     stretches = (
         lines.withColumn("rolling", F.when(adjacent, rotated.bitwiseXOR(F.col("hash"))))
+        .withColumn("above", F.when(adjacent, F.lag("line").over(in_order)))
         .withColumn("opens", rolling.isNull() | lowest)
         .withColumn("stretch", F.count_if("opens").over(in_order))
         .groupBy("doc_id", "version", "stretch")
-        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"), F.min_by("above", "line").alias("above"))
         .where(F.size("lines") > 1)
     )
     count, first = F.size("lines"), F.col("first")
     pieces = stretches.withColumn("first", F.explode(F.sequence(F.lit(0), count - 2, F.lit(MAX_CHUNK_LINES))))
     last = F.when(first + MAX_CHUNK_LINES > count - 2, count).otherwise(first + MAX_CHUNK_LINES) - 1
-    return pieces.select(
-        "doc_id", "version", F.get("lines", first).alias("start"), (F.get("lines", last) + 1).alias("stop")
-    )
+    above = F.when(first > 0, F.get("lines", first - 1)).otherwise(F.col("above"))
+    seam = F.when(above.isNotNull(), F.array(above, F.get("lines", first)))
+    both = F.array_compact(F.array(F.slice("lines", first + 1, last - first + 1), seam))
+    return pieces.select("doc_id", "version", F.explode(both).alias("lines"))
