@@ -49,3 +49,11 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def small_broadcast(spark):
+    """Lowers the broadcast limit so far that a table of some thousand rows exceeds it."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "128k")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
