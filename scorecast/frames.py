@@ -22,6 +22,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has: the given one, with underscores added if need be."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few computed figures into a DataFrame whose size the optimizer knows."""
     struct = StructType.fromDDL(schema)

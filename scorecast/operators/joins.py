@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.frames import fits_broadcast, local_frame, reads_little
+from scorecast.frames import fits_broadcast, local_frame, reads_little, unused_name
 from scorecast.operators.sketches import frequent_values
 
 # Sizes in average shuffle partitions: a key is hot from the first, and is cut into pieces of the second.
@@ -71,13 +71,14 @@ def join_lookup(
         pieces, lookup = {}, narrow_to(lookup, probe_keys)
     else:
         pieces = hot.pieces(*keys)
+    salt = unused_name("_salt", rows, lookup)
     if pieces:
-        rows, lookup = _salted(rows, lookup, keys, pieces)
-        keys = [*keys, "_salt"]
+        rows, lookup = _salted(rows, lookup, keys, pieces, salt)
+        keys = [*keys, salt]
     partners = {key: f"_lookup_{key}" for key in keys}
     equal = F.equal_null if match_nulls else lambda left, right: left == right
     condition = [equal(F.col(key), F.col(partner)) for key, partner in partners.items()]
-    return rows.join(lookup.withColumnsRenamed(partners), condition, how).drop(*partners.values(), "_salt")
+    return rows.join(lookup.withColumnsRenamed(partners), condition, how).drop(*partners.values(), salt)
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -93,14 +94,15 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pieces: dict[int, int]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pieces: dict[int, int], output: str
 ) -> tuple[DataFrame, DataFrame]:
-    hot = F.broadcast(local_frame(rows.sparkSession, pieces.items(), "_key_hash bigint, _pieces int"))
-    piece_count = F.coalesce("_pieces", F.lit(1))
+    key_hash, count = (unused_name(name, rows, lookup) for name in ("_key_hash", "_pieces"))
+    hot = F.broadcast(local_frame(rows.sparkSession, pieces.items(), f"{key_hash} bigint, {count} int"))
+    piece_count = F.coalesce(count, F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
+        marked = side.join(hot, F.xxhash64(*keys) == F.col(key_hash), "left")
+        return marked.withColumn(output, salt).drop(key_hash, count)
 
     # Salting by input partition also separates exact copies of a row. Unlike a random number it does not
     # depend on row order, so a task that runs again sends every row where it sent it before.
