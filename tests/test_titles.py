@@ -154,6 +154,13 @@ def test_names_are_found_by_capitals_and_by_what_training_taught(spark, max_inli
     assert dict(rows_of(found)) == counts
 
 
+def test_names_are_counted_in_a_hot_title_when_the_name_list_is_joined(spark, no_broadcast):
+    posts = local_frame(spark, [("down the red river", score) for score in range(40)], "title string, score int")
+    finder = NameFinder.fit(posts, "title", local_frame(spark, [("Red River",)], "name string"))
+    finder.listed_lengths.max_inline = 0
+    assert_same_rows(finder.with_entity_count(posts, "title"), [(*post, 1) for post in rows_of(posts)])
+
+
 def test_every_post_with_a_title_gets_its_name_count(spark, odd_dir):
     expected = [
         (split, post["id"], None if post["title"] is None else brute_force.name_count(post["title"], odd_tables()))
