@@ -2,7 +2,7 @@
 
 import pytest
 
-from scorecast.operators.translation import translate
+from scorecast.operators.translation import translate, winning_replies
 from tests.helpers import plan_of
 
 ROWS = 20_000
@@ -25,3 +25,10 @@ def test_a_wide_month_is_translated_without_a_broadcast(wide, translations, smal
     english = translate(wide, translations)
     assert "Broadcast" not in plan_of(english)
     assert english.where("title_translated = 'old'").count() == ROWS
+
+
+def test_many_replies_are_merged_without_a_broadcast_of_their_texts(wide, translations, small_broadcast):
+    answer = "'new' AS translated_text", "'de' AS source_lang", "timestamp(1) AS fetched_at"
+    winners = winning_replies(translations, wide.selectExpr("id AS request_id", "title AS source_text", *answer))
+    assert "LeftSemi" not in plan_of(winners)
+    assert winners.where("action = 'updated'").count() == ROWS
