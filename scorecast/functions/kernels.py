@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CODE_POINT_BITS = 21
+PAIRS_AT_ONCE = 1 << 18
 
 
 def as_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
@@ -42,6 +43,40 @@ def character_entropy(texts: pa.Array) -> pa.Array:
     return pa.array(bits, pa.float64(), mask=texts.is_null().to_numpy(zero_copy_only=False))
 
 
+def number_words(pairs: pa.Table) -> pa.Table:
+    """One tile of word pairs as a row per word: its ``slot`` in the tile, and the slots of its higher ``partners``."""
+    tokens = pc.unique(pa.chunked_array([*pairs["low"].chunks, *pairs["high"].chunks])).sort()
+    low, high = (pc.index_in(pairs[side], tokens).to_numpy() for side in ("low", "high"))
+    order = np.lexsort((high, low))
+    offsets = np.searchsorted(low[order], np.arange(len(tokens) + 1)).astype(np.int32)
+    return pa.table(
+        {
+            "tile": pa.repeat(pairs["tile"][0], len(tokens)),
+            "slot": np.arange(len(tokens), dtype=np.int32),
+            "token": tokens,
+            "partners": pa.ListArray.from_arrays(offsets, high[order]),
+            "counts": pa.ListArray.from_arrays(offsets, pairs["count"].to_numpy()[order]),
+        }
+    )
+
+
+def skip_gram_pulls(pairs: pa.Table, words: pa.Table) -> pa.Table:
+    """The ``pull`` on each word of a tile: a true context weighs as much as the word fails to predict it."""
+    words = words.sort_by("place")
+    own, contexts = (pc.list_flatten(words[name]).to_numpy().reshape(len(words), -1) for name in ("own", "context"))
+    low = np.repeat(pairs["slot"].to_numpy(), pc.list_value_length(pairs["partners"]).to_numpy())
+    high, counts = (pc.list_flatten(pairs[name]).to_numpy() for name in ("partners", "counts"))
+    pulls = np.zeros_like(own)
+    for start in range(0, len(counts), PAIRS_AT_ONCE):
+        part = slice(start, start + PAIRS_AT_ONCE)
+        for tokens, neighbours in ((low[part], high[part]), (high[part], low[part])):
+            met = contexts[neighbours]
+            weights = counts[part] * (1 - np.tanh(np.einsum("ij,ij->i", own[tokens], met) / 2)) / 2
+            for place, entries in enumerate(met.T):
+                pulls[:, place] += np.bincount(tokens, weights * entries, len(words))
+    return pa.table({"token": words["token"], "pull": _as_lists(pulls)})
+
+
 def skip_gram_step(
     own: pa.ListArray, pull: pa.ListArray, pair_counts: pa.Array, noise: np.ndarray, shares: np.ndarray, ridge: float
 ) -> pa.ListArray:
@@ -55,7 +90,11 @@ def skip_gram_step(
     push = (np.tanh(vectors @ noise.T / 2) @ weighted + weighted.sum(axis=0)) / 2
     curvatures, axes = np.linalg.eigh(noise.T @ weighted / 2)
     moved = vectors + (pulls - counts * push - ridge * vectors) @ axes / (counts * curvatures + ridge) @ axes.T
-    return pa.ListArray.from_arrays(np.arange(0, moved.size + 1, size), moved.ravel())
+    return _as_lists(moved)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
 def moments(values: np.ndarray, levels: np.ndarray, level_count: int) -> tuple:
@@ -119,3 +158,21 @@ def merge_pair_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     squares = left_squares + right_squares + between * gaps
     products = left_products + right_products + between * gaps.T
     return np.stack([left_counts + right_counts, origins, left_offsets + gaps * weights, squares, products])
+
+
+def level_predictions(
+    vectors: pa.ListArray, features: np.ndarray, thresholds: np.ndarray, values: np.ndarray
+) -> pa.ListArray:
+    """For each vector and each level of some trees, the sum of the ``values`` of the nodes that it passes there.
+
+    The matrices have a row per tree. The root is node 1, and the children of node ``n`` are ``2n`` and ``2n + 1``.
+    """
+    entries, offsets = vectors.flatten().to_numpy(), vectors.offsets.to_numpy()
+    starts = offsets[:-1] - offsets[0]
+    totals = np.zeros((values.shape[1].bit_length() - 1, len(vectors)))
+    for feature, threshold, value in zip(features, thresholds, values):
+        nodes = np.ones(len(vectors), np.int64)
+        for level in totals:
+            level += value[nodes]
+            nodes = 2 * nodes + 1 - (entries[starts + feature[nodes]] <= threshold[nodes])
+    return _as_lists(totals.T)

@@ -1,28 +1,33 @@
 """Skip-gram word embeddings with negative sampling, and titles as the mean of their words' embeddings.
 
 The vocabulary keeps growing with the data, so the vectors are a table from first to last. The objective
-depends on the texts only through the counts of (word, context) pairs, which are taken once. Each step joins
-the vectors to those pairs, sums every word's gradient, and moves the word by one Newton step.
+depends on the texts only through the counts of (word, context) pairs, which are taken once and dealt into tiles.
+Each step sends a word's vectors once to each tile that has the word, not once for each of its pairs. It then sums
+every word's gradient over the tiles, and moves the word by one Newton step.
 """
 
+import math
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorecast.frames import unused_name
 from scorecast.functions import kernels
-from scorecast.operators.joins import HotKeys, join_lookup
-from scorecast.operators.words import WordTable
+from scorecast.operators.joins import join_lookup
 from scorecast.sources.scratch import materialize
 
 # Each step contrasts the true contexts with a new sample of about this many words, drawn by their frequency.
 NOISE_WORDS = 1024
 # Draws a vector towards zero with the weight of so many pairs, which steadies the words that have few.
 RIDGE = 5.0
+# A tile has up to about this many distinct pairs, however common one word is.
+TILE_PAIRS = 2_000_000
+TILE_SCHEMA = "tile long, slot int, token string, partners array<int>, counts array<long>"
+# The vectors of this many of the commonest words go to the texts. Only the uses of the others are shuffled.
+COMMON_WORDS = 50_000
 
 
 @dataclass(frozen=True)
@@ -40,15 +45,14 @@ class Embeddings:
 
         Windows are symmetric, so word and context vectors obey the same equations and swap roles at each step.
         """
-        pairs = materialize(_count_pairs(rows, words, window), "word-pairs")
-        hot = HotKeys(pairs, ["token", "neighbour"])
+        tiles = materialize(_tiled(materialize(_count_pairs(rows, words, window), "word-pairs")), "word-tiles")
         first_contexts = F.array(*[2 * _uniform(seed, "start", place) - 1 for place in range(size)])
         table = _count_words(rows, words, window).withColumns({"own": _zeros(size), "context": first_contexts})
         table = materialize(table, "word-vectors")
         pair_total = table.agg(F.sum("pair_count")).first()[0]
         for step in range(steps if pair_total else 0):
             noise = _draw_noise(table, pair_total, _uniform(seed, "noise", step))
-            table = materialize(_stepped(table, _attraction(pairs, hot, table, size), *noise), "word-vectors")
+            table = materialize(_stepped(table, _attraction(tiles, table, size), *noise), "word-vectors")
         vector = F.when(F.col("pair_count") > 0, F.col("context")).otherwise(_zeros(size))
         return cls(size, table.select("token", "occurrences", vector.alias("vector")))
 
@@ -64,18 +68,26 @@ class Embeddings:
 
     def transform(self, rows: DataFrame, words: str) -> DataFrame:
         """Add ``token_count``, ``known_count`` and the mean vector, in which unknown words count as zeros."""
+        row = unused_name("_row", rows)
+        numbered = materialize(rows.withColumn(row, F.monotonically_increasing_id()), "sentences")
+        uses = self._with_vectors(numbered.select(row, F.explode(words).alias("token")))
+        totals = uses.groupBy(row).agg(F.count("vector").alias("_known"), _sum("vector", self.size).alias("_sum"))
 
-        def totals(vectors: Column) -> Column:
-            known = F.array_compact(vectors)
-            total = F.aggregate(known, _zeros(self.size), _vector_sum)
-            return F.when(vectors.isNotNull(), F.struct(F.array_size(known).alias("known"), total.alias("sum")))
+        def or_zero(amount: Column) -> Column:
+            return F.when(F.col(words).isNotNull(), F.coalesce(amount, F.lit(0)))
 
-        table = WordTable(self.vectors.select("token", "vector"), max_inline=0)
-        token_count = F.array_size(words).alias("token_count")
+        counts = F.array_size(words).alias("token_count"), or_zero(F.col("_known")).cast("int").alias("known_count")
         divisor = F.greatest(F.array_size(words), F.lit(1))
-        means = [(F.col("_totals.sum")[place] / divisor).alias(name) for place, name in enumerate(self.columns)]
-        summed = table.with_values(rows, words, "_totals", totals)
-        return summed.select(*rows.columns, token_count, F.col("_totals.known").alias("known_count"), *means)
+        means = [or_zero(F.col("_sum")[place] / divisor).alias(name) for place, name in enumerate(self.columns)]
+        return numbered.join(totals, row, "left").select(*rows.columns, *counts, *means)
+
+    def _with_vectors(self, uses: DataFrame) -> DataFrame:
+        """Add the ``vector`` of each ``token``; null for an unknown one."""
+        commonest = self.vectors.orderBy(F.desc("occurrences"), "token").limit(COMMON_WORDS)
+        common = F.broadcast(materialize(commonest.select("token", "vector"), "common-words"))
+        others = uses.join(common, "token", "left_anti")
+        looked_up = join_lookup(others, self.vectors.select("token", "vector"), ["token"])
+        return uses.join(common, "token").unionByName(looked_up)
 
 
 def _count_words(rows: DataFrame, words: str, window: int) -> DataFrame:
@@ -85,22 +97,29 @@ def _count_words(rows: DataFrame, words: str, window: int) -> DataFrame:
 
 
 def _count_pairs(rows: DataFrame, words: str, window: int) -> DataFrame:
-    """How often each ``token`` has each ``neighbour``. A pair is counted in one order and then mirrored."""
+    """How often the words ``low`` and ``high`` are neighbours, in either order."""
     ahead = F.transform(words, lambda word, place: F.struct(word, F.slice(words, place + 2, window)))
     uses = rows.select(F.inline(ahead).alias("one", "ahead")).select("one", F.explode("ahead").alias("other"))
     counts = uses.groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")).count()
-    return counts.selectExpr("stack(2, low, high, high, low) AS (token, neighbour)", "count")
+    return counts.dropna()
+
+
+def _tiled(pairs: DataFrame) -> DataFrame:
+    """The words are hashed into bands, and a tile holds the pairs between two bands. Its rows are its words."""
+    bands = max(2, math.ceil(math.sqrt(2 * pairs.count() / TILE_PAIRS)))
+    sides = [F.pmod(F.xxhash64(word), F.lit(bands)) for word in ("low", "high")]
+    dealt = pairs.withColumn("tile", F.least(*sides) * bands + F.greatest(*sides))
+    return dealt.groupBy("tile").applyInArrow(kernels.number_words, TILE_SCHEMA)
 
 
-def _attraction(pairs: DataFrame, hot: HotKeys, table: DataFrame, size: int) -> DataFrame:
-    """Per ``token``, the ``pull`` of its true contexts: each weighs as much as the word fails to predict it."""
-    contexts = table.selectExpr("token AS neighbour", "context")
-    joined = join_lookup(pairs, contexts, ["neighbour"], "inner", keys_from=hot)
-    joined = join_lookup(joined, table.select("token", "own"), ["token"], "inner", keys_from=hot)
-    affinity = reduce(add, [F.col("own")[place] * F.col("context")[place] for place in range(size)])
-    weighted = joined.withColumn("weight", F.col("count") / (1 + F.exp(affinity)))
-    pull = F.array(*[F.sum(F.col("weight") * F.col("context")[place]) for place in range(size)])
-    return weighted.groupBy("token").agg(pull.alias("pull"))
+def _attraction(tiles: DataFrame, table: DataFrame, size: int) -> DataFrame:
+    """Per ``token``, the ``pull`` of its true contexts in all tiles."""
+    pairs = tiles.where(F.size("partners") > 0).drop("token")
+    vectors = table.select("token", "own", "context").hint("merge")
+    words = tiles.selectExpr("tile AS home", "slot AS place", "token").join(vectors, "token")
+    met = pairs.groupBy("tile").cogroup(words.groupBy("home"))
+    pulls = met.applyInArrow(kernels.skip_gram_pulls, "token string, pull array<double>")
+    return pulls.groupBy("token").agg(_sum("pull", size).alias("pull"))
 
 
 def _draw_noise(table: DataFrame, pair_total: int, chance: Column) -> tuple[np.ndarray, np.ndarray]:
@@ -129,8 +148,8 @@ def _uniform(*salts: int | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64("token", *map(F.lit, salts)), 11) / 2**53
 
 
-def _vector_sum(one: Column, other: Column) -> Column:
-    return F.zip_with(one, other, lambda a, b: a + b)
+def _sum(vectors: str, size: int) -> Column:
+    return F.array(*[F.sum(F.col(vectors)[place]) for place in range(size)])
 
 
 def _zeros(size: int) -> Column:

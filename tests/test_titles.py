@@ -1,17 +1,20 @@
 """Word lookups, hashed counts, embeddings, names and the SQL functions."""
 
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from scorecast.frames import local_frame
+from scorecast.operators import embeddings as embedding_steps
 from scorecast.operators.embeddings import Embeddings
 from scorecast.operators.entities import NameFinder
 from scorecast.operators.features import Featurizer
 from scorecast.operators.sql_functions import register_feature_functions
 from scorecast.operators.words import Lexicon, StopWords
 from scorecast.queries import titles
+from scorecast.sources.scratch import materialize
 from scorecast.sources.tables import Tables
 from tests import brute_force
 from tests.helpers import assert_same_rows, plan_of, rows_of
@@ -105,6 +108,22 @@ def test_a_word_used_once_is_learned_from_its_neighbours(spark):
     assert_same_rows(mixed.select("token_count", "known_count", "v1"), expected)
 
 
+def test_vectors_travel_per_tile_and_give_the_pull_of_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(embedding_steps, "TILE_PAIRS", 100)
+    draw = np.random.default_rng(1)
+    sentences, (own, contexts) = draw.integers(30, size=(200, 4)), draw.normal(size=(2, 30, 5))
+    expected = np.zeros((30, 5))
+    for word, other in (pair for sentence in sentences for pair in permutations(sentence, 2)):
+        expected[word] += contexts[other] / (1 + np.exp(own[word] @ contexts[other]))
+    pairs = embedding_steps._count_pairs(sentences_frame(spark, sentences.astype(str).tolist()), "words", 5)
+    tiles = materialize(embedding_steps._tiled(pairs), "tiles")
+    assert tiles.select("tile").distinct().count() > 3 and tiles.count() < pairs.count() / 3
+    vectors = zip(map(str, range(30)), own.tolist(), contexts.tolist())
+    table = local_frame(spark, vectors, "token string, own array<double>, context array<double>")
+    found = dict(rows_of(embedding_steps._attraction(tiles, table, 5)))
+    assert np.array([found[str(word)] for word in range(30)]) == pytest.approx(expected)
+
+
 def test_words_that_share_titles_lie_closer_than_others(spark, data_root):
     folder = str(data_root / "sf0.1")
     common = rows_of(titles.word_vectors(spark, folder).where("occurrences >= 100"))
