@@ -124,6 +124,19 @@ def test_vectors_travel_per_tile_and_give_the_pull_of_every_pair(spark, monkeypa
     assert np.array([found[str(word)] for word in range(30)]) == pytest.approx(expected)
 
 
+@pytest.fixture
+def one_common_word(spark, monkeypatch) -> Embeddings:
+    monkeypatch.setattr(embedding_steps, "COMMON_WORDS", 1)
+    vectors = [("common", 9, [1.0]), ("rare", 1, [4.0])]
+    return Embeddings(1, local_frame(spark, vectors, "token string, occurrences long, vector array<double>"))
+
+
+def test_common_rare_and_unknown_words_meet_in_one_mean(spark, one_common_word, no_broadcast):
+    sentences = sentences_frame(spark, [["common", "rare", "new", "common"], ["rare"], ["new"], [], None])
+    expected = [(0, 4, 3, 1.5), (1, 1, 1, 4.0), (2, 1, 0, 0.0), (3, 0, 0, 0.0), (4, None, None, None)]
+    assert_same_rows(one_common_word.transform(sentences, "words").drop("words"), expected)
+
+
 def test_words_that_share_titles_lie_closer_than_others(spark, data_root):
     folder = str(data_root / "sf0.1")
     common = rows_of(titles.word_vectors(spark, folder).where("occurrences >= 100"))
