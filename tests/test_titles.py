@@ -137,6 +137,13 @@ def test_common_rare_and_unknown_words_meet_in_one_mean(spark, one_common_word,
     assert_same_rows(one_common_word.transform(sentences, "words").drop("words"), expected)
 
 
+def test_repeated_rows_keep_their_columns_and_no_list_of_vectors_is_shuffled(spark, one_common_word):
+    rows = local_frame(spark, [(7, ["rare", "common"])] * 3, "score int, words array<string>")
+    embedded = one_common_word.transform(rows, "words")
+    assert "collect_list" not in plan_of(embedded)
+    assert rows_of(embedded) == [(7, ["rare", "common"], 2, 2, 2.5)] * 3
+
+
 def test_words_that_share_titles_lie_closer_than_others(spark, data_root):
     folder = str(data_root / "sf0.1")
     common = rows_of(titles.word_vectors(spark, folder).where("occurrences >= 100"))
