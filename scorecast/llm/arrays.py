@@ -30,6 +30,14 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def distances_back(values: np.ndarray) -> np.ndarray:
+    """How far before each value it last occurred; 0 at its first occurrence."""
+    order = np.argsort(values, kind="stable")
+    distances = np.zeros(len(values), np.int32)
+    distances[order[1:]] = np.diff(order) * (values[order[1:]] == values[order[:-1]])
+    return distances
+
+
 def portions(offsets: np.ndarray, limit: int) -> Iterator[slice]:
     """Group consecutive pieces up to a total length of ``limit``. A longer piece stands alone."""
     start = 0

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.llm.arrays import coverage, offsets_of
+from scorecast.llm.arrays import coverage, distances_back, offsets_of
 from scorecast.llm.corpus import text_version, with_texts
 from scorecast.llm.passage_match import PassageRule
 from scorecast.llm.shingles import shingle_hashes
@@ -23,12 +23,15 @@ from scorecast.sources.scratch import materialize
 TILE_HOLDERS = 32
 SURROUNDINGS_SCHEMA = (
     "doc_id long, version int, positions array<int>, shingles array<long>, digests array<long>, "
-    "held array<struct<signature long, first int, last int>>"
+    "back array<int>, held array<struct<signature long, first int, last int>>"
 )
 
 
 def surroundings_of(texts: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each text, what it ``held``, the ``shingles`` around that, and ``digests`` of those around each place."""
+    """For each text, what it ``held``, the ``shingles`` around that, and ``digests`` of those around each place.
+
+    ``back`` tells for every shingle of the text how far before it last occurred there.
+    """
     work = with_texts(texts, holders.select("doc_id", "signature", "first", "last"))
     found = work.withColumn("version", text_version()).mapInArrow(partial(_surroundings, rule), SURROUNDINGS_SCHEMA)
     return materialize(found, "surroundings")
@@ -41,7 +44,7 @@ def seekers_in(surroundings: DataFrame) -> DataFrame:
     owners = materialize(owners.where("owner != latest").drop("latest"), "shared-shingles")
     seen = join_lookup(shingles, owners, ["shingles"], "inner").where("owner < doc_id")
     seen = seen.groupBy("doc_id", "version").agg(F.collect_list("positions").alias("seen"))
-    return surroundings.select("doc_id", "version", "held").join(seen, ["doc_id", "version"])
+    return surroundings.select("doc_id", "version", "held", "back").join(seen, ["doc_id", "version"])
 
 
 def still_open(seekers: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
@@ -77,36 +80,41 @@ def links_to_tiles(seekers: DataFrame, sizes: DataFrame, tiles: DataFrame, low:
 
 def _surroundings(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in batches:
-        positions, shingles, digests = [], [], []
+        positions, shingles, digests, back = [], [], [], []
         for text, held in zip(docs["text"].cast(pa.large_binary()).fill_null(b""), docs["wanted"]):
             tokens = shingle_hashes(text.as_py(), rule.shingle_words).view(np.int64)
             ranges = (_starts(held) + [-rule.min_words, rule.min_words + rule.min_shingles]).clip(0, len(tokens))
             positions.append(np.flatnonzero(coverage(ranges, len(tokens))).astype(np.int32))
             shingles.append(tokens[positions[-1]])
+            back.append(distances_back(tokens))
             digests.append([xxhash.xxh3_64_intdigest(tokens[low:high]) >> 1 for low, high in ranges.tolist()])
         lists = [pa.array(positions, pa.list_(pa.int32()))]
         lists += [pa.array(own, pa.list_(pa.int64())) for own in (shingles, digests)]
-        columns = [docs["doc_id"], docs["version"], *lists, docs["wanted"]]
-        yield pa.record_batch(columns, ["doc_id", "version", "positions", "shingles", "digests", "held"])
+        columns = [docs["doc_id"], docs["version"], *lists, pa.array(back, pa.list_(pa.int32())), docs["wanted"]]
+        yield pa.record_batch(columns, ["doc_id", "version", "positions", "shingles", "digests", "back", "held"])
 
 
 def _still_open(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in filter(len, batches):
         kept = []
-        for held, seen, cuts in zip(docs["held"], docs["seen"], docs["cuts"]):
+        for held, seen, back, cuts in zip(docs["held"], docs["seen"], docs["back"], docs["cuts"]):
             cuts = np.array(cuts.as_py() or [], np.int64).reshape(-1, 2)
-            kept.append(_open_places(rule, _starts(held), seen.values.to_numpy(), cuts))
+            kept.append(_open_places(rule, _starts(held), seen.values.to_numpy(), back.values.to_numpy(), cuts))
         counts = np.array([own.sum() for own in kept])
         places = docs["held"].flatten().filter(np.concatenate(kept))
         held = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), places)
-        columns = [docs["doc_id"], docs["version"], held, docs["seen"]]
-        yield pa.record_batch(columns, ["doc_id", "version", "held", "seen"]).filter(counts > 0)
+        columns = [docs["doc_id"], docs["version"], held, docs["back"], docs["seen"]]
+        yield pa.record_batch(columns, ["doc_id", "version", "held", "back", "seen"]).filter(counts > 0)
 
 
-def _open_places(rule: PassageRule, starts: np.ndarray, positions: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def _open_places(
+    rule: PassageRule, starts: np.ndarray, positions: np.ndarray, back: np.ndarray, cuts: np.ndarray
+) -> np.ndarray:
     """Which ranges of starts have a subsequence with an uncut shingle that could belong to a repeated passage.
 
     One that is partly cut has found a source already. It stays open if it could be a near copy by itself.
+    In monotonous text a few seen shingles fill most positions, but similarity goes by distinct shingles. So a
+    range is also closed if by that measure no source could cut a word within its reach.
     """
     size = max(starts.max() + rule.min_shingles, positions.max() + 1)
     seen = np.bincount(positions, minlength=size) > 0
@@ -120,7 +128,15 @@ def _open_places(rule: PassageRule, starts: np.ndarray, positions: np.ndarray, c
     whole = sums(standing, rule.min_words) == rule.min_words
     dense = sums(seen, rule.min_shingles) >= rule.similarity * rule.min_shingles
     opened = offsets_of((sums(gains, rule.min_shingles) > 0) & (whole | dense))
-    return opened[starts[:, 1] + 1] > opened[starts[:, 0]]
+    wanting = opened[starts[:, 1] + 1] > opened[starts[:, 0]]
+    if not (wanting.any() and back.any()):
+        return wanting
+    possible = np.flatnonzero(rule.possible_as_sets(np.bincount(positions, minlength=len(back)) > 0, back))
+    words = len(back) + rule.shingle_words - 1
+    covered = coverage(possible[:, None] + [0, rule.shingle_words], words) > 0
+    exposed = offsets_of(covered & (coverage(cuts, words) == 0))
+    low, high = (starts + [-rule.min_words, 2 * rule.min_words]).clip(0, words).T
+    return wanting & (exposed[high] > exposed[low])
 
 
 def _starts(held: pa.ListScalar) -> np.ndarray:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from scorecast.llm.arrays import coverage
 from scorecast.llm.shingles import shingles_of
 
 
@@ -64,6 +65,23 @@ class PassageRule:
         stops = places[np.searchsorted(ceilings, 1e-6 - openings, "right") - 1] + 1
         return np.stack([places, stops], axis=1)[stops - places >= self.min_shingles]
 
+    def possible_as_sets(self, seen: np.ndarray, back: np.ndarray) -> np.ndarray:
+        """Which shingles lie in a long range where enough of the distinct ones could be ``seen``. None is missed.
+
+        ``back`` tells how far before each shingle it last occurred. The shortest range from each start is counted
+        exactly. Beyond it, a seen shingle counts unless it has just occurred, and another only if it never has.
+        """
+        length, places = self.min_shingles, np.arange(len(seen))
+        starts = places[: max(0, len(seen) - length + 1)]
+        new_for = np.where(back == 0, length, back.clip(max=length))
+        counted = np.stack([(places - new_for + 1).clip(0), places + 1], axis=1)
+        heads = coverage(counted[seen], len(starts)) - self.similarity * coverage(counted, len(starts))
+        gains = np.where(seen, (1 - self.similarity) * (new_for == length), -self.similarity * (back == 0))
+        balances = np.concatenate([[0], np.cumsum(gains)])
+        ceilings = -np.maximum.accumulate(balances[::-1])[::-1]
+        stops = np.searchsorted(ceilings, 1e-6 + heads - balances[starts + length], "right") - 1
+        return coverage(np.stack([starts, stops], axis=1)[seen[starts] & (stops - starts >= length)], len(seen)) > 0
+
     def _aligned(self, shingles: list[bytes], source: list[bytes]) -> Iterator[tuple[int, int]]:
         """The longest ranges of shingles that are similar enough to the source's range that they line up with."""
         for chain in self._chains(_shared_runs(shingles, source)):

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorecast.llm import queries
-from scorecast.llm.arrays import offsets_of
+from scorecast.llm.arrays import distances_back, offsets_of
 from scorecast.llm.compact_windows import compact_windows, permuted
 from scorecast.llm.own_repeats import own_repeats
 from scorecast.llm.passage_match import PassageRule
@@ -156,6 +156,24 @@ def test_earlier_partial_quotations_hide_no_near_copy(spark):
     assert texts == [*earlier, *expected]
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.integers(0, 11), max_size=40), st.sets(st.integers(0, 11)))
+def test_no_range_with_enough_distinct_shingles_seen_is_ruled_out(tokens, unseen):
+    rule, seen = PassageRule(min_words=5, shingle_words=2), np.array([token not in unseen for token in tokens], bool)
+    possible = rule.possible_as_sets(seen, distances_back(np.array(tokens, np.int64)))
+    for first, last in combinations(np.flatnonzero(seen), 2):
+        distinct = set(tokens[first : last + 1])
+        if last + 1 - first >= rule.min_shingles and len(distinct - unseen) >= rule.similarity * len(distinct):
+            assert possible[first : last + 1].all()
+
+
+def test_monotonous_texts_that_share_few_distinct_shingles_are_not_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr("scorecast.llm.substring_dedup.links_to_tiles", lambda *_: pytest.fail("Compared in pairs"))
+    # Spam made up for the test: long runs of one word, with a word of the document's own between them.
+    texts = {doc_id: "".join(f"la{run} " * 40 + f"own{doc_id}x{run} " for run in range(30)) for doc_id in range(100)}
+    assert dict(rows_of(remove_repeated_passages(documents(spark, texts)), "doc_id", "text")) == texts
+
+
 def test_a_passage_goes_where_its_own_text_repeats_it(spark):
     exact, short, words = prose(50, "exact"), prose(49, "short"), fresh_words(55, "near")
     source, copy = " ".join(words), " ".join([*words[:27], "other", *words[28:]])
