@@ -1,6 +1,9 @@
 """Where to look further when the earliest holder of a pair of min-hashes does not explain a stretch of text.
 
 Holders are rows of ``signature``, ``doc_id`` and the starts from ``first`` to ``last`` that have both min-hashes.
+
+One common phrase gives a signature to a large share of the corpus. So that its holders are not compared in pairs, a
+place names ``probes``: its rarest shingles, so many that a text without any of them cannot cut a further word there.
 """
 
 from collections.abc import Iterator
@@ -12,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.llm.arrays import coverage, distances_back, offsets_of
+from scorecast.llm.arrays import coverage, distances_back, expand_ranges, offsets_of
 from scorecast.llm.corpus import text_version, with_texts
 from scorecast.llm.passage_match import PassageRule
 from scorecast.llm.shingles import shingle_hashes
@@ -21,6 +24,11 @@ from scorecast.sources.scratch import materialize
 
 # A signature's holders are dealt into tiles of about this many, so that they never meet in one task.
 TILE_HOLDERS = 32
+# Of equally rare shingles, those this far apart become probes first. A near copy can seldom do without all of them.
+PROBE_STRIDE = 4
+# A text's places meet its shingles in blocks of this many positions.
+BLOCK_SHINGLES = 256
+PROBED_SCHEMA = "doc_id long, version int, signature long, first int, last int, probes array<long>, matches long"
 SURROUNDINGS_SCHEMA = (
     "doc_id long, version int, positions array<int>, shingles array<long>, digests array<long>, "
     "back array<int>, held array<struct<signature long, first int, last int>>"
@@ -38,46 +46,96 @@ def surroundings_of(texts: DataFrame, holders: DataFrame, rule: PassageRule) ->
 
 
 def seekers_in(surroundings: DataFrame) -> DataFrame:
-    """For each text, what it ``held`` and the positions of the shingles ``seen`` in an earlier document."""
+    """For each text, what it ``held`` and the shingles ``seen`` in an earlier document: ``positions`` and ``uses``."""
     shingles = surroundings.select("doc_id", "version", F.inline(F.arrays_zip("positions", "shingles")))
-    owners = shingles.groupBy("shingles").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
+    owners = shingles.groupBy("shingles").agg(
+        F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"), F.count("*").alias("uses")
+    )
     owners = materialize(owners.where("owner != latest").drop("latest"), "shared-shingles")
     seen = join_lookup(shingles, owners, ["shingles"], "inner").where("owner < doc_id")
-    seen = seen.groupBy("doc_id", "version").agg(F.collect_list("positions").alias("seen"))
+    seen = seen.groupBy("doc_id", "version").agg(F.collect_list(F.struct("positions", "uses")).alias("seen"))
     return surroundings.select("doc_id", "version", "held", "back").join(seen, ["doc_id", "version"])
 
 
 def still_open(seekers: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
     """The seekers with only those places at which some source could still add to the ``spans`` found so far."""
-    cuts = spans.groupBy("doc_id", "version").agg(F.collect_list(F.array("low", "high")).alias("cuts"))
-    work = seekers.join(cuts, ["doc_id", "version"], "left").withColumn("cuts", F.flatten("cuts"))
-    return materialize(work.mapInArrow(partial(_still_open, rule), seekers.schema), "open-places")
+    return materialize(_with_cuts(seekers, spans).mapInArrow(partial(_still_open, rule), seekers.schema), "open-places")
 
 
-def tiled_sources(surroundings: DataFrame, seekers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The number of ``tiles`` of each signature sought, and each tile's ``sources``: one per distinct passage."""
-    sought = materialize(seekers.select(F.explode("held.signature").alias("signature")).distinct(), "sought")
+def distinct_sources(surroundings: DataFrame, seekers: DataFrame) -> DataFrame:
+    """For each signature sought, one ``source`` per distinct passage, with its ``tile``."""
     holders = surroundings.select("doc_id", F.inline(F.arrays_zip("held", "digests"))).select("*", "held.*")
-    holders = join_lookup(holders.drop("held"), sought, ["signature"], "left_semi")
+    holders = _sought(holders.drop("held"), seekers)
     sources = holders.groupBy("signature", "digests").agg(F.min(F.struct("doc_id", "first", "last")).alias("source"))
     sources = materialize(sources, "distinct-holders")
     sizes = materialize(sources.groupBy("signature").agg(F.ceil(F.count("*") / TILE_HOLDERS).alias("tiles")), "sizes")
-    dealt = join_lookup(sources, sizes, ["signature"], "inner").withColumn("tile", F.pmod("digests", "tiles"))
-    tiles = dealt.groupBy("signature", "tile").agg(F.collect_list("source").alias("sources"))
-    return sizes, materialize(tiles, "tiles")
-
-
-def links_to_tiles(seekers: DataFrame, sizes: DataFrame, tiles: DataFrame, low: int, high: int) -> DataFrame:
+    dealt = join_lookup(sources, sizes, ["signature"], "inner")
+    return materialize(dealt.select("signature", F.pmod("digests", "tiles").alias("tile"), "source"), "dealt-holders")
+
+
+def narrowed(
+    seekers: DataFrame, sources: DataFrame, surroundings: DataFrame, spans: DataFrame, rule: PassageRule
+) -> tuple[DataFrame, DataFrame]:
+    """Seekers and sources with a signature for each probe, wherever the probes have fewer matches than the pair."""
+    crowded = materialize(sources.groupBy("signature").count().where(F.col("count") > TILE_HOLDERS), "crowded")
+    if crowded.isEmpty():
+        return seekers, sources
+    text = ["doc_id", "version"]
+    once = seekers.dropDuplicates(text)
+    work = _with_cuts(once, spans).join(surroundings.select(*text, "positions", "shingles"), text)
+    places = materialize(work.mapInArrow(partial(_probed_places, rule), PROBED_SCHEMA), "probed-places")
+    places = join_lookup(places, crowded, ["signature"])
+    narrow = F.col("matches") < F.col("count")
+    signatures = F.when(narrow, F.transform("probes", lambda probe: F.xxhash64("signature", probe)))
+    held = places.withColumn("signature", F.explode(signatures.otherwise(F.array("signature"))))
+    held = held.groupBy(*text).agg(F.collect_set(F.struct("signature", "first", "last")).alias("held"))
+    seekers = materialize(once.drop("held").join(held, text).select(*seekers.columns), "narrowed-places")
+    sources = sources.unionByName(_sources_by_probe(sources, surroundings, places.where(narrow), rule))
+    return seekers, materialize(_sought(sources, seekers).distinct(), "narrowed-holders")
+
+
+def tiled_sources(sources: DataFrame) -> DataFrame:
+    """The ``sources`` in each ``tile`` of each signature."""
+    return materialize(sources.groupBy("signature", "tile").agg(F.collect_list("source").alias("sources")), "tiles")
+
+
+def links_to_tiles(seekers: DataFrame, tiles: DataFrame, low: int, high: int) -> DataFrame:
     """Each open place with the earlier holders of its signature in the tiles from ``low`` to before ``high``."""
-    places = seekers.select("doc_id", F.inline("held"))
-    places = join_lookup(places, sizes.where(F.col("tiles") > low), ["signature"], "inner")
-    places = places.withColumn("tile", F.explode(F.sequence(F.lit(low), F.least("tiles", F.lit(high)) - 1)))
+    tiles = tiles.where(F.col("tile").between(low, high - 1))
+    filled = materialize(tiles.groupBy("signature").agg(F.collect_list("tile").alias("tiles")), "filled-tiles")
+    places = join_lookup(seekers.select("doc_id", F.inline("held")), filled, ["signature"], "inner")
+    places = places.withColumn("tile", F.explode("tiles")).drop("tiles")
     links = join_lookup(places, tiles, ["signature", "tile"], "inner").select(
         "doc_id", "first", "last", F.inline("sources").alias("source_id", "source_first", "source_last")
     )
     return links.where("source_id < doc_id").withColumn("paired", F.lit(True))
 
 
+def _with_cuts(seekers: DataFrame, spans: DataFrame) -> DataFrame:
+    cuts = spans.groupBy("doc_id", "version").agg(F.collect_list(F.array("low", "high")).alias("cuts"))
+    return seekers.join(cuts, ["doc_id", "version"], "left").withColumn("cuts", F.flatten("cuts"))
+
+
+def _sought(holders: DataFrame, seekers: DataFrame) -> DataFrame:
+    sought = materialize(seekers.select(F.explode("held.signature").alias("signature")).distinct(), "sought")
+    return join_lookup(holders, sought, ["signature"], "left_semi")
+
+
+def _sources_by_probe(sources: DataFrame, surroundings: DataFrame, places: DataFrame, rule: PassageRule) -> DataFrame:
+    """The sources of these places' signatures, once for each probe that lies near them."""
+    probes = materialize(places.select(F.explode("probes").alias("shingles")).distinct(), "probes")
+    shingles = surroundings.select("doc_id", F.inline(F.arrays_zip("positions", "shingles")))
+    shingles = join_lookup(shingles, probes, ["shingles"], "left_semi")
+    shingles = shingles.withColumn("block", F.floor(F.col("positions") / BLOCK_SHINGLES))
+    blocks = shingles.groupBy("doc_id", "block").agg(F.collect_set("shingles").alias("probes"))
+    signatures = materialize(places.select("signature").distinct(), "probed-signatures")
+    edges = F.col("source.first") - 3 * rule.min_words, F.col("source.last") + 4 * rule.min_words
+    reached = F.explode(F.sequence(*[F.floor(edge / BLOCK_SHINGLES) for edge in edges])).alias("block")
+    near = join_lookup(sources, signatures, ["signature"], "left_semi").select("*", "source.doc_id", reached)
+    found = near.join(blocks, ["doc_id", "block"]).withColumn("probe", F.explode("probes"))
+    return found.select(F.xxhash64("signature", "probe").alias("signature"), "tile", "source")
+
+
 def _surroundings(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in batches:
         positions, shingles, digests, back = [], [], [], []
@@ -99,7 +157,8 @@ def _still_open(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterato
         kept = []
         for held, seen, back, cuts in zip(docs["held"], docs["seen"], docs["back"], docs["cuts"]):
             cuts = np.array(cuts.as_py() or [], np.int64).reshape(-1, 2)
-            kept.append(_open_places(rule, _starts(held), seen.values.to_numpy(), back.values.to_numpy(), cuts))
+            positions = seen.values.field("positions").to_numpy()
+            kept.append(_open_places(rule, _starts(held), positions, back.values.to_numpy(), cuts))
         counts = np.array([own.sum() for own in kept])
         places = docs["held"].flatten().filter(np.concatenate(kept))
         held = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), places)
@@ -131,12 +190,57 @@ def _open_places(
     wanting = opened[starts[:, 1] + 1] > opened[starts[:, 0]]
     if not (wanting.any() and back.any()):
         return wanting
-    possible = np.flatnonzero(rule.possible_as_sets(np.bincount(positions, minlength=len(back)) > 0, back))
-    words = len(back) + rule.shingle_words - 1
-    covered = coverage(possible[:, None] + [0, rule.shingle_words], words) > 0
+    possible = rule.possible_as_sets(np.bincount(positions, minlength=len(back)) > 0, back)
+    return wanting & _reach_uncut(rule, starts, possible, cuts)
+
+
+def _reach_uncut(rule: PassageRule, starts: np.ndarray, possible: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Which ranges of starts have an uncut word of a ``possible`` shingle within their reach."""
+    words = len(possible) + rule.shingle_words - 1
+    covered = coverage(np.flatnonzero(possible)[:, None] + [0, rule.shingle_words], words) > 0
     exposed = offsets_of(covered & (coverage(cuts, words) == 0))
     low, high = (starts + [-rule.min_words, 2 * rule.min_words]).clip(0, words).T
-    return wanting & (exposed[high] > exposed[low])
+    return exposed[high] > exposed[low]
+
+
+def _probed_places(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in batches:
+        for row, (held, seen, cuts) in enumerate(zip(docs["held"], docs["seen"], docs["cuts"])):
+            back, positions, known = (docs[name][row].values.to_numpy() for name in ("back", "positions", "shingles"))
+            shingles, others = np.zeros((2, len(back)), np.int64)
+            shingles[positions] = known
+            others[seen.values.field("positions").to_numpy()] = seen.values.field("uses").to_numpy() - 1
+            cuts = np.array(cuts.as_py() or [], np.int64).reshape(-1, 2)
+            places, counts, probes = map(np.concatenate, zip(*_probes(rule, _starts(held), others, back, cuts)))
+            offsets, rows = offsets_of(counts), np.full(len(places), row)
+            columns = [docs["doc_id"].take(rows), docs["version"].take(rows), *held.values.take(places).flatten()]
+            columns.append(pa.ListArray.from_arrays(offsets.astype(np.int32), shingles[probes]))
+            columns.append(np.diff(offsets_of(others[probes])[offsets]))
+            yield pa.record_batch(columns, ["doc_id", "version", "signature", "first", "last", "probes", "matches"])
+
+
+def _probes(
+    rule: PassageRule, starts: np.ndarray, others: np.ndarray, back: np.ndarray, cuts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups of places, with the number and the positions of their probes. ``others`` counts a shingle's other uses.
+
+    Shingles are struck out, the rarest first. Once the rest can cut nothing within reach of a place, those struck
+    out there are its probes.
+    """
+    ranks = np.where(others > 0, 2 * np.frexp(others)[1] + (np.arange(len(others)) % PROBE_STRIDE > 0), 0)
+    reaches, waiting, useful = starts + [-rule.min_words, 2 * rule.min_words], np.arange(len(starts)), None
+    for rank in np.union1d(ranks, [0]):
+        rest = ranks > rank
+        possible = coverage(rule.possible_ranges(rest), len(rest)) > 0
+        if possible.any() and back.any():
+            possible &= rule.possible_as_sets(rest, back)
+        useful = possible & rest if useful is None else useful
+        exposed = _reach_uncut(rule, starts[waiting], possible, cuts)
+        struck = np.flatnonzero(useful & ~rest)
+        low, high = np.searchsorted(struck, reaches[waiting[~exposed]]).T
+        yield waiting[~exposed], high - low, struck[expand_ranges(low, high - low)]
+        if not len(waiting := waiting[exposed]):
+            return
 
 
 def _starts(held: pa.ListScalar) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import xxhash
@@ -11,6 +11,9 @@ from scorecast.llm.arrays import coverage, offsets_of
 from scorecast.llm.passage_match import PassageRule
 from scorecast.llm.shingles import shingle_hashes, word_starts, words_of
 
+# A near repeat is followed for this many times the least length of a passage at once.
+REACH = 3
+
 
 def own_repeats(rule: PassageRule, text: bytes) -> np.ndarray:
     """The disjoint ranges ``[start, stop)`` of words that repeat an earlier passage of the text."""
@@ -44,13 +47,30 @@ def _cut_near_repeats(rule: PassageRule, tokens: np.ndarray, words: Callable, cu
     possible = coverage(rule.possible_ranges(seen), len(seen)) > 0
     standing = coverage((np.flatnonzero(~cut)[:, None] + [1 - rule.min_words, 2]).clip(0), len(seen)) > 0
     shortest_source = math.floor(rule.similarity * rule.min_shingles) + rule.shingle_words - 1
-    for at in np.flatnonzero(seen & possible & standing).tolist():
+    known_from = firsts[kinds] + rule.shingle_words
+
+    def could_add(divide: int, stop: int) -> bool:
+        """Whether a word still stands between shingles that the text before ``divide`` has, and those are enough."""
+        known = (known_from[divide:stop] <= divide).nonzero()[0]
+        if len(known) < max(1, math.floor(rule.similarity * rule.min_shingles)):
+            return False
+        low, high = divide + known[0], divide + known[-1] + rule.shingle_words
+        return high - low >= rule.min_words and not cut[low:high].all()
+
+    far_enough = firsts[kinds] + shortest_source <= np.arange(len(tokens))
+    for at in np.flatnonzero(seen & possible & standing & far_enough).tolist():
         if cut[at - 1 : at + rule.min_words].all():
             continue
+        divides = (at, max(0, at - rule.min_words))
+        if not (promising := [divide for divide in divides if could_add(divide, at + REACH * rule.min_words)]):
+            continue
         places = by_kind[offsets[kinds[at]] : offsets[kinds[at] + 1]]
         places = places[: np.searchsorted(places, at - shortest_source, "right")]
-        for place in places[(places == 0) | (tokens[places - 1] != tokens[at - 1])].tolist():
-            passages = list(_passages_around(rule, tokens, words, at, place))
+        places = places[(places == 0) | (tokens[places - 1] != tokens[at - 1])].tolist()
+        for place in places:
+            # A passage that adds nothing still ends the search, which matters only while places are left.
+            tried = promising if place == places[-1] else divides
+            passages = list(_passages_around(rule, tokens, words, at, place, tried))
             for low, high in passages:
                 cut[low:high] = True
             if any(low <= at < high for low, high in passages):
@@ -58,11 +78,11 @@ def _cut_near_repeats(rule: PassageRule, tokens: np.ndarray, words: Callable, cu
 
 
 def _passages_around(
-    rule: PassageRule, tokens: np.ndarray, words: Callable, at: int, place: int
+    rule: PassageRule, tokens: np.ndarray, words: Callable, at: int, place: int, divides: Sequence[int]
 ) -> Iterator[tuple[int, int]]:
     """The passages around ``at`` that repeat one around ``place``. The text is divided, so the two never overlap."""
-    reach = 3 * rule.min_words
-    for divide in (at, max(0, at - rule.min_words)):
+    reach = REACH * rule.min_words
+    for divide in divides:
         start, stop = max(0, place - (at - divide)), min(place + reach, divide)
         shared = Counter(tokens[start:stop].tolist()) & Counter(tokens[divide : at + reach].tolist())
         if shared.total() >= rule.similarity * rule.min_shingles:

@@ -7,6 +7,7 @@
 4. An interval join keeps the stretches where enough hash functions point to the same place of one source.
 5. These candidates are verified on their words.
 6. What still stands goes on to the other earlier holders of its pairs of min-hashes, until it is cut or none is left.
+   Where they are many, it meets only those that have one of the rare shingles without which it cannot be cut.
 
 Even a document that shares two min-hashes need not share the passage. So that it hides no exact copy, the
 subsequences still in doubt after step 5 are compared with one another by digest. A subsequence is in doubt
@@ -28,7 +29,15 @@ from pyspark.sql import functions as F
 from scorecast.llm.arrays import coverage, offsets_of, run_bounds, text_portions
 from scorecast.llm.compact_windows import compact_windows, permuted
 from scorecast.llm.corpus import apply_cuts, between_cuts, cut_size, identified_texts, let, text_version, with_texts
-from scorecast.llm.other_sources import links_to_tiles, seekers_in, still_open, surroundings_of, tiled_sources
+from scorecast.llm.other_sources import (
+    distinct_sources,
+    links_to_tiles,
+    narrowed,
+    seekers_in,
+    still_open,
+    surroundings_of,
+    tiled_sources,
+)
 from scorecast.llm.own_repeats import own_repeats
 from scorecast.llm.passage_match import PassageRule
 from scorecast.llm.shingles import shingle_hashes, shingles_of, word_starts, words_of
@@ -126,10 +135,11 @@ def _with_other_sources(
     seekers = still_open(seekers_in(surroundings), spans, rule)
     if seekers.isEmpty():
         return spans
-    sizes, tiles = tiled_sources(surroundings, seekers)
-    low, high, most = 0, 1, sizes.agg(F.max("tiles")).first()[0]
+    seekers, sources = narrowed(seekers, distinct_sources(surroundings, seekers), surroundings, spans, rule)
+    tiles = tiled_sources(sources)
+    low, high, most = 0, 1, tiles.agg(F.max("tile") + 1).first()[0] or 0
     while not seekers.isEmpty():
-        links = links_to_tiles(seekers, sizes, tiles, low, high)
+        links = links_to_tiles(seekers, tiles, low, high)
         candidates = materialize(_interval_join(links, rule, agreeing), "further-candidates")
         work = with_texts(texts, _with_excerpts(texts, candidates).withColumn("later", F.lit(False)))
         spans = spans.union(materialize(_merged(_examined(work, rule, hashes)), "further-spans"))

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from scorecast.llm import queries
 from scorecast.llm.arrays import distances_back, offsets_of
 from scorecast.llm.compact_windows import compact_windows, permuted
+from scorecast.llm.other_sources import links_to_tiles
 from scorecast.llm.own_repeats import own_repeats
 from scorecast.llm.passage_match import PassageRule
 from scorecast.llm.shingles import shingle_hashes
@@ -174,6 +175,34 @@ def test_monotonous_texts_that_share_few_distinct_shingles_are_not_compared_in_p
     assert dict(rows_of(remove_repeated_passages(documents(spark, texts)), "doc_id", "text")) == texts
 
 
+def test_holders_of_one_common_phrase_are_not_compared_in_pairs(spark, monkeypatch):
+    pairs = set()
+
+    def recorded(*arguments):
+        links = links_to_tiles(*arguments)
+        pairs.update(links.select("doc_id", "source_id").distinct().collect())
+        return links
+
+    monkeypatch.setattr("scorecast.llm.substring_dedup.links_to_tiles", recorded)
+    header, bodies = prose(44, "header"), [fresh_words(80, case) for case in range(400)]
+    originals = [" ".join(body) for body in bodies]
+    reposts = [f"{header} {original}" for original in originals]
+    teasers = [" ".join([header, *body[:8], "other", *body[9:20]]) for body in bodies[-10:]]
+    found = remove_repeated_passages(documents(spark, enumerate([*originals, *originals, *reposts, *teasers])))
+    texts = [text for _, text in sorted(rows_of(found, "doc_id", "text"))]
+    assert texts == [*originals, *[""] * len(originals), *[f"{header} "] * len(reposts), *[""] * len(teasers)]
+    assert len(pairs) < 10 * len(reposts)
+
+
+def test_a_run_of_one_word_is_not_verified_again_at_every_word(monkeypatch):
+    calls, passages = [], PassageRule.passages
+    monkeypatch.setattr(PassageRule, "passages", lambda *arguments: calls.append(1) or passages(*arguments))
+    # Spam made up for the test: ten words, each said 130 times.
+    ranges = own_repeats(PassageRule(), "".join(f"la{run} " * 130 for run in range(10)).encode())
+    assert ranges.tolist() == [[130 * run + 50, 130 * run + 130] for run in range(10)]
+    assert len(calls) <= 300
+
+
 def test_a_passage_goes_where_its_own_text_repeats_it(spark):
     exact, short, words = prose(50, "exact"), prose(49, "short"), fresh_words(55, "near")
     source, copy = " ".join(words), " ".join([*words[:27], "other", *words[28:]])
