@@ -3,10 +3,12 @@
 The vocabulary keeps growing with the data, so the vectors are a table from first to last. The objective
 depends on the texts only through the counts of (word, context) pairs, which are taken once and dealt into tiles.
 Each step sends a word's vectors once to each tile that has the word, not once for each of its pairs. It then sums
-every word's gradient over the tiles, and moves the word by one Newton step.
+every word's gradient over the tiles, and moves the word by one Newton step. The pairs stay where they were dealt.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,9 +52,12 @@ class Embeddings:
         table = _count_words(rows, words, window).withColumns({"own": _zeros(size), "context": first_contexts})
         table = materialize(table, "word-vectors")
         pair_total = table.agg(F.sum("pair_count")).first()[0]
-        for step in range(steps if pair_total else 0):
-            noise = _draw_noise(table, pair_total, _uniform(seed, "noise", step))
-            table = materialize(_stepped(table, _attraction(tiles, table, size), *noise), "word-vectors")
+        with _kept_by(tiles, "tile") as by_tile:
+            for step in range(steps if pair_total else 0):
+                noise = _draw_noise(table, pair_total, _uniform(seed, "noise", step))
+                with _kept_by(table, "token") as by_token:
+                    moved = _stepped(by_token, _attraction(by_tile, by_token, size), *noise)
+                    table = materialize(moved, "word-vectors")
         vector = F.when(F.col("pair_count") > 0, F.col("context")).otherwise(_zeros(size))
         return cls(size, table.select("token", "occurrences", vector.alias("vector")))
 
@@ -68,16 +73,18 @@ class Embeddings:
 
     def transform(self, rows: DataFrame, words: str) -> DataFrame:
         """Add ``token_count``, ``known_count`` and the mean vector, in which unknown words count as zeros."""
-        row = unused_name("_row", rows)
-        numbered = materialize(rows.withColumn(row, F.monotonically_increasing_id()), "sentences")
+        row, length = unused_name("_row", rows), unused_name("_length", rows)
+        # With their number stored beside them, the words join the sums only if the caller goes on to use them.
+        numbered = rows.withColumns({row: F.monotonically_increasing_id(), length: F.array_size(words)})
+        numbered = materialize(numbered, "sentences")
         uses = self._with_vectors(numbered.select(row, F.explode(words).alias("token")))
         totals = uses.groupBy(row).agg(F.count("vector").alias("_known"), _sum("vector", self.size).alias("_sum"))
 
         def or_zero(amount: Column) -> Column:
-            return F.when(F.col(words).isNotNull(), F.coalesce(amount, F.lit(0)))
+            return F.when(F.col(length).isNotNull(), F.coalesce(amount, F.lit(0)))
 
-        counts = F.array_size(words).alias("token_count"), or_zero(F.col("_known")).cast("int").alias("known_count")
-        divisor = F.greatest(F.array_size(words), F.lit(1))
+        counts = F.col(length).alias("token_count"), or_zero(F.col("_known")).cast("int").alias("known_count")
+        divisor = F.greatest(length, F.lit(1))
         means = [or_zero(F.col("_sum")[place] / divisor).alias(name) for place, name in enumerate(self.columns)]
         return numbered.join(totals, row, "left").select(*rows.columns, *counts, *means)
 
@@ -90,6 +97,18 @@ class Embeddings:
         return uses.join(common, "token").unionByName(looked_up)
 
 
+@contextmanager
+def _kept_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The rows dealt by a key and kept on the executors, so that no join or grouping on it shuffles them again."""
+    dealt = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).persist()
+    try:
+        # Only a filled cache tells the planner how its rows lie.
+        dealt.count()
+        yield dealt
+    finally:
+        dealt.unpersist()
+
+
 def _count_words(rows: DataFrame, words: str, window: int) -> DataFrame:
     uses = rows.select(F.array_size(words).alias("length"), F.posexplode(words).alias("place", "token"))
     neighbours = F.expr(f"least(place, {window}) + least(length - 1 - place, {window})")

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import permutations
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -124,6 +125,23 @@ def test_vectors_travel_per_tile_and_give_the_pull_of_every_pair(spark, monkeypa
     assert np.array([found[str(word)] for word in range(30)]) == pytest.approx(expected)
 
 
+def test_a_training_step_shuffles_only_the_words_of_tiles_their_vectors_and_pulls(spark, monkeypatch, no_broadcast):
+    context, shuffles = spark.sparkContext, []
+
+    def counted(rows, purpose):
+        group = uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        stored = materialize(rows, purpose)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        # Every shuffle is a job of its own, and the last job writes.
+        shuffles.append(len(context.statusTracker().getJobIdsForGroup(group)) - 1)
+        return stored
+
+    monkeypatch.setattr(embedding_steps, "materialize", counted)
+    Embeddings.fit(sentences_frame(spark, [["cat", "dog", "bird"], ["tax", "loan"]] * 5), "words", steps=2)
+    assert shuffles[-1] == 3
+
+
 @pytest.fixture
 def one_common_word(spark, monkeypatch) -> Embeddings:
     monkeypatch.setattr(embedding_steps, "COMMON_WORDS", 1)
@@ -144,6 +162,11 @@ def test_repeated_rows_keep_their_columns_and_no_list_of_vectors_is_shuffled(spa
     assert rows_of(embedded) == [(7, ["rare", "common"], 2, 2, 2.5)] * 3
 
 
+def test_words_that_the_caller_drops_are_not_shuffled_with_their_rows(spark, one_common_word, no_broadcast):
+    embedded = one_common_word.transform(sentences_frame(spark, [["rare", "common"]]), "words").drop("words")
+    assert "ReadSchema: struct<place:int,_row:bigint,_length:int>" in plan_of(embedded)
+
+
 def test_words_that_share_titles_lie_closer_than_others(spark, data_root):
     folder = str(data_root / "sf0.1")
     common = rows_of(titles.word_vectors(spark, folder).where("occurrences >= 100"))
