@@ -2,7 +2,12 @@
 
 import pytest
 
+from scorecast.operators.features import Featurizer
 from scorecast.operators.translation import translate, winning_replies
+from scorecast.operators.words import StopWords
+from scorecast.plans import features as feature_jobs
+from scorecast.queries.features import store_feature_tables
+from scorecast.sources.tables import Tables
 from tests.helpers import plan_of
 
 ROWS = 20_000
@@ -32,3 +37,22 @@ def test_many_replies_are_merged_without_a_broadcast_of_their_texts(wide, transl
     winners = winning_replies(translations, wide.selectExpr("id AS request_id", "title AS source_text", *answer))
     assert "LeftSemi" not in plan_of(winners)
     assert winners.where("action = 'updated'").count() == ROWS
+
+
+def test_changed_titles_are_not_broadcast_because_their_files_are_small(
+    spark, odd_dir, tmp_path, monkeypatch, small_broadcast
+):
+    tables, folder, plans, write = Tables(spark, odd_dir), str(tmp_path), [], feature_jobs.write_json_table
+    store_feature_tables(tables, folder)
+    titles = tables.both_months.select("title").dropna()
+    wordy = titles.distinct().selectExpr("title AS source_text", "repeat('word ', 2000) AS translated_text")
+
+    def recorded(rows, path, **options):
+        plans.append(plan_of(rows))
+        write(rows, path, **options)
+
+    monkeypatch.setattr(feature_jobs, "write_json_table", recorded)
+    feature_jobs.refresh_titles(spark, folder, Featurizer(wordy, tables.lexicon), StopWords(tables.stop_words))
+    assert plans and not any("BroadcastHashJoin [title" in plan for plan in plans)
+    stored = feature_jobs.FeatureTables.load(spark, folder)
+    assert stored.train.union(stored.test).where("size(title_tokenized) = 2000").count() == titles.count()
