@@ -15,7 +15,7 @@ from scorecast.operators.correlation import correlate_with_indicators
 from scorecast.queries import encodings, features, models
 from scorecast.sources.tables import Tables
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.sample_data import make_posts, odd_tables, write_folder
 
 BOARDS = 12_000
@@ -88,3 +88,8 @@ def test_correlations_with_indicators_equal_those_of_the_wide_table(spark):
     found = rows_of(correlate_with_indicators(frame, "index", "is_", count))
     assert sorted(row[:3] for row in found) == sorted((x, y, shared[x][y]) for x in wide for y in wide)
     np.testing.assert_allclose(np.array([row[3] for row in found], float), [r[x][y] for x, y, _, _ in found], atol=1e-7)
+
+
+def test_correlations_broadcast_no_table_by_column_name(spark):
+    rows = spark.range(100).selectExpr("double(id) AS value", "int(id % 3) AS index")
+    assert "BroadcastHashJoin [name" not in plan_of(correlate_with_indicators(rows, "index", "is_", 3))
