@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorecast.frames import unused_name
 from scorecast.operators.words import WordTable
 from scorecast.sources.scratch import materialize
 
@@ -50,15 +51,25 @@ class NameFinder:
 
         Adjacent name words are one name. Of names that overlap, the first counts, at its greatest length.
         """
+        if all(table.inline is not None for table in (self.name_words, self.listed_names, self.listed_lengths)):
+            return self._counted(rows, text).select(*rows.columns, F.col("_names").alias(output))
+        # Each large table shuffles the texts, so the other columns stay behind until the count is known.
+        row = unused_name("_row", rows)
+        numbered = materialize(rows.withColumn(row, F.monotonically_increasing_id()), "texts")
+        counts = self._counted(numbered.select(row, text), text, text).select(row, F.col("_names").alias(output))
+        return numbered.join(counts.hint("merge"), row, "left").drop(row)
+
+    def _counted(self, rows: DataFrame, text: str, *spent: str) -> DataFrame:
+        """Add the count as ``_names``. The ``spent`` columns are dropped as soon as the text is split."""
 
         def settle(mark: Column, name_share: Column) -> Column:
             return F.when((mark == DOUBTFUL) & name_share.isNotNull(), NAME).otherwise(mark)
 
-        marked = _with_marks(rows, text).withColumn("_pieces", _lower_case(F.col("_pieces")))
+        marked = _with_marks(rows, text).withColumn("_pieces", _lower_case(F.col("_pieces"))).drop(*spent)
         marked = self.name_words.with_values(marked, "_pieces", "_shares")
         marked = marked.withColumn("_marks", F.zip_with("_marks", "_shares", settle)).drop("_shares")
         spans = F.sort_array(F.concat(F.col("_listed"), _capitalised_spans()))
-        return self._with_listed_spans(marked).select(*rows.columns, _count_disjoint(spans).alias(output))
+        return self._with_listed_spans(marked).withColumn("_names", _count_disjoint(spans))
 
     def _with_listed_spans(self, marked: DataFrame) -> DataFrame:
         """Add ``_listed``. Only those lengths are tried at a piece that some name with that first piece has."""

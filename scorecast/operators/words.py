@@ -7,11 +7,11 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecast.frames import local_frame, stack
+from scorecast.frames import local_frame, stack, unused_name
 from scorecast.functions.lookups import InlineMap
 from scorecast.operators.joins import join_lookup
 from scorecast.schema import LABEL
-from scorecast.sources.scratch import checkpoint
+from scorecast.sources.scratch import materialize
 
 MAX_INLINE_WORDS = 20_000
 
@@ -20,7 +20,7 @@ class WordTable:
     """A table of ``word`` and ``value``, each word once.
 
     Up to ``max_inline`` words it travels inside the query and costs no shuffle. A larger one is joined to
-    the words of each distinct text. Both ways give the same result.
+    the words of the texts, and only those that it knows go back to their rows. Both ways give the same result.
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_WORDS):
@@ -41,14 +41,17 @@ class WordTable:
         if self.inline is not None:
             return rows.withColumn(output, summarise(F.transform(words, lambda word: self.inline.get(word))))
 
-        keyed = checkpoint(rows.withColumn("_text", F.unhex(F.sha2(F.to_json(words), 256))))
-        texts = keyed.select("_text", words).dropna().distinct()
-        occurrences = texts.select("_text", F.posexplode_outer(words).alias("place", "word"))
-        found = join_lookup(occurrences, self.entries, ["word"], keys_from=keyed.select(F.explode(words).alias("word")))
-        in_order = F.expr("sort_array(collect_list(struct(place, value)) FILTER (WHERE place IS NOT NULL)).value")
-        per_text = found.groupBy("_text").agg(in_order.alias("values"))
-        summaries = per_text.select("_text", summarise(F.col("values")).alias(output))
-        return join_lookup(keyed, summaries, ["_text"]).drop("_text")
+        row, hits = unused_name("_row", rows), unused_name("_hits", rows)
+        numbered = materialize(rows.withColumn(row, F.monotonically_increasing_id()), "texts")
+        uses = numbered.select(row, F.posexplode(words).alias("place", "word"))
+        found = join_lookup(uses, self._stored, ["word"], "inner", packed=True)
+        per_row = found.groupBy(row).agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias(hits))
+        joined = numbered.join(per_row.hint("merge"), row, "left")
+        return joined.withColumn(output, summarise(_at_their_places(F.col(hits), words))).drop(row, hits)
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return materialize(self.entries, "words")
 
 
 class Lexicon(WordTable):
@@ -113,6 +116,17 @@ def compare_stop_lists(rows: DataFrame, words: str, lists: Mapping[str, StopWord
     return word_scores(stopped, "_stopped").join(listed, "token").select("token", *lists, "occurrences", "post_count")
 
 
+def _at_their_places(hits: Column, words: str) -> Column:
+    """An array as long as ``words`` with the ``value`` of each of the sorted hits at its ``place``, else null."""
+
+    def after_its_gap(hit: Column, at: Column) -> Column:
+        gap = hit["place"] - F.coalesce(F.get(hits, at - 1)["place"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None), gap), F.array(hit["value"]))
+
+    values = F.coalesce(F.flatten(F.transform(hits, after_its_gap)), F.array())
+    return F.zip_with(words, values, lambda word, value: value)
+
+
 def _mean_or_zero(values: Column) -> Column:
     return F.aggregate(
         F.array_compact(values),
