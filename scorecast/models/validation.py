@@ -23,7 +23,7 @@ from scorecast.operators.history import ScoreHistory
 from scorecast.operators.term_weights import InverseFrequencies, with_hashed_counts
 from scorecast.operators.words import StopWords
 from scorecast.schema import LABEL
-from scorecast.sources.scratch import checkpoint
+from scorecast.sources.scratch import materialize
 
 
 def cross_validate_whole_model(training: TrainingSet) -> DataFrame:
@@ -64,12 +64,13 @@ def compare_text_features(
         features = with_content_words(featurizer.transform(posts), stop_words)
         return features.select(is_usable().alias("usable"), "subreddit", CONTENT_WORDS, LABEL, *MEASURED_INPUTS)
 
-    titles = checkpoint(prepared(train))
+    titles = materialize(prepared(train), "titles")
     weights = InverseFrequencies.fit(with_hashed_counts(titles, CONTENT_WORDS))
     embeddings = Embeddings.fit(titles, CONTENT_WORDS)
 
-    embedded = embeddings.transform(stack_splits(titles.where("usable"), prepared(usable(test))), CONTENT_WORDS)
-    extended = weights.transform(with_hashed_counts(embedded, CONTENT_WORDS))
+    # The words are counted first, so that they need not be shuffled with their rows.
+    counted = with_hashed_counts(stack_splits(titles.where("usable"), prepared(usable(test))), CONTENT_WORDS)
+    extended = weights.transform(embeddings.transform(counted, CONTENT_WORDS))
     variants = {"base": [], "tf_idf": weights.columns, "tf_idf_vectors": weights.columns + embeddings.columns}
     moments = measure(extended, (*MEASURED_INPUTS, *variants["tf_idf_vectors"], LABEL), F.col("split"), vocabulary)
     fitted, tested = moments["train"], moments["test"]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.frames import unused_name
+from scorecast.frames import estimated_bytes, unused_name
 from scorecast.functions import kernels
 from scorecast.operators.joins import join_lookup
 from scorecast.sources.scratch import materialize
@@ -30,6 +30,8 @@ TILE_PAIRS = 2_000_000
 TILE_SCHEMA = "tile long, slot int, token string, partners array<int>, counts array<long>"
 # The vectors of this many of the commonest words go to the texts. Only the uses of the others are shuffled.
 COMMON_WORDS = 50_000
+# Tiles and vectors are kept in a partition per core, or in more if each would stand for more stored bytes than this.
+KEPT_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -99,8 +101,9 @@ class Embeddings:
 
 @contextmanager
 def _kept_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
-    """The rows dealt by a key and kept on the executors, so that no join or grouping on it shuffles them again."""
-    dealt = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).persist()
+    """A stored table dealt by a key and kept on the executors, so that no join on that key shuffles it again."""
+    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(estimated_bytes(rows) / KEPT_BYTES))
+    dealt = rows.repartition(partitions, key).persist()
     try:
         # Only a filled cache tells the planner how its rows lie.
         dealt.count()
