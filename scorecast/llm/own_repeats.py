@@ -15,9 +15,12 @@ from scorecast.llm.shingles import shingle_hashes, word_starts, words_of
 REACH = 3
 
 
-def own_repeats(rule: PassageRule, text: bytes) -> np.ndarray:
-    """The disjoint ranges ``[start, stop)`` of words that repeat an earlier passage of the text."""
-    tokens = shingle_hashes(text, rule.shingle_words)
+def own_repeats(rule: PassageRule, text: bytes, tokens: np.ndarray | None = None) -> np.ndarray:
+    """The disjoint ranges ``[start, stop)`` of words that repeat an earlier passage of the text.
+
+    ``tokens`` are the hashes of its shingles, if they are known already.
+    """
+    tokens = shingle_hashes(text, rule.shingle_words) if tokens is None else tokens
     if np.count_nonzero(np.diff(np.sort(tokens)) == 0) < rule.similarity * rule.min_shingles:
         return np.empty((0, 2), np.int64)
     bounds = word_starts(text)
@@ -26,9 +29,9 @@ def own_repeats(rule: PassageRule, text: bytes) -> np.ndarray:
     def words(start: int, stop: int) -> list[bytes]:
         return words_of(text[bounds[max(start, 0)] : bounds[min(stop, count)]])
 
-    cut = coverage(_exact_starts(rule, tokens)[:, None] + [0, rule.min_words], count) > 0
+    cut = bytearray(coverage(_exact_starts(rule, tokens)[:, None] + [0, rule.min_words], count) > 0)
     _cut_near_repeats(rule, tokens, words, cut)
-    return np.flatnonzero(np.diff(cut, prepend=False, append=False)).reshape(-1, 2)
+    return np.flatnonzero(np.diff(np.frombuffer(cut, bool), prepend=False, append=False)).reshape(-1, 2)
 
 
 def _exact_starts(rule: PassageRule, tokens: np.ndarray) -> np.ndarray:
@@ -39,13 +42,14 @@ def _exact_starts(rule: PassageRule, tokens: np.ndarray) -> np.ndarray:
     return np.flatnonzero(firsts[kinds] + rule.min_words <= np.arange(len(starts)))
 
 
-def _cut_near_repeats(rule: PassageRule, tokens: np.ndarray, words: Callable, cut: np.ndarray) -> None:
+def _cut_near_repeats(rule: PassageRule, tokens: np.ndarray, words: Callable, cut: bytearray) -> None:
     """Wherever words still stand, try the places at which a run of equal shingles begins, until one verifies."""
     _, firsts, kinds, counts = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
     by_kind, offsets = np.argsort(kinds, kind="stable"), offsets_of(counts)
     seen = firsts[kinds] < np.arange(len(tokens))
     possible = coverage(rule.possible_ranges(seen), len(seen)) > 0
-    standing = coverage((np.flatnonzero(~cut)[:, None] + [1 - rule.min_words, 2]).clip(0), len(seen)) > 0
+    uncut = np.flatnonzero(~np.frombuffer(cut, bool))
+    standing = coverage((uncut[:, None] + [1 - rule.min_words, 2]).clip(0), len(seen)) > 0
     shortest_source = math.floor(rule.similarity * rule.min_shingles) + rule.shingle_words - 1
     known_from = firsts[kinds] + rule.shingle_words
 
@@ -55,11 +59,11 @@ def _cut_near_repeats(rule: PassageRule, tokens: np.ndarray, words: Callable, cu
         if len(known) < max(1, math.floor(rule.similarity * rule.min_shingles)):
             return False
         low, high = divide + known[0], divide + known[-1] + rule.shingle_words
-        return high - low >= rule.min_words and not cut[low:high].all()
+        return high - low >= rule.min_words and 0 in cut[low:high]
 
     far_enough = firsts[kinds] + shortest_source <= np.arange(len(tokens))
     for at in np.flatnonzero(seen & possible & standing & far_enough).tolist():
-        if cut[at - 1 : at + rule.min_words].all():
+        if 0 not in cut[at - 1 : at + rule.min_words]:
             continue
         divides = (at, max(0, at - rule.min_words))
         if not (promising := [divide for divide in divides if could_add(divide, at + REACH * rule.min_words)]):
@@ -72,7 +76,7 @@ def _cut_near_repeats(rule: PassageRule, tokens: np.ndarray, words: Callable, cu
             tried = promising if place == places[-1] else divides
             passages = list(_passages_around(rule, tokens, words, at, place, tried))
             for low, high in passages:
-                cut[low:high] = True
+                cut[low:high] = b"\1" * (high - low)
             if any(low <= at < high for low, high in passages):
                 break
 

@@ -12,6 +12,9 @@ import numpy as np
 from scorecast.llm.arrays import coverage
 from scorecast.llm.shingles import shingles_of
 
+# A longer stretch is verified in overlapping parts, so that no text is too long for a task's memory.
+CANDIDATE_WORDS = 100_000
+
 
 class Run(NamedTuple):
     """Consecutive shingles that both excerpts have, by their positions in each."""
@@ -44,9 +47,10 @@ class PassageRule:
             yield from [(0, len(words))] * (len(words) >= self.min_words)
             return
         shingles, source = (list(shingles_of(own, self.shingle_words)) for own in (words, source_words))
-        unexplained = bytearray(map(set(source).__contains__, shingles))
+        first_places = dict(zip(reversed(source), range(len(source) - 1, -1, -1)))
+        unexplained = bytearray(map(first_places.__contains__, shingles))
         shared = bytes(unexplained)
-        for start, stop in self._aligned(shingles, source):
+        for start, stop in self._aligned(shingles, source, _shared_runs(shingles, source, first_places, shared)):
             unexplained[start:stop] = bytes(stop - start)
             yield start, stop + self.shingle_words - 1
         # Shingles that recur within the source can lead the alignment astray, but not a plain comparison.
@@ -82,16 +86,18 @@ class PassageRule:
         stops = np.searchsorted(ceilings, 1e-6 + heads - balances[starts + length], "right") - 1
         return coverage(np.stack([starts, stops], axis=1)[seen[starts] & (stops - starts >= length)], len(seen)) > 0
 
-    def _aligned(self, shingles: list[bytes], source: list[bytes]) -> Iterator[tuple[int, int]]:
+    def _aligned(self, shingles: list[bytes], source: list[bytes], runs: Iterator[Run]) -> Iterator[tuple[int, int]]:
         """The longest ranges of shingles that are similar enough to the source's range that they line up with."""
-        for chain in self._chains(_shared_runs(shingles, source)):
+        for chain in self._chains(runs):
+            if not chain or chain[-1].stop - chain[0].start < self.min_shingles:
+                continue
             covered = 0
             for run, reach in zip(chain, self._reaches(chain)):
                 for last in (reach, run):
                     if run.start < covered or last.stop - run.start < self.min_shingles:
                         break
                     own, other = set(shingles[run.start : last.stop]), set(source[run.source_start : last.source_stop])
-                    if len(own & other) >= self.similarity * len(own | other):
+                    if (common := len(own & other)) >= self.similarity * (len(own) + len(other) - common):
                         covered = last.stop
                         yield run.start, last.stop
 
@@ -119,14 +125,10 @@ class PassageRule:
         return [chain[bisect_right(ceilings, 1e-6 - opening) - 1] for opening in openings]
 
 
-def _shared_runs(shingles: list[bytes], source: list[bytes]) -> Iterator[Run]:
+def _shared_runs(shingles: list[bytes], source: list[bytes], first_places: dict, shared: bytes) -> Iterator[Run]:
     """Read the shingles once. A run resumes in step with the last one if it can, else at the first occurrence."""
-    first_places = dict(zip(reversed(source), range(len(source) - 1, -1, -1)))
     at = shift = 0
-    while at < len(shingles):
-        if shingles[at] not in first_places:
-            at += 1
-            continue
+    while (at := shared.find(1, at)) >= 0:
         if at + shift >= len(source) or source[at + shift] != shingles[at]:
             shift = first_places[shingles[at]] - at
         start, limit = at, min(len(shingles), len(source) - shift)

@@ -2,14 +2,18 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import xxhash
 
+from scorecast.llm.arrays import offsets_of, portions
+from scorecast.llm.xxh64 import hash_ranges
+
 SEED = 42
 # A long text is split into words a block at a time, since a word object takes ten times the word's bytes.
 BLOCK_BYTES = 1 << 20
+FOLDED = re.sub(rb"\s", b" ", bytes(range(256)).lower())
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -39,6 +43,25 @@ def shingle_hashes(text: bytes, size: int) -> np.ndarray:
     return joined if len(joined) or not words else np.array([xxhash.xxh64_intdigest(b" ".join(words), SEED)], np.uint64)
 
 
+def shingle_hashes_of(texts: Sequence[bytes], size: int) -> list[np.ndarray]:
+    """The :func:`shingle_hashes` of each text. Many texts are hashed together, without an object for each word."""
+    parts = portions(offsets_of(np.array([len(text) for text in texts])), 2 * BLOCK_BYTES)
+    return [hashes for part in parts for hashes in _hashed_together(texts[part], size)]
+
+
+def _hashed_together(texts: Sequence[bytes], size: int) -> Iterator[np.ndarray]:
+    """With one space around each word, a shingle lies between two spaces. Very long and short texts go alone."""
+    joined = [text if len(text) <= BLOCK_BYTES else b"" for text in texts]
+    data = np.frombuffer(b" ".join([b"", *joined, b""]).translate(FOLDED), np.uint8)
+    spare = np.flatnonzero((data[1:] == 0x20) & (data[:-1] == 0x20)) + 1
+    data, edges = np.delete(data, spare), offsets_of(np.array([len(text) + 1 for text in joined]))
+    spaces = np.flatnonzero(data == 0x20)
+    hashes = hash_ranges(data, spaces[:-size] + 1, spaces[size:], SEED)
+    words_before = np.searchsorted(spaces, edges - np.searchsorted(spare, edges, "right"))
+    for text, (low, high) in zip(texts, pairwise(words_before.tolist())):
+        yield hashes[low : high - size + 1] if high - low >= size else shingle_hashes(text, size)
+
+
 def _blocks(text: bytes) -> Iterator[bytes]:
     start = 0
     while blank := re.compile(rb"\s").search(text, start + BLOCK_BYTES):

@@ -39,8 +39,8 @@ from scorecast.llm.other_sources import (
     tiled_sources,
 )
 from scorecast.llm.own_repeats import own_repeats
-from scorecast.llm.passage_match import PassageRule
-from scorecast.llm.shingles import shingle_hashes, shingles_of, word_starts, words_of
+from scorecast.llm.passage_match import CANDIDATE_WORDS, PassageRule
+from scorecast.llm.shingles import shingle_hashes_of, shingles_of, word_starts, words_of
 from scorecast.operators.joins import join_lookup
 from scorecast.sources.scratch import materialize
 
@@ -49,8 +49,6 @@ from scorecast.sources.scratch import materialize
 HASHES = 4
 AGREEING_HASHES = 2
 PORTION_BYTES = 2 << 20
-# A longer stretch is verified in overlapping parts, so that no text is too long for a task's memory.
-CANDIDATE_WORDS = 100_000
 # A window's first start and its number of further starts travel as one number.
 EXTENT_BITS = 16
 # The lowest bits of a window's key tell its hash function, and the others its min-hash.
@@ -99,7 +97,7 @@ def find_repeated_passages(
     windows = _linked_windows(docs, rule, hashes)
     overlaps = _overlaps(windows, hashes)
     signatures = _shared_signatures(overlaps)
-    links = windows.drop("key").unionByName(_linked_overlaps(overlaps, signatures), allowMissingColumns=True)
+    links = windows.unionByName(_linked_overlaps(overlaps, signatures), allowMissingColumns=True)
     links = links.where(F.col("doc_id") != F.col("source_id"))
     candidates = materialize(_interval_join(links, rule, agreeing), "candidates")
 
@@ -176,12 +174,14 @@ def _linked_windows(docs: DataFrame, rule: PassageRule, hashes: int) -> DataFram
     """The windows whose min-hash occurs in several documents, each with the earliest window that has it.
 
     Most learn it in the one shuffle of all windows. Followers (see :func:`_repeats_within`) look it up afterwards.
+    A min-hash is ``common`` unless just two windows have it for certain.
     """
     windows = identified_texts(docs).mapInArrow(partial(_windows, rule, hashes), WINDOW_SCHEMA)
     alike = Window.partitionBy("key", "follower").orderBy("doc_id", "extent")
     alike = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     source = {"source_id": F.first("doc_id").over(alike), "source_extent": F.first("extent").over(alike)}
-    met = windows.withColumns({**source, "latest": F.last("doc_id").over(alike)})
+    common = F.col("followed") | (F.sum(1 + F.col("followed").cast("int")).over(alike) > 2)
+    met = windows.withColumns({**source, "latest": F.last("doc_id").over(alike), "common": common})
     met = materialize(met.where("followed OR source_id != latest").drop("latest"), "shared-windows")
     direct, followers = met.where("follower IS NULL"), met.where("follower IS NOT NULL").drop(*source)
     sources = direct.where("followed").select("key", *source).distinct()
@@ -191,23 +191,25 @@ def _linked_windows(docs: DataFrame, rule: PassageRule, hashes: int) -> DataFram
         first, further = F.shiftright(f"{side}extent", EXTENT_BITS), F.col(f"{side}extent") % (1 << EXTENT_BITS)
         return [first.cast("int").alias(f"{side}first"), (first + further).cast("int").alias(f"{side}last")]
 
-    return linked.select("key", "doc_id", *unpacked(""), "source_id", *unpacked("source_"))
+    return linked.select("key", "common", "doc_id", *unpacked(""), "source_id", *unpacked("source_"))
 
 
 def _overlaps(windows: DataFrame, hashes: int) -> DataFrame:
     """Each overlap of two windows: its ``place``, their ``signature``, and whether their sources lie ``apart``.
 
     A source depends on the min-hash alone, so either all overlaps with a signature lie apart or none does.
+    Left out are those that tell nothing new: their windows agree on the source, and there is no third holder.
     """
     before = Window.partitionBy("doc_id").orderBy("first", "key").rowsBetween(Window.unboundedPreceding, -1)
     function = F.col("key").bitwiseAND(FUNCTION_MASK)
-    window = F.struct("key", "last", "source_id", "source_first", "source_last")
+    window = F.struct("key", "common", "last", "source_id", "source_first", "source_last")
     latest = [F.last(F.when(function == number, window), ignorenulls=True).over(before) for number in range(hashes)]
     pairs = windows.withColumn("latest", F.array(*latest)).withColumn("other", F.explode("latest"))
     apart = (F.col("source_id") != F.col("other.source_id")) | (
         F.greatest("source_first", "other.source_first") > F.least("source_last", "other.source_last")
     )
     place = F.struct("doc_id", "first", F.least("last", "other.last").alias("last"))
+    pairs = pairs.where(apart | F.col("common") | F.col("other.common"))
     overlaps = pairs.where("other.last >= first AND other.key != key").select(
         F.col("key").bitwiseXOR(F.col("other.key")).alias("signature"), place.alias("place"), apart.alias("apart")
     )
@@ -300,7 +302,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 def _windows(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in _portions(batches):
-        tokens = [shingle_hashes(text, rule.shingle_words) for text in docs["text"].cast(pa.large_binary()).to_pylist()]
+        tokens = shingle_hashes_of(docs["text"].cast(pa.large_binary()).to_pylist(), rule.shingle_words)
         offsets, tokens = offsets_of(np.array([len(own) for own in tokens])), np.concatenate(tokens)
         found = [compact_windows(permuted(tokens, number), offsets, rule.min_shingles) for number in range(hashes)]
         texts, minima, first, last = map(np.concatenate, zip(*found))
@@ -313,9 +315,9 @@ def _windows(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch])
 
 def _own_spans(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in _portions(batches):
-        found = []
-        for row, text in enumerate(docs["text"].cast(pa.large_binary()).to_pylist()):
-            if len(ranges := own_repeats(rule, text)):
+        texts, found = docs["text"].cast(pa.large_binary()).to_pylist(), []
+        for row, (text, tokens) in enumerate(zip(texts, shingle_hashes_of(texts, rule.shingle_words))):
+            if len(ranges := own_repeats(rule, text, tokens)):
                 found.append((np.full(len(ranges), row), np.hstack([word_starts(text)[ranges], ranges])))
         if found:
             rows, spans = map(np.concatenate, zip(*found))
@@ -363,10 +365,14 @@ def _examine_text(
 
     doubtful, passages = np.zeros(max(0, count - length + 1), bool), []
     doubtful[in_doubt[in_doubt < len(doubtful)]] = True
-    for start, stop, excerpt in sorted(candidates):
+    standing = np.ones(count, bool)
+    # The longest go first, which often leaves the others nothing to add.
+    for start, stop, excerpt in sorted(candidates, key=lambda candidate: (candidate[0] - candidate[1], candidate)):
+        if not (standing[start:stop].any() or doubtful[start : stop - length + 1].any()):
+            continue
         for low, high in rule.passages(words(start, stop), words_of(excerpt)):
             passages.append((start + low, start + high))
-            doubtful[start + low : start + high - length + 1] = False
+            standing[start + low : start + high] = doubtful[start + low : start + high - length + 1] = False
     digests = bytearray(16 * len(passages))
     for first, beyond in np.flatnonzero(np.diff(doubtful, prepend=False, append=False)).reshape(-1, 2):
         digests += b"".join(map(xxhash.xxh3_128_digest, shingles_of(words(first, beyond + length - 1), length)))
