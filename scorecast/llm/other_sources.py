@@ -4,39 +4,52 @@ Holders are rows of ``signature``, ``doc_id`` and the starts from ``first`` to `
 
 One common phrase gives a signature to a large share of the corpus. So that its holders are not compared in pairs, a
 place names ``probes``: its rarest shingles, so many that a text without any of them cannot cut a further word there.
+
+Variants of one template have no rare shingle. Their pairs never become rows either: the sources lie in blocks, and a
+text visits each block once, however many places and holders meet there.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorecast.llm.arrays import coverage, distances_back, expand_ranges, offsets_of
+from scorecast.llm.block_search import LINK, VISIT, search_block, visits_of
 from scorecast.llm.corpus import text_version, with_texts
 from scorecast.llm.passage_match import PassageRule
-from scorecast.llm.shingles import shingle_hashes
+from scorecast.llm.shingles import shingle_hashes_of
 from scorecast.operators.joins import join_lookup
 from scorecast.sources.scratch import materialize
 
-# A signature's holders are dealt into tiles of about this many, so that they never meet in one task.
+# A signature's holders are dealt into tiles of about this many, so that a few can be tried before the rest.
 TILE_HOLDERS = 32
+# About this many bytes of sources meet as many bytes of visitors in one group.
+BLOCK_BYTES = 1 << 20
 # Of equally rare shingles, those this far apart become probes first. A near copy can seldom do without all of them.
 PROBE_STRIDE = 4
 # A text's places meet its shingles in blocks of this many positions.
 BLOCK_SHINGLES = 256
 PROBED_SCHEMA = "doc_id long, version int, signature long, first int, last int, probes array<long>, matches long"
 SURROUNDINGS_SCHEMA = (
-    "doc_id long, version int, positions array<int>, shingles array<long>, digests array<long>, "
+    "doc_id long, version int, text string, positions array<int>, shingles array<long>, digests array<long>, "
     "back array<int>, held array<struct<signature long, first int, last int>>"
 )
 
 
+def among(rows: DataFrame, named: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is ``named``. The ids are stored first, so that a few filter without a shuffle."""
+    return rows.join(materialize(named.select("doc_id").distinct(), "named"), "doc_id", "semi")
+
+
 def surroundings_of(texts: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each text, what it ``held``, the ``shingles`` around that, and ``digests`` of those around each place.
+    """Each ``text``, what it ``held``, the ``shingles`` around that, and ``digests`` of those around each place.
 
     ``back`` tells for every shingle of the text how far before it last occurred there.
     """
@@ -45,14 +58,15 @@ def surroundings_of(texts: DataFrame, holders: DataFrame, rule: PassageRule) ->
     return materialize(found, "surroundings")
 
 
-def seekers_in(surroundings: DataFrame) -> DataFrame:
-    """For each text, what it ``held`` and the shingles ``seen`` in an earlier document: ``positions`` and ``uses``."""
-    shingles = surroundings.select("doc_id", "version", F.inline(F.arrays_zip("positions", "shingles")))
+def seekers_in(surroundings: DataFrame, wanting: DataFrame) -> DataFrame:
+    """What each ``wanting`` text ``held``, and the shingles ``seen`` in an earlier one: ``positions`` and ``uses``."""
+    shingles = _shingles_in(surroundings)
     owners = shingles.groupBy("shingles").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"), F.count("*").alias("uses")
     )
     owners = materialize(owners.where("owner != latest").drop("latest"), "shared-shingles")
-    seen = join_lookup(shingles, owners, ["shingles"], "inner").where("owner < doc_id")
+    surroundings = among(surroundings, wanting)
+    seen = join_lookup(_shingles_in(surroundings), owners, ["shingles"], "inner").where("owner < doc_id")
     seen = seen.groupBy("doc_id", "version").agg(F.collect_list(F.struct("positions", "uses")).alias("seen"))
     return surroundings.select("doc_id", "version", "held", "back").join(seen, ["doc_id", "version"])
 
@@ -82,7 +96,7 @@ def narrowed(
         return seekers, sources
     text = ["doc_id", "version"]
     once = seekers.dropDuplicates(text)
-    work = _with_cuts(once, spans).join(surroundings.select(*text, "positions", "shingles"), text)
+    work = _with_cuts(once, spans).join(among(surroundings, seekers).select(*text, "positions", "shingles"), text)
     places = materialize(work.mapInArrow(partial(_probed_places, rule), PROBED_SCHEMA), "probed-places")
     places = join_lookup(places, crowded, ["signature"])
     narrow = F.col("matches") < F.col("count")
@@ -94,21 +108,56 @@ def narrowed(
     return seekers, materialize(_sought(sources, seekers).distinct(), "narrowed-holders")
 
 
-def tiled_sources(sources: DataFrame) -> DataFrame:
-    """The ``sources`` in each ``tile`` of each signature."""
-    return materialize(sources.groupBy("signature", "tile").agg(F.collect_list("source").alias("sources")), "tiles")
-
+def tiled_sources(sources: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each source's ``text``, the places that it ``held`` with their ``tile``, and the one ``block`` that it lies in.
 
-def links_to_tiles(seekers: DataFrame, tiles: DataFrame, low: int, high: int) -> DataFrame:
-    """Each open place with the earlier holders of its signature in the tiles from ``low`` to before ``high``."""
-    tiles = tiles.where(F.col("tile").between(low, high - 1))
-    filled = materialize(tiles.groupBy("signature").agg(F.collect_list("tile").alias("tiles")), "filled-tiles")
+    Texts go by the earliest source that shares a signature with them, so that variants of a passage lie together.
+    """
+    families = materialize(sources.groupBy("signature").agg(F.min("source.doc_id").alias("family")), "families")
+    places = join_lookup(sources, families, ["signature"], "inner").select("source.*", "signature", "tile", "family")
+    members = with_texts(among(texts, sources.select("source.*")), places).withColumnRenamed("wanted", "held")
+    members = members.withColumns({"family": F.array_min("held.family"), "size": F.octet_length("text")})
+    members = materialize(members, "source-texts")
+    dealt = join_lookup(members, _parts(members, "family"), ["family"], "inner")
+    return materialize(dealt.select("doc_id", "text", "held", F.xxhash64("family", _part()).alias("block")), "tiles")
+
+
+def links_to_tiles(
+    seekers: DataFrame, tiles: DataFrame, low: int, high: int, texts: DataFrame, spans: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """What earlier holders in the tiles from ``low`` to before ``high`` add to the spans, with their ``source_id``."""
+    tiles = tiles.withColumn("held", F.filter("held", lambda place: place.tile.between(low, high - 1)))
+    filled = tiles.select("block", "doc_id", F.explode(F.array_distinct("held.signature")).alias("signature"))
+    filled = filled.groupBy("signature", "block").agg(F.min("doc_id").alias("earliest"))
+    filled = filled.groupBy("signature").agg(F.collect_list(F.struct("block", "earliest")).alias("blocks"))
+    filled = materialize(filled, "filled-tiles")
     places = join_lookup(seekers.select("doc_id", F.inline("held")), filled, ["signature"], "inner")
-    places = places.withColumn("tile", F.explode("tiles")).drop("tiles")
-    links = join_lookup(places, tiles, ["signature", "tile"], "inner").select(
-        "doc_id", "first", "last", F.inline("sources").alias("source_id", "source_first", "source_last")
-    )
-    return links.where("source_id < doc_id").withColumn("paired", F.lit(True))
+    places = places.withColumn("blocks", F.filter("blocks", lambda block: block.earliest < F.col("doc_id")).block)
+    work = _with_cuts(with_texts(texts, places).withColumn("version", text_version()), spans)
+    visits = materialize(work.mapInArrow(partial(visits_of, rule), from_arrow_schema(VISIT)), "visits")
+
+    def search(visitors: pa.Table, sources: pa.Table) -> pa.Table:
+        return search_block(rule, visitors, sources)
+
+    parts = _parts(visits, "block")
+    visits = join_lookup(visits, parts, ["block"], "inner").withColumn("part", _part())
+    hosts = tiles.where(F.size("held") > 0).join(parts, "block")
+    hosts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    visits, hosts = (rows.drop("parts").groupBy("block", "part") for rows in (visits, hosts))
+    return visits.cogroup(hosts).applyInArrow(search, from_arrow_schema(LINK))
+
+
+def _parts(rows: DataFrame, group: str) -> DataFrame:
+    """Into how many ``parts`` the rows of each group are dealt, going by their ``size``."""
+    return materialize(rows.groupBy(group).agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("parts")), "parts")
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), "parts")
+
+
+def _shingles_in(surroundings: DataFrame) -> DataFrame:
+    return surroundings.select("doc_id", "version", F.inline(F.arrays_zip("positions", "shingles")))
 
 
 def _with_cuts(seekers: DataFrame, spans: DataFrame) -> DataFrame:
@@ -124,23 +173,33 @@ def _sought(holders: DataFrame, seekers: DataFrame) -> DataFrame:
 def _sources_by_probe(sources: DataFrame, surroundings: DataFrame, places: DataFrame, rule: PassageRule) -> DataFrame:
     """The sources of these places' signatures, once for each probe that lies near them."""
     probes = materialize(places.select(F.explode("probes").alias("shingles")).distinct(), "probes")
-    shingles = surroundings.select("doc_id", F.inline(F.arrays_zip("positions", "shingles")))
-    shingles = join_lookup(shingles, probes, ["shingles"], "left_semi")
-    shingles = shingles.withColumn("block", F.floor(F.col("positions") / BLOCK_SHINGLES))
-    blocks = shingles.groupBy("doc_id", "block").agg(F.collect_set("shingles").alias("probes"))
+    shingles = join_lookup(_shingles_in(surroundings), probes, ["shingles"], "left_semi")
+
+    def block(position: Column) -> Column:
+        return F.floor(position / BLOCK_SHINGLES)
+
+    blocks = shingles.groupBy("doc_id", block(F.col("positions")).alias("block"))
+    blocks = blocks.agg(F.collect_set("shingles").alias("probes"))
+    # Each block is filed under those from which a source can reach it, so a source looks up only its first.
+    further = math.ceil((7 * rule.min_words + rule.min_shingles) / BLOCK_SHINGLES)
+    blocks = blocks.withColumn("opening", F.explode(F.sequence(F.col("block") - further, "block")))
+    blocks = blocks.groupBy("doc_id", "opening").agg(F.collect_list(F.struct("block", "probes")).alias("blocks"))
     signatures = materialize(places.select("signature").distinct(), "probed-signatures")
-    edges = F.col("source.first") - 3 * rule.min_words, F.col("source.last") + 4 * rule.min_words
-    reached = F.explode(F.sequence(*[F.floor(edge / BLOCK_SHINGLES) for edge in edges])).alias("block")
-    near = join_lookup(sources, signatures, ["signature"], "left_semi").select("*", "source.doc_id", reached)
-    found = near.join(blocks, ["doc_id", "block"]).withColumn("probe", F.explode("probes"))
+    opening = block(F.col("source.first") - 3 * rule.min_words)
+    closing = block(F.col("source.last") + 4 * rule.min_words)
+    near = join_lookup(sources, signatures, ["signature"], "left_semi")
+    near = near.select("*", "source.doc_id", opening.alias("opening")).join(blocks, ["doc_id", "opening"])
+    reached = F.filter("blocks", lambda filed: filed.block <= closing)
+    found = near.withColumn("probe", F.explode(F.array_distinct(F.flatten(reached.probes))))
     return found.select(F.xxhash64("signature", "probe").alias("signature"), "tile", "source")
 
 
 def _surroundings(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in batches:
         positions, shingles, digests, back = [], [], [], []
-        for text, held in zip(docs["text"].cast(pa.large_binary()).fill_null(b""), docs["wanted"]):
-            tokens = shingle_hashes(text.as_py(), rule.shingle_words).view(np.int64)
+        texts = docs["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
+        for hashes, held in zip(shingle_hashes_of(texts, rule.shingle_words), docs["wanted"]):
+            tokens = hashes.view(np.int64)
             ranges = (_starts(held) + [-rule.min_words, rule.min_words + rule.min_shingles]).clip(0, len(tokens))
             positions.append(np.flatnonzero(coverage(ranges, len(tokens))).astype(np.int32))
             shingles.append(tokens[positions[-1]])
@@ -148,8 +207,9 @@ def _surroundings(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Itera
             digests.append([xxhash.xxh3_64_intdigest(tokens[low:high]) >> 1 for low, high in ranges.tolist()])
         lists = [pa.array(positions, pa.list_(pa.int32()))]
         lists += [pa.array(own, pa.list_(pa.int64())) for own in (shingles, digests)]
-        columns = [docs["doc_id"], docs["version"], *lists, pa.array(back, pa.list_(pa.int32())), docs["wanted"]]
-        yield pa.record_batch(columns, ["doc_id", "version", "positions", "shingles", "digests", "back", "held"])
+        kept = ["doc_id", "version", "text"]
+        columns = [*docs.select(kept).columns, *lists, pa.array(back, pa.list_(pa.int32())), docs["wanted"]]
+        yield pa.record_batch(columns, [*kept, "positions", "shingles", "digests", "back", "held"])
 
 
 def _still_open(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

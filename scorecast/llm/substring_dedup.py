@@ -30,6 +30,7 @@ from scorecast.llm.arrays import coverage, offsets_of, run_bounds, text_portions
 from scorecast.llm.compact_windows import compact_windows, permuted
 from scorecast.llm.corpus import apply_cuts, between_cuts, cut_size, identified_texts, let, text_version, with_texts
 from scorecast.llm.other_sources import (
+    among,
     distinct_sources,
     links_to_tiles,
     narrowed,
@@ -55,7 +56,7 @@ EXTENT_BITS = 16
 FUNCTION_MASK = 0xFF
 # Each pass over further sources reaches this many times as far as the one before.
 TILE_GROWTH = 16
-# A text meets the excerpts of at most this many tiles a signature at once. The others wait for the next pass.
+# A text meets the holders in at most this many tiles a signature at once. The others wait for the next pass.
 PASS_TILES = 256
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_SCHEMA = "doc_id long, extent long, followed boolean, follower long, key long"
@@ -108,8 +109,7 @@ def find_repeated_passages(
     ahead, rest = ([rows.join(contested, "doc_id", how) for rows in (candidates, windows)] for how in ("semi", "anti"))
     spans = _repeated_spans(docs, *rest, rule, hashes, agreeing)
     if not contested.isEmpty():
-        needed = contested.union(ahead[0].select("source_id")).distinct()
-        texts = materialize(identified_texts(docs).join(needed, "doc_id", "semi"), "contested-texts")
+        texts = identified_texts(docs)
         found = materialize(_merged(_repeated_spans(texts, *ahead, rule, hashes, agreeing)), "first-spans")
         spans = spans.union(_with_other_sources(texts, holders, found, rule, hashes, agreeing))
     return _merged(spans.union(_spans_within_texts(docs, rule))).drop("low", "high")
@@ -128,19 +128,20 @@ def _with_other_sources(
     cuts = texts.select("doc_id", text_version().alias("version")).distinct().join(cuts, ["doc_id", "version"], "left")
     gone = F.exists("cuts", lambda cut: (cut.low <= F.col("first")) & (F.col("last") + rule.min_words <= cut.high))
     standing = holders.where("source_id < doc_id").join(cuts, "doc_id").where(~gone.eqNullSafe(True))
+    standing = materialize(standing.select("signature", "doc_id"), "standing")
     unsettled = materialize(standing.select("signature").distinct(), "unsettled")
     surroundings = surroundings_of(texts, join_lookup(holders, unsettled, ["signature"], "left_semi"), rule)
-    seekers = still_open(seekers_in(surroundings), spans, rule)
+    seekers = still_open(seekers_in(surroundings, standing), spans, rule)
     if seekers.isEmpty():
         return spans
     seekers, sources = narrowed(seekers, distinct_sources(surroundings, seekers), surroundings, spans, rule)
-    tiles = tiled_sources(sources)
-    low, high, most = 0, 1, tiles.agg(F.max("tile") + 1).first()[0] or 0
+    texts = surroundings.select("doc_id", "text")
+    tiles = tiled_sources(sources, texts)
+    texts = materialize(among(texts, seekers).distinct(), "seeking-texts")
+    low, high, most = 0, 1, sources.agg(F.max("tile") + 1).first()[0] or 0
     while not seekers.isEmpty():
-        links = links_to_tiles(seekers, tiles, low, high)
-        candidates = materialize(_interval_join(links, rule, agreeing), "further-candidates")
-        work = with_texts(texts, _with_excerpts(texts, candidates).withColumn("later", F.lit(False)))
-        spans = spans.union(materialize(_merged(_examined(work, rule, hashes)), "further-spans"))
+        links = links_to_tiles(seekers, tiles, low, high, texts, spans, rule)
+        spans = spans.union(materialize(_merged(links), "further-spans"))
         if high >= most:
             break
         seekers, low, high = still_open(seekers, spans, rule), high, min(high * TILE_GROWTH, high + PASS_TILES)

@@ -181,6 +181,10 @@ def test_holders_of_one_common_phrase_are_not_compared_in_pairs(spark, monkeypat
     def recorded(*arguments):
         links = links_to_tiles(*arguments)
         pairs.update(links.select("doc_id", "source_id").distinct().collect())
+        seekers, tiles, low, high = arguments[:4]
+        holders = tiles.selectExpr("doc_id AS source_id", "inline(held)").where(f"tile >= {low} AND tile < {high}")
+        met = seekers.selectExpr("doc_id", "inline(held)").join(holders, "signature").where("source_id < doc_id")
+        pairs.update(met.select("doc_id", "source_id").distinct().collect())
         return links
 
     monkeypatch.setattr("scorecast.llm.substring_dedup.links_to_tiles", recorded)
@@ -194,6 +198,29 @@ def test_holders_of_one_common_phrase_are_not_compared_in_pairs(spark, monkeypat
     assert len(pairs) < 10 * len(reposts)
 
 
+def test_variants_of_one_template_make_no_row_for_each_pair(spark, monkeypatch):
+    counts = []
+
+    def counted(*arguments):
+        links = links_to_tiles(*arguments)
+        counts.append(links.count())
+        return links
+
+    def variant(one: str, other: str) -> str:
+        words = fresh_words(60, "template")
+        return " ".join([*words[:20], one, *words[21:40], other, *words[41:]])
+
+    monkeypatch.setattr("scorecast.llm.substring_dedup.links_to_tiles", counted)
+    monkeypatch.setattr("scorecast.llm.other_sources.BLOCK_BYTES", 20_000, raising=False)
+    variants = [variant(f"a{at}", f"b{at}") for at in range(150)]
+    copies = [variant(f"a{at}", f"c{at}") for at in range(130, 150)]
+    found = remove_repeated_passages(documents(spark, enumerate([*variants, *copies])))
+    near = [min_hash_pairs(source) & min_hash_pairs(copy) for source, copy in zip(variants[130:], copies)]
+    texts = [text for _, text in sorted(rows_of(found, "doc_id", "text"))]
+    assert texts == [*variants, *["" if shared else copy for shared, copy in zip(near, copies)]]
+    assert 0 < sum(counts) < len(variants)
+
+
 def test_a_run_of_one_word_is_not_verified_again_at_every_word(monkeypatch):
     calls, passages = [], PassageRule.passages
     monkeypatch.setattr(PassageRule, "passages", lambda *arguments: calls.append(1) or passages(*arguments))
