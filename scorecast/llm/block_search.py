@@ -39,12 +39,12 @@ def search_block(rule: PassageRule, visits: pa.Table, sources: pa.Table) -> pa.T
     """The passages of the visitors that cut a further word, each with the source that it repeats."""
     found = []
     if len(visits) and len(sources):
-        block, visitors = SourceBlock(rule, sources), visits.to_pylist()
+        block, visitors = SourceBlock(rule, sources), visits.drop_columns("places").to_pylist()
         texts = [piece["text"] for visit in visitors for piece in visit["pieces"]]
         hashes = iter(shingle_hashes_of(texts, rule.shingle_words))
-        for visit in visitors:
+        for visit, places in zip(visitors, visits["places"]):
             pieces = [piece | {"cut": bytearray(piece["cut"]), "hashes": next(hashes)} for piece in visit["pieces"]]
-            for candidates in block.candidates(visit["doc_id"], np.reshape(visit["places"], (-1, 3))):
+            for candidates in block.candidates(visit["doc_id"], places.values.to_numpy().reshape(-1, 3)):
                 homes = np.searchsorted([piece["low"] for piece in pieces], candidates[:, 0], "right") - 1
                 for home in np.unique(homes):
                     for link in block.passages(pieces[home], candidates[homes == home]):
@@ -52,6 +52,32 @@ def search_block(rule: PassageRule, visits: pa.Table, sources: pa.Table) -> pa.T
     return pa.Table.from_pylist(found, LINK)
 
 
+def stretch_order(rule: PassageRule, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the links by stretch, and where in it each stretch begins.
+
+    A stretch joins the links to one source that shift the text by a similar distance and lie close together.
+    """
+    first, _, source_first, _, groups = links
+    for value in (first - source_first, first):
+        order = np.lexsort((value, groups))
+        opens = (np.diff(groups[order]) != 0) | (np.diff(value[order]) > 2 * rule.min_words)
+        groups = np.empty_like(groups)
+        groups[order] = offsets_of(opens)
+    return order, np.flatnonzero(np.append(True, opens | (np.diff(first[order] // CANDIDATE_WORDS) != 0)))
+
+
+def stretch_ranges(rule: PassageRule, links: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Rows of the words around each stretch of the ordered links, and of those around it in its source.
+
+    The latter range is widened to multiples of a power of two that is between a quarter and half of its length.
+    A source then has few distinct ranges, however many documents quote different parts of it.
+    """
+    start, source_start = (np.minimum.reduceat(links[0:4:2], heads, axis=1) - rule.min_words).clip(0)
+    stop, source_stop = np.maximum.reduceat(links[1:4:2], heads, axis=1) + 2 * rule.min_words
+    step = 1 << np.frexp(source_stop - source_start)[1] - 2
+    return np.column_stack([start, stop, source_start // step * step, -(-source_stop // step) * step])
+
+
 class SourceBlock:
     """Source texts, indexed by the signatures that they ``held`` and by their shingles."""
 
@@ -148,20 +174,9 @@ def _visits(rule: PassageRule, docs: pa.RecordBatch, row: int) -> Iterator[dict]
 
 
 def _stretches(rule: PassageRule, links: np.ndarray) -> np.ndarray:
-    """Join the links to one source that shift the text by a similar distance and lie close together."""
-    margin, (first, _, source_first, _, groups) = rule.min_words, links
-    for value in (first - source_first, first):
-        order = np.lexsort((value, groups))
-        opens = (np.diff(groups[order]) != 0) | (np.diff(value[order]) > 2 * margin)
-        groups = np.empty_like(groups)
-        groups[order] = offsets_of(opens)
-    heads = np.flatnonzero(np.append(True, opens | (np.diff(first[order] // CANDIDATE_WORDS) != 0)))
+    order, heads = stretch_order(rule, links)
     links = links[:, order]
-    start, source_start = (np.minimum.reduceat(links[0:4:2], heads, axis=1) - margin).clip(0)
-    stop, source_stop = np.maximum.reduceat(links[1:4:2], heads, axis=1) + 2 * margin
-    # The source's range is widened to the same grid as that of an earliest holder.
-    step = 1 << np.frexp(source_stop - source_start)[1] - 2
-    return np.column_stack([start, stop, source_start // step * step, -(-source_stop // step) * step, links[4, heads]])
+    return np.column_stack([stretch_ranges(rule, links, heads), links[4, heads]])
 
 
 def _farthest(groups: np.ndarray, openings: np.ndarray, closings: np.ndarray) -> np.ndarray:

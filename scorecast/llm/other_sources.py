@@ -12,16 +12,28 @@ text visits each block once, however many places and holders meet there.
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from scorecast.llm.arrays import coverage, distances_back, expand_ranges, offsets_of
-from scorecast.llm.block_search import LINK, VISIT, search_block, visits_of
+from scorecast.llm.arrays import coverage, distances_back, expand_ranges, offsets_of, run_bounds, text_portions
+from scorecast.llm.block_search import LINK, TEXT, VISIT, search_block, visits_of
+from scorecast.llm.bundles import (
+    BUNDLE_SCHEMA,
+    HELD_RECORDS,
+    buckets_of,
+    bundled,
+    gathered,
+    packed,
+    records_of,
+    unpacked,
+)
 from scorecast.llm.corpus import text_version, with_texts
 from scorecast.llm.passage_match import PassageRule
 from scorecast.llm.shingles import shingle_hashes_of
@@ -36,11 +48,16 @@ BLOCK_BYTES = 1 << 20
 PROBE_STRIDE = 4
 # A text's places meet its shingles in blocks of this many positions.
 BLOCK_SHINGLES = 256
+# Texts of about this many bytes have one home, which asks after each of their shingles once.
+HOME_BYTES = 2 << 20
 PROBED_SCHEMA = "doc_id long, version int, signature long, first int, last int, probes array<long>, matches long"
 SURROUNDINGS_SCHEMA = (
-    "doc_id long, version int, text string, positions array<int>, shingles array<long>, digests array<long>, "
-    "back array<int>, held array<struct<signature long, first int, last int>>"
+    "doc_id long, version int, text string, home long, size long, near binary, shingles binary, back binary, "
+    "digests array<long>, held array<struct<signature long, first int, last int>>"
 )
+PLACE = pa.struct({"signature": pa.int64(), "first": pa.int32(), "last": pa.int32()})
+SEEKER = pa.schema(TEXT | {"held": pa.list_(PLACE), "back": pa.binary(), "others": pa.binary()})
+USE = np.dtype([(name, "<i8") for name in ("shingle", "owner", "latest", "uses", "home")])
 
 
 def among(rows: DataFrame, named: DataFrame) -> DataFrame:
@@ -51,24 +68,30 @@ def among(rows: DataFrame, named: DataFrame) -> DataFrame:
 def surroundings_of(texts: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
     """Each ``text``, what it ``held``, the ``shingles`` around that, and ``digests`` of those around each place.
 
-    ``back`` tells for every shingle of the text how far before it last occurred there.
+    For every shingle of the text, ``near`` tells whether it is among those, and ``back`` how far before it last
+    occurred there. ``size`` is the number of ``shingles``. All three arrays are packed.
     """
     work = with_texts(texts, holders.select("doc_id", "signature", "first", "last"))
     found = work.withColumn("version", text_version()).mapInArrow(partial(_surroundings, rule), SURROUNDINGS_SCHEMA)
     return materialize(found, "surroundings")
 
 
-def seekers_in(surroundings: DataFrame, wanting: DataFrame) -> DataFrame:
-    """What each ``wanting`` text ``held``, and the shingles ``seen`` in an earlier one: ``positions`` and ``uses``."""
-    shingles = _shingles_in(surroundings)
-    owners = shingles.groupBy("shingles").agg(
-        F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"), F.count("*").alias("uses")
-    )
-    owners = materialize(owners.where("owner != latest").drop("latest"), "shared-shingles")
-    surroundings = among(surroundings, wanting)
-    seen = join_lookup(_shingles_in(surroundings), owners, ["shingles"], "inner").where("owner < doc_id")
-    seen = seen.groupBy("doc_id", "version").agg(F.collect_list(F.struct("positions", "uses")).alias("seen"))
-    return surroundings.select("doc_id", "version", "held", "back").join(seen, ["doc_id", "version"])
+def seekers_in(surroundings: DataFrame, wanting: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``wanting`` texts with the places that they ``held`` and that are :func:`still_open`.
+
+    ``others`` counts the other uses of each shingle that an earlier text has, and is 0 for the rest. The homes
+    report their uses to the shingle's bucket, which answers them with the totals.
+    """
+    # Every bucket answers every home, so there are no more buckets than memory demands.
+    buckets = math.ceil((surroundings.agg(F.sum("size")).first()[0] or 1) / HELD_RECORDS)
+    uses = surroundings.select("home", "doc_id", "shingles").mapInArrow(partial(_bundled_uses, buckets), BUNDLE_SCHEMA)
+    totals = uses.groupBy("bucket").applyInArrow(_total_uses, BUNDLE_SCHEMA).groupBy("bucket")
+    homes = _with_cuts(among(surroundings.drop("text", "digests", "size"), wanting), spans).groupBy("home")
+
+    def seek(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_still_open(rule, _with_others(texts, answers)), SEEKER)
+
+    return materialize(homes.cogroup(totals).applyInArrow(seek, from_arrow_schema(SEEKER)), "open-places")
 
 
 def still_open(seekers: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
@@ -96,7 +119,7 @@ def narrowed(
         return seekers, sources
     text = ["doc_id", "version"]
     once = seekers.dropDuplicates(text)
-    work = _with_cuts(once, spans).join(among(surroundings, seekers).select(*text, "positions", "shingles"), text)
+    work = _with_cuts(once, spans).join(among(surroundings, seekers).select(*text, "near", "shingles"), text)
     places = materialize(work.mapInArrow(partial(_probed_places, rule), PROBED_SCHEMA), "probed-places")
     places = join_lookup(places, crowded, ["signature"])
     narrow = F.col("matches") < F.col("count")
@@ -157,7 +180,8 @@ def _part() -> Column:
 
 
 def _shingles_in(surroundings: DataFrame) -> DataFrame:
-    return surroundings.select("doc_id", "version", F.inline(F.arrays_zip("positions", "shingles")))
+    shingles = surroundings.select("doc_id", "near", "shingles")
+    return shingles.mapInArrow(_shingle_rows, "doc_id long, positions long, shingles long")
 
 
 def _with_cuts(seekers: DataFrame, spans: DataFrame) -> DataFrame:
@@ -173,7 +197,9 @@ def _sought(holders: DataFrame, seekers: DataFrame) -> DataFrame:
 def _sources_by_probe(sources: DataFrame, surroundings: DataFrame, places: DataFrame, rule: PassageRule) -> DataFrame:
     """The sources of these places' signatures, once for each probe that lies near them."""
     probes = materialize(places.select(F.explode("probes").alias("shingles")).distinct(), "probes")
-    shingles = join_lookup(_shingles_in(surroundings), probes, ["shingles"], "left_semi")
+    signatures = materialize(places.select("signature").distinct(), "probed-signatures")
+    near = join_lookup(sources, signatures, ["signature"], "left_semi").select("*", "source.doc_id")
+    shingles = join_lookup(_shingles_in(among(surroundings, near)), probes, ["shingles"], "left_semi")
 
     def block(position: Column) -> Column:
         return F.floor(position / BLOCK_SHINGLES)
@@ -184,46 +210,96 @@ def _sources_by_probe(sources: DataFrame, surroundings: DataFrame, places: DataF
     further = math.ceil((7 * rule.min_words + rule.min_shingles) / BLOCK_SHINGLES)
     blocks = blocks.withColumn("opening", F.explode(F.sequence(F.col("block") - further, "block")))
     blocks = blocks.groupBy("doc_id", "opening").agg(F.collect_list(F.struct("block", "probes")).alias("blocks"))
-    signatures = materialize(places.select("signature").distinct(), "probed-signatures")
     opening = block(F.col("source.first") - 3 * rule.min_words)
     closing = block(F.col("source.last") + 4 * rule.min_words)
-    near = join_lookup(sources, signatures, ["signature"], "left_semi")
-    near = near.select("*", "source.doc_id", opening.alias("opening")).join(blocks, ["doc_id", "opening"])
+    near = near.withColumn("opening", opening).join(blocks, ["doc_id", "opening"])
     reached = F.filter("blocks", lambda filed: filed.block <= closing)
     found = near.withColumn("probe", F.explode(F.array_distinct(F.flatten(reached.probes))))
     return found.select(F.xxhash64("signature", "probe").alias("signature"), "tile", "source")
 
 
 def _surroundings(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in batches:
-        positions, shingles, digests, back = [], [], [], []
-        texts = docs["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
-        for hashes, held in zip(shingle_hashes_of(texts, rule.shingle_words), docs["wanted"]):
-            tokens = hashes.view(np.int64)
-            ranges = (_starts(held) + [-rule.min_words, rule.min_words + rule.min_shingles]).clip(0, len(tokens))
-            positions.append(np.flatnonzero(coverage(ranges, len(tokens))).astype(np.int32))
-            shingles.append(tokens[positions[-1]])
-            back.append(distances_back(tokens))
-            digests.append([xxhash.xxh3_64_intdigest(tokens[low:high]) >> 1 for low, high in ranges.tolist()])
-        lists = [pa.array(positions, pa.list_(pa.int32()))]
-        lists += [pa.array(own, pa.list_(pa.int64())) for own in (shingles, digests)]
-        kept = ["doc_id", "version", "text"]
-        columns = [*docs.select(kept).columns, *lists, pa.array(back, pa.list_(pa.int32())), docs["wanted"]]
-        yield pa.record_batch(columns, [*kept, "positions", "shingles", "digests", "back", "held"])
+    for docs in (batch[part] for batch in batches for part in text_portions(batch["text"], HOME_BYTES)):
+        hashes = shingle_hashes_of(docs["text"].cast(pa.large_binary()).fill_null(b"").to_pylist(), rule.shingle_words)
+        tokens, offsets = np.concatenate(hashes).view(np.int64), offsets_of(np.array([len(own) for own in hashes]))
+        starts, held = _starts(docs["wanted"])
+        low, high = (np.repeat(edges, np.diff(held))[:, None] for edges in (offsets[:-1], offsets[1:]))
+        ranges = (low + starts + [-rule.min_words, rule.min_words + rule.min_shingles]).clip(low, high)
+        digests = [xxhash.xxh3_64_intdigest(tokens[start:stop]) >> 1 for start, stop in zip(*ranges.T.tolist())]
+        near = coverage(ranges, len(tokens)) > 0
+        near_offsets = offsets_of(near)[offsets]
+        columns = {name: docs[name] for name in ("doc_id", "version", "text")} | {
+            "home": pa.repeat(docs["doc_id"][0], len(docs)),
+            "size": np.diff(near_offsets),
+            "near": packed(near, offsets),
+            "shingles": packed(tokens[near], near_offsets),
+            "back": packed(np.concatenate([distances_back(own) for own in hashes]), offsets),
+            "digests": pa.ListArray.from_arrays(held.astype(np.int32), pa.array(digests, pa.int64())),
+            "held": docs["wanted"],
+        }
+        yield pa.record_batch(columns)
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in (batch[part] for batch in batches for part in text_portions(batch["shingles"], HOME_BYTES)):
+        (near, bounds), (shingles, offsets) = unpacked(docs["near"], bool), unpacked(docs["shingles"], np.int64)
+        ids, origins = (np.repeat(values, np.diff(offsets)) for values in (docs["doc_id"].to_numpy(), bounds[:-1]))
+        yield pa.record_batch([ids, np.flatnonzero(near) - origins, shingles], ["doc_id", "positions", "shingles"])
+
+
+def _bundled_uses(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    homes = (docs[low:high] for docs in batches for low, high in pairwise(run_bounds(docs["home"].to_numpy())))
+    return (bundled(uses, buckets_of(uses["shingle"], buckets)) for uses in gathered(map(_uses_in, homes)))
+
+
+def _uses_in(home: pa.RecordBatch) -> np.ndarray:
+    """One record for each distinct shingle, so that a common one burdens its bucket little."""
+    shingles, offsets = unpacked(home["shingles"], np.int64)
+    order = np.argsort(shingles)
+    shingles, ids = shingles[order], np.repeat(home["doc_id"].to_numpy(), np.diff(offsets))[order]
+    bounds = run_bounds(shingles)
+    owners, latest = (combine.reduceat(ids, bounds[:-1]) for combine in (np.minimum, np.maximum))
+    return records_of(USE, shingles[bounds[:-1]], owners, latest, np.diff(bounds), home["home"][0].as_py())
+
+
+def _total_uses(bundles: pa.Table) -> pa.Table:
+    """Bundles with the earliest owner and all uses of each shingle, for the homes in which a later text has it."""
+    uses, _ = unpacked(bundles["records"], USE)
+    uses = uses.take(np.argsort(uses["shingle"]))
+    bounds = run_bounds(uses["shingle"])
+    for name, combine in {"owner": np.minimum, "uses": np.add}.items():
+        uses[name] = np.repeat(combine.reduceat(uses[name], bounds[:-1]), np.diff(bounds))
+    uses = uses.compress(uses["owner"] < uses["latest"])
+    return pa.Table.from_batches([bundled(uses, uses["home"])])
+
+
+def _with_others(texts: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]:
+    totals, _ = unpacked(answers["records"], USE)
+    for docs in texts.to_batches() if len(totals) else []:
+        (near, bounds), (shingles, offsets) = unpacked(docs["near"], bool), unpacked(docs["shingles"], np.int64)
+        found = pc.index_in(shingles, pa.array(totals["shingle"])).fill_null(-1).to_numpy()
+        seen = (found >= 0) & (totals["owner"][found] < np.repeat(docs["doc_id"].to_numpy(), np.diff(offsets)))
+        others = np.zeros(len(near), np.int64)
+        others[near] = seen * (totals["uses"][found] - 1)
+        yield docs.append_column("others", packed(others, bounds)).filter(np.diff(offsets_of(seen)[offsets]) > 0)
 
 
 def _still_open(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in filter(len, batches):
-        kept = []
-        for held, seen, back, cuts in zip(docs["held"], docs["seen"], docs["back"], docs["cuts"]):
-            cuts = np.array(cuts.as_py() or [], np.int64).reshape(-1, 2)
-            positions = seen.values.field("positions").to_numpy()
-            kept.append(_open_places(rule, _starts(held), positions, back.values.to_numpy(), cuts))
-        counts = np.array([own.sum() for own in kept])
+        kept = [_open_places(rule, starts, np.flatnonzero(others), *rest) for starts, others, *rest in _seekers(docs)]
+        counts = np.array([np.count_nonzero(own) for own in kept])
         places = docs["held"].flatten().filter(np.concatenate(kept))
         held = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), places)
-        columns = [docs["doc_id"], docs["version"], held, docs["back"], docs["seen"]]
-        yield pa.record_batch(columns, ["doc_id", "version", "held", "back", "seen"]).filter(counts > 0)
+        columns = [docs["doc_id"], docs["version"], held, docs["back"], docs["others"]]
+        yield pa.record_batch(columns, schema=SEEKER).filter(counts > 0)
+
+
+def _seekers(docs: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """The starts of each seeker's places, its ``others``, its ``back`` and its ``cuts``."""
+    cuts = docs["cuts"].flatten().to_numpy().reshape(-1, 2)
+    columns = [_starts(docs["held"]), unpacked(docs["others"], np.int64), unpacked(docs["back"], np.int32)]
+    columns.append((cuts, offsets_of(docs["cuts"].value_lengths().fill_null(0).to_numpy() // 2)))
+    return zip(*[[values[low:high] for low, high in pairwise(offsets.tolist())] for values, offsets in columns])
 
 
 def _open_places(
@@ -244,6 +320,8 @@ def _open_places(
         return totals[length:] - totals[:-length]
 
     gains = seen & (coverage(rule.possible_ranges(seen), size) > 0) & (sums(standing, rule.shingle_words) > 0)
+    if not gains.any():
+        return np.zeros(len(starts), bool)
     whole = sums(standing, rule.min_words) == rule.min_words
     dense = sums(seen, rule.min_shingles) >= rule.similarity * rule.min_shingles
     opened = offsets_of((sums(gains, rule.min_shingles) > 0) & (whole | dense))
@@ -265,13 +343,11 @@ def _reach_uncut(rule: PassageRule, starts: np.ndarray, possible: np.ndarray, cu
 
 def _probed_places(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in batches:
-        for row, (held, seen, cuts) in enumerate(zip(docs["held"], docs["seen"], docs["cuts"])):
-            back, positions, known = (docs[name][row].values.to_numpy() for name in ("back", "positions", "shingles"))
-            shingles, others = np.zeros((2, len(back)), np.int64)
-            shingles[positions] = known
-            others[seen.values.field("positions").to_numpy()] = seen.values.field("uses").to_numpy() - 1
-            cuts = np.array(cuts.as_py() or [], np.int64).reshape(-1, 2)
-            places, counts, probes = map(np.concatenate, zip(*_probes(rule, _starts(held), others, back, cuts)))
+        for row, (held, (starts, others, back, cuts)) in enumerate(zip(docs["held"], _seekers(docs))):
+            near, known = (docs[name][row].as_py() for name in ("near", "shingles"))
+            shingles = np.zeros(len(back), np.int64)
+            shingles[np.frombuffer(near, bool)] = np.frombuffer(known, np.int64)
+            places, counts, probes = map(np.concatenate, zip(*_probes(rule, starts, others, back, cuts)))
             offsets, rows = offsets_of(counts), np.full(len(places), row)
             columns = [docs["doc_id"].take(rows), docs["version"].take(rows), *held.values.take(places).flatten()]
             columns.append(pa.ListArray.from_arrays(offsets.astype(np.int32), shingles[probes]))
@@ -303,5 +379,7 @@ def _probes(
             return
 
 
-def _starts(held: pa.ListScalar) -> np.ndarray:
-    return np.stack([held.values.field(name).to_numpy() for name in ("first", "last")], axis=1)
+def _starts(held: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``first`` and ``last`` start of all places, and the offsets of each text's."""
+    starts = np.column_stack([held.flatten().field(name).to_numpy() for name in ("first", "last")])
+    return starts, offsets_of(held.value_lengths().to_numpy())

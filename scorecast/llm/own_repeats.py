@@ -1,18 +1,42 @@
 """The passages of one text that repeat, exactly or nearly, a passage that ends before they begin."""
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import xxhash
 
 from scorecast.llm.arrays import coverage, offsets_of
 from scorecast.llm.passage_match import PassageRule
-from scorecast.llm.shingles import shingle_hashes, word_starts, words_of
+from scorecast.llm.shingles import BLOCK_BYTES, FOLDED, shingle_hashes, word_starts, words_of
 
 # A near repeat is followed for this many times the least length of a passage at once.
 REACH = 3
+MIXER = 0x9E3779B1
+
+
+def screen_for_repeats(rule: PassageRule, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words in each text, and the rows of those that may repeat themselves. None is missed.
+
+    Words go by their length and three of their bytes, which can only make more shingles equal. Very long texts pass.
+    """
+    joined = [text if len(text) <= BLOCK_BYTES else b"" for text in texts]
+    data = np.frombuffer(b" ".join([b"", *joined, b""]).translate(FOLDED), np.uint8)
+    before, last = np.flatnonzero(np.diff(data == 0x20)).reshape(-1, 2).T
+    counts = np.diff(np.searchsorted(before, offsets_of(np.array([len(text) + 1 for text in joined]))))
+    words = (last - before).astype(np.uint32)
+    for places in (before + 1, before + 1 + last >> 1, last):
+        words = words << 8 | data[places]
+    shingles = words.copy()
+    for skipped in range(1, rule.shingle_words):
+        shingles = (shingles ^ shingles >> 15) * MIXER
+        shingles[:-skipped] += words[skipped:]
+    keys = np.sort(np.repeat(np.arange(len(texts)) << 32, counts) | shingles)
+    repeats = np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=len(texts))
+    for row in np.flatnonzero([len(text) > BLOCK_BYTES for text in texts]):
+        counts[row] = repeats[row] = len(word_starts(texts[row])) - 1
+    return counts, np.flatnonzero(repeats >= rule.similarity * rule.min_shingles)
 
 
 def own_repeats(rule: PassageRule, text: bytes, tokens: np.ndarray | None = None) -> np.ndarray:
@@ -29,52 +53,66 @@ def own_repeats(rule: PassageRule, text: bytes, tokens: np.ndarray | None = None
     def words(start: int, stop: int) -> list[bytes]:
         return words_of(text[bounds[max(start, 0)] : bounds[min(stop, count)]])
 
-    cut = bytearray(coverage(_exact_starts(rule, tokens)[:, None] + [0, rule.min_words], count) > 0)
-    _cut_near_repeats(rule, tokens, words, cut)
+    _, firsts, kinds, counts = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
+    exact = _exact_starts(rule, tokens, counts[kinds] > 1)
+    cut = bytearray(coverage(exact[:, None] + [0, rule.min_words], count) > 0)
+    _cut_near_repeats(rule, kinds, firsts, words, cut)
     return np.flatnonzero(np.diff(np.frombuffer(cut, bool), prepend=False, append=False)).reshape(-1, 2)
 
 
-def _exact_starts(rule: PassageRule, tokens: np.ndarray) -> np.ndarray:
-    """Where a sequence of ``min_words`` starts after the end of its first occurrence."""
-    starts = range(len(tokens) - rule.min_shingles + 1)
-    digests = np.fromiter((xxhash.xxh3_128_digest(tokens[at : at + rule.min_shingles]) for at in starts), "S16")
+def _exact_starts(rule: PassageRule, tokens: np.ndarray, recurring: np.ndarray) -> np.ndarray:
+    """Where a sequence of ``min_words`` starts after the end of its first occurrence. All its shingles recur."""
+    length, totals = rule.min_shingles, offsets_of(recurring)
+    starts = np.flatnonzero(totals[length:] - totals[:-length] == length)
+    digests = np.fromiter((xxhash.xxh3_128_digest(tokens[at : at + length]) for at in map(int, starts)), "S16")
     _, firsts, kinds = np.unique(digests, return_index=True, return_inverse=True)
-    return np.flatnonzero(firsts[kinds] + rule.min_words <= np.arange(len(starts)))
+    return starts[starts[firsts[kinds]] + rule.min_words <= starts]
 
 
-def _cut_near_repeats(rule: PassageRule, tokens: np.ndarray, words: Callable, cut: bytearray) -> None:
-    """Wherever words still stand, try the places at which a run of equal shingles begins, until one verifies."""
-    _, firsts, kinds, counts = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
-    by_kind, offsets = np.argsort(kinds, kind="stable"), offsets_of(counts)
-    seen = firsts[kinds] < np.arange(len(tokens))
+def _cut_near_repeats(
+    rule: PassageRule, kinds: np.ndarray, firsts: np.ndarray, words: Callable, cut: bytearray
+) -> None:
+    """Wherever words still stand, try the places at which a run of equal shingles begins, until one verifies.
+
+    Equal shingles have the same number in ``kinds``, and ``firsts`` tells where each number first occurs.
+    """
+    by_kind, offsets = np.argsort(kinds, kind="stable"), offsets_of(np.bincount(kinds))
+    positions, reach = np.arange(len(kinds)), REACH * rule.min_words
+    seen = firsts[kinds] < positions
     possible = coverage(rule.possible_ranges(seen), len(seen)) > 0
     uncut = np.flatnonzero(~np.frombuffer(cut, bool))
     standing = coverage((uncut[:, None] + [1 - rule.min_words, 2]).clip(0), len(seen)) > 0
     shortest_source = math.floor(rule.similarity * rule.min_shingles) + rule.shingle_words - 1
     known_from = firsts[kinds] + rule.shingle_words
 
+    def enough_known(length: int) -> np.ndarray:
+        """For each divide, whether the text before it has enough of the ``length`` shingles that follow."""
+        divides = np.column_stack([np.maximum(known_from, positions + 1 - length), positions + 1])
+        least = max(1, math.floor(rule.similarity * rule.min_shingles))
+        return coverage(divides[known_from <= positions], len(positions)) >= least
+
     def could_add(divide: int, stop: int) -> bool:
-        """Whether a word still stands between shingles that the text before ``divide`` has, and those are enough."""
-        known = (known_from[divide:stop] <= divide).nonzero()[0]
-        if len(known) < max(1, math.floor(rule.similarity * rule.min_shingles)):
-            return False
-        low, high = divide + known[0], divide + known[-1] + rule.shingle_words
+        """Whether a word still stands between shingles that the text before ``divide`` has."""
+        known = (known_from[divide:stop] <= divide).tobytes()
+        low, high = divide + known.find(1), divide + known.rfind(1) + rule.shingle_words
         return high - low >= rule.min_words and 0 in cut[low:high]
 
-    far_enough = firsts[kinds] + shortest_source <= np.arange(len(tokens))
-    for at in np.flatnonzero(seen & possible & standing & far_enough).tolist():
+    far_enough = firsts[kinds] + shortest_source <= positions
+    here, before = enough_known(reach), enough_known(reach + rule.min_words)[(positions - rule.min_words).clip(0)]
+    for at in np.flatnonzero(seen & possible & standing & far_enough & (here | before)).tolist():
         if 0 not in cut[at - 1 : at + rule.min_words]:
             continue
         divides = (at, max(0, at - rule.min_words))
-        if not (promising := [divide for divide in divides if could_add(divide, at + REACH * rule.min_words)]):
+        promising = [divide for divide in compress(divides, (here[at], before[at])) if could_add(divide, at + reach)]
+        if not promising:
             continue
         places = by_kind[offsets[kinds[at]] : offsets[kinds[at] + 1]]
-        places = places[: np.searchsorted(places, at - shortest_source, "right")]
-        places = places[(places == 0) | (tokens[places - 1] != tokens[at - 1])].tolist()
+        places = places[: places.searchsorted(at - shortest_source, "right")]
+        places = places[(places == 0) | (kinds[places - 1] != kinds[at - 1])].tolist()
         for place in places:
             # A passage that adds nothing still ends the search, which matters only while places are left.
             tried = promising if place == places[-1] else divides
-            passages = list(_passages_around(rule, tokens, words, at, place, tried))
+            passages = list(_passages_around(rule, kinds, words, at, place, tried))
             for low, high in passages:
                 cut[low:high] = b"\1" * (high - low)
             if any(low <= at < high for low, high in passages):
@@ -82,13 +120,26 @@ def _cut_near_repeats(rule: PassageRule, tokens: np.ndarray, words: Callable, cu
 
 
 def _passages_around(
-    rule: PassageRule, tokens: np.ndarray, words: Callable, at: int, place: int, divides: Sequence[int]
+    rule: PassageRule, kinds: np.ndarray, words: Callable, at: int, place: int, divides: Sequence[int]
 ) -> Iterator[tuple[int, int]]:
     """The passages around ``at`` that repeat one around ``place``. The text is divided, so the two never overlap."""
-    reach = REACH * rule.min_words
+    reach, least = REACH * rule.min_words, rule.similarity * rule.min_shingles
+
+    def within(start: int, stop: int) -> list[int]:
+        return kinds[start : max(start, stop - rule.shingle_words + 1)].tolist()
+
     for divide in divides:
         start, stop = max(0, place - (at - divide)), min(place + reach, divide)
-        shared = Counter(tokens[start:stop].tolist()) & Counter(tokens[divide : at + reach].tolist())
-        if shared.total() >= rule.similarity * rule.min_shingles:
+        if stop - start < least or _shared_count(kinds[start:stop], kinds[divide : at + reach]) < least:
+            continue
+        # Most tries find nothing, which the numbers tell at less cost than the words.
+        if any(rule.passages_by_shingles(within(divide, at + reach), within(start, stop))):
             passages = rule.passages(words(divide, at + reach), words(start, stop))
             yield from ((divide + low, divide + high) for low, high in passages)
+
+
+def _shared_count(one: np.ndarray, other: np.ndarray) -> int:
+    """How many values the two have in common, each counted as often as both have it."""
+    one, other = np.sort(one), np.sort(other)
+    matches = other.searchsorted(one, "right") - other.searchsorted(one)
+    return np.count_nonzero(np.arange(len(one)) - one.searchsorted(one) < matches)

@@ -1,8 +1,9 @@
 """Verifying on the words themselves which passages of one excerpt are near copies of passages of another."""
 
 import re
+from array import array
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -14,6 +15,9 @@ from scorecast.llm.shingles import shingles_of
 
 # A longer stretch is verified in overlapping parts, so that no text is too long for a task's memory.
 CANDIDATE_WORDS = 100_000
+# A run is followed this many shingles at a time, and one by one only near its end.
+STRIDE = 16
+MARKED = re.compile(b"\1+")
 
 
 class Run(NamedTuple):
@@ -47,19 +51,36 @@ class PassageRule:
             yield from [(0, len(words))] * (len(words) >= self.min_words)
             return
         shingles, source = (list(shingles_of(own, self.shingle_words)) for own in (words, source_words))
+        yield from self.passages_by_shingles(shingles, source)
+
+    def passages_by_shingles(self, shingles: list[Hashable], source: list[Hashable]) -> Iterator[tuple[int, int]]:
+        """The same ranges of words, found from the two excerpts' shingles or from numbers that stand for them."""
         first_places = dict(zip(reversed(source), range(len(source) - 1, -1, -1)))
         unexplained = bytearray(map(first_places.__contains__, shingles))
-        shared = bytes(unexplained)
+        shared, unverified = bytes(unexplained), bytearray(unexplained)
         for start, stop in self._aligned(shingles, source, _shared_runs(shingles, source, first_places, shared)):
             unexplained[start:stop] = bytes(stop - start)
+            unverified[start : stop - self.min_shingles + 1] = bytes(stop - self.min_shingles + 1 - start)
             yield start, stop + self.shingle_words - 1
         # Shingles that recur within the source can lead the alignment astray, but not a plain comparison.
-        stretches = [found.span() for found in re.finditer(b"\1{%d,}" % self.min_shingles, shared)]
-        if stretches := [(start, stop) for start, stop in stretches if any(unexplained[start:stop])]:
-            known = set(shingles_of(source_words, self.min_words))
-            for start, stop in stretches:
-                sequences = enumerate(shingles_of(words[start : stop + self.shingle_words - 1], self.min_words), start)
-                yield from ((at, at + self.min_words) for at, sequence in sequences if sequence in known)
+        if len(first_places) == len(source) or len(source) < self.min_shingles:
+            return
+        starts = [
+            found.span()
+            for stretch in MARKED.finditer(shared)
+            if stretch.end() - stretch.start() >= self.min_shingles and unexplained.find(1, *stretch.span()) >= 0
+            for found in MARKED.finditer(unverified, stretch.start(), stretch.end() - self.min_shingles + 1)
+        ]
+
+        def sequences(part: list[Hashable]) -> Iterator[bytes]:
+            places, size = array("q", map(first_places.get, part)).tobytes(), 8 * self.min_shingles
+            return (places[at : at + size] for at in range(0, len(places) - size + 1, 8))
+
+        known = set(sequences(source)) if starts else set()
+        for first, beyond in starts:
+            copies = bytes(map(known.__contains__, sequences(shingles[first : beyond + self.min_shingles - 1])))
+            for copied in MARKED.finditer(copies):
+                yield first + copied.start(), first + copied.end() + self.min_words - 1
 
     def possible_ranges(self, seen: np.ndarray) -> np.ndarray:
         """The longest range from each shingle that could be a passage, if only the ``seen`` ones have a source."""
@@ -86,7 +107,7 @@ class PassageRule:
         stops = np.searchsorted(ceilings, 1e-6 + heads - balances[starts + length], "right") - 1
         return coverage(np.stack([starts, stops], axis=1)[seen[starts] & (stops - starts >= length)], len(seen)) > 0
 
-    def _aligned(self, shingles: list[bytes], source: list[bytes], runs: Iterator[Run]) -> Iterator[tuple[int, int]]:
+    def _aligned(self, shingles: list, source: list, runs: Iterator[Run]) -> Iterator[tuple[int, int]]:
         """The longest ranges of shingles that are similar enough to the source's range that they line up with."""
         for chain in self._chains(runs):
             if not chain or chain[-1].stop - chain[0].start < self.min_shingles:
@@ -96,11 +117,16 @@ class PassageRule:
                 for last in (reach, run):
                     if run.start < covered or last.stop - run.start < self.min_shingles:
                         break
-                    own, other = set(shingles[run.start : last.stop]), set(source[run.source_start : last.source_stop])
-                    if (common := len(own & other)) >= self.similarity * (len(own) + len(other) - common):
+                    if self._similar(shingles[run.start : last.stop], source[run.source_start : last.source_stop]):
                         covered = last.stop
                         yield run.start, last.stop
 
+    def _similar(self, shingles: list, source: list) -> bool:
+        if shingles == source:
+            return True
+        own, other = set(shingles), set(source)
+        return (common := len(own & other)) >= self.similarity * (len(own) + len(other) - common)
+
     def _chains(self, runs: Iterator[Run]) -> Iterator[list[Run]]:
         """Group the runs that follow one another in both excerpts, with less than a passage between them."""
         chain: list[Run] = []
@@ -125,13 +151,15 @@ class PassageRule:
         return [chain[bisect_right(ceilings, 1e-6 - opening) - 1] for opening in openings]
 
 
-def _shared_runs(shingles: list[bytes], source: list[bytes], first_places: dict, shared: bytes) -> Iterator[Run]:
+def _shared_runs(shingles: list, source: list, first_places: dict, shared: bytes) -> Iterator[Run]:
     """Read the shingles once. A run resumes in step with the last one if it can, else at the first occurrence."""
     at = shift = 0
     while (at := shared.find(1, at)) >= 0:
         if at + shift >= len(source) or source[at + shift] != shingles[at]:
             shift = first_places[shingles[at]] - at
         start, limit = at, min(len(shingles), len(source) - shift)
+        while at + STRIDE <= limit and shingles[at : at + STRIDE] == source[at + shift : at + shift + STRIDE]:
+            at += STRIDE
         while at < limit and shingles[at] == source[at + shift]:
             at += 1
         yield Run(start, at, start + shift, at + shift)

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import pairwise, repeat
+from itertools import accumulate, pairwise, repeat
 
 import numpy as np
 import xxhash
@@ -13,6 +13,8 @@ from scorecast.llm.xxh64 import hash_ranges
 SEED = 42
 # A long text is split into words a block at a time, since a word object takes ten times the word's bytes.
 BLOCK_BYTES = 1 << 20
+# Shingles of more words than this are quicker cut out of the joined text than joined one by one.
+FEW_WORDS = 12
 FOLDED = re.sub(rb"\s", b" ", bytes(range(256)).lower())
 
 
@@ -30,7 +32,10 @@ def word_starts(text: bytes) -> np.ndarray:
 
 def shingles_of(words: Sequence[bytes], size: int) -> Iterator[bytes]:
     """Every ``size`` consecutive words, joined by spaces."""
-    return map(b" ".join, zip(*[words[skipped:] for skipped in range(size)]))
+    if size <= FEW_WORDS:
+        return map(b" ".join, zip(*[words[skipped:] for skipped in range(size)]))
+    text, starts = b" ".join(words), list(accumulate([len(word) + 1 for word in words], initial=0))
+    return (text[start : beyond - 1] for start, beyond in zip(starts, starts[size:]))
 
 
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:

@@ -14,6 +14,8 @@ subsequences still in doubt after step 5 are compared with one another by digest
 if all its windows are shared, unless all are the earliest: then every copy of it has been led here by step 2.
 
 Repeats within one text need no shuffle, and are found where the text lies.
+
+There is a window for every four words or so. They travel in bundles, and are stored in one row for each document.
 """
 
 from collections.abc import Iterator
@@ -26,7 +28,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorecast.llm.arrays import coverage, offsets_of, run_bounds, text_portions
+from scorecast.llm.arrays import expand_ranges, offsets_of, run_bounds, text_portions
+from scorecast.llm.bundles import BUNDLE_SCHEMA, bucket_count, buckets_of, bundled, gathered, records_of
 from scorecast.llm.compact_windows import compact_windows, permuted
 from scorecast.llm.corpus import apply_cuts, between_cuts, cut_size, identified_texts, let, text_version, with_texts
 from scorecast.llm.other_sources import (
@@ -39,10 +42,23 @@ from scorecast.llm.other_sources import (
     surroundings_of,
     tiled_sources,
 )
-from scorecast.llm.own_repeats import own_repeats
-from scorecast.llm.passage_match import CANDIDATE_WORDS, PassageRule
+from scorecast.llm.own_repeats import own_repeats, screen_for_repeats
+from scorecast.llm.passage_match import MARKED, PassageRule
 from scorecast.llm.shingles import shingle_hashes_of, shingles_of, word_starts, words_of
-from scorecast.operators.joins import join_lookup
+from scorecast.llm.window_links import (
+    DOCUMENT_SCHEMA,
+    EXTENT_BITS,
+    FUNCTION_MASK,
+    MEETING_SCHEMA,
+    OVERLAP_SCHEMA,
+    STRETCH_SCHEMA,
+    WINDOW,
+    agreed_stretches,
+    by_document,
+    meetings,
+    overlaps_in,
+)
+from scorecast.operators.joins import HotKeys, join_lookup
 from scorecast.sources.scratch import materialize
 
 # Two of four min-hashes agree with a probability of 0.973 at similarity 0.8, and of 0.996 at 0.9. That is for
@@ -50,18 +66,14 @@ from scorecast.sources.scratch import materialize
 HASHES = 4
 AGREEING_HASHES = 2
 PORTION_BYTES = 2 << 20
-# A window's first start and its number of further starts travel as one number.
-EXTENT_BITS = 16
-# The lowest bits of a window's key tell its hash function, and the others its min-hash.
-FUNCTION_MASK = 0xFF
 # Each pass over further sources reaches this many times as far as the one before.
 TILE_GROWTH = 16
 # A text meets the holders in at most this many tiles a signature at once. The others wait for the next pass.
 PASS_TILES = 256
 WORD = r"[^\x20\x09-\x0D]+"
-WINDOW_SCHEMA = "doc_id long, extent long, followed boolean, follower long, key long"
-CUT_SCHEMA = "doc_id long, version int, start int, stop int, low int, high int"
-SPAN_SCHEMA = f"{CUT_SCHEMA}, key long, rest long, follower long"
+RANGES = "start int, stop int, low int, high int"
+TEXT_SCHEMA = f"doc_id long, version int, words long, spans array<struct<{RANGES}>>"
+SPAN_SCHEMA = f"doc_id long, version int, {RANGES}, key long, rest long, follower long"
 # A span has the bytes from ``start`` to before ``stop``, which are the words from ``low`` to before ``high``.
 SPAN = ["doc_id", "version", "start", "stop", "low", "high"]
 SOURCE = ["source_id", "source_start", "source_stop"]
@@ -95,43 +107,47 @@ def find_repeated_passages(
     """
     if not 0 < 2 * agreeing <= hashes + 1 <= FUNCTION_MASK + 1:
         raise ValueError(f"Between one and half of at most {FUNCTION_MASK} hash functions may be required to agree.")
-    windows = _linked_windows(docs, rule, hashes)
+    within = _spans_within_texts(docs, rule)
+    windows = _linked_windows(docs, rule, hashes, within.agg(F.sum("words")).first()[0] or 0)
     overlaps = _overlaps(windows, hashes)
-    signatures = _shared_signatures(overlaps)
-    links = windows.unionByName(_linked_overlaps(overlaps, signatures), allowMissingColumns=True)
-    links = links.where(F.col("doc_id") != F.col("source_id"))
+    signatures, hot = _shared_signatures(overlaps), HotKeys(overlaps, ["signature"])
+    links = windows.drop("doubts").unionByName(_linked_overlaps(overlaps, signatures, hot), allowMissingColumns=True)
     candidates = materialize(_interval_join(links, rule, agreeing), "candidates")
 
     # Only a signature with three holders or more offers a second source. Its documents are examined ahead.
-    holders = join_lookup(overlaps.drop("apart"), signatures.where("holders > 2"), ["signature"], "inner")
+    crowded = signatures.where("holders > 2")
+    holders = join_lookup(overlaps.drop("apart"), crowded, ["signature"], "inner", keys_from=hot)
     holders = materialize(holders.select("signature", "place.*", F.col("source.doc_id").alias("source_id")), "holders")
     contested = materialize(holders.select("doc_id").distinct(), "contested")
-    ahead, rest = ([rows.join(contested, "doc_id", how) for rows in (candidates, windows)] for how in ("semi", "anti"))
-    spans = _repeated_spans(docs, *rest, rule, hashes, agreeing)
+    doubts = windows.select("doc_id", F.inline("doubts"))
+    ahead, rest = ([rows.join(contested, "doc_id", how) for rows in (candidates, doubts)] for how in ("semi", "anti"))
+    spans = _repeated_spans(docs, *rest, rule)
     if not contested.isEmpty():
-        texts = identified_texts(docs)
-        found = materialize(_merged(_repeated_spans(texts, *ahead, rule, hashes, agreeing)), "first-spans")
-        spans = spans.union(_with_other_sources(texts, holders, found, rule, hashes, agreeing))
-    return _merged(spans.union(_spans_within_texts(docs, rule))).drop("low", "high")
+        texts, versions = identified_texts(docs), within.select("doc_id", "version").distinct()
+        found = materialize(_merged(_repeated_spans(texts, *ahead, rule)), "first-spans")
+        spans = spans.union(_with_other_sources(texts, versions, holders, hot, found, rule))
+    return _merged(spans.union(within.select("doc_id", "version", F.inline("spans")))).drop("low", "high")
 
 
 def _spans_within_texts(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each text's ``version``, its number of ``words`` and the ``spans`` in which it repeats itself."""
     texts = identified_texts(docs).withColumn("version", text_version())
-    return materialize(texts.mapInArrow(partial(_own_spans, rule), CUT_SCHEMA), "own-repeats")
+    return materialize(texts.mapInArrow(partial(_own_spans, rule), TEXT_SCHEMA), "own-repeats")
 
 
 def _with_other_sources(
-    texts: DataFrame, holders: DataFrame, spans: DataFrame, rule: PassageRule, hashes: int, agreeing: int
+    texts: DataFrame, versions: DataFrame, holders: DataFrame, hot: HotKeys, spans: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """The spans, and those that holders other than the earliest add. The passes go on while any is left to try."""
     cuts = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("low", "high")).alias("cuts"))
-    cuts = texts.select("doc_id", text_version().alias("version")).distinct().join(cuts, ["doc_id", "version"], "left")
+    cuts = versions.join(cuts, ["doc_id", "version"], "left")
     gone = F.exists("cuts", lambda cut: (cut.low <= F.col("first")) & (F.col("last") + rule.min_words <= cut.high))
     standing = holders.where("source_id < doc_id").join(cuts, "doc_id").where(~gone.eqNullSafe(True))
     standing = materialize(standing.select("signature", "doc_id"), "standing")
     unsettled = materialize(standing.select("signature").distinct(), "unsettled")
-    surroundings = surroundings_of(texts, join_lookup(holders, unsettled, ["signature"], "left_semi"), rule)
-    seekers = still_open(seekers_in(surroundings, standing), spans, rule)
+    holders = join_lookup(holders, unsettled, ["signature"], "left_semi", keys_from=hot)
+    surroundings = surroundings_of(texts, holders, rule)
+    seekers = seekers_in(surroundings, standing, spans, rule)
     if seekers.isEmpty():
         return spans
     seekers, sources = narrowed(seekers, distinct_sources(surroundings, seekers), surroundings, spans, rule)
@@ -148,14 +164,10 @@ def _with_other_sources(
     return spans
 
 
-def _repeated_spans(
-    docs: DataFrame, candidates: DataFrame, windows: DataFrame, rule: PassageRule, hashes: int, agreeing: int
-) -> DataFrame:
+def _repeated_spans(docs: DataFrame, candidates: DataFrame, doubts: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages verified in the candidates, and the doubtful subsequences whose digest an earlier document has."""
-    later = (F.col("doc_id") != F.col("source_id")) | (F.col("first") != F.col("source_first"))
-    shared = windows.select("doc_id", "first", F.col("last") + 1, later).toDF("doc_id", "start", "stop", "later")
-    work = with_texts(docs, _with_excerpts(docs, candidates).unionByName(shared, allowMissingColumns=True))
-    spans = _examined(work.where(F.size("wanted") >= agreeing), rule, hashes)
+    work = with_texts(docs, _with_excerpts(docs, candidates).unionByName(doubts, allowMissingColumns=True))
+    spans = _examined(work, rule)
 
     earliest = F.min("doc_id").over(Window.partitionBy("key", "rest", "follower"))
     repeated = spans.withColumn("repeated", F.col("follower").isNotNull() | (earliest < F.col("doc_id")))
@@ -166,33 +178,30 @@ def _with_excerpts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     return join_lookup(candidates, _excerpts(docs, candidates), SOURCE, "inner").drop(*SOURCE)
 
 
-def _examined(work: DataFrame, rule: PassageRule, hashes: int) -> DataFrame:
+def _examined(work: DataFrame, rule: PassageRule) -> DataFrame:
     work = work.withColumns({"doc_id": F.col("doc_id").cast("long"), "version": text_version()})
-    return work.mapInArrow(partial(_examine, rule, hashes), SPAN_SCHEMA)
+    return work.mapInArrow(partial(_examine, rule), SPAN_SCHEMA)
 
 
-def _linked_windows(docs: DataFrame, rule: PassageRule, hashes: int) -> DataFrame:
-    """The windows whose min-hash occurs in several documents, each with the earliest window that has it.
+def _linked_windows(docs: DataFrame, rule: PassageRule, hashes: int, words: int = 0) -> DataFrame:
+    """Each document's ``windows`` whose min-hash another has, linked to the earliest with it, and its ``doubts``.
 
-    Most learn it in the one shuffle of all windows. Followers (see :func:`_repeats_within`) look it up afterwards.
+    Most learn their source in the one shuffle of all windows, whose buckets grow in number with the ``words`` of the
+    documents. Followers (see :func:`_repeats_within`) look it up afterwards.
     A min-hash is ``common`` unless just two windows have it for certain.
     """
-    windows = identified_texts(docs).mapInArrow(partial(_windows, rule, hashes), WINDOW_SCHEMA)
-    alike = Window.partitionBy("key", "follower").orderBy("doc_id", "extent")
-    alike = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    source = {"source_id": F.first("doc_id").over(alike), "source_extent": F.first("extent").over(alike)}
-    common = F.col("followed") | (F.sum(1 + F.col("followed").cast("int")).over(alike) > 2)
-    met = windows.withColumns({**source, "latest": F.last("doc_id").over(alike), "common": common})
-    met = materialize(met.where("followed OR source_id != latest").drop("latest"), "shared-windows")
-    direct, followers = met.where("follower IS NULL"), met.where("follower IS NOT NULL").drop(*source)
+    buckets = bucket_count(docs.sparkSession, 2 * hashes * words / (rule.min_shingles + 1))
+    bundles = identified_texts(docs).mapInArrow(partial(_bundled_windows, rule, hashes, buckets), BUNDLE_SCHEMA)
+    met = materialize(bundles.groupBy("bucket").applyInArrow(meetings, MEETING_SCHEMA), "shared-windows")
+    source = ["source_id", "source_extent"]
+    direct, followers = met.where("NOT follower"), met.where("follower").drop(*source)
     sources = direct.where("followed").select("key", *source).distinct()
-    linked = direct.unionByName(materialize(join_lookup(followers, sources, ["key"], "inner"), "following-windows"))
+    linked = direct.unionByName(join_lookup(followers, sources, ["key"], "inner")).drop("followed", "follower")
+    return materialize(_by_id(linked).mapInArrow(partial(by_document, hashes), DOCUMENT_SCHEMA), "linked-windows")
 
-    def unpacked(side: str) -> list[Column]:
-        first, further = F.shiftright(f"{side}extent", EXTENT_BITS), F.col(f"{side}extent") % (1 << EXTENT_BITS)
-        return [first.cast("int").alias(f"{side}first"), (first + further).cast("int").alias(f"{side}last")]
 
-    return linked.select("key", "common", "doc_id", *unpacked(""), "source_id", *unpacked("source_"))
+def _by_id(rows: DataFrame) -> DataFrame:
+    return rows.repartition("doc_id").sortWithinPartitions("doc_id")
 
 
 def _overlaps(windows: DataFrame, hashes: int) -> DataFrame:
@@ -201,34 +210,29 @@ def _overlaps(windows: DataFrame, hashes: int) -> DataFrame:
     A source depends on the min-hash alone, so either all overlaps with a signature lie apart or none does.
     Left out are those that tell nothing new: their windows agree on the source, and there is no third holder.
     """
-    before = Window.partitionBy("doc_id").orderBy("first", "key").rowsBetween(Window.unboundedPreceding, -1)
-    function = F.col("key").bitwiseAND(FUNCTION_MASK)
-    window = F.struct("key", "common", "last", "source_id", "source_first", "source_last")
-    latest = [F.last(F.when(function == number, window), ignorenulls=True).over(before) for number in range(hashes)]
-    pairs = windows.withColumn("latest", F.array(*latest)).withColumn("other", F.explode("latest"))
-    apart = (F.col("source_id") != F.col("other.source_id")) | (
-        F.greatest("source_first", "other.source_first") > F.least("source_last", "other.source_last")
-    )
-    place = F.struct("doc_id", "first", F.least("last", "other.last").alias("last"))
-    pairs = pairs.where(apart | F.col("common") | F.col("other.common"))
-    overlaps = pairs.where("other.last >= first AND other.key != key").select(
-        F.col("key").bitwiseXOR(F.col("other.key")).alias("signature"), place.alias("place"), apart.alias("apart")
-    )
-    return materialize(overlaps, "overlaps")
+    overlaps = materialize(windows.drop("doubts").mapInArrow(partial(overlaps_in, hashes), OVERLAP_SCHEMA), "overlaps")
+    return overlaps.select("signature", F.struct("doc_id", "first", "last").alias("place"), "apart")
 
 
 def _shared_signatures(overlaps: DataFrame) -> DataFrame:
-    """The signatures that several documents have, with their number of ``holders`` and the earliest as ``source``."""
-    signatures = overlaps.groupBy("signature", "apart").agg(
-        F.min("place").alias("source"), F.max("place.doc_id").alias("latest"), F.count("*").alias("holders")
-    )
+    """The signatures that several documents have, with their number of ``holders`` and the earliest as ``source``.
+
+    Finding the least place takes a sort, and only those that lie apart need it. The others get just its document.
+    """
+
+    def counted(rows: DataFrame, source: Column) -> DataFrame:
+        latest, holders = F.max("place.doc_id").alias("latest"), F.count("*").alias("holders")
+        return rows.groupBy("signature", "apart").agg(source.alias("source"), latest, holders)
+
+    together = counted(overlaps.where("NOT apart"), F.struct(F.min("place.doc_id").alias("doc_id")))
+    signatures = counted(overlaps.where("apart"), F.min("place")).unionByName(together, allowMissingColumns=True)
     return materialize(signatures.where("source.doc_id != latest").drop("latest"), "shared-overlaps")
 
 
-def _linked_overlaps(overlaps: DataFrame, signatures: DataFrame) -> DataFrame:
+def _linked_overlaps(overlaps: DataFrame, signatures: DataFrame, hot: HotKeys) -> DataFrame:
     """The overlaps of two windows whose sources lie apart, each with the earliest overlap of the same min-hashes."""
     sources = signatures.where("apart").select("signature", "source")
-    linked = join_lookup(overlaps.where("apart"), sources, ["signature"], "inner")
+    linked = join_lookup(overlaps.where("apart"), sources, ["signature"], "inner", keys_from=hot)
     linked = linked.select("place.*", "source.*", F.lit(True))
     return linked.toDF("doc_id", "first", "last", "source_id", "source_first", "source_last", "paired")
 
@@ -239,38 +243,9 @@ def _interval_join(links: DataFrame, rule: PassageRule, agreeing: int) -> DataFr
     Links form a stretch if they shift the text by a similar distance and lie close together. One function's
     windows never overlap, so the number of windows over a start is the number of functions that agree on it.
     A ``paired`` link has two functions behind it, and makes its stretch a candidate by itself.
+    A row is one link, or stands for the links of all the ``windows`` that it holds.
     """
-    margin, groups = rule.min_words, ["doc_id", "source_id"]
-    for group, value in {"diagonal": F.col("first") - F.col("source_first"), "stretch": F.col("first")}.items():
-        in_order = Window.partitionBy(*groups).orderBy("value")
-        opens = F.col("value") - F.lag("value").over(in_order) > 2 * margin
-        links = links.withColumn("value", value).withColumn("opens", opens)
-        links, groups = links.withColumn(group, F.count_if("opens").over(in_order)), [*groups, group]
-    stretches = (
-        links.groupBy(*groups, F.floor(F.col("first") / CANDIDATE_WORDS))
-        .agg(
-            F.greatest(F.min("first") - margin, F.lit(0)).alias("start"),
-            (F.max("last") + 2 * margin).alias("stop"),
-            F.greatest(F.min("source_first") - margin, F.lit(0)).alias("source_start"),
-            (F.max("source_last") + 2 * margin).alias("source_stop"),
-            F.sort_array(F.collect_list("first")).alias("firsts"),
-            F.sort_array(F.collect_list("last")).alias("lasts"),
-            F.bool_or("paired").alias("paired"),
-        )
-    )
-    overlaps = F.transform("lasts", lambda last, closed: F.get("firsts", closed + agreeing - 1) <= last)
-    agreed = stretches.where(F.col("paired") | F.array_contains(overlaps, True))
-    return agreed.select("doc_id", "start", "stop", "source_id", *_on_grid("source_start", "source_stop"))
-
-
-def _on_grid(start: str, stop: str) -> list[Column]:
-    """A range widened to multiples of a power of two that is between a quarter and half of its length.
-
-    A source then has few distinct ranges, however many documents quote different parts of it.
-    """
-    step = F.pow(2, F.floor(F.log2(F.col(stop) - F.col(start))) - 1)
-    edges = {start: F.floor(F.col(start) / step), stop: F.ceil(F.col(stop) / step)}
-    return [(steps * step).cast("int").alias(name) for name, steps in edges.items()]
+    return _by_id(links).mapInArrow(partial(agreed_stretches, rule, agreeing), STRETCH_SCHEMA)
 
 
 def _excerpts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -301,7 +276,14 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def _windows(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bundled_windows(
+    rule: PassageRule, hashes: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for windows in gathered(_windows(rule, hashes, batches)):
+        yield bundled(windows, buckets_of(windows["key"] + windows["follower"] * windows["doc_id"], buckets))
+
+
+def _windows(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for docs in _portions(batches):
         tokens = shingle_hashes_of(docs["text"].cast(pa.large_binary()).to_pylist(), rule.shingle_words)
         offsets, tokens = offsets_of(np.array([len(own) for own in tokens])), np.concatenate(tokens)
@@ -309,49 +291,41 @@ def _windows(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch])
         texts, minima, first, last = map(np.concatenate, zip(*found))
         functions = np.repeat(np.arange(hashes), [len(own[0]) for own in found])
         keys, ids = minima.view(np.int64) & ~FUNCTION_MASK | functions, docs["doc_id"].to_numpy()[texts]
-        followed, follower = _repeats_within(keys, ids)
-        columns = [ids, first << EXTENT_BITS | last - first, followed, pa.array(ids, mask=~follower), keys]
-        yield pa.record_batch(columns, ["doc_id", "extent", "followed", "follower", "key"])
+        yield records_of(WINDOW, keys, ids, first << EXTENT_BITS | last - first, *_repeats_within(keys, ids))
 
 
 def _own_spans(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in _portions(batches):
-        texts, found = docs["text"].cast(pa.large_binary()).to_pylist(), []
-        for row, (text, tokens) in enumerate(zip(texts, shingle_hashes_of(texts, rule.shingle_words))):
-            if len(ranges := own_repeats(rule, text, tokens)):
-                found.append((np.full(len(ranges), row), np.hstack([word_starts(text)[ranges], ranges])))
-        if found:
-            rows, spans = map(np.concatenate, zip(*found))
-            columns = [docs["doc_id"].take(rows), docs["version"].take(rows), *spans.T.astype(np.int32)]
-            yield pa.record_batch(columns, SPAN)
-
-
-def _examine(rule: PassageRule, hashes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = docs["text"].cast(pa.large_binary()).to_pylist()
+        words, rows = screen_for_repeats(rule, texts)
+        found, counts = [np.empty((0, 4), np.int64)], np.zeros(len(texts), np.int64)
+        for row, tokens in zip(rows, shingle_hashes_of([texts[row] for row in rows], rule.shingle_words)):
+            if len(ranges := own_repeats(rule, texts[row], tokens)):
+                found.append(np.hstack([word_starts(texts[row])[ranges], ranges]))
+                counts[row] = len(ranges)
+        spans = pa.StructArray.from_arrays(list(np.concatenate(found).T.astype(np.int32)), SPAN[2:])
+        spans = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), spans)
+        yield pa.record_batch([docs["doc_id"], docs["version"], words, spans], ["doc_id", "version", "words", "spans"])
+
+
+def _examine(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans that are known to repeat, which have a ``follower``, and digests of the subsequences still in doubt."""
     for docs in _portions(batches):
         texts, wanted = docs["text"].cast(pa.large_binary()).fill_null(b""), docs["wanted"].flatten()
-        ranges = np.stack([wanted.field("start").to_numpy(), wanted.field("stop").to_numpy()], axis=1)
-        excerpts, later = wanted.field("excerpt"), wanted.field("later").fill_null(False).to_numpy(zero_copy_only=False)
-        is_window, found = excerpts.is_null().to_numpy(zero_copy_only=False), []
-        for row, (low, high) in enumerate(pairwise(offsets_of(docs["wanted"].value_lengths().to_numpy()))):
-            own = ranges[low:high]
-            in_doubt = _starts_in_doubt(own[is_window[low:high]], own[later[low:high]], hashes)
-            candidates = {(*ranges[at], excerpts[at].as_py()) for at in low + np.flatnonzero(~is_window[low:high])}
-            if candidates or len(in_doubt):
-                spans, digests = _examine_text(rule, texts[row].as_py(), candidates, in_doubt)
-                found.append((np.full(len(spans), row), spans, digests))
-        if found:
-            rows, spans, digests = map(np.concatenate, zip(*found))
-            ids = docs["doc_id"].to_numpy()[rows]
-            follower = pa.array(ids, mask=digests.any(axis=1) & ~_repeats_within(digests[:, 0], ids)[1])
-            columns = [ids, docs["version"].take(rows), *spans.T.astype(np.int32), *digests.T, follower]
-            yield pa.record_batch(columns, [*SPAN, "key", "rest", "follower"])
-
-
-def _starts_in_doubt(shared: np.ndarray, later: np.ndarray, hashes: int) -> np.ndarray:
-    """The starts that lie in a shared window of every hash function, and in one that is not the earliest."""
-    size = shared.max(initial=0) + 1
-    return np.flatnonzero((coverage(shared, size) >= hashes) & (coverage(later, size) > 0))
+        starts, stops = wanted.field("start").to_numpy(), wanted.field("stop").to_numpy()
+        excerpts, found = wanted.field("excerpt"), []
+        doubts = (stops - starts) * excerpts.is_null().to_numpy(zero_copy_only=False)
+        in_doubt, offsets = expand_ranges(starts, doubts), offsets_of(doubts)
+        ranges = np.column_stack([starts, stops]).tolist()
+        for row, (low, high) in enumerate(pairwise(offsets_of(docs["wanted"].value_lengths().to_numpy()).tolist())):
+            candidates = {(*ranges[at], excerpts[at].as_py()) for at in range(low, high) if not doubts[at]}
+            spans, digests = _examine_text(rule, texts[row].as_py(), candidates, in_doubt[offsets[low] : offsets[high]])
+            found.append((np.full(len(spans), row), spans, digests))
+        rows, spans, digests = map(np.concatenate, zip(*found))
+        ids = docs["doc_id"].to_numpy()[rows]
+        follower = pa.array(ids, mask=digests.any(axis=1) & ~_repeats_within(digests[:, 0], ids)[1])
+        columns = [ids, docs["version"].take(rows), *spans.T.astype(np.int32), *digests.T, follower]
+        yield pa.record_batch(columns, [*SPAN, "key", "rest", "follower"])
 
 
 def _examine_text(
@@ -375,7 +349,7 @@ def _examine_text(
             passages.append((start + low, start + high))
             standing[start + low : start + high] = doubtful[start + low : start + high - length + 1] = False
     digests = bytearray(16 * len(passages))
-    for first, beyond in np.flatnonzero(np.diff(doubtful, prepend=False, append=False)).reshape(-1, 2):
+    for first, beyond in (found.span() for found in MARKED.finditer(doubtful.tobytes())):
         digests += b"".join(map(xxhash.xxh3_128_digest, shingles_of(words(first, beyond + length - 1), length)))
     ranges = [np.array(passages, np.int64).reshape(-1, 2), np.flatnonzero(doubtful)[:, None] + [0, length]]
     ranges = np.concatenate(ranges)

@@ -8,11 +8,12 @@ import xxhash
 from pyspark.sql import functions as F
 
 from scorecast.llm import substring_dedup
+from scorecast.llm.own_repeats import own_repeats
 from scorecast.llm.passage_match import PassageRule
 from scorecast.llm.shingles import SEED, shingle_hashes, shingle_hashes_of
 from scorecast.llm.substring_dedup import HASHES
 from scorecast.llm.xxh64 import FEW_RANGES, LONG_BYTES, hash_ranges
-from tests.llm.corpora import ODD_TEXTS, fresh_words, prose
+from tests.llm.corpora import ODD_TEXTS, documents, fresh_words, prose
 
 
 def test_ranges_of_every_length_get_their_xxh64():
@@ -52,3 +53,30 @@ def test_overlaps_are_kept_only_for_passages_with_a_third_holder(spark):
     docs = spark.range(5, numPartitions=5).select(F.col("id").alias("doc_id"), texts[F.col("id")].alias("text"))
     windows = substring_dedup._linked_windows(docs, PassageRule(), HASHES)
     assert {row.place.doc_id for row in substring_dedup._overlaps(windows, HASHES).collect()} == {1, 3, 4}
+
+
+def test_windows_are_not_shuffled_one_by_one(spark, monkeypatch):
+    docs, made = documents(spark, {doc_id: prose(2000, doc_id) for doc_id in range(40)}).coalesce(2), []
+    mapped = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *arguments: made.append(mapped(*arguments)) or made[-1])
+    assert substring_dedup._linked_windows(docs, PassageRule(), HASHES).isEmpty()
+    assert 0 < sum(rows.count() for rows in made) < 1000
+
+
+def test_only_texts_that_may_repeat_themselves_are_hashed_for_that(monkeypatch):
+    hashed, twice = [], " ".join([prose(60, "twice")] * 2)
+    monkeypatch.setattr(
+        substring_dedup, "shingle_hashes_of", lambda texts, size: hashed.extend(texts) or shingle_hashes_of(texts, size)
+    )
+    texts = [*[prose(500, doc_id) for doc_id in range(99)], twice]
+    docs = pa.record_batch({"doc_id": range(100), "version": [0] * 100, "text": texts})
+    assert list(substring_dedup._own_spans(PassageRule(), [docs]))
+    assert hashed == [twice.encode()]
+
+
+def test_tries_within_a_text_are_few_and_reach_the_words_only_if_they_find_a_passage(monkeypatch):
+    tried, verified, by_shingles, by_words = [], [], PassageRule.passages_by_shingles, PassageRule.passages
+    monkeypatch.setattr(PassageRule, "passages_by_shingles", lambda *given: tried.append(1) or by_shingles(*given))
+    monkeypatch.setattr(PassageRule, "passages", lambda *given: verified.append([*by_words(*given)]) or verified[-1])
+    assert len(own_repeats(PassageRule(), "".join(f"la{run} " * 130 for run in range(10)).encode())) == 10
+    assert len(tried) - len(verified) <= 300 and all(verified)
